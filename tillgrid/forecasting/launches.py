@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.forecasting.features import PanelFeatures
+from tillgrid.forecasting.models import term_builder
 from tillgrid.functions.numeric import clipped
 from tillgrid.model import CELL, DEFAULT_SPEC, TARGET, PanelSpec
 from tillgrid.sources.tables import read_inputs
@@ -17,10 +18,9 @@ def new_item_forecast(
     """Forecast the scoring pairs of new items, and as a check the launches of the last ``backtest_months``.
 
     A launch is expected to sell like earlier launches in its category, scaled by the shop's size and its
-    liking for that category. A category with few launches leans on its main category, and that on all.
+    liking for that category. A category with few launches leans on its relatives, and those on all.
     """
     features = PanelFeatures(read_inputs(spark, tables), spec)
-    to_score = features.scoring().where(F.col("is_new") == 1)
+    to_score = features.scoring().where(F.col("item_age") == 0)
     cells = features.launches(spec.scoring_month - backtest_months).unionByName(to_score)
-    expected = F.col("launch_mean") * F.col("shop_index") * F.col("affinity")
-    return cells.select(*CELL, TARGET, clipped(expected, spec).alias("prediction"))
+    return term_builder().transform(cells).select(*CELL, TARGET, clipped("expected", spec).alias("prediction"))

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.functions.numeric import total
-from tillgrid.model import DEFAULT_SPEC, ITEM, MONTH, TARGET, PanelSpec
-from tillgrid.operators.grid import Grid, active_items, active_shops, month_sizes
-from tillgrid.operators.lags import lag_name, with_lags
-from tillgrid.operators.totals import sold_cells
+from tillgrid.model import DEFAULT_SPEC, MONTH, TARGET, PanelSpec
+from tillgrid.operators.grid import Grid, active_shops, month_sizes
+from tillgrid.operators.lags import lag_name, nonzero_lagged_cells
+from tillgrid.operators.totals import sales_history, sold_cells
 from tillgrid.sources.tables import read_sales
-from tillgrid.sources.workspace import literal_table, materialize
+from tillgrid.sources.workspace import literal_table
 
 # The terms count as linearly dependent if their scaled Gram matrix has an eigenvalue below this.
 RANK_TOLERANCE = 1e-12
@@ -30,16 +30,16 @@ def linear_demand_fit(
     A cell whose target and lags are all 0 adds nothing to the normal equations but its count. The sums
     are therefore taken over the other cells, and the count comes from the size of the grid.
     """
-    sold = materialize(sold_cells(read_sales(spark, tables), spec))
-    fitted = sold.where(F.col(MONTH) >= max(lags))
-    lagged = Grid(active_shops(fitted)).with_shop_columns(with_lags(sold, lags, spec.last_month))
-    rows = lagged.join(active_items(fitted), [MONTH, ITEM], "left_semi").withColumn("intercept", F.lit(1.0))
+    history = sales_history(read_sales(spark, tables), spec)
+    is_fitted = F.col(MONTH) >= max(lags)
+    rows = nonzero_lagged_cells(Grid(active_shops(history)), sold_cells(history, spec), lags).where(is_fitted)
+    cells = month_sizes(history.where(is_fitted)).agg(total("cells")).first()[0]
 
     terms = ["intercept", *map(lag_name, lags)]
     products = (total(F.col(a) * F.col(b)) for a, b in combinations_with_replacement([*terms, TARGET], 2))
     upper = np.zeros((len(terms) + 1,) * 2)
-    upper[np.triu_indices_from(upper)] = rows.agg(*products).first()
-    upper[0, 0] = cells = month_sizes(fitted).agg(total("cells")).first()[0]
+    upper[np.triu_indices_from(upper)] = rows.withColumn("intercept", F.lit(1.0)).agg(*products).first()
+    upper[0, 0] = cells
 
     coefficients, rmse = _solve(upper + np.triu(upper, 1).T) or ([None] * len(terms), None)
     return literal_table(

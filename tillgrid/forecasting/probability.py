@@ -8,33 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.forecasting.features import PanelFeatures
-from tillgrid.forecasting.models import train
+from tillgrid.forecasting.models import LOG_TERMS, group_cells, train
+from tillgrid.functions.columns import as_rows
 from tillgrid.model import DEFAULT_SPEC, PAIR, TARGET, PanelSpec
 from tillgrid.sources.tables import read_inputs
 
-# The odds of a sale are close to a product of these influences, so most enter by their logarithm.
-ODDS_TERMS = {
-    "lag_1": "log1p(abs(lag_1))",
-    "lag_2": "log1p(abs(lag_2))",
-    "lag_3": "log1p(abs(lag_3))",
-    "item_sold_share": "ln(item_sold_share + 0.03)",
-    "item_mean_3": "ln(abs(item_mean_3) + 0.03)",
-    "item_mean_12": "ln(abs(item_mean_12) + 0.03)",
-    "item_age": "log1p(item_age)",
-    "is_new": "is_new",
-    "launch_mean": "is_new * ln(abs(launch_mean) + 0.03)",
-    "category_mean": "ln(abs(category_mean) + 0.03)",
-    "shop_index": "ln(abs(shop_index) + 0.03)",
-    "affinity": "ln(abs(affinity) + 0.03)",
-    "season": "season",
-}
-
 
 def sale_probability(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Estimate the chance of a sale in each cell of the last history month, from the months before it."""
+    """Estimate the chance of a sale in each cell of the last history month, by logistic regression on earlier ones."""
     features = PanelFeatures(read_inputs(spark, tables), spec)
-    sold = F.col(TARGET) > 0
-    examples = features.history(0, spec.last_month - 1).withColumn(TARGET, sold.cast("double"))
-    model = train(LogisticRegression(family="binomial", regParam=1e-4, maxIter=20, tol=1e-4), examples, ODDS_TERMS)
+    outcomes = as_rows(
+        {TARGET: F.lit(1.0), "cells": F.col("sold")}, {TARGET: F.lit(0.0), "cells": F.col("cells") - F.col("sold")}
+    )
+    groups = group_cells(features.history(0, spec.last_month - 1)).select(*LOG_TERMS, outcomes).where("cells > 0")
+    model = train(LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4), LOG_TERMS, groups)
     scored = model.transform(features.history(spec.last_month, spec.last_month))
-    return scored.select(*PAIR, sold.alias("sold"), vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*PAIR, (F.col(TARGET) > 0).alias("sold"), probability.alias("probability"))

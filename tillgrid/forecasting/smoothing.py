@@ -1,13 +1,12 @@
 """Smoothing each shop and item series on its own.
 
-A series is held as the list of its months with sales, which is never longer than the history, and the
-recurrences run over that list inside the JVM.
+A series is held as the list of its months with sales, which is never longer than the history.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,52 +21,51 @@ SSE_TOLERANCE = 1e-9
 
 
 def _series(sold: DataFrame) -> DataFrame:
-    """Per pair, the ``first`` of its (month, target) points and the ``later`` ones in order."""
+    """Per pair, its (month, target) ``points`` in order."""
     points = F.sort_array(F.collect_list(F.struct(MONTH, TARGET)))
-    series = sold.repartition(parallelism(sold.sparkSession), *PAIR).groupBy(PAIR).agg(points.alias("points"))
-    return series.select(*PAIR, F.get("points", 0).alias("first"), F.slice("points", 2, F.size("points")).alias("later"))
+    return sold.repartition(parallelism(sold.sparkSession), *PAIR).groupBy(PAIR).agg(points.alias("points"))
 
 
-def _fit(alpha: Column, last_month: int) -> Column:
-    """The squared error and final level of one series under one weight.
+def _best_fit(alphas: Sequence[float], month_count: int) -> Callable[[str], Column]:
+    """A column function from a series' points to its best weight, squared error and final level.
 
-    Over a run of empty months the level and the errors both decay geometrically, so each run is crossed in
-    one step.
+    It steps through the months once for a whole batch of series and all weights together. Spark's array
+    functions would interpret every single step, which takes several times longer.
     """
-    keep = 1 - alpha
-
-    def state(month: Column, level: Column, sse: Column) -> Column:
-        return F.struct(month.alias("month"), level.alias("level"), sse.alias("sse"))
+    weights = np.sort(alphas)[:, np.newaxis]
 
-    def after_empty_months(now: Column, months: Column) -> tuple[Column, Column]:
-        level = now.level * F.pow(keep, months)
-        return level, now.sse + (now.level * now.level - level * level) / (1 - keep * keep)
+    def fit(series: pa.Array) -> pa.Array:
+        points, each = series.flatten(), np.arange(len(series))
+        lengths, months = series.value_lengths().to_numpy(), points.field(MONTH).to_numpy()
+        values = np.zeros((month_count, len(series)))
+        values[months, np.repeat(each, lengths)] = points.field(TARGET).to_numpy()
+        first = months[np.cumsum(lengths) - lengths]
 
-    def step(now: Column, point: Column) -> Column:
-        level, sse = after_empty_months(now, point[MONTH] - now.month - 1)
-        error = point[TARGET] - level
-        return state(point[MONTH], level + alpha * error, sse + error * error)
+        level = np.tile(values[first, each], (len(weights), 1))
+        sse = np.zeros_like(level)
+        for month in range(1, month_count):
+            error = (values[month] - level) * (month > first)
+            sse += error * error
+            level += weights * error
 
-    def finish(now: Column) -> Column:
-        level, sse = after_empty_months(now, last_month - now.month)
-        return F.struct(alpha.alias("alpha"), sse.alias("sse"), level.alias("forecast"))
+        best = np.argmax(sse <= sse.min(axis=0) + SSE_TOLERANCE, axis=0)
+        return pa.StructArray.from_arrays([weights[best, 0], sse[best, each], level[best, each]], ["alpha", "sse", "forecast"])
 
-    first = F.col("first")
-    return F.aggregate("later", state(first[MONTH], first[TARGET], F.lit(0.0)), step, finish)
+    return F.arrow_udf(fit, "alpha double, sse double, forecast double")
 
 
 def smoothed_forecast(
     spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, alphas: Sequence[float] = ALPHAS
 ) -> DataFrame:
-    """Forecast each series by exponential smoothing, with the smallest of ``alphas`` that fits it best."""
-    fits = F.transform(F.lit(sorted(alphas)), lambda alpha: _fit(alpha, spec.last_month))
-    best = F.get(F.filter("fits", lambda fit: fit.sse <= F.col("lowest") + SSE_TOLERANCE), 0)
+    """Forecast each series by exponential smoothing, with the smallest of ``alphas`` that fits it best.
+
+    A series runs from the pair's first month to the end of the history, with 0 in the months without sales.
+    """
+    length = spec.scoring_month - F.get("points", 0)[MONTH]
     return (
         _series(sold_cells(read_sales(spark, tables), spec))
-        .withColumn("fits", fits)
-        .withColumn("lowest", F.array_min("fits.sse"))
-        .select(*PAIR, (spec.scoring_month - F.col("first")[MONTH]).alias("series_months"), best.alias("best"))
-        .select(*PAIR, "series_months", "best.*")
+        .withColumn("fit", _best_fit(alphas, spec.scoring_month)("points"))
+        .select(*PAIR, length.alias("series_months"), "fit.*")
     )
 
 
@@ -88,15 +86,15 @@ def intermittent_forecast(
         size = (1 - weight) * now.demand_size + weight * point[TARGET]
         return state(point[MONTH], size, (1 - weight) * now.demand_interval + weight * (point[MONTH] - now.month))
 
-    first, final = F.col("first"), F.col("final")
+    first, later, final = F.get("points", 0), F.slice("points", 2, F.size("points")), F.col("final")
     start = state(first[MONTH], first[TARGET], first[MONTH] - F.col("launch") + 1.0)
     return (
         _series(sold_cells(sales, spec).where(F.col(TARGET) > 0))
         .join(launches, ITEM)
-        .withColumn("final", F.aggregate("later", start, step))
+        .withColumn("final", F.aggregate(later, start, step))
         .select(
             *PAIR,
-            (F.size("later") + 1).alias("demand_months"),
+            F.size("points").alias("demand_months"),
             "final.demand_size",
             "final.demand_interval",
             (final.demand_size / final.demand_interval).alias("forecast"),

@@ -1,34 +1,63 @@
-"""Sets of months held as the bits of one integer.
+"""Sets of history months held as the bits of a few integers.
 
-A fixed-width set keeps the aggregation in Spark's fast hash table, where a list per group would not.
+A fixed-width set keeps an aggregation in Spark's fast hash table, where a list per group would not.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillgrid.model import MONTH, PanelSpec
 
-MAX_MONTHS = 62
+MONTHS_PER_WORD = 62
+
+
+def _word_starts(spec: PanelSpec) -> range:
+    return range(0, spec.scoring_month, MONTHS_PER_WORD)
+
+
+def _lowest_bits(count: Column) -> Column:
+    within_word = F.least(F.greatest(count, F.lit(0)), F.lit(MONTHS_PER_WORD))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), within_word) - 1
+
+
+@dataclass(frozen=True)
+class MonthSet:
+    """An expression for a set of months. ``&`` intersects two sets and ``-`` takes one from the other."""
+
+    words: list[Column]
+
+    @classmethod
+    def between(cls, first: Column, last: Column, spec: PanelSpec) -> MonthSet:
+        """All months from ``first`` to ``last``, both included."""
+        return cls([_lowest_bits(last + 1 - start) - _lowest_bits(first - start) for start in _word_starts(spec)])
 
+    @classmethod
+    def of(cls, column: str, spec: PanelSpec) -> MonthSet:
+        """The set in a column made by ``stored_as``."""
+        return cls([F.get(column, index) for index in range(len(_word_starts(spec)))])
 
-def _bit(month: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), month)
+    def stored_as(self, column: str) -> Column:
+        return F.array(*self.words).alias(column)
 
+    def __and__(self, other: MonthSet) -> MonthSet:
+        return MonthSet([mine.bitwiseAND(theirs) for mine, theirs in zip(self.words, other.words, strict=True)])
 
-def month_set(spec: PanelSpec) -> Column:
-    """Aggregate: the set of history months in which the group has rows."""
-    if spec.scoring_month > MAX_MONTHS:
-        raise ValueError(f"a month set holds at most {MAX_MONTHS} months")
-    return F.bit_or(_bit(F.col(MONTH)))
+    def __sub__(self, other: MonthSet) -> MonthSet:
+        return self & MonthSet([F.bitwise_not(word) for word in other.words])
 
+    def size(self) -> Column:
+        return sum(F.bit_count(word) for word in self.words)
 
-def months_between(first: Column, last: Column) -> Column:
-    """The set of all months from ``first`` to ``last``, both included."""
-    return _bit(last + 1) - _bit(first)
+    def longest_run(self) -> Column:
+        """The length of the longest unbroken run of months; 0 for the empty set."""
+        bits = F.concat(*(F.lpad(F.bin(word), MONTHS_PER_WORD, "0") for word in reversed(self.words)))
+        return F.length(F.array_max(F.split(bits, "0+")))
 
 
-def longest_run(months: Column) -> Column:
-    """The length of the longest unbroken run of months in a set; 0 for the empty set."""
-    return F.length(F.array_max(F.split(F.bin(months), "0")))
+def month_set(spec: PanelSpec) -> MonthSet:
+    """Aggregate: the history months in which the group has rows."""
+    return MonthSet([F.bit_or(word) for word in MonthSet.between(F.col(MONTH), F.col(MONTH), spec).words])

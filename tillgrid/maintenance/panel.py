@@ -73,7 +73,9 @@ def changed_cells(stored: DataFrame, sales: DataFrame, spec: PanelSpec = DEFAULT
     new_targets = sold_cells(history, spec).withColumnRenamed(TARGET, "new_target")
 
     cells = Grid(active_shops(history).join(old_shops, [MONTH, SHOP], "left")).zero_fill(
-        new_targets.join(old_targets, CELL, "full"), active_items(history).join(old_items, [MONTH, ITEM], "left")
+        new_targets.join(old_targets, CELL, "left"),
+        ["old_target", "new_target"],
+        active_items(history).join(old_items, [MONTH, ITEM], "left"),
     )
     existed = F.col("old_shop").isNotNull() & F.col("old_item").isNotNull()
     return cells.where(~existed | (F.col("old_target") != F.col("new_target"))).select(

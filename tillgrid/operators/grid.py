@@ -8,6 +8,7 @@ its rows against the month's shops.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,58 +58,71 @@ class Grid:
     def __init__(self, shops: DataFrame):
         self.shops = checkpoint(shops)
         widest, rows = self.shops.groupBy(MONTH).count().agg(F.max("count"), F.sum("count")).first()
-        self.can_broadcast = (widest or 0) <= MAX_BROADCAST_SHOPS_PER_MONTH and (rows or 0) <= MAX_BROADCAST_SHOP_ROWS
-        self._tasks = parallelism(shops.sparkSession)
+        self.has_few_shops = (widest or 0) <= MAX_BROADCAST_SHOPS_PER_MONTH and (rows or 0) <= MAX_BROADCAST_SHOP_ROWS
+        self.tasks = parallelism(shops.sparkSession)
 
     def with_shop_columns(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose shop is active in their month, with that shop's columns."""
-        return rows.join(F.broadcast(self.shops) if self.can_broadcast else self.shops, [MONTH, SHOP])
+        return rows.join(F.broadcast(self.shops) if self.has_few_shops else self.shops, [MONTH, SHOP])
 
     def expand(self, items: DataFrame) -> DataFrame:
-        """One row per cell, given one row per month and item."""
-        if not self.can_broadcast:
-            return self._expand_tiles(items)
-        # A fixed task count, because Spark would size the tasks by their small input. Ranges keep each
-        # task within few months, so that writing by month needs no further sort and makes few files.
-        spread = items.repartitionByRange(self._tasks, MONTH, ITEM).sortWithinPartitions(MONTH, ITEM)
-        return spread.join(F.broadcast(self.shops), MONTH)
-
-    def zero_fill(
-        self, values: DataFrame, items: DataFrame | None = None, item_attributes: DataFrame | None = None
-    ) -> DataFrame:
-        """Every cell with the numeric columns of ``values``, which are 0 where that has no row.
-
-        ``values`` has at most one row per cell. ``items`` lists each month's items, with any further
-        columns; by default they are those of ``values``. ``item_attributes``, keyed by item alone, is
-        looked up before the rows multiply.
+        """One row per cell, given one row per month and item, spread over a fixed number of tasks.
+
+        The caller spreads the rows because Spark would size the tasks by their small input.
         """
-        measures = [name for name in values.columns if name not in CELL]
+        return items.join(F.broadcast(self.shops), MONTH) if self.has_few_shops else self._expand_tiles(items)
+
+    def spread_by_month(self, rows: DataFrame) -> DataFrame:
+        """Give each task an even share of few months, so that writing by month makes few files."""
+        return rows.repartitionByRange(self.tasks, MONTH, ITEM)
 
-        def described(rows: DataFrame) -> DataFrame:
-            return rows if item_attributes is None else rows.join(item_attributes, ITEM, "left")
+    def pack(self, entries: DataFrame, items: DataFrame | None, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """One row per month and item, with the ``entry`` of each of its shops in the map ``by_shop``.
 
-        if not self.can_broadcast:
-            cells = self.expand(described(active_items(values) if items is None else items))
-            return cells.join(values, CELL, "left").withColumns({name: F.zeroifnull(name) for name in measures})
+        Further columns of ``entries`` describe the item and are kept. If ``items`` is given, it decides
+        which rows there are and adds its columns. ``spread`` must keep the rows of a month and item together.
+        """
+        if not self.has_few_shops:
+            raise ValueError("there are too many shops to hold an item's shops in one row")
+        keys = [name for name in entries.columns if name not in (SHOP, "entry")]
+        by_shop = F.map_from_entries(F.collect_list(F.when(F.col(SHOP).isNotNull(), F.struct(SHOP, "entry"))))
+        if items is None:
+            return spread(entries).groupBy(keys).agg(by_shop.alias("by_shop"))
+        # A union in place of a join lets the items share the one shuffle.
+        listed = items.select(MONTH, ITEM, F.struct("*").alias("item"))
+        packed = (
+            spread(entries.unionByName(listed, allowMissingColumns=True))
+            .groupBy(MONTH, ITEM)
+            .agg(by_shop.alias("by_shop"), F.first("item", ignorenulls=True).alias("item"))
+        )
+        columns = (f"item.{name}" for name in items.columns if name not in (MONTH, ITEM))
+        return packed.where(F.col("item").isNotNull()).select(MONTH, ITEM, *columns, "by_shop")
+
+    def zero_fill(self, values: DataFrame, measures: Sequence[str], items: DataFrame | None = None) -> DataFrame:
+        """Every cell with the ``measures`` of ``values``, which are 0 where that has no row.
+
+        ``values`` has at most one row per cell. ``items`` lists each month's items, with any columns for
+        their cells to inherit. By default these are the items of ``values`` with its remaining columns.
+        """
+        if not self.has_few_shops:
+            cells = self.expand(values.drop(SHOP, *measures).distinct() if items is None else items)
+            joined = cells.join(values.select(*CELL, *measures), CELL, "left")
+            return joined.withColumns({name: F.zeroifnull(name) for name in measures})
 
-        # One entry per shop at most, and the number of shops has just been checked.
-        by_shop = F.map_from_entries(F.collect_list(F.struct(SHOP, F.struct(*measures))))
-        packed = values.repartition(MONTH, ITEM).groupBy(MONTH, ITEM).agg(by_shop.alias("by_shop"))
-        if items is not None:
-            packed = items.join(packed, [MONTH, ITEM], "left")
-        cells = self.expand(described(packed)).withColumn("found", F.try_element_at("by_shop", SHOP))
-        filled = cells.withColumns({name: F.zeroifnull(F.col("found")[name]) for name in measures})
-        return filled.drop("by_shop", "found")
+        entries = values.withColumn("entry", F.struct(*measures)).drop(*measures)
+        packed = self.pack(entries, items, self.spread_by_month).sortWithinPartitions(MONTH, ITEM)
+        cells = self.expand(packed).withColumn("entry", F.try_element_at("by_shop", SHOP))
+        return cells.withColumns({name: F.zeroifnull(f"entry.{name}") for name in measures}).drop("by_shop", "entry")
 
     def _expand_tiles(self, items: DataFrame) -> DataFrame:
         """Cut each month into side x side tiles, so that even one huge month keeps every task busy."""
-        side = math.ceil(math.sqrt(self._tasks))
+        side = math.ceil(math.sqrt(self.tasks))
         tile = [MONTH, "shop_band", "item_band"]
 
         def tiled(rows: DataFrame, key: str, own_band: str, other_band: str) -> DataFrame:
             banded = rows.withColumn(own_band, F.pmod(F.hash(key), F.lit(side)))
             copied = banded.withColumn(other_band, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
-            return copied.repartition(self._tasks, *tile)
+            return copied.repartition(self.tasks, *tile)
 
         shops = tiled(self.shops, SHOP, "shop_band", "item_band")
         return tiled(items, ITEM, "item_band", "shop_band").join(shops.hint("merge"), tile).drop(*tile[1:])
@@ -117,7 +131,7 @@ class Grid:
 def zero_filled_totals(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Every history cell with its unclipped ``item_cnt_month``."""
     history = sales_history(sales, spec)
-    return Grid(active_shops(history)).zero_fill(sum_by_cell(history)).select(*CELL, MONTHLY_UNITS)
+    return Grid(active_shops(history)).zero_fill(sum_by_cell(history), [MONTHLY_UNITS]).select(*CELL, MONTHLY_UNITS)
 
 
 def history_cells(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -1,14 +1,15 @@
-"""What the columns of a table hold. Each profile takes one pass, however many columns it covers."""
+"""What the columns of a table hold."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
-from tillgrid.functions.numeric import nan_as_null
+from tillgrid.functions.numeric import nan_as_null, total
 
 # Spark's integer and float types under the names that contracts and reports use.
 NUMERIC_TYPE_NAMES = {
@@ -54,23 +55,28 @@ def range_breaches(table: DataFrame, name: str, bounds: Range) -> tuple[Column,
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: row count, missing and exact distinct values, and for numbers extremes and negatives."""
-    numeric = numeric_columns(table)
+    """Per column: row count, missing and exact distinct values, and for numbers extremes and negatives.
 
-    def profile(name: str) -> Column:
-        column = named(name)
-        number = column if name in numeric else F.lit(None).cast("double")
-        return F.struct(
+    Each column is counted by value on its own. A columnar table is still read only once, and that is far
+    cheaper than several distinct counts in one aggregation, which copies every row once per column.
+    """
+    numeric, clean = numeric_columns(table), nan_as_null(table)
+    value = F.col("value")
+
+    def profile(name: str) -> DataFrame:
+        number = value if name in numeric else F.lit(None).cast("double")
+        counts = clean.groupBy(named(name).alias("value")).count()
+        return counts.agg(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(column.isNull()).alias("missing"),
-            F.count_distinct(column).alias("distinct_values"),
+            total("count").alias("row_count"),
+            total("count", value.isNull()).alias("missing"),
+            F.count(value).alias("distinct_values"),
             F.min(number).cast("double").alias("min_value"),
             F.max(number).cast("double").alias("max_value"),
-            F.when(F.lit(name in numeric), F.count_if(number < 0)).alias("negative"),
+            F.when(F.lit(name in numeric), total("count", number < 0)).alias("negative"),
         )
 
-    return nan_as_null(table).agg(F.array(*map(profile, table.columns)).alias("columns")).select(F.inline("columns"))
+    return reduce(DataFrame.unionByName, map(profile, table.columns))
 
 
 def profile_against_ranges(table: DataFrame, ranges: Mapping[str, Range], by: str) -> DataFrame:

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tillgrid.sources.workspace import materialize
 
-# A table that Spark estimates at no more than this is ranked by a plain window.
 SINGLE_TASK_BYTES = 256 * 1024
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate, made from the input files, is small enough for a plain window."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SINGLE_TASK_BYTES
+
+
 def running_count(
     rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -26,7 +30,7 @@ def running_count(
     rows if that column is given; otherwise ``preceding`` is its rank from 0.
     """
     count = F.col(weight) if weight else F.lit(1)
-    if _estimated_bytes(rows) <= SINGLE_TASK_BYTES:
+    if fits_one_task(rows):
         return rows.withColumns({"preceding": _before(count, within, order_by), "group_size": _all(count, within)})
 
     # Range bounds come from a sample, so the partition numbers are stored before they are used twice.
@@ -76,7 +80,3 @@ def _before(count: Column, within: Sequence[str], order_by: Sequence[str]) -> Co
 
 def _all(count: Column, within: Sequence[str]) -> Column:
     return F.sum(count).over(Window.partitionBy(*within))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -65,7 +65,8 @@ def period_grid(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC
     items = materialize(active_items(history))
     shops = active_shops(history).join(items.groupBy(MONTH).count(), MONTH)
     starts = running_count(materialize(shops), [MONTH, SHOP], weight="count").select(MONTH, SHOP, "preceding")
-    cells = Grid(starts).expand(ranked(items, [ITEM], "item_rank", within=[MONTH]))
+    grid = Grid(starts)
+    cells = grid.expand(ranked(items, [ITEM], "item_rank", within=[MONTH]).repartition(grid.tasks, MONTH, ITEM))
     return cells.select(*CELL, (F.col("preceding") + F.col("item_rank")).alias("grid_position"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillgrid.functions.month_sets import longest_run, month_set, months_between
+from tillgrid.functions.month_sets import MonthSet, month_set
 from tillgrid.functions.numeric import total
 from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, PAIR, REQUEST, SHOP, PanelSpec
 from tillgrid.operators.totals import history_months, sales_history
@@ -68,7 +68,7 @@ def scoring_cold_start(spark: SparkSession, tables: str, spec: PanelSpec = DEFAU
     pairs = materialize(
         sales_history(read_sales(spark, tables), spec)
         .groupBy(PAIR)
-        .agg(F.bit_count(month_set(spec)).alias("months_seen"), F.max(MONTH).alias("last_month"))
+        .agg(month_set(spec).size().alias("months_seen"), F.max(MONTH).alias("last_month"))
     )
     shops = pairs.select(SHOP).distinct().withColumn("shop_seen", F.lit(True))
     items = pairs.select(ITEM).distinct().withColumn("item_seen", F.lit(True))
@@ -92,12 +92,12 @@ def pair_history_gaps(spark: SparkSession, tables: str, spec: PanelSpec = DEFAUL
     """Measure the gaps in each shop and item series, and how many of them the panel fills with zeros."""
     history = sales_history(read_sales(spark, tables), spec)
     pairs = history.groupBy(PAIR).agg(
-        F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month"), month_set(spec).alias("months")
+        F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month"), month_set(spec).stored_as("months")
     )
-    shops = history.groupBy(SHOP).agg(month_set(spec).alias("shop_months"))
-    items = history.groupBy(ITEM).agg(month_set(spec).alias("item_months"))
-    gaps = months_between(F.col("first_month"), F.col("last_month")).bitwiseXOR(F.col("months"))
-    filled = gaps.bitwiseAND(F.col("shop_months")).bitwiseAND(F.col("item_months"))
+    shops = materialize(history.groupBy(SHOP).agg(month_set(spec).stored_as("shop_months")))
+    items = history.groupBy(ITEM).agg(month_set(spec).stored_as("item_months"))
+    seen, shop_open, item_listed = (MonthSet.of(name, spec) for name in ("months", "shop_months", "item_months"))
+    gaps = MonthSet.between(F.col("first_month"), F.col("last_month"), spec) - seen
     return (
         pairs.join(items, ITEM)
         .join(shops, SHOP)
@@ -105,9 +105,9 @@ def pair_history_gaps(spark: SparkSession, tables: str, spec: PanelSpec = DEFAUL
             *PAIR,
             "first_month",
             "last_month",
-            F.bit_count("months").alias("months_seen"),
-            F.bit_count(gaps).alias("gap_months"),
-            longest_run(gaps).alias("longest_gap"),
-            F.bit_count(filled).alias("filled_months"),
+            seen.size().alias("months_seen"),
+            gaps.size().alias("gap_months"),
+            gaps.longest_run().alias("longest_gap"),
+            (gaps & shop_open & item_listed).size().alias("filled_months"),
         )
     )

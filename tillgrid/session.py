@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,22 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T], threads: int = 5) -> list[R]:
     """Run ``job`` on every input at once, so that short Spark jobs share the cluster instead of queueing."""
     with ThreadPoolExecutor(threads) as pool:

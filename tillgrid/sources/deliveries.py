@@ -8,6 +8,7 @@ A line that fails keeps its exact text in ``bad_line``.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME, MONTH, PRICE, SHOP, UNITS
-from tillgrid.session import parallelism
+from tillgrid.session import parallelism, with_settings
 from tillgrid.sources.csv import unless_missing
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import scratch_folder
@@ -105,6 +106,11 @@ def _unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """While in effect, Spark lists many delivery folders per task instead of starting a task for each."""
+    return with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)})
+
+
 def _data_lines(raw: DataFrame, *extra: Column) -> DataFrame:
     line = F.col(LINE)
     without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -117,7 +123,8 @@ def read_deliveries(spark: SparkSession, landing: str, layout: Layout, with_posi
     Headers and blank lines are skipped, and large files are split over many tasks. ``with_position`` adds
     a ``position`` that sorts the lines of one delivery in their written order.
     """
-    raw = spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(landing)
+    with batched_listing(spark):
+        raw = spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(landing)
     position = F.struct(
         F.length("_metadata.file_name").alias("name_length"),
         F.col("_metadata.file_name"),
@@ -134,13 +141,15 @@ def stream_deliveries(
     reader = spark.readStream.schema(_LINE_SCHEMA).options(**_WHOLE_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_lines(_data_lines(reader.csv(landing)), layout)
+    with batched_listing(spark):
+        return parse_lines(_data_lines(reader.csv(landing)), layout)
 
 
 def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_id`` of every delivery in ``landing``, also of those without data lines. Opens no file."""
     schema = f"path string, modificationTime timestamp, length bigint, content binary, {FILE_ID} bigint"
-    return spark.read.format("binaryFile").schema(schema).load(landing).select(FILE_ID).distinct()
+    with batched_listing(spark):
+        return spark.read.format("binaryFile").schema(schema).load(landing).select(FILE_ID).distinct()
 
 
 def restore_deliveries(archive: DataFrame, landing: str, layout: Layout) -> None:

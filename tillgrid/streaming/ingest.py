@@ -11,7 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillgrid.model import MONTH, SALES_FIELDS
 from tillgrid.operators.contract import Contract, catalog_contract
 from tillgrid.operators.validation import WHOLE_ROW, first_breach, row_rules
-from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, LINE, SALES_LAYOUT, restored_landing, stream_deliveries
+from tillgrid.sources.deliveries import (
+    BAD_LINE,
+    FILE_ID,
+    LINE,
+    SALES_LAYOUT,
+    batched_listing,
+    restored_landing,
+    stream_deliveries,
+)
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import scratch_folder
@@ -55,5 +63,6 @@ def stream_csv_ingest(spark: SparkSession, tables: str, batches: int = 3) -> Dat
     deliveries = read_table(spark, tables, "sales_csv_lines").select(FILE_ID).distinct().count()
     landing, output = restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT), scratch_folder(spark)
     lines = stream_deliveries(spark, landing, SALES_LAYOUT, files_per_batch=math.ceil(deliveries / batches))
-    run_available(ingest_writer(lines, output, contract))
+    with batched_listing(spark):
+        run_available(ingest_writer(lines, output, contract))
     return accepted_lines(spark, output)

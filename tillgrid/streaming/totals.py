@@ -36,7 +36,7 @@ def dated_cells(totals: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The cells of stored totals, each known since both its shop and its item had shown up in its month."""
     shops = totals.groupBy(MONTH, SHOP).agg(F.min(FIRST_RECEIVED).alias("shop_since"))
     items = totals.groupBy(MONTH, ITEM).agg(F.min(FIRST_RECEIVED).alias("item_since"))
-    cells = Grid(shops).zero_fill(totals.select(*CELL, MONTHLY_UNITS), items)
+    cells = Grid(shops).zero_fill(totals.select(*CELL, MONTHLY_UNITS), [MONTHLY_UNITS], items)
     known_since = F.greatest("shop_since", "item_since")
     return cells.select(*CELL, clipped(MONTHLY_UNITS, spec).alias(TARGET), known_since.alias("known_since"))
 
