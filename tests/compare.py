@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tillgrid.sources.tables import Inputs
 
@@ -49,6 +48,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].equals(expected[name]), name
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, tables: str) -> None:
+def assert_matches_sql(result: pa.Table, job: Callable, tables: str) -> None:
     expected = database(tables).sql(sql_file(job).read_text(encoding="utf-8")).to_arrow_table()
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result, expected)

@@ -1 +1,49 @@
-"""Retail sales preparation and demand forecasting on Spark."""
+"""Retail sales preparation and demand forecasting on Spark.
+
+The names below are the everyday operators. ``tillgrid.jobs`` lists the ready-made jobs.
+"""
+
+from tillgrid.errors import BadValueError, ContractError, MissingColumnError, WrongTypeError
+from tillgrid.model import PanelSpec
+from tillgrid.operators.contract import SALES_CONTRACT, Contract, infer_contract
+from tillgrid.operators.dimensions import enrich
+from tillgrid.operators.encoding import apply_codes, code_book, label_encode
+from tillgrid.operators.grid import full_grid, history_cells
+from tillgrid.operators.narrowing import narrow
+from tillgrid.operators.panel import build_panel
+from tillgrid.operators.totals import sum_by_cell
+from tillgrid.operators.validation import count_violations, screen_rows, validate
+from tillgrid.plans.csv_job import panel_from_csv
+from tillgrid.session import get_session
+from tillgrid.sources.csv import infer_csv, read_csv
+from tillgrid.sources.store import StoredTable
+from tillgrid.sources.tables import Inputs
+
+__all__ = [
+    "SALES_CONTRACT",
+    "BadValueError",
+    "Contract",
+    "ContractError",
+    "Inputs",
+    "MissingColumnError",
+    "PanelSpec",
+    "StoredTable",
+    "WrongTypeError",
+    "apply_codes",
+    "build_panel",
+    "code_book",
+    "count_violations",
+    "enrich",
+    "full_grid",
+    "get_session",
+    "history_cells",
+    "infer_contract",
+    "infer_csv",
+    "label_encode",
+    "narrow",
+    "panel_from_csv",
+    "read_csv",
+    "screen_rows",
+    "sum_by_cell",
+    "validate",
+]

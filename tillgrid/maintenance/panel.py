@@ -18,7 +18,7 @@ from tillgrid.operators.panel import append_scoring_month, scoring_cells
 from tillgrid.operators.totals import sales_history, sold_cells
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_sales, read_table
-from tillgrid.sources.workspace import materialize, output_folder
+from tillgrid.sources.workspace import literal_table, materialize, output_folder
 
 
 def cells_table(spark: SparkSession, output: str) -> StoredTable:
@@ -34,7 +34,7 @@ def backfill(
     spec: PanelSpec = DEFAULT_SPEC,
     months_per_commit: int = 12,
 ) -> None:
-    """Store those of ``months`` (by default the whole history) that ``panel`` lacks, stamped with ``run``.
+    """Store those of ``months`` (by default the whole history) that ``panel`` lacks, noting the ``run``.
 
     A month counts as complete once it is committed. A stop loses at most ``months_per_commit`` months of
     work, which no reader sees and which the next run writes afresh.
@@ -42,22 +42,19 @@ def backfill(
     complete = panel.partitions()
     wanted = range(spec.scoring_month) if months is None else months
     for group in batched((month for month in wanted if str(month) not in complete), months_per_commit):
-        cells = history_cells(sales.where(F.col(MONTH).isin(*group)), spec)
-        panel.replace(group, cells.withColumn("written_by_run", F.lit(run)))
+        panel.replace(group, history_cells(sales.where(F.col(MONTH).isin(*group)), spec), note=str(run))
 
 
 def stored_months(panel: StoredTable) -> DataFrame:
-    """Per month of a backfilled panel: its cells, the positive ones, their sum and the run that wrote it."""
-    return (
-        panel.read()
-        .groupBy(MONTH)
-        .agg(
-            F.count("*").alias("cells"),
-            F.count_if(F.col(TARGET) > 0).alias("positive_cells"),
-            F.sum(TARGET).alias("target_sum"),
-            F.max("written_by_run").alias("written_by_run"),
-        )
+    """Per stored month: its cells, the positive ones, their sum, and the backfill run that wrote it, if one did."""
+    runs = [(int(month), int(run)) for month, run in panel.partitions().items() if run]
+    figures = (
+        F.count("*").alias("cells"),
+        F.count_if(F.col(TARGET) > 0).alias("positive_cells"),
+        F.sum(TARGET).alias("target_sum"),
     )
+    months = panel.read().groupBy(MONTH).agg(*figures)
+    return months.join(literal_table(panel.spark, runs, f"{MONTH} int, written_by_run int"), MONTH, "left")
 
 
 def changed_cells(stored: DataFrame, sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

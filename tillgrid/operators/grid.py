@@ -22,6 +22,7 @@ from tillgrid.sources.workspace import checkpoint
 # Up to these sizes the shops are broadcast. Beyond either, the grid is cut into tiles and joined by shuffle.
 MAX_BROADCAST_SHOPS_PER_MONTH = 2_000
 MAX_BROADCAST_SHOP_ROWS = 200_000
+TILES_PER_TASK = 8
 
 
 def active_shops(rows: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ class Grid:
         self.has_few_shops = (widest or 0) <= MAX_BROADCAST_SHOPS_PER_MONTH and (rows or 0) <= MAX_BROADCAST_SHOP_ROWS
         self.tasks = parallelism(shops.sparkSession)
 
-    def with_shop_columns(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose shop is active in their month, with that shop's columns."""
-        return rows.join(F.broadcast(self.shops) if self.has_few_shops else self.shops, [MONTH, SHOP])
+    def with_shop_columns(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the columns that their shop has in their month."""
+        return rows.join(F.broadcast(self.shops) if self.has_few_shops else self.shops, [MONTH, SHOP], how)
 
     def expand(self, items: DataFrame) -> DataFrame:
         """One row per cell, given one row per month and item, spread over a fixed number of tasks.
@@ -115,8 +116,8 @@ class Grid:
         return cells.withColumns({name: F.zeroifnull(f"entry.{name}") for name in measures}).drop("by_shop", "entry")
 
     def _expand_tiles(self, items: DataFrame) -> DataFrame:
-        """Cut each month into side x side tiles, so that even one huge month keeps every task busy."""
-        side = math.ceil(math.sqrt(self.tasks))
+        """Cut each month into side x side tiles, several per task, so that even one huge month is spread evenly."""
+        side = math.ceil(math.sqrt(TILES_PER_TASK * self.tasks))
         tile = [MONTH, "shop_band", "item_band"]
 
         def tiled(rows: DataFrame, key: str, own_band: str, other_band: str) -> DataFrame:
@@ -128,6 +129,14 @@ class Grid:
         return tiled(items, ITEM, "item_band", "shop_band").join(shops.hint("merge"), tile).drop(*tile[1:])
 
 
+def full_grid(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC, ordered: bool = False) -> DataFrame:
+    """The month, shop and item of every history cell. ``ordered`` sorts them, which shuffles the whole grid."""
+    history = sales_history(sales, spec)
+    grid = Grid(active_shops(history))
+    cells = grid.expand(grid.spread_by_month(active_items(history))).select(CELL)
+    return cells.orderBy(CELL) if ordered else cells
+
+
 def zero_filled_totals(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Every history cell with its unclipped ``item_cnt_month``."""
     history = sales_history(sales, spec)

@@ -28,10 +28,9 @@ from tillgrid.operators.validation import validate
 from tillgrid.plans.inputs import stack_reports
 from tillgrid.plans.panel import panel_table
 from tillgrid.session import in_parallel
-from tillgrid.sources.csv import read_csv
+from tillgrid.sources.csv import load_csv
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import Inputs
-from tillgrid.sources.workspace import materialize
 
 # The file, or folder of files, that holds each input.
 CSV_FILES = {
@@ -51,10 +50,10 @@ _INPUTS_WITH_NAMES = {"shops", "item_catalog", "item_categories"}
 
 
 def load_csv_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """Parse the five inputs once. All later passes read a columnar copy."""
+    """The five inputs in ``folder``, with ids as 64-bit integers and amounts as doubles."""
 
     def load(name: str) -> DataFrame:
-        return materialize(read_csv(spark, f"{folder}/{CSV_FILES[name]}", _NUMERIC_TYPES, name in _INPUTS_WITH_NAMES))
+        return load_csv(spark, f"{folder}/{CSV_FILES[name]}", _NUMERIC_TYPES, multi_line=name in _INPUTS_WITH_NAMES)
 
     return Inputs(*in_parallel(spark, load, Inputs._fields))
 

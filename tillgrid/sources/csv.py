@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid.errors import WrongTypeError
 from tillgrid.functions.columns import named
+from tillgrid.sources.workspace import materialize
 
 DIALECT = {
     "header": True,
@@ -53,9 +57,22 @@ def read_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], m
     )
 
 
+def load_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], multi_line: bool = False) -> DataFrame:
+    """``read_csv`` into a columnar copy, so that the text is parsed once however many passes follow.
+
+    A field that is no number of its column's type raises ``WrongTypeError``.
+    """
+    try:
+        return materialize(read_csv(spark, path, numeric_types, multi_line))
+    except SparkRuntimeException as error:
+        if complaint := re.search(r"column '(.+?)' must be \w+ but holds '.*'", str(error)):
+            raise WrongTypeError(complaint[0], "type", complaint[1]) from error
+        raise
+
+
 def _strict_number(name: str, spark_type: str) -> Column:
     field = unless_missing(named(name))
-    complaint = F.concat(F.lit(f"column '{name}' must be {spark_type} but holds: "), field)
+    complaint = F.format_string("column '%s' must be %s but holds '%s'", F.lit(name), F.lit(spark_type), field)
     return F.coalesce(field.try_cast(spark_type), F.when(field.isNotNull(), F.raise_error(complaint)))
 
 

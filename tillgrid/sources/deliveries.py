@@ -147,9 +147,10 @@ def stream_deliveries(
 
 def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_id`` of every delivery in ``landing``, also of those without data lines. Opens no file."""
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, {FILE_ID} bigint"
     with batched_listing(spark):
-        return spark.read.format("binaryFile").schema(schema).load(landing).select(FILE_ID).distinct()
+        found = spark.read.format("binaryFile").load(landing)
+    file_id = F.col(FILE_ID) if FILE_ID in found.columns else F.lit(None)
+    return found.select(file_id.cast("bigint").alias(FILE_ID)).distinct()
 
 
 def restore_deliveries(archive: DataFrame, landing: str, layout: Layout) -> None:

@@ -54,6 +54,7 @@ def ingest_writer(lines: DataFrame, output: str, contract: Contract) -> DataStre
         "column_name",
         F.when(rejected, "quarantine").otherwise("accepted").alias("outcome"),
     )
+    table.create(judged.schema)
     return batch_writer(judged, f"{table.path}/progress", table.append)
 
 

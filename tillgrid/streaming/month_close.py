@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillgrid.functions.dates import arrival_day, closing_day
 from tillgrid.functions.numeric import total
 from tillgrid.model import DEFAULT_SPEC, MONTH, SHOP, UNITS, PanelSpec
-from tillgrid.operators.merge import accumulate
+from tillgrid.operators.merge import accumulate, well_sized
 from tillgrid.operators.totals import sales_history
 from tillgrid.sources.store import StoredTable
 from tillgrid.streaming.batches import batch_writer, replay_sales
@@ -27,8 +27,8 @@ class MonthClose:
     """The books kept in ``output``. A month closes ``grace_days`` whole days after its end.
 
     Timely rows add to the ``running`` totals. Once the stream has passed a month's close, its totals are
-    appended to ``closed``, for good. Rows received from the close on go to ``late``. The stream must come
-    in order of arrival.
+    appended to ``closed``, for good. Rows received from the close on go to ``late``. The stream should come
+    in order of arrival; if a timely row does turn up after its month has closed, it is set aside there too.
     """
 
     spark: SparkSession
@@ -42,7 +42,7 @@ class MonthClose:
 
     @property
     def closed(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/closed_totals")
+        return StoredTable(self.spark, f"{self.output}/closed_totals", MONTH)
 
     @property
     def late(self) -> StoredTable:
@@ -54,15 +54,18 @@ class MonthClose:
     def close_months(self, day: date = date.max) -> None:
         """Close the months that are due by ``day`` and still open; by default all, for the end of a stream."""
         due = self.running.read().where(closing_day(self.spec, self.grace_days) <= F.lit(day))
-        self.closed.append(due.join(self.closed.read(), MONTH, "left_anti") if self.closed.exists() else due)
+        self.closed.append(well_sized(due.where(~self._is_closed()), self.closed))
 
     def summary(self) -> DataFrame:
         """Per month and shop, the closed totals beside those of the rows that came too late."""
         return self.closed.read().join(_shop_totals(self.late.read(), "late"), [MONTH, SHOP], "full").fillna(0)
 
+    def _is_closed(self) -> Column:
+        return F.col(MONTH).isin([int(month) for month in self.closed.partitions()])
+
     def _take_in(self, sales: DataFrame, batch: str) -> None:
         history = sales_history(sales, self.spec)
-        is_late = arrival_day() >= closing_day(self.spec, self.grace_days)
+        is_late = (arrival_day() >= closing_day(self.spec, self.grace_days)) | self._is_closed()
         self.late.append(history.where(is_late), batch)
         timely = _shop_totals(history.where(~is_late), "closed")
         accumulate(self.running, timely, [MONTH, SHOP], {"closed_rows": F.sum, "closed_units": F.sum}, batch)
