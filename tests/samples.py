@@ -119,7 +119,8 @@ ODD_ITEM_FILES = {
         "",
         '"' + 'x""' * 20_000 + '",1000,1',
     ],
-    2: [ITEM_HEADER, ITEM_HEADER, '"unclosed,1,1', 'bare"quote,1,1', '"a"b,1,1', "a,1", "a,1,1,1", "a,1.0,1", "a, 1,1", " "],
+    2: [ITEM_HEADER, ITEM_HEADER, '"unclosed,1,1', 'bare"quote,1,1', '"a"b,1,1'],
+    3: [ITEM_HEADER, "a,1", "a,1,1,1", "a,1.0,1", "a, 1,1", " "],
     9: [ITEM_HEADER, *(f"name {number},100,{number}" for number in range(40))],
     10: [ITEM_HEADER, "last but one,100,1", "last,100,NA", ",-1,", "Same,7,0"],
 }

@@ -1,6 +1,7 @@
 """The models against brute-force versions and on held-out months."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,12 @@ from tests.samples import rows_of, sale, write_tables
 from tillgrid import StoredTable
 from tillgrid.forecasting.baselines import forecast_table, last_month_forecast
 from tillgrid.forecasting.clusters import item_demand_clusters
-from tillgrid.forecasting.demand import CANDIDATES, demand_forecast, forecast_attribute_importance, forecast_model_selection
+from tillgrid.forecasting.demand import (
+    CANDIDATES,
+    demand_forecast,
+    forecast_attribute_importance,
+    forecast_model_selection,
+)
 from tillgrid.forecasting.factors import demand_factors
 from tillgrid.forecasting.features import FEATURES_BY_ATTRIBUTE, PanelFeatures
 from tillgrid.forecasting.first_sales import best_unseen, unseen_pair_ranking
@@ -113,7 +119,8 @@ def test_clusters_explain_the_first_year_profiles(spark, tables):
 def test_features_do_not_see_the_sales_of_their_own_month_or_later(spark, odd_tables):
     inputs = read_inputs(spark, odd_tables)
     altered_units = F.when(F.col(MONTH) >= 30, 7.0).otherwise(F.col("item_cnt_day"))
-    altered = inputs._replace(daily_sales=inputs.daily_sales.where(F.col(MONTH) <= 30).withColumn("item_cnt_day", altered_units))
+    altered_sales = inputs.daily_sales.where(F.col(MONTH) <= 30).withColumn("item_cnt_day", altered_units)
+    altered = inputs._replace(daily_sales=altered_sales)
     before, after = (PanelFeatures(tables).history(0, 30).drop(TARGET).toArrow() for tables in (inputs, altered))
     assert_same_table(before, after)
 
@@ -158,7 +165,8 @@ def test_model_selection_saves_the_candidate_with_the_lowest_error(spark, tables
 
 
 def test_importance_finds_the_attribute_that_the_sales_depend_on(spark, tmp_path):
-    sales = [sale(month, shop, item, 1.0 + 9 * (shop % 2)) for month in range(28, 34) for shop in range(4) for item in range(5)]
+    grid = product(range(28, 34), range(4), range(5))
+    sales = [sale(month, shop, item, 1.0 + 9 * (shop % 2)) for month, shop, item in grid]
     shops = [(shop, f"City{shop % 2} Mall") for shop in range(4)]
     result = forecast_attribute_importance(spark, write_tables(tmp_path, daily_sales=sales, shops=shops)).toPandas()
     assert set(result.attribute) == set(FEATURES_BY_ATTRIBUTE)
@@ -198,7 +206,8 @@ def test_best_unseen_pairs_equal_those_of_scoring_all_pairs(spark, request, huge
         request.getfixturevalue("as_if_huge")
     chance = random.Random(3)
     items = [(item, float(chance.randrange(12)), chance.choice([0, 0, 1, 2, None])) for item in range(80)]
-    boosts = {(shop, category): float(chance.randrange(5)) for shop in range(1, 6) for category in chance.sample([0, 1, 2], 2)}
+    favoured = [(shop, category) for shop in range(1, 6) for category in chance.sample([0, 1, 2], 2)]
+    boosts = {key: float(chance.randrange(5)) for key in favoured}
     seen = [(shop, item, category) for shop in range(6) for item, _, category in items if chance.random() < shop / 5.2]
     expected = set()
     for shop in range(6):
@@ -207,12 +216,14 @@ def test_best_unseen_pairs_equal_those_of_scoring_all_pairs(spark, request, huge
             for item, odds, category in items
             if (shop, item, category) not in seen
         ]
-        expected |= {(shop, -item, score, rank) for rank, (score, item) in enumerate(sorted(scores, reverse=True)[:5], 1)}
+        top = sorted(scores, reverse=True)[:5]
+        expected |= {(shop, -item, score, rank) for rank, (score, item) in enumerate(top, 1)}
 
+    boost_rows = [(*key, boost) for key, boost in boosts.items()]
     best = best_unseen(
         literal_table(spark, zip(range(6)), "shop_id int"),
         literal_table(spark, items, "item_id int, log_odds double, item_category_id int"),
-        literal_table(spark, [(*key, boost) for key, boost in boosts.items()], "shop_id int, item_category_id int, boost double"),
+        literal_table(spark, boost_rows, "shop_id int, item_category_id int, boost double"),
         literal_table(spark, seen, "shop_id int, item_id int, item_category_id int"),
         count=5,
     )

@@ -59,4 +59,4 @@ def test_no_file_is_lost_or_loaded_twice_wherever_a_run_stops(spark, tmp_path, s
     gate = GateTables.at(spark, output)
     assert rows_of(verdicts.select("file_id", "verdict")) == Counter([(1, "valid"), (2, "range"), (3, "valid")])
     assert rows_of(gate.accepted.read().select("file_id")) == Counter({(1,): 2, (3,): 2})
-    assert rows_of(gate.refused.read().select("file_id", "verdict", "column_name")) == Counter({(2, "range", "shop_id"): 3})
+    assert rows_of(gate.refused.read().drop("line_text")) == Counter({(2, "range", "shop_id"): 3})

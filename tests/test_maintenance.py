@@ -29,7 +29,8 @@ def test_merging_survives_a_stop_and_ignores_a_replay(spark, tmp_path, stop_befo
         return rows_of(totals.read().select("date_block_num", "item_id", "item_cnt_month", "sale_rows"))
 
     merge_sales(totals, literal_table(spark, [sale(0, 1, 7, 2.0), sale(1, 1, 7, 30.0)], SALES_SCHEMA), "first")
-    month_0, late = totals.read([0]).inputFiles(), literal_table(spark, [sale(1, 1, 7, -3.0), sale(1, 1, 8)], SALES_SCHEMA)
+    month_0 = totals.read([0]).inputFiles()
+    late = literal_table(spark, [sale(1, 1, 7, -3.0), sale(1, 1, 8)], SALES_SCHEMA)
     with stop_before_commit("monthly_totals"):
         merge_sales(totals, late, "second")
     assert stored() == Counter([(0, 7, 2.0, 1), (1, 7, 30.0, 1)])
@@ -99,7 +100,8 @@ def test_one_panel_can_be_backfilled_rolled_over_and_refreshed(spark, odd_tables
 
 def test_catalog_files_merge_in_order_and_only_once(spark, tmp_path):
     landing, output = tmp_path / "landing", f"{tmp_path}/out"
-    initial = literal_table(spark, [(1, "old", 5), (2, None, None)], "item_id bigint, item_name string, item_category_id bigint")
+    schema = "item_id bigint, item_name string, item_category_id bigint"
+    initial = literal_table(spark, [(1, "old", 5), (2, None, None)], schema)
     # The last two lines are faulty on purpose, and made up for the test.
     deliver(landing, 9, [ITEM_HEADER, "from nine,1,9", "NA,2,", "new,3,1", "no id,,1", "too,few"])
     deliver(landing, 10, [ITEM_HEADER, "z first,1,10", "a last,1,"])

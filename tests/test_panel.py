@@ -99,7 +99,8 @@ def test_grid_pairs_only_what_is_active_in_the_same_month(inputs):
 
 
 def test_totals_drop_null_keys_and_count_missing_units_as_nothing(spark):
-    rows = [(0, 1, 1, 1.0, NAN), (0, 1, 1, 1.0, None), (0, None, 1, 1.0, 5.0), (0, 1, 2, 1.0, -3.0), (0, 1, 2, 1.0, NAN)]
+    rows = [(0, 1, 1, 1.0, NAN), (0, 1, 1, 1.0, None), (0, None, 1, 1.0, 5.0)]
+    rows += [(0, 1, 2, 1.0, -3.0), (0, 1, 2, 1.0, NAN)]
     assert rows_of(sum_by_cell(literal_table(spark, rows, SALES_SCHEMA))) == Counter([(0, 1, 1, 0.0), (0, 1, 2, -3.0)])
 
 

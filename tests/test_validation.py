@@ -102,7 +102,8 @@ def test_each_rule_can_be_switched_off(spark):
 
 
 def test_contracts_work_for_any_table(spark):
-    table = literal_table(spark, [("a", -1, [1]), ("a", -1, [1]), (None, 5, None)], "count string, `a.b` int, tags array<int>")
+    rows = [("a", -1, [1]), ("a", -1, [1]), (None, 5, None)]
+    table = literal_table(spark, rows, "count string, `a.b` int, tags array<int>")
     contract = Contract(types={"count": "string"}, ranges={"a.b": (-5, 4)}, check_negative=False)
     expected = {("range", "a.b"): 1, ("missing", "count"): 1, ("missing", "tags"): 1, ("duplicate", "*"): 1}
     assert broken_rules(table, contract) == expected
@@ -119,7 +120,7 @@ def test_a_learned_contract_fits_its_own_table_and_survives_saving(spark, tmp_pa
     assert Contract.load(spark, f"{tmp_path}/contract.json") == contract
 
 
-def test_checking_arrivals_reuses_the_saved_contract_and_refuses_other_schemas(spark, small_tables, odd_tables, tmp_path):
+def test_the_saved_contract_is_reused_and_refuses_other_schemas(spark, small_tables, odd_tables, tmp_path):
     inferred_contract_check(spark, small_tables, str(tmp_path))
     saved = (tmp_path / "sales_contract.json").read_text()
     inferred_contract_check(spark, odd_tables, str(tmp_path)).collect()

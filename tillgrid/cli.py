@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("tables", help="folder of the input tables")
     command.add_argument("--output", help="folder for the tables and models that the job keeps")
-    command.add_argument("--result", help="new folder for the job's result as Parquet; otherwise its first rows are shown")
+    command.add_argument("--result", help="new folder for the result as Parquet; otherwise its top is shown")
     command.set_defaults(action=_run_job)
 
     command = commands.add_parser("csv-to-panel", parents=[panel], help="build the training panel from five CSV inputs")

@@ -89,11 +89,11 @@ def demand_factors(
         cells = _over_active_months(partners).cast("bigint")
         return members.select(F.lit(kind), "member_id", cells, "target_sum", factor)
 
-    month_rows = [
-        ("month", int(m), int(shop_counts[m] * item_counts[m]), totals[m], month_factors[m] / month_mean) for m in months
-    ]
+    month_cells = shop_counts * item_counts
+    month_rows = [("month", int(m), int(month_cells[m]), totals[m], month_factors[m] / month_mean) for m in months]
+    columns = "kind string, member_id bigint, cells bigint, target_sum double, factor double"
     return (
-        literal_table(spark, month_rows, "kind string, member_id bigint, cells bigint, target_sum double, factor double")
+        literal_table(spark, month_rows, columns)
         .union(listed("shop", shops, item_counts, shop_factor / shop_mean))
         .union(listed("item", items, shop_counts, item_factor * shop_mean * month_mean))
     )

@@ -63,7 +63,8 @@ def item_odds(cells: DataFrame, pairs: DataFrame, shop_count: int, month: int) -
     if not all(past.agg(F.sum("won"), F.sum("missed")).first()):
         return now.select(ITEM, F.round(F.get("evidence", 0), DECIMALS).alias("log_odds"))
     examples = past.select("features", F.posexplode(F.array("missed", "won")).alias("label", "weight"))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=20, tol=1e-4).fit(examples.where("weight > 0"))
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=20, tol=1e-4)
+    model = regression.fit(examples.where("weight > 0"))
     log_odds = vector_to_array(F.col("rawPrediction"))[1]
     return model.transform(now).select(ITEM, F.round(log_odds, DECIMALS).alias("log_odds"))
 

@@ -49,7 +49,8 @@ def _best_fit(alphas: Sequence[float], month_count: int) -> Callable[[str], Colu
             level += weights * error
 
         best = np.argmax(sse <= sse.min(axis=0) + SSE_TOLERANCE, axis=0)
-        return pa.StructArray.from_arrays([weights[best, 0], sse[best, each], level[best, each]], ["alpha", "sse", "forecast"])
+        columns = [weights[best, 0], sse[best, each], level[best, each]]
+        return pa.StructArray.from_arrays(columns, ["alpha", "sse", "forecast"])
 
     return F.arrow_udf(fit, "alpha double, sse double, forecast double")
 

@@ -30,4 +30,5 @@ def shop_alias_merge(
     mapping.overwrite(shop_aliases(read_table(spark, tables, "shops")))
     moves = mapping.read().where(F.col(SHOP) != F.col(MERGED_SHOP))
     history = sales_history(read_sales(spark, tables), spec).join(moves, SHOP, "left")
-    return sum_by_cell(history.withColumn(SHOP, F.coalesce(MERGED_SHOP, SHOP)), F.count(MERGED_SHOP).alias("moved_rows"))
+    merged = history.withColumn(SHOP, F.coalesce(MERGED_SHOP, SHOP))
+    return sum_by_cell(merged, F.count(MERGED_SHOP).alias("moved_rows"))

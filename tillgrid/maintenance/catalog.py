@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME
-from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, ITEM_LAYOUT, LINE, POSITION, read_deliveries, restored_landing
+from tillgrid.sources.deliveries import (
+    BAD_LINE,
+    FILE_ID,
+    ITEM_LAYOUT,
+    LINE,
+    POSITION,
+    read_deliveries,
+    restored_landing,
+)
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import cached, output_folder

@@ -116,7 +116,9 @@ def cells_with_placeholders(sales: DataFrame, scoring_pairs: DataFrame, spec: Pa
     return cells.withColumnRenamed(MONTHLY_UNITS, TARGET)
 
 
-def roll_over(panel: StoredTable, sales: DataFrame, scoring_pairs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def roll_over(
+    panel: StoredTable, sales: DataFrame, scoring_pairs: DataFrame, spec: PanelSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Replace the placeholders of the last history month by its sales, and add those of the scoring month.
 
     Returns every cell of the two months with what happened to it. Earlier months are not even read.

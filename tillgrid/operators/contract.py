@@ -78,6 +78,6 @@ def infer_contract(
 
 def catalog_contract(catalog: DataFrame, contract: Contract = SALES_CONTRACT) -> Contract:
     """``contract`` with the item range and type that ``catalog`` calls for: ids from 0 to its largest."""
-    largest = F.max(ITEM)
-    limit, kind = require_columns(catalog, [ITEM], "item_catalog").agg(largest, narrowest_integer(F.lit(0), largest)).first()
+    require_columns(catalog, [ITEM], "item_catalog")
+    limit, kind = catalog.agg(F.max(ITEM), narrowest_integer(F.lit(0), F.max(ITEM))).first()
     return replace(contract, types={**contract.types, ITEM: kind}, ranges={**contract.ranges, ITEM: (0, limit)})

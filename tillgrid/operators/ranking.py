@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillgrid.session import parallelism
 from tillgrid.sources.workspace import materialize
 
 SINGLE_TASK_BYTES = 256 * 1024
@@ -27,7 +28,7 @@ def running_count(
     """Add ``preceding``, the number of rows before each row in its group, and the group's ``group_size``.
 
     Rows must be unique in ``within`` and ``order_by``, which sorts ascending. A row stands for ``weight``
-    rows if that column is given; otherwise ``preceding`` is its rank from 0.
+    rows, at least 1, if that column is given; otherwise ``preceding`` is its rank from 0.
     """
     count = F.col(weight) if weight else F.lit(1)
     if fits_one_task(rows):
@@ -36,18 +37,22 @@ def running_count(
     # Range bounds come from a sample, so the partition numbers are stored before they are used twice.
     ranged = materialize(rows.repartitionByRange(*within, *order_by).withColumn("part", F.spark_partition_id()))
     piece = [*within, "part"]
-    offsets = (
+    # Only a group that crosses a range bound needs shifting, so there are at most two rows per partition.
+    shifts = (
         ranged.groupBy(piece)
         .agg(F.sum(count).alias("size"))
-        .select(
-            F.struct(*piece).alias("piece"),
-            _before(F.col("size"), within, ["part"]).alias("offset"),
-            _all(F.col("size"), within).alias("group_size"),
-        )
+        .withColumns({"shift": _before(F.col("size"), within, ["part"]), "whole": _all(F.col("size"), within)})
+        .where(F.col("whole") != F.col("size"))
+        .select(F.struct(*piece).alias("piece"), "shift", "whole")
+    )
+    local = ranged.repartitionById(parallelism(rows.sparkSession), "part").withColumns(
+        {"piece": F.struct(*piece), "preceding": _before(count, piece, order_by), "size": _all(count, piece)}
+    )
+    return local.join(F.broadcast(shifts), "piece", "left").select(
+        *rows.columns,
+        (F.col("preceding") + F.zeroifnull("shift")).alias("preceding"),
+        F.coalesce("whole", "size").alias("group_size"),
     )
-    local = ranged.withColumn("piece", F.struct(*piece)).join(offsets, "piece")
-    preceding = F.col("offset") + _before(count, ["piece"], order_by)
-    return local.select(*rows.columns, preceding.alias("preceding"), "group_size")
 
 
 def ranked(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -22,13 +22,14 @@ from tillgrid.sources.workspace import literal_table
 
 WHOLE_ROW = "*"
 
+RowRule = tuple[str, str, Column]
 Finding = tuple[str, str, int]
 
 _FINDINGS = "array<struct<rule:string,column_name:string,violations:bigint>>"
 _GATE_REPORT = "rule string, column_name string, violations bigint, first_failure boolean"
 
 
-def row_rules(table: DataFrame, contract: Contract, columns: Sequence[str] | None = None) -> list[tuple[str, str, Column]]:
+def row_rules(table: DataFrame, contract: Contract, columns: Sequence[str] | None = None) -> list[RowRule]:
     """``(rule, column, is broken)`` for every rule that a single row can break, in the order they apply.
 
     The conditions expect NaN to have been turned into null. ``columns`` limits the columns that are judged.
@@ -68,8 +69,8 @@ def count_violations(table: DataFrame, contract: Contract, narrowed: Mapping[str
     """``(rule, column_name, violations)`` for every rule of the contract, zeros too, in the order they apply.
 
     All rules share one scan. Equal rows are collapsed first and the other rules weigh each by its copies.
-    ``narrowed`` gives the types chosen by narrowing, so that the type rule can judge those while the
-    values are still judged as they were written.
+    ``narrowed`` gives the types chosen by narrowing, so that the type rule can check those while the
+    values are still checked as they were written.
     """
     require_columns(table, contract.types)
     found, narrowed = column_types(table), narrowed or {}
@@ -113,7 +114,7 @@ def validate(table: DataFrame, contract: Contract, narrowed: Mapping[str, str] |
     return table
 
 
-def first_breach(rules: Sequence[tuple[str, str, Column]]) -> dict[str, Column]:
+def first_breach(rules: Sequence[RowRule]) -> dict[str, Column]:
     """The columns ``reason`` and ``column_name`` for the first of ``rules`` that a row breaks."""
     return {
         "reason": first_true((rule, broken) for rule, _, broken in rules),

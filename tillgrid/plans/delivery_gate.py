@@ -41,7 +41,7 @@ class GateTables(NamedTuple):
         return cls(*(StoredTable(spark, f"{output}/{name}") for name in cls._fields))
 
 
-def judge_files(deliveries: DataFrame, lines: DataFrame, contract: Contract) -> DataFrame:
+def file_verdicts(deliveries: DataFrame, lines: DataFrame, contract: Contract) -> DataFrame:
     """One verdict per ``file_id`` of ``deliveries``: the first rule that any of its parsed ``lines`` breaks."""
     well_formed = F.col("well_formed")
     counted = count_copies(lines.select(FILE_ID, *SALES_FIELDS, F.col(BAD_LINE).isNull().alias("well_formed")))
@@ -75,7 +75,7 @@ def _outcome(verdict: str, bad_lines: Column, columns: list[tuple[str, Column]]
 
 
 def admit_deliveries(spark: SparkSession, landing: str, output: str, contract: Contract) -> DataFrame:
-    """Judge the files in ``landing`` that have no verdict yet, load the valid ones and keep the refused.
+    """Check the files in ``landing`` that have no verdict yet, load the valid ones and keep the refused.
 
     Verdicts are committed first, under a run label. The two other tables then catch up on every run
     they lack, so a stop at any point neither loses a file nor loads one twice.
@@ -89,7 +89,7 @@ def admit_deliveries(spark: SparkSession, landing: str, output: str, contract: C
     lines = materialize(lines)
 
     this_run = f"run-{len(gate.verdicts.batches()) + 1}"
-    gate.verdicts.append(judge_files(deliveries, lines, contract).withColumn("run", F.lit(this_run)), this_run)
+    gate.verdicts.append(file_verdicts(deliveries, lines, contract).withColumn("run", F.lit(this_run)), this_run)
 
     verdicts, finished, valid = gate.verdicts.read(), gate.refused.batches(), F.col("verdict") == "valid"
     for run in gate.verdicts.batches():

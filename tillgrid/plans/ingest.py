@@ -95,7 +95,7 @@ class CheckedSales:
 
 
 def load_checked(spark: SparkSession, landing: str, contract: Contract = SALES_CONTRACT) -> CheckedSales:
-    """Load all sales files in ``landing`` as one table, narrow its types and judge it by ``contract``."""
+    """Load all sales files in ``landing`` as one table, narrow its types and check it against ``contract``."""
     parsed = read_deliveries(spark, landing, SALES_LAYOUT)
     lines = materialize(parsed.select(*SALES_FIELDS, F.col(BAD_LINE).isNotNull().alias("malformed")))
     sales = lines.where(~F.col("malformed")).drop("malformed")

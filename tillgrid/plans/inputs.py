@@ -18,10 +18,8 @@ from tillgrid.sources.workspace import output_folder
 
 def stack_reports(reports: Iterable[DataFrame]) -> DataFrame:
     """One report per input, in the order of ``Inputs``, as a single table with a ``table_name``."""
-    named_reports = (
-        report.select(F.lit(name).alias("table_name"), "*") for name, report in zip(Inputs._fields, reports, strict=True)
-    )
-    return reduce(DataFrame.unionByName, named_reports)
+    by_table = zip(Inputs._fields, reports, strict=True)
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in by_table))
 
 
 def column_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,7 +30,9 @@ judged AS (
     FROM sales
 )
 SELECT * EXCLUDE (outside, missing, copy_number),
-       CASE WHEN outside IS NOT NULL THEN 'range' WHEN missing IS NOT NULL THEN 'missing' ELSE 'duplicate' END AS reason,
+       CASE
+           WHEN outside IS NOT NULL THEN 'range' WHEN missing IS NOT NULL THEN 'missing' ELSE 'duplicate'
+       END AS reason,
        coalesce(outside, missing) AS column_name
 FROM judged
 WHERE column_name IS NOT NULL OR copy_number > 1

@@ -15,7 +15,8 @@ cells AS (
     GROUP BY ALL
 ),
 steps AS (
-    SELECT *, date_block_num - lag(date_block_num) OVER (PARTITION BY shop_id, item_id ORDER BY date_block_num) - 1 AS gap
+    SELECT *,
+           date_block_num - lag(date_block_num) OVER (PARTITION BY shop_id, item_id ORDER BY date_block_num) - 1 AS gap
     FROM (SELECT DISTINCT date_block_num, shop_id, item_id FROM history)
 ),
 pairs AS (

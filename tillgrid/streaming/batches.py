@@ -62,7 +62,8 @@ def replay_sales(
     """
     folder = scratch_folder(spark)
     staged, landing, output = (f"{folder}/{name}" for name in ("staged", "landing", "output"))
-    sales = read_table(spark, tables, "daily_sales").select(*(F.col(name).cast(kind) for name, kind in SALES_TYPES.items()))
+    declared = [F.col(name).cast(kind) for name, kind in SALES_TYPES.items()]
+    sales = read_table(spark, tables, "daily_sales").select(declared)
 
     day = F.unix_date(arrival_day())
     first, last = sales.agg(F.min(day), F.max(day)).first()
