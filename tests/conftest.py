@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -64,20 +65,29 @@ def as_if_huge(spark, monkeypatch):
         yield
 
 
-@pytest.fixture
-def stop_before_commit(monkeypatch):
-    """A block that must end in a failure after the named table's files are written but before they are committed."""
+@contextmanager
+def _stopping(table: str, after_commit: bool):
     write = files.write_new_text
 
-    @contextmanager
-    def stopping(table: str):
-        def failing_write(spark, path, text):
-            if f"/{table}/commits/" in path:
-                raise InterruptedError("stopped by the test")
+    def failing_write(spark, path, text):
+        is_target = f"/{table}/commits/" in path
+        if after_commit or not is_target:
             write(spark, path, text)
+        if is_target:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "write_new_text", failing_write)
+        yield after_commit
+
+
+@pytest.fixture
+def stop_before_commit():
+    """A block that must end in a failure after the named table's files are written but before they are committed."""
+    return partial(_stopping, after_commit=False)
 
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(files, "write_new_text", failing_write)
-            yield
 
-    return stopping
+@pytest.fixture(params=[False, True], ids=["stop before commit", "stop after commit"])
+def stop_at_commit(request):
+    """Like ``stop_before_commit``, and once more with the failure right after the commit, which forces a replay."""
+    return partial(_stopping, after_commit=request.param)

@@ -68,6 +68,10 @@ def test_reruns_after_a_stop_leave_one_complete_panel(spark, tmp_path, stop_befo
     for _ in range(2):
         panel_from_csv(spark, folder, output, SPEC)
         assert rows_of(panel_table(spark, output).read()) == Counter(EIGHT_ROW_PANEL)
+    assert len(list(tmp_path.glob("out/panel/commits/*.json"))) == 1
+
+    Path(folder, "train.csv").write_text(SALES_HEADER)
+    assert panel_from_csv(spark, folder, output, SPEC).count() == 2
 
 
 @pytest.fixture

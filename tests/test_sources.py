@@ -5,6 +5,7 @@ import pytest
 
 from tests.samples import ITEM_HEADER, SALES_HEADER, archive, deliver, rows_of
 from tillgrid import StoredTable, infer_csv, read_csv
+from tillgrid.operators.merge import compact
 from tillgrid.session import with_settings
 from tillgrid.sources import files
 from tillgrid.sources.csv import write_csv
@@ -92,6 +93,13 @@ def test_a_batch_is_applied_once(spark, store):
     assert rows_of(store.read()) == Counter([(1, "first"), (1, "second")])
 
 
+def test_compacting_keeps_rows_and_batch_labels(spark, store):
+    for batch in "abc":
+        store.append(months(spark, (1, batch)), batch)
+    compact(store)
+    assert len(store.read().inputFiles()) == 1 and store.read().count() == 3 and store.batches() == list("abc")
+
+
 def test_a_stopped_write_leaves_the_previous_state(spark, store, stop_before_commit):
     store.overwrite(months(spark, (1, "old")))
     with stop_before_commit("table"):

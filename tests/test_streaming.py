@@ -38,28 +38,31 @@ def feed(spark, tmp_path, output):
     return run
 
 
-def test_totals_count_each_row_once_across_a_stop(spark, feed, output, stop_before_commit):
+def test_totals_count_each_row_once_across_a_stop(spark, feed, output, stop_at_commit):
     feed(totals_writer, sale(0, 1, 7, 25.0), sale(0, None, 7))
-    with stop_before_commit("monthly_totals"):
+    with stop_at_commit("monthly_totals"):
         feed(totals_writer, sale(0, 1, 7, -3.0, received="2023-01-01"), sale(40, 1, 7, NAN))
     feed(totals_writer)
     totals = totals_table(spark, output).read().select("date_block_num", "item_cnt_month", "sale_rows")
     assert rows_of(totals) == Counter([(0, 22.0, 2), (40, 0.0, 1)])
 
 
-def test_the_panel_is_complete_after_every_batch(spark, feed, output, stop_before_commit):
+def test_the_panel_is_complete_after_every_batch(spark, feed, output, stop_at_commit):
     first, second = datetime(2021, 1, 10, 20), datetime(2021, 3, 1)
+    cells = [(0, 1, 7, 2.0, first), (0, 1, 8, 0.0, second), (0, 2, 7, 0.0, second), (0, 2, 8, 3.0, second)]
+    after_batch = {1: Counter(cells[:1]), 2: Counter(cells)}
+    panel = cells_table(spark, output)
+
     feed(panel_writer, sale(0, 1, 7, 2.0))
-    with stop_before_commit("panel_cells"):
+    assert rows_of(panel.read()) == after_batch[1]
+    with stop_at_commit("panel_cells") as committed:
         feed(panel_writer, sale(0, 2, 8, 3.0, received="2021-03-01"))
-    assert rows_of(cells_table(spark, output).read()) == Counter([(0, 1, 7, 2.0, first)])
+    assert rows_of(panel.read()) == after_batch[2 if committed else 1]
     feed(panel_writer)
-    assert rows_of(cells_table(spark, output).read()) == Counter(
-        [(0, 1, 7, 2.0, first), (0, 1, 8, 0.0, second), (0, 2, 7, 0.0, second), (0, 2, 8, 3.0, second)]
-    )
+    assert rows_of(panel.read()) == after_batch[2]
 
 
-def test_closed_months_never_change(spark, feed, output, stop_before_commit):
+def test_closed_months_never_change(spark, feed, output, stop_at_commit):
     books = MonthClose(spark, output)
 
     def writer(sales, _):
@@ -67,7 +70,7 @@ def test_closed_months_never_change(spark, feed, output, stop_before_commit):
 
     feed(writer, sale(0, 1, 7, 2.0), sale(0, 1, 7, 1.0, received="2021-02-05 23:59:59.999999"))
     assert books.closed.read().isEmpty()
-    with stop_before_commit("closed_totals"):
+    with stop_at_commit("closed_totals"):
         feed(writer, sale(0, 1, 7, 5.0, received="2021-02-06"), sale(1, 1, 7, 4.0))
     feed(writer)
     assert rows_of(books.closed.read()) == Counter([(0, 1, 2, 3.0)])
@@ -85,35 +88,36 @@ def test_a_timely_row_that_reaches_a_closed_month_is_set_aside_not_lost(spark, f
     assert rows_of(books.summary()) == Counter([(0, 1, 1, 2.0, 1, 5.0)])
 
 
-def test_the_monitor_counts_no_row_twice(spark, feed, output, stop_before_commit):
+def test_the_monitor_counts_no_row_twice(spark, feed, output, stop_at_commit):
     feed(monitor_writer, sale(0, 1, 7, price=-1.0), sale(1, 1, 7, price=NAN))
-    with stop_before_commit("validation_monitor"):
+    with stop_at_commit("validation_monitor"):
         feed(monitor_writer, sale(0, 1, 7, price=float("inf")))
     feed(monitor_writer)
+    feed(monitor_writer, sale(0, 1, 7))
     prices = monitor_table(spark, output).read().where("column_name = 'item_price'").drop("column_name")
     assert rows_of(prices) == Counter(
-        [(date(2021, 1, 10), 2, 0, 2, 1, -1.0, float("inf")), (date(2021, 2, 10), 1, 1, 0, 0, None, None)]
+        [(date(2021, 1, 10), 3, 0, 2, 1, -1.0, float("inf")), (date(2021, 2, 10), 1, 1, 0, 0, None, None)]
     )
 
 
-def test_earlier_sales_are_recognised_after_a_restart(spark, feed, output, stop_before_commit):
+def test_earlier_sales_are_recognised_after_a_restart(spark, feed, output, stop_at_commit):
     blank = (None,) * 6 + (datetime(2021, 1, 1),)
     feed(distinct_sales_writer, sale(0, 1, 7, None), sale(0, 1, 7, None), blank)
-    with stop_before_commit("distinct_sales"):
+    with stop_at_commit("distinct_sales"):
         feed(distinct_sales_writer, sale(0, 1, 7, NAN, received="2030-01-01"), sale(0, 1, 8), blank)
     feed(distinct_sales_writer)
     stored = distinct_sales_table(spark, output).read().drop("sale_month")
     assert rows_of(stored) == Counter([sale(0, 1, 7, None), sale(0, 1, 8), blank])
 
 
-def test_late_sales_update_their_own_day(spark, feed, output, stop_before_commit):
+def test_late_sales_update_their_own_day(spark, feed, output, stop_at_commit):
     catalog = literal_table(spark, [(7, 3)], "item_id bigint, item_category_id bigint")
 
     def writer(sales, folder):
         return revenue_writer(sales, folder, catalog)
 
     feed(writer, sale(0, 1, 7, 2.0), sale(0, 1, None))
-    with stop_before_commit("category_revenue"):
+    with stop_at_commit("category_revenue"):
         feed(writer, sale(0, 1, 7, -1.0, price=None, received="2023-01-01"), sale(0, 1, 999))
     feed(writer)
     day = date(2021, 1, 10)
@@ -121,7 +125,7 @@ def test_late_sales_update_their_own_day(spark, feed, output, stop_before_commit
     assert rows_of(stored) == Counter([(day, 3, 2, 1.0, 20.0), (day, None, 2, 2.0, 20.0)])
 
 
-def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path, output, stop_before_commit):
+def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path, output, stop_at_commit):
     landing = tmp_path / "landing"
 
     def run():
@@ -131,7 +135,7 @@ def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path, output,
     deliver(landing, 1, [SALES_HEADER, "0,1,7,5,1", "0,1,7,5,1", "oops"])
     run()
     deliver(landing, 2, [SALES_HEADER, "0,1,7,5,1", "99999999999,1,7,5,1", "0,1,7,NA,1"])
-    with stop_before_commit("ingested_lines"):
+    with stop_at_commit("ingested_lines"):
         run()
     run()
     assert rows_of(accepted_lines(spark, output)) == Counter({(1, 0, 1, 7, 5.0, 1.0): 2, (2, 0, 1, 7, 5.0, 1.0): 1})

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tillgrid.forecasting.features import PanelFeatures
 from tillgrid.forecasting.models import LOG_TERMS, group_cells, train
 from tillgrid.functions.columns import as_rows
-from tillgrid.model import DEFAULT_SPEC, PAIR, TARGET, PanelSpec
+from tillgrid.model import DEFAULT_SPEC, ITEM, PAIR, SHOP, TARGET, PanelSpec
 from tillgrid.sources.tables import read_inputs
+from tillgrid.sources.workspace import literal_table
 
 
 def sale_probability(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Estimate the chance of a sale in each cell of the last history month, by logistic regression on earlier ones."""
-    features = PanelFeatures(read_inputs(spark, tables), spec)
+    no_requests = literal_table(spark, [], f"{SHOP} bigint, {ITEM} bigint")
+    features = PanelFeatures(read_inputs(spark, tables, scoring_pairs=no_requests), spec)
     outcomes = as_rows(
         {TARGET: F.lit(1.0), "cells": F.col("sold")}, {TARGET: F.lit(0.0), "cells": F.col("cells") - F.col("sold")}
     )

@@ -57,22 +57,20 @@ def stored_months(panel: StoredTable) -> DataFrame:
     return months.join(literal_table(panel.spark, runs, f"{MONTH} int, written_by_run int"), MONTH, "left")
 
 
-def changed_cells(stored: DataFrame, sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The cells that ``sales`` add to the ``stored`` panel, or whose target they alter.
+def changed_cells(stored: DataFrame, sold: DataFrame) -> DataFrame:
+    """The cells that the sparse panel ``sold`` adds to the ``stored`` one, or whose target it alters.
 
     The stored cells are first reduced to their shops, their items and their non-zero targets. That says
     all there is to know about them, and spares a join of two whole grids.
     """
-    history = sales_history(sales, spec)
     old_shops = active_shops(stored).withColumn("old_shop", F.lit(True))
     old_items = active_items(stored).withColumn("old_item", F.lit(True))
     old_targets = stored.where(F.col(TARGET) != 0).select(*CELL, F.col(TARGET).alias("old_target"))
-    new_targets = sold_cells(history, spec).withColumnRenamed(TARGET, "new_target")
 
-    cells = Grid(active_shops(history).join(old_shops, [MONTH, SHOP], "left")).zero_fill(
-        new_targets.join(old_targets, CELL, "left"),
+    cells = Grid(active_shops(sold).join(old_shops, [MONTH, SHOP], "left")).zero_fill(
+        sold.withColumnRenamed(TARGET, "new_target").join(old_targets, CELL, "left"),
         ["old_target", "new_target"],
-        active_items(history).join(old_items, [MONTH, ITEM], "left"),
+        active_items(sold).join(old_items, [MONTH, ITEM], "left"),
     )
     existed = F.col("old_shop").isNotNull() & F.col("old_item").isNotNull()
     return cells.where(~existed | (F.col("old_target") != F.col("new_target"))).select(
@@ -89,9 +87,11 @@ def refresh(panel: StoredTable, sales: DataFrame, since: date, spec: PanelSpec =
     Only months with new rows are compared, and only those with changes are rewritten.
     """
     touched = partition_values(sales_history(sales, spec).where(~received_before(since)), MONTH)
-    changes = materialize(changed_cells(panel.read(touched), sales.where(F.col(MONTH).isin(touched)), spec))
+    sold = materialize(sold_cells(sales.where(F.col(MONTH).isin(touched)), spec))
+    changes = materialize(changed_cells(panel.read(touched), sold))
     if changed := partition_values(changes, MONTH):
-        panel.replace(changed, history_cells(sales.where(F.col(MONTH).isin(changed)), spec))
+        sold = sold.where(F.col(MONTH).isin(changed))
+        panel.replace(changed, Grid(active_shops(sold)).zero_fill(sold, [TARGET]).select(*CELL, TARGET))
     return changes
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.functions.dates import arrival_month, received_before
-from tillgrid.model import CELL, MONTH, MONTHLY_UNITS, RECEIVED
+from tillgrid.model import CELL, MONTH, MONTHLY_UNITS, RECEIVED, UNITS
 from tillgrid.operators.merge import accumulate, partition_values
 from tillgrid.operators.totals import sum_by_cell
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_sales
-from tillgrid.sources.workspace import output_folder
+from tillgrid.sources.workspace import materialize, output_folder
 
 FIRST_RECEIVED = "first_received_at"
 LAST_RECEIVED = "last_received_at"
@@ -44,10 +44,10 @@ def monthly_totals_upsert(
     totals = totals_table(spark, output_folder(spark, output))
     merge_sales(totals, sales.where(received_before(cutoff)), f"before-{cutoff}")
 
-    later = sales.where(~received_before(cutoff))
-    for start in partition_values(later.withColumn("start", arrival_month()), "start"):
-        end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
-        merge_sales(totals, later.where(~received_before(start) & received_before(end)), f"arrivals-{start:%Y-%m}")
+    batched = sales.select(*CELL, UNITS, RECEIVED, arrival_month().alias("batch"))
+    later = materialize(batched.where(~received_before(cutoff)))
+    for month in partition_values(later, "batch"):
+        merge_sales(totals, later.where(F.col("batch") == month), f"arrivals-{month:%Y-%m}")
 
     status = (
         F.when(received_before(cutoff, LAST_RECEIVED), "unchanged")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import require_columns
 from tillgrid.model import ITEM, MONTH, PRICE, SHOP, UNITS
-from tillgrid.operators.narrowing import narrowest_integer
+from tillgrid.operators.narrowing import INTEGER_TYPES
 from tillgrid.operators.profiling import Range, column_types, value_ranges
 from tillgrid.sources import files
 
@@ -48,6 +48,12 @@ class Contract:
             raise ValueError(f"unknown rules: {sorted(unknown)}")
         return replace(self, **{"check_negative": self.forbids_negatives, **dict(switches[rule] for rule in rules)})
 
+    def with_id_limit(self, column: str, largest: int | None) -> Contract:
+        """This contract with ``column`` running from 0 to ``largest``, in the narrowest type that allows that."""
+        fitting = (name for name, kind in INTEGER_TYPES.items() if largest is not None and largest < kind.high)
+        types = {**self.types, column: next(fitting, "int64")} if self.types else {}
+        return replace(self, types=types, ranges={**self.ranges, column: (0, largest)})
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the contract to the new JSON file ``path``."""
         files.write_new_text(spark, path, json.dumps(asdict(self), indent=2))
@@ -78,6 +84,5 @@ def infer_contract(
 
 def catalog_contract(catalog: DataFrame, contract: Contract = SALES_CONTRACT) -> Contract:
     """``contract`` with the item range and type that ``catalog`` calls for: ids from 0 to its largest."""
-    require_columns(catalog, [ITEM], "item_catalog")
-    limit, kind = catalog.agg(F.max(ITEM), narrowest_integer(F.lit(0), F.max(ITEM))).first()
-    return replace(contract, types={**contract.types, ITEM: kind}, ranges={**contract.ranges, ITEM: (0, limit)})
+    largest = require_columns(catalog, [ITEM], "item_catalog").agg(F.max(ITEM)).first()[0]
+    return contract.with_id_limit(ITEM, largest)

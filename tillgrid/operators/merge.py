@@ -1,4 +1,4 @@
-"""Merging a batch into a partitioned stored table. Only the partitions that the batch touches are rewritten."""
+"""Merging a batch into a stored table. Only the partitions that the batch touches are read and rewritten."""
 
 from __future__ import annotations
 
@@ -24,18 +24,25 @@ def well_sized(rows: DataFrame, table: StoredTable) -> DataFrame:
 def accumulate(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Callable[[str], Column]], batch: str
 ) -> None:
-    """Fold partial aggregates into ``table``: each column of ``combine`` by its function, such as ``F.sum``."""
+    """Fold partial aggregates into ``table``: each column of ``combine`` by its function, such as ``F.sum``.
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new)
+    ``keys`` start with the table's partition column, so that one range shuffle serves both the merge and
+    the layout of the files.
+    """
+
+    def merged(stored: DataFrame) -> DataFrame:
+        both = stored.unionByName(rows).repartitionByRange(*keys)
         return both.groupBy(*keys).agg(*(function(name).alias(name) for name, function in combine.items()))
 
-    _merge(table, rows, merge, batch)
+    _merge(table, rows, merged, batch)
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
     """Insert ``rows`` into ``table``, replacing the stored rows with the same keys. Null keys match."""
-    _merge(table, rows, lambda stored, new: _without_keys_of(stored, new, keys).unionByName(new), batch)
+    with cached(rows):
+        # Computed even if the batch turns out to be a replay: a stateful stream saves its state only then.
+        rows.count()
+        _merge(table, rows, lambda stored: well_sized(_lacking(stored, rows, keys).unionByName(rows), table), batch)
 
 
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
@@ -44,21 +51,27 @@ def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch:
         table.append(well_sized(rows, table), batch)
     elif batch not in table.batches():
         stored = table.read(partition_values(rows, table.partition_by))
-        table.append(well_sized(_without_keys_of(rows, stored, keys), table), batch)
+        table.append(well_sized(_lacking(rows, stored, keys), table), batch)
+
 
+def compact(table: StoredTable) -> None:
+    """Rewrite a table that many appends have left in small files. Its rows and batch labels stay the same."""
+    table.overwrite(well_sized(table.read(), table))
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys ``others`` lacks."""
     same_keys = [F.col(f"this.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     return rows.alias("this").join(others.alias("other"), same_keys, "left_anti")
 
 
-def _merge(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: str) -> None:
+def _merge(table: StoredTable, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], batch: str) -> None:
+    if batch in table.batches():
+        return
     if not table.exists():
         table.overwrite(well_sized(rows, table), batch)
-    elif batch not in table.batches():
-        with cached(rows):
-            if table.partition_by is None:
-                table.overwrite(well_sized(merge(table.read(), rows), table), batch)
-            else:
-                touched = partition_values(rows, table.partition_by)
-                table.replace(touched, well_sized(merge(table.read(touched), rows), table), batch)
+    elif table.partition_by is None:
+        table.overwrite(merged(table.read()), batch)
+    else:
+        touched = partition_values(rows, table.partition_by)
+        table.replace(touched, merged(table.read(touched)), batch)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import first_true, named
@@ -116,18 +116,19 @@ def narrow(table: DataFrame, at_least: Mapping[str, str] | None = None) -> Narro
     """Profile ``table`` in one pass and convert it to the narrowest types.
 
     A column in ``at_least`` gets no narrower type than the one named there, which keeps a declared schema
-    stable when a batch happens to hold only small values.
+    stable when a batch happens to hold only small values, or none.
     """
     profile = choose_types(table)
     row_count, choices = profile.first()
-    choices = [choice.asDict() for choice in choices]
-    for choice in choices:
-        choice["narrow_type"] = _wider(choice["narrow_type"], (at_least or {}).get(choice["column_name"]))
+    choices = [{**choice.asDict(), "narrow_type": _no_narrower(choice, at_least or {})} for choice in choices]
     types = {choice["column_name"]: choice["narrow_type"] for choice in choices}
     chosen = literal_table(table.sparkSession, [(row_count, choices)], profile.schema)
     return Narrowed(convert(table, types), types, chosen)
 
 
-def _wider(found: str, floor: str | None) -> str:
-    family = list(INTEGER_TYPES if found in INTEGER_TYPES else FLOAT_TYPES)
-    return max(found, floor, key=family.index) if floor in family else found
+def _no_narrower(choice: Row, floors: Mapping[str, str]) -> str:
+    family = list(INTEGER_TYPES if choice.narrow_type in INTEGER_TYPES else FLOAT_TYPES)
+    floor = floors.get(choice.column_name)
+    if floor not in family:
+        return choice.narrow_type
+    return floor if choice.max_value is None else max(choice.narrow_type, floor, key=family.index)

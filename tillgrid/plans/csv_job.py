@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ from tillgrid.operators.validation import validate
 from tillgrid.plans.inputs import stack_reports
 from tillgrid.plans.panel import panel_table
 from tillgrid.session import in_parallel
+from tillgrid.sources import files
 from tillgrid.sources.csv import load_csv
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import Inputs
@@ -64,14 +65,18 @@ def panel_from_csv(
     """Load and narrow the five CSV inputs in ``folder``, validate the sales and store the training panel.
 
     ``output`` receives the tables ``footprint``, with the saving of the narrowing, and ``panel``. The first
-    broken rule raises before any panel is written, and a new panel takes the place of the old one only
-    when it is complete. By default the sales must keep the declared contract, with months up to the
-    scoring month and item ids up to the catalog's largest.
+    broken rule raises before any panel is written. A rerun on the same files and settings keeps the panel
+    that is there; otherwise the new panel takes its place once it is complete. By default the sales must
+    keep the declared contract, with months before the scoring month and item ids up to the catalog's largest.
     """
+    panel = panel_table(spark, output)
+    source = files.fingerprint(spark, [f"{folder}/{name}" for name in CSV_FILES.values()])
+    build = sha256(repr((source, spec, contract)).encode()).hexdigest()
+    if set(panel.partitions().values()) == {build}:
+        return panel.read()
+
     written = load_csv_inputs(spark, folder)
-    if contract is None:
-        contract = catalog_contract(written.item_catalog)
-        contract = replace(contract, ranges={**contract.ranges, MONTH: (0, spec.last_month)})
+    contract = contract or catalog_contract(written.item_catalog).with_id_limit(MONTH, spec.last_month)
 
     floors = {"daily_sales": contract.types}
     sales, *others = in_parallel(spark, lambda name: narrow(getattr(written, name), floors.get(name)), Inputs._fields)
@@ -82,6 +87,5 @@ def panel_from_csv(
 
     # Units are summed as written: narrowing a float may change it, whereas the keys stay exact.
     exact_sales = convert(written.daily_sales, {name: kind for name, kind in sales.types.items() if name in CELL})
-    panel = panel_table(spark, output)
-    panel.overwrite(build_panel(Inputs(exact_sales, *(narrowed.table for narrowed in others)), spec))
+    panel.overwrite(build_panel(Inputs(exact_sales, *(narrowed.table for narrowed in others)), spec), note=build)
     return panel.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.functions.numeric import nan_as_null, revenue
+from tillgrid.functions.numeric import revenue
 from tillgrid.model import (
     CATEGORY,
     CATEGORY_NAME,
@@ -77,9 +77,8 @@ def unclipped_panel(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_
 
 def enrich_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Attach the shop's, the item's and the category's name to every sales row."""
-    inputs = read_inputs(spark, tables)
-    enriched = enrich(nan_as_null(inputs.daily_sales), inputs.shops, inputs.item_catalog, inputs.item_categories)
-    return enriched.select(*SALE, SHOP_NAME, ITEM_NAME, CATEGORY, CATEGORY_NAME)
+    dimensions = (read_table(spark, tables, name) for name in ("shops", "item_catalog", "item_categories"))
+    return enrich(read_sales(spark, tables), *dimensions).select(*SALE, SHOP_NAME, ITEM_NAME, CATEGORY, CATEGORY_NAME)
 
 
 def item_category_levels(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,6 +47,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_last(spark: SparkSession, folder: str) -> str | None:
+    """The text of the file whose name sorts last in ``folder``; None if there is none."""
+    names = list_names(spark, folder)
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes when any file under ``paths`` is added, removed or rewritten. Opens no file."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create the file ``path``. It appears whole or not at all, and never replaces another."""
     file_system, location = _locate(spark, path)

@@ -30,6 +30,8 @@ def read_sales(spark: SparkSession, folder: str) -> DataFrame:
     return nan_as_null(read_table(spark, folder, "daily_sales"))
 
 
-def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """All five inputs exactly as stored."""
-    return Inputs(*in_parallel(spark, lambda name: read_table(spark, folder, name), Inputs._fields))
+def read_inputs(spark: SparkSession, folder: str, **given: DataFrame) -> Inputs:
+    """All five inputs exactly as stored, except for those ``given`` by name."""
+    names = [name for name in Inputs._fields if name not in given]
+    stored = in_parallel(spark, lambda name: read_table(spark, folder, name), names)
+    return Inputs(**dict(zip(names, stored, strict=True)), **given)

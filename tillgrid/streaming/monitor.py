@@ -12,9 +12,13 @@ from tillgrid.functions.dates import arrival_day
 from tillgrid.operators.contract import SALES_CONTRACT, Contract
 from tillgrid.operators.merge import upsert
 from tillgrid.operators.profiling import profile_against_ranges
+from tillgrid.session import with_settings
 from tillgrid.sources.store import StoredTable
 from tillgrid.streaming.batches import batch_writer, replay_sales
 
+# Every state partition writes files in every batch, and a row per day needs few of them.
+STATE_PARTITIONS = 2
+
 
 def monitor_table(spark: SparkSession, output: str) -> StoredTable:
     """The report stored in ``output``: a row per day of arrival and column."""
@@ -37,4 +41,6 @@ def stream_validation_monitor(
     spark: SparkSession, tables: str, contract: Contract = SALES_CONTRACT, batches: int = 3
 ) -> DataFrame:
     """Count missing, out-of-range and negative values per day of arrival, with each day's extremes."""
-    return monitor_table(spark, replay_sales(spark, tables, partial(monitor_writer, contract=contract), batches)).read()
+    with with_settings(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+        output = replay_sales(spark, tables, partial(monitor_writer, contract=contract), batches)
+    return monitor_table(spark, output).read()
