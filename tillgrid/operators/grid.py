@@ -111,7 +111,7 @@ class Grid:
             return joined.withColumns({name: F.zeroifnull(name) for name in measures})
 
         entries = values.withColumn("entry", F.struct(*measures)).drop(*measures)
-        packed = self.pack(entries, items, self.spread_by_month).sortWithinPartitions(MONTH, ITEM)
+        packed = self.pack(entries, items, self.spread_by_month)
         cells = self.expand(packed).withColumn("entry", F.try_element_at("by_shop", SHOP))
         return cells.withColumns({name: F.zeroifnull(f"entry.{name}") for name in measures}).drop("by_shop", "entry")
 

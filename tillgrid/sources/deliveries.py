@@ -163,14 +163,12 @@ def restore_deliveries(archive: DataFrame, landing: str, layout: Layout) -> None
     protected = F.when(line.rlike(r"\A[\x00-\x20]+\z") | line.endswith("\r"), F.concat(line, F.lit("\r")))
     # The writer puts a header on every file; the archived one becomes a blank line, which keeps empty deliveries.
     text = F.when(F.col(LINE_NO) == 1, "").otherwise(F.coalesce(protected, line))
-    (
-        archive.repartitionByRange(parallelism(archive.sparkSession), FILE_ID, LINE_NO)
-        .sortWithinPartitions(FILE_ID, LINE_NO)
-        .select(FILE_ID, text.alias(layout.header))
-        .write.partitionBy(FILE_ID)
-        .options(**_WHOLE_LINES, emptyValue="", comment=_NO_COMMENTS)
-        .csv(landing)
-    )
+    spark = archive.sparkSession
+    ordered = archive.repartitionByRange(parallelism(spark), FILE_ID, LINE_NO).sortWithinPartitions(FILE_ID, LINE_NO)
+    writer = ordered.select(FILE_ID, text.alias(layout.header)).write.partitionBy(FILE_ID)
+    # Only a task that writes one file at a time is sure to keep the order of its rows.
+    with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 0}):
+        writer.options(**_WHOLE_LINES, emptyValue="", comment=_NO_COMMENTS).csv(landing)
 
 
 def restored_landing(spark: SparkSession, tables: str, archive_name: str, layout: Layout) -> str:

@@ -12,6 +12,7 @@ from tillgrid.functions.dates import arrival_day
 from tillgrid.functions.numeric import nan_as_null
 from tillgrid.model import ITEM, MONTH, PRICE, RECEIVED, SALE_DATE, SHOP, UNITS
 from tillgrid.sources import files
+from tillgrid.sources.store import write_partitioned
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import scratch_folder
 
@@ -71,7 +72,7 @@ def replay_sales(
         sales.write.parquet(f"{staged}/span=0")
     else:
         span = F.floor((day - first) * batches / (last - first + 1))
-        sales.withColumn("span", span).write.partitionBy("span").parquet(staged)
+        write_partitioned(sales.withColumn("span", span), "span", staged)
 
     for number in sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, staged)):
         files.move(spark, f"{staged}/span={number}", f"{landing}/span-{number}")
