@@ -15,6 +15,12 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_lanes(monkeypatch):
+    """Give every task a lane of its own, so that the second merging step has work to do."""
+    monkeypatch.setattr("tillgrid.reports.estimates.TASKS_PER_MERGE", 1)
+
+
 def close_to(exact: int):
     return pytest.approx(exact, rel=0.05, abs=2)
 
@@ -81,7 +87,17 @@ def test_heavy_items(spark, tables):
     assert_heavy_items(spark, tables)
 
 
-def test_heavy_items_among_more_items_than_the_sketch_has_counters(spark, tmp_path):
+def test_heavy_items_among_more_items_than_the_sketch_has_counters(spark, tmp_path, as_if_huge):
     item = "if(id < 200000, id div 1000, if(id < 300000, 1000 + id div 499, id)) AS item_id"
     spark.range(500_000).selectExpr(item).repartition(6).write.parquet(f"{tmp_path}/daily_sales.parquet")
     assert_heavy_items(spark, str(tmp_path))
+
+
+def test_range_bounds_of_many_distinct_prices_and_no_units(spark, empty_tables, tmp_path, as_if_huge):
+    count = 2_000_000
+    sales = spark.range(count).selectExpr("1L AS item_id", "id + 1D AS item_price", "double('NaN') AS item_cnt_day")
+    sales.write.parquet(f"{tmp_path}/daily_sales.parquet")
+    read_table(spark, empty_tables, "item_catalog").write.parquet(f"{tmp_path}/item_catalog.parquet")
+    (row,) = approx_range_bounds(spark, str(tmp_path)).collect()
+    assert row[:3] == (None, PRICE, count)
+    assert row[3:] == pytest.approx([quantile * count for quantile in (0.001, 0.5, 0.999)], abs=0.0005 * count)

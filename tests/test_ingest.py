@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.samples import SALES_HEADER, archive, deliver, rows_of, write_tables
-from tillgrid import SALES_CONTRACT, BadValueError, StoredTable, WrongTypeError
+from tillgrid import SALES_CONTRACT, BadValueError, Contract, MissingColumnError, StoredTable, WrongTypeError
 from tillgrid.plans.delivery_gate import GateTables, admit_deliveries
 from tillgrid.plans.ingest import checked_ingest, load_checked
 
@@ -45,6 +45,12 @@ def test_the_gate_fails_with_the_first_broken_rule(spark, tmp_path, line, error,
     assert raised.value.report.count() == 22
 
 
+def test_a_declared_column_that_the_files_lack_is_its_own_error(spark, tmp_path):
+    deliver(tmp_path, 1, GOOD)
+    with pytest.raises(MissingColumnError, match="discount"):
+        load_checked(spark, str(tmp_path), Contract(types={"discount": "float16"}))
+
+
 @pytest.mark.parametrize("stopped_at", GateTables._fields)
 def test_no_file_is_lost_or_loaded_twice_wherever_a_run_stops(spark, tmp_path, stop_before_commit, stopped_at):
     landing, output = tmp_path / "landing", f"{tmp_path}/out"

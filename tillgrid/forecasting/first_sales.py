@@ -7,8 +7,10 @@ best pairs can be found without scoring every shop against every item.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from tillgrid.operators.duplicates import COPIES, repeat_rows
 from tillgrid.operators.ranking import ranked, top_rows
 from tillgrid.operators.totals import sales_history
 from tillgrid.sources.tables import read_sales, read_table
-from tillgrid.sources.workspace import materialize
+from tillgrid.sources.workspace import checkpoint, materialize
 
 # Both parts of a score are cut to this many decimals, so that adding them never turns an order into a tie.
 DECIMALS = 8
 # A category that a shop sells as readily as the others do multiplies the odds by 1 plus this.
 CATEGORY_PULL = 8.0
+TERM_BIN_WIDTH = 0.3
 
 _ALL_ITEMS = "all"
 
@@ -31,8 +34,8 @@ _ALL_ITEMS = "all"
 def item_odds(cells: DataFrame, pairs: DataFrame, shop_count: int, month: int) -> DataFrame:
     """Each item's ``log_odds`` of a first sale in a given shop in the month after ``month``.
 
-    The model is a logistic regression on one row per item and earlier month, weighted by how many of the
-    shops that had not yet sold the item did, and did not, sell it next.
+    Each item and earlier month is an example: of the shops that had not yet sold the item, so many did next,
+    and so many did not. Alike examples are grouped, and a logistic regression is fitted to the groups.
     """
 
     def by_month(rows: DataFrame, name: str) -> DataFrame:
@@ -42,29 +45,32 @@ def item_odds(cells: DataFrame, pairs: DataFrame, shop_count: int, month: int) -
     def in_month(name: str, offset: int) -> Column:
         return F.zeroifnull(F.try_element_at(name, F.col(MONTH) + offset))
 
-    launch = F.array_min(F.map_keys("new_shops"))
-    reached = F.col("reached")
-    evidence = [*(in_month("shops", offset) for offset in (0, -1, -2)), reached, F.col(MONTH) - launch]
+    reached, won = F.col("reached"), in_month("new_shops", 1)
+    counts = [*(in_month("shops", offset) for offset in (0, -1, -2)), reached, F.col(MONTH) - F.col("launch")]
+    terms = {f"term_{number}": F.log1p(count) for number, count in enumerate(counts)}
     states = materialize(
         by_month(cells, "shops")
         .join(by_month(pairs, "new_shops"), ITEM)
-        .withColumn(MONTH, F.explode(F.sequence(launch, F.lit(month))))
+        .withColumn("launch", F.array_min(F.map_keys("new_shops")))
+        .withColumn(MONTH, F.explode(F.sequence("launch", F.lit(month))))
         .withColumn("reached", F.sum(in_month("new_shops", 0)).over(Window.partitionBy(ITEM).orderBy(MONTH)))
-        .select(
-            ITEM,
-            MONTH,
-            F.array(*map(F.log1p, evidence)).alias("evidence"),
-            in_month("new_shops", 1).alias("won"),
-            (shop_count - reached - in_month("new_shops", 1)).alias("missed"),
-        )
-    ).withColumn("features", array_to_vector(F.col("evidence")))
-
-    past, now = states.where(F.col(MONTH) < month), states.where(F.col(MONTH) == month)
-    if not all(past.agg(F.sum("won"), F.sum("missed")).first()):
-        return now.select(ITEM, F.round(F.get("evidence", 0), DECIMALS).alias("log_odds"))
-    examples = past.select("features", F.posexplode(F.array("missed", "won")).alias("label", "weight"))
+        .withColumns({**terms, "won": won, "missed": shop_count - reached - won})
+        .select(ITEM, MONTH, *terms, "won", "missed")
+    )
+    groups = checkpoint(
+        states.where(F.col(MONTH) < month)
+        .groupBy(*(F.floor(F.col(name) / TERM_BIN_WIDTH).alias(f"{name}_bin") for name in terms))
+        .agg(*(F.avg(name).alias(name) for name in terms), F.array(F.sum("missed"), F.sum("won")).alias("outcomes"))
+        .select(*terms, F.posexplode("outcomes").alias("label", "weight"))
+        .where(F.col("weight") > 0)
+    )
+
+    now = states.where(F.col(MONTH) == month)
+    if groups.select("label").distinct().count() < 2:
+        # Nothing to learn from, so the items that sold in the most shops come first.
+        return now.select(ITEM, F.round("term_0", DECIMALS).alias("log_odds"))
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=20, tol=1e-4)
-    model = regression.fit(examples.where("weight > 0"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(terms), outputCol="features"), regression]).fit(groups)
     log_odds = vector_to_array(F.col("rawPrediction"))[1]
     return model.transform(now).select(ITEM, F.round(log_odds, DECIMALS).alias("log_odds"))
 

@@ -44,7 +44,9 @@ def merge_deliveries(spark: SparkSession, landing: str, output: str, initial_cat
     with cached(read_deliveries(spark, landing, ITEM_LAYOUT, with_position=True)) as lines:
         rejected = lines.where(F.col(ITEM).isNull()).select(FILE_ID, LINE, reason.alias("reason"))
         quarantine = StoredTable(spark, f"{output}/rejected_lines")
-        quarantine.append(rejected.join(quarantine.read(), FILE_ID, "left_anti") if quarantine.exists() else rejected)
+        if quarantine.exists():
+            rejected = rejected.join(quarantine.read().select(FILE_ID).distinct(), FILE_ID, "left_anti")
+        quarantine.append(rejected)
         current = catalog.read() if catalog.exists() else initial_catalog
         catalog.overwrite(apply_changes(current, lines.where(F.col(ITEM).isNotNull())))
     return catalog.read()

@@ -70,8 +70,8 @@ def scoring_cold_start(spark: SparkSession, tables: str, spec: PanelSpec = DEFAU
         .groupBy(PAIR)
         .agg(month_set(spec).size().alias("months_seen"), F.max(MONTH).alias("last_month"))
     )
-    shops = pairs.select(SHOP).distinct().withColumn("shop_seen", F.lit(True))
-    items = pairs.select(ITEM).distinct().withColumn("item_seen", F.lit(True))
+    shops = materialize(pairs.select(SHOP).distinct()).withColumn("shop_seen", F.lit(True))
+    items = materialize(pairs.select(ITEM).distinct()).withColumn("item_seen", F.lit(True))
     status = (
         F.when(F.col("months_seen").isNotNull(), "seen_pair")
         .when(F.col("shop_seen") & F.col("item_seen"), "new_pair")

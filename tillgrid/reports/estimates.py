@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.functions.columns import as_rows
 from tillgrid.model import CATEGORY, DEFAULT_SPEC, ITEM, MONTH, PAIR, PRICE, SHOP, UNITS, PanelSpec
 from tillgrid.operators.dimensions import with_category
 from tillgrid.operators.totals import history_months, sales_history
@@ -16,28 +16,44 @@ from tillgrid.sources.tables import read_sales, read_table
 
 # A theta sketch keeps the 2^14 smallest hashes: exact up to that many values, with a standard error of 0.8%
 # beyond, and the same whatever the order of the rows.
-SKETCH_LOG_SIZE = 14
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 10_000
+DISTINCT_LOG_SIZE = 14
+# A KLL sketch of this size misplaces a quantile by less than 0.02% of the values, at 99% confidence.
+QUANTILE_SKETCH_SIZE = 16_384
+TASKS_PER_MERGE = 512
 
 
-def _distinct_sketch(*columns: str) -> Column:
-    return F.theta_sketch_agg(F.xxhash64(*columns), SKETCH_LOG_SIZE)
+class _Summary(NamedTuple):
+    """An aggregate over rows, and the aggregate that merges several of its results."""
+
+    build: Column
+    merge: Callable[[Column], Column]
+
+
+def _summarize(rows: DataFrame, keys: Sequence[str], **summaries: _Summary) -> DataFrame:
+    """Aggregate in two steps, so that no task has to merge a sketch from every split of a huge input."""
+    lane = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    built = (summary.build.alias(name) for name, summary in summaries.items())
+    merged = (summary.merge(F.col(name)).alias(name) for name, summary in summaries.items())
+    return rows.withColumn("lane", lane).groupBy(*keys, "lane").agg(*built).groupBy(*keys).agg(*merged)
+
+
+def _row_count() -> _Summary:
+    return _Summary(F.count("*"), F.sum)
+
+
+def _distinct(*columns: str) -> _Summary:
+    sketch = F.theta_sketch_agg(F.xxhash64(*columns), DISTINCT_LOG_SIZE)
+    return _Summary(sketch, lambda parts: F.theta_union_agg(parts, DISTINCT_LOG_SIZE))
 
 
 def approx_grid_size(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Estimate each month's shops, items, sold cells and grid cells, to plan a panel build."""
-    months = (
-        sales_history(read_sales(spark, tables), spec)
-        .groupBy(MONTH)
-        .agg(
-            F.count("*").alias("sale_rows"),
-            F.theta_sketch_estimate(_distinct_sketch(SHOP)).alias("est_shops"),
-            F.theta_sketch_estimate(_distinct_sketch(ITEM)).alias("est_items"),
-            F.theta_sketch_estimate(_distinct_sketch(*PAIR)).alias("est_sold_cells"),
-        )
+    sketches = {"est_shops": _distinct(SHOP), "est_items": _distinct(ITEM), "est_sold_cells": _distinct(*PAIR)}
+    return (
+        _summarize(sales_history(read_sales(spark, tables), spec), [MONTH], sale_rows=_row_count(), **sketches)
+        .withColumns({name: F.theta_sketch_estimate(name) for name in sketches})
+        .withColumn("est_grid_cells", F.col("est_shops") * F.col("est_items"))
     )
-    return months.withColumn("est_grid_cells", F.col("est_shops") * F.col("est_items"))
 
 
 def approx_active_pairs(
@@ -47,19 +63,15 @@ def approx_active_pairs(
 
     The sales are sketched once per month; a window is the union of its months' sketches.
     """
+    pairs = _distinct(*PAIR)
     lengths = F.explode(F.lit(sorted({*windows, spec.scoring_month})))
     last_end = F.least(F.col(MONTH) + F.col("window_months") - 1, F.lit(spec.last_month))
     estimates = (
-        sales_history(read_sales(spark, tables), spec)
-        .groupBy(MONTH)
-        .agg(F.count("*").alias("rows"), _distinct_sketch(*PAIR).alias("sketch"))
+        _summarize(sales_history(read_sales(spark, tables), spec), [MONTH], sales=_row_count(), pairs=pairs)
         .withColumn("window_months", lengths)
         .withColumn(MONTH, F.explode(F.sequence(MONTH, last_end)))
         .groupBy(MONTH, "window_months")
-        .agg(
-            F.sum("rows").alias("sale_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_LOG_SIZE)).alias("est_pairs"),
-        )
+        .agg(F.sum("sales").alias("sale_rows"), F.theta_sketch_estimate(pairs.merge(F.col("pairs"))).alias("est_pairs"))
     )
     all_windows = history_months(spark, spec).withColumn("window_months", lengths)
     return all_windows.join(estimates, [MONTH, "window_months"], "left").fillna(0)
@@ -68,22 +80,19 @@ def approx_active_pairs(
 def approx_range_bounds(spark: SparkSession, tables: str, tail: float = 0.001) -> DataFrame:
     """Propose validation bounds for price and units per category from quantiles, which outliers don't stretch."""
     measures = [PRICE, UNITS]
+    sketches = {
+        name: _Summary(F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE), F.kll_merge_agg_double) for name in measures
+    }
+    quantiles = {"low_bound": tail, "median_value": 0.5, "high_bound": 1 - tail}
     sales = with_category(read_sales(spark, tables), read_table(spark, tables, "item_catalog"))
-    sketched = sales.groupBy(CATEGORY).agg(
-        *(F.count(name).alias(f"{name}_count") for name in measures),
-        *(F.percentile_approx(name, [tail, 0.5, 1 - tail], QUANTILE_ACCURACY).alias(name) for name in measures),
-    )
-    bounds = (
-        {
-            "measure": F.lit(name),
-            "value_count": F.col(f"{name}_count"),
-            "low_bound": F.get(name, 0),
-            "median_value": F.get(name, 1),
-            "high_bound": F.get(name, 2),
-        }
-        for name in measures
+    return (
+        _summarize(sales, [CATEGORY], **sketches)
+        .unpivot(CATEGORY, measures, "measure", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("value_count") > 0)
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in quantiles.items()})
+        .drop("sketch")
     )
-    return sketched.select(CATEGORY, as_rows(*bounds)).where(F.col("value_count") > 0)
 
 
 def approx_heavy_items(spark: SparkSession, tables: str, share: float = 0.002) -> DataFrame:
@@ -92,12 +101,16 @@ def approx_heavy_items(spark: SparkSession, tables: str, share: float = 0.002) -
     A frequent-items sketch with m counters miscounts by at most 3.5 / m of the rows. It is sized to keep
     that under a quarter of ``share``, and the cut is made midway between the two limits.
     """
-    counters, most_possible = math.ceil(20 / share), math.ceil(2 / share)
-    heavy = F.call_function("approx_top_k", F.col(ITEM), F.lit(most_possible), F.lit(counters))
+    counters, most_possible = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
+    frequent = _Summary(
+        F.call_function("approx_top_k_accumulate", F.col(ITEM), counters),
+        lambda parts: F.call_function("approx_top_k_combine", parts, counters),
+    )
+    # Without a grouping key, empty partitions would get a combiner too, and Spark's fails when it has no input.
+    sales = read_sales(spark, tables).where(F.col(ITEM).isNotNull()).withColumn("all_rows", F.lit(True))
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
     return (
-        read_sales(spark, tables)
-        .where(F.col(ITEM).isNotNull())
-        .agg(heavy.alias("heavy"), F.count("*").alias("total_rows"))
-        .select(F.inline("heavy").alias(ITEM, "est_rows"), "total_rows")
+        _summarize(sales, ["all_rows"], sketch=frequent, total_rows=_row_count())
+        .select(F.inline(heaviest).alias(ITEM, "est_rows"), "total_rows")
         .where(F.col("est_rows") >= 0.75 * share * F.col("total_rows"))
     )

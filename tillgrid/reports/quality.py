@@ -94,7 +94,6 @@ def price_outliers(spark: SparkSession, tables: str, factor: float = 5.0) -> Dat
     """Find the sales whose price is more than ``factor`` times above or below their item's median price."""
     price, median = F.col(PRICE), F.col("median_price")
     priced = read_sales(spark, tables).where(F.col(ITEM).isNotNull() & (price > 0) & (price < float("inf")))
-    # Stored, so that Spark knows whether it can broadcast the medians and can otherwise split a dominant item.
     medians = materialize(exact_median(priced, PRICE, [ITEM], "median_price"))
     direction = F.when(price > factor * median, "high").when(median > factor * price, "low")
     return (

@@ -40,7 +40,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a large result once and read it back from Parquet, with its true size known to the planner."""
+    """Compute a result once and read it back from Parquet.
+
+    This also prepares an aggregate for use as a lookup. The planner learns whether it is small enough to
+    broadcast, and if not, can split the dominant keys of the join, which it cannot do beside an aggregation.
+    """
     spark = table.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     table.write.parquet(path)
