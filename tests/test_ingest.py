@@ -1,17 +1,37 @@
 """Admitting delivered files. The faulty lines are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pytest
 
-from tests.samples import SALES_HEADER, archive, deliver, rows_of, write_tables
+from tests.compare import assert_matches_sql
+from tests.samples import ITEM_HEADER, SALES_HEADER, archive, deliver, rows_of, write_tables
 from tillgrid import SALES_CONTRACT, BadValueError, Contract, MissingColumnError, StoredTable, WrongTypeError
 from tillgrid.plans.delivery_gate import GateTables, admit_deliveries
-from tillgrid.plans.ingest import checked_ingest, load_checked
+from tillgrid.plans.ingest import checked_ingest, csv_type_inference, item_csv_scan, load_checked, sales_csv_scan
 
 GOOD = [SALES_HEADER, "0,1,200,0.07,1", "33,59,22169,42980,669"]
 
 
+@pytest.mark.parametrize("job", [sales_csv_scan, item_csv_scan, csv_type_inference])
+def test_randomly_assembled_lines_are_read_as_the_sql_reads_them(spark, tmp_path, job):
+    chance = random.Random(5)
+    odd_pieces = [*'",.- \t\\#+e\r\x00\x85\u2028\ufeff\uffff', '""', '"a,b"', "NA", "ж", "9" * 19]
+    pieces = [*odd_pieces, *["1", "23"] * 20]
+
+    def files(header: str) -> dict[int, list[str]]:
+        def line() -> str:
+            return ",".join("".join(chance.choices(pieces, k=chance.randrange(3))) for _ in header.split(","))
+
+        return {size: [header, *(line() for _ in range(size))] for size in (1, 2, 3, 5, 20_000)}
+
+    tables = write_tables(
+        tmp_path, sales_csv_lines=archive(files(SALES_HEADER)), item_csv_lines=archive(files(ITEM_HEADER))
+    )
+    assert_matches_sql(job(spark, tables).toArrow(), job, tables)
+
+
 def test_sales_that_pass_are_handed_on_narrowed(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", sales_csv_lines=archive({1: GOOD}))
     report = checked_ingest(spark, tables, f"{tmp_path}/out")

@@ -3,10 +3,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.samples import ITEM_HEADER, SALES_HEADER, archive, deliver, rows_of
+from tests.samples import ITEM_HEADER, SALES_HEADER, archive, deliver, rows_of, write_rows
 from tillgrid import StoredTable, infer_csv, read_csv
 from tillgrid.operators.merge import compact
-from tillgrid.session import with_settings
+from tillgrid.session import session_with, with_settings
 from tillgrid.sources import files
 from tillgrid.sources.csv import write_csv
 from tillgrid.sources.deliveries import ITEM_LAYOUT, SALES_LAYOUT, read_deliveries, restore_deliveries
@@ -37,8 +37,8 @@ def test_deliveries_may_have_windows_line_ends(spark, tmp_path):
 
 def test_a_huge_delivery_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
     lines = archive({1: [ITEM_HEADER, *(f"name,{number},0" for number in range(3_000))]})
-    table = literal_table(spark, lines[::-1], "file_id bigint, line_no bigint, line_text string")
-    restore_deliveries(table, f"{tmp_path}/landing", ITEM_LAYOUT)
+    write_rows(tmp_path / "archive.parquet", "item_csv_lines", lines[::-1])
+    restore_deliveries(spark, f"{tmp_path}/archive.parquet", f"{tmp_path}/landing", ITEM_LAYOUT)
     assert len(list(tmp_path.glob("landing/file_id=1/*.csv"))) > 1
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         rows = materialize(read_deliveries(spark, f"{tmp_path}/landing", ITEM_LAYOUT, with_position=True))
@@ -119,6 +119,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_sibling_session_inherits_settings_and_keeps_its_own_apart(spark):
+    partitions, threshold = "spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold"
+    with with_settings(spark, {threshold: 123}):
+        sibling = session_with(spark, {partitions: 2})
+    assert (sibling.conf.get(threshold), sibling.conf.get(partitions), spark.conf.get(partitions)) == ("123", "2", "8")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.samples import NAN, SALES_HEADER, deliver, rows_of, sale, write_rows
 from tillgrid import SALES_CONTRACT
 from tillgrid.maintenance.panel import cells_table
@@ -17,7 +18,7 @@ from tillgrid.streaming.monitor import monitor_table, monitor_writer
 from tillgrid.streaming.month_close import MonthClose
 from tillgrid.streaming.resent import distinct_sales_table, distinct_sales_writer
 from tillgrid.streaming.revenue import revenue_table, revenue_writer
-from tillgrid.streaming.totals import panel_writer, totals_writer
+from tillgrid.streaming.totals import panel_writer, stream_monthly_totals, totals_writer
 
 
 @pytest.fixture
@@ -146,3 +147,22 @@ def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path, output,
             (2, "0,1,7,NA,1", "missing", "item_price"),
         ]
     )
+
+
+def test_a_stream_may_start_before_the_first_file_lands(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = ingest_writer(stream_deliveries(spark, str(landing), SALES_LAYOUT), output, SALES_CONTRACT).start()
+    try:
+        deliver(tmp_path / "upload", 5, [SALES_HEADER, "0,1,7,5,1"])
+        (tmp_path / "upload" / "file_id=5").rename(landing / "file_id=5")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(accepted_lines(spark, output)) == Counter([(5, 0, 1, 7, 5.0, 1.0)])
+
+
+def test_a_stopped_replay_goes_on_where_it_was(spark, odd_tables, output, stop_at_commit):
+    with stop_at_commit("monthly_totals"):
+        stream_monthly_totals(spark, odd_tables, output, batches=2)
+    assert_matches_sql(stream_monthly_totals(spark, odd_tables, output).toArrow(), stream_monthly_totals, odd_tables)

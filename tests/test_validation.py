@@ -19,7 +19,13 @@ from tillgrid import (
 )
 from tillgrid.operators import duplicates
 from tillgrid.operators.contract import catalog_contract
-from tillgrid.plans.validation import accepted_sales, check_arrivals, inferred_contract_check, sales_quarantine
+from tillgrid.plans.validation import (
+    accepted_sales,
+    check_arrivals,
+    inferred_contract_check,
+    sales_quarantine,
+    sales_schema_check,
+)
 from tillgrid.sources.tables import read_sales, read_table
 from tillgrid.sources.workspace import literal_table
 
@@ -84,6 +90,12 @@ def test_schema_errors_come_before_any_row_is_read(spark):
         count_violations(unreadable.drop("item_cnt_day"), CONTRACT)
 
 
+def test_the_schema_check_tells_absent_from_mistyped_columns(spark, small_tables):
+    contract = Contract(types={"date_block_num": "int8", "item_id": "int8", "sale_date": "date", "discount": "int8"})
+    verdicts = dict(sales_schema_check(spark, small_tables, contract).select("column_name", "verdict").collect())
+    assert verdicts == {"date_block_num": "ok", "item_id": "mistyped", "sale_date": "ok", "discount": "absent"}
+
+
 def test_the_sign_rule_covers_undeclared_columns_but_only_comes_with_ranges(spark):
     table = sales_with(spark).withColumn("extra", F.lit(-1))
     assert broken_rules(table) == {("negative", "extra"): 5}

@@ -21,13 +21,20 @@ from tillgrid.plans.panel import (
     enrich_sales,
     item_category_levels,
     label_encode_keys,
+    lagged_panel,
     monthly_totals,
     period_grid,
     sales_revenue,
     training_panel,
     unclipped_panel,
 )
-from tillgrid.plans.validation import duplicate_rows, inferred_contract_check, sales_quarantine, validation_report
+from tillgrid.plans.validation import (
+    duplicate_rows,
+    inferred_contract_check,
+    sales_quarantine,
+    sales_schema_check,
+    validation_report,
+)
 from tillgrid.reports.coverage import history_span, pair_history_gaps, period_coverage, scoring_cold_start
 from tillgrid.reports.estimates import approx_active_pairs, approx_grid_size, approx_heavy_items, approx_range_bounds
 from tillgrid.reports.quality import float_narrowing_loss, orphan_keys, price_outliers, quality_by_shop_month
@@ -53,6 +60,7 @@ JOBS = {
         sales_revenue,
         period_grid,
         unclipped_panel,
+        lagged_panel,
         enrich_sales,
         item_category_levels,
         label_encode_keys,
@@ -60,6 +68,7 @@ JOBS = {
         footprint_report,
         narrow_input_tables,
         validation_report,
+        sales_schema_check,
         duplicate_rows,
         sales_quarantine,
         inferred_contract_check,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,16 @@ from tillgrid.model import (
     SALE,
     SHOP,
     SHOP_NAME,
+    TARGET,
     PanelSpec,
 )
 from tillgrid.operators.dimensions import enrich, item_attributes
 from tillgrid.operators.encoding import apply_codes, code_book
 from tillgrid.operators.grid import Grid, active_items, active_shops, zero_filled_totals
+from tillgrid.operators.lags import lag_name, lagged_cells
 from tillgrid.operators.panel import build_panel, scoring_cells
 from tillgrid.operators.ranking import ranked, running_count
-from tillgrid.operators.totals import sales_history, sum_by_cell
+from tillgrid.operators.totals import sales_history, sold_cells, sum_by_cell
 from tillgrid.session import in_parallel
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_inputs, read_sales, read_table
@@ -75,6 +79,15 @@ def unclipped_panel(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_
     return zero_filled_totals(read_sales(spark, tables), spec)
 
 
+def lagged_panel(
+    spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, lags: Sequence[int] = (1, 2, 3, 12)
+) -> DataFrame:
+    """Set every history cell's target beside those of the same shop and item in earlier months."""
+    history = sales_history(read_sales(spark, tables), spec)
+    cells = lagged_cells(Grid(active_shops(history)), sold_cells(history, spec), lags)
+    return cells.select(*CELL, TARGET, *map(lag_name, lags))
+
+
 def enrich_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Attach the shop's, the item's and the category's name to every sales row."""
     dimensions = (read_table(spark, tables, name) for name in ("shops", "item_catalog", "item_categories"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillgrid.functions.dates import arrival_month, received_before
 from tillgrid.model import RECEIVED, SALE, SALES_FIELDS
 from tillgrid.operators.contract import SALES_CONTRACT, Contract, catalog_contract, infer_contract
-from tillgrid.operators.profiling import profile_against_ranges
+from tillgrid.operators.narrowing import choose_types, type_report
+from tillgrid.operators.profiling import column_types, profile_against_ranges
 from tillgrid.operators.validation import check_schema, count_violations, screen_rows
 from tillgrid.sources import files
 from tillgrid.sources.store import StoredTable
@@ -26,6 +27,20 @@ def validation_report(spark: SparkSession, tables: str, contract: Contract = RAW
     return count_violations(read_sales(spark, tables), contract)
 
 
+def sales_schema_check(spark: SparkSession, tables: str, contract: Contract = SALES_CONTRACT) -> DataFrame:
+    """Tell for each declared column whether the raw sales narrow to its declared type, or have outgrown it."""
+    sales = read_sales(spark, tables)
+    stored = column_types(sales)
+    declared = [(name, kind, stored.get(name)) for name, kind in contract.types.items()]
+    found = F.coalesce("narrow_type", "stored_type")
+    verdict = F.when(found.isNull(), "absent").when(found == F.col("declared_type"), "ok").otherwise("mistyped")
+    return (
+        literal_table(spark, declared, "column_name string, declared_type string, stored_type string")
+        .join(type_report(choose_types(sales)), "column_name", "left")
+        .select("column_name", "declared_type", found.alias("found_type"), verdict.alias("verdict"))
+    )
+
+
 def duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
     """List the sales that occur more than once. Several ``arrivals`` mean that a sale was sent again."""
     counts = F.count("*").alias("copies"), F.count_distinct(RECEIVED).alias("arrivals")

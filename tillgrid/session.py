@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task of the grid spans few months. With a file open for each, it need not sort its cells to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,9 +40,20 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A sibling of ``spark`` with some SQL settings changed. Jobs running on ``spark`` are not affected."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        is_hadoop_option = not name.startswith("spark.")
+        if inherited.get(name) != value and (is_hadoop_option or sibling.conf.isModifiable(name)):
+            sibling.conf.set(name, str(value))
+    return sibling
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
+    """Apply SQL settings for the length of a block. Other threads see them too, so they must be harmless there."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

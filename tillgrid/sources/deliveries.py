@@ -16,11 +16,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid.functions.columns import named
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME, MONTH, PRICE, SHOP, UNITS
-from tillgrid.session import parallelism, with_settings
+from tillgrid.session import parallelism, session_with, with_settings
+from tillgrid.sources import files
 from tillgrid.sources.csv import unless_missing
-from tillgrid.sources.tables import read_table
-from tillgrid.sources.workspace import scratch_folder
+from tillgrid.sources.tables import table_path
+from tillgrid.sources.workspace import output_folder
 
 FILE_ID = "file_id"
 LINE_NO = "line_no"
@@ -41,11 +43,11 @@ _WHOLE_LINES = {
     "sep": "\uffff",
     "quote": "\ufffe",
     "escape": "\ufffe",
+    "charToEscapeQuoteEscaping": "\ufffe",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 _NO_COMMENTS = "\ufffe"
-_LINE_SCHEMA = f"{LINE} string, {FILE_ID} bigint"
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,11 @@ class Layout:
     def header(self) -> str:
         return ",".join(self.fields)
 
+    @property
+    def line_schema(self) -> str:
+        """A whole line as one column named like the header, so that Spark warns of files with another header."""
+        return f"`{self.header}` string, {FILE_ID} bigint"
+
     @property
     def grammar(self) -> str:
         """A regular expression for a well-formed line, with one group per field."""
@@ -81,7 +88,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     A malformed line has only null fields; a well-formed one has a null ``bad_line``.
     """
     line = F.col(LINE)
-    tokens = lines.withColumn("tokens", F.when(line.rlike(layout.grammar), _split(line, layout)))
+    # Exploding a single element keeps the optimizer from copying the pattern match into every later filter.
+    tokens = lines.withColumn("tokens", F.explode(F.array(F.when(line.rlike(layout.grammar), _split(line, layout)))))
     texts = {name: unless_missing(F.get("tokens", index)) for index, name in enumerate(layout.fields)}
     values = {name: texts[name].try_cast(kind) for name, kind in layout.fields.items()}
     within_64_bits = (
@@ -111,10 +119,10 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)})
 
 
-def _data_lines(raw: DataFrame, *extra: Column) -> DataFrame:
-    line = F.col(LINE)
+def _parsed(raw: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
+    line = named(layout.header)
     without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return raw.select(FILE_ID, without_carriage_return.alias(LINE), *extra)
+    return parse_lines(raw.select(FILE_ID, without_carriage_return.alias(LINE), *extra), layout)
 
 
 def read_deliveries(spark: SparkSession, landing: str, layout: Layout, with_position: bool = False) -> DataFrame:
@@ -124,25 +132,25 @@ def read_deliveries(spark: SparkSession, landing: str, layout: Layout, with_posi
     a ``position`` that sorts the lines of one delivery in their written order.
     """
     with batched_listing(spark):
-        raw = spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(landing)
+        raw = spark.read.schema(layout.line_schema).options(**_WHOLE_LINES).csv(landing)
     position = F.struct(
         F.length("_metadata.file_name").alias("name_length"),
         F.col("_metadata.file_name"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return parse_lines(_data_lines(raw, *([position.alias(POSITION)] if with_position else [])), layout)
+    return _parsed(raw, layout, position.alias(POSITION)) if with_position else _parsed(raw, layout)
 
 
 def stream_deliveries(
     spark: SparkSession, landing: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_deliveries`` as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_WHOLE_LINES)
+    reader = spark.readStream.schema(layout.line_schema).options(**_WHOLE_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     with batched_listing(spark):
-        return parse_lines(_data_lines(reader.csv(landing)), layout)
+        return _parsed(reader.csv(landing), layout)
 
 
 def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
@@ -153,8 +161,8 @@ def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     return found.select(file_id.cast("bigint").alias(FILE_ID)).distinct()
 
 
-def restore_deliveries(archive: DataFrame, landing: str, layout: Layout) -> None:
-    """Write an archive of ``(file_id, line_no, line_text)`` back to CSV files in the new folder ``landing``.
+def restore_deliveries(spark: SparkSession, archive: str, landing: str, layout: Layout) -> None:
+    """Write a Parquet archive of ``(file_id, line_no, line_text)`` back to CSV files in the new folder ``landing``.
 
     Lines are range-partitioned, so a huge delivery is written by many tasks, as consecutive files.
     """
@@ -163,16 +171,15 @@ def restore_deliveries(archive: DataFrame, landing: str, layout: Layout) -> None
     protected = F.when(line.rlike(r"\A[\x00-\x20]+\z") | line.endswith("\r"), F.concat(line, F.lit("\r")))
     # The writer puts a header on every file; the archived one becomes a blank line, which keeps empty deliveries.
     text = F.when(F.col(LINE_NO) == 1, "").otherwise(F.coalesce(protected, line))
-    spark = archive.sparkSession
-    ordered = archive.repartitionByRange(parallelism(spark), FILE_ID, LINE_NO).sortWithinPartitions(FILE_ID, LINE_NO)
-    writer = ordered.select(FILE_ID, text.alias(layout.header)).write.partitionBy(FILE_ID)
     # Only a task that writes one file at a time is sure to keep the order of its rows.
-    with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 0}):
-        writer.options(**_WHOLE_LINES, emptyValue="", comment=_NO_COMMENTS).csv(landing)
+    lines = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": 0}).read.parquet(archive)
+    ordered = lines.repartitionByRange(parallelism(spark), FILE_ID, LINE_NO).sortWithinPartitions(FILE_ID, LINE_NO)
+    writer = ordered.select(FILE_ID, text.alias(layout.header)).write.partitionBy(FILE_ID)
+    writer.options(**_WHOLE_LINES, emptyValue="", comment=_NO_COMMENTS).csv(landing)
 
 
-def restored_landing(spark: SparkSession, tables: str, archive_name: str, layout: Layout) -> str:
-    """Restore the archived deliveries ``<tables>/<archive_name>.parquet`` to a scratch landing folder."""
-    landing = f"{scratch_folder(spark)}/landing"
-    restore_deliveries(read_table(spark, tables, archive_name), landing, layout)
+def restored_landing(spark: SparkSession, tables: str, archive: str, layout: Layout, output: str | None = None) -> str:
+    """A landing folder in ``output`` with the deliveries archived in ``<tables>/<archive>.parquet``."""
+    path, landing = table_path(tables, archive), f"{output_folder(spark, output)}/restored_{archive}"
+    files.make_once(spark, landing, lambda draft: restore_deliveries(spark, path, draft, layout))
     return landing

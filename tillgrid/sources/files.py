@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -71,6 +72,14 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def make_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless the folder ``path`` exists, have ``write`` fill a draft that then takes its name."""
+    if not exists(spark, path):
+        draft = f"{path}-draft-{uuid4().hex}"
+        write(draft)
+        move(spark, draft, path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name in ``parent``. That folder is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -20,9 +20,13 @@ class Inputs(NamedTuple):
     item_categories: DataFrame
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table exactly as stored."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_sales(spark: SparkSession, folder: str) -> DataFrame:

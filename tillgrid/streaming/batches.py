@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,7 @@ from tillgrid.functions.dates import arrival_day
 from tillgrid.functions.numeric import nan_as_null
 from tillgrid.model import ITEM, MONTH, PRICE, RECEIVED, SALE_DATE, SHOP, UNITS
 from tillgrid.sources import files
-from tillgrid.sources.store import write_partitioned
 from tillgrid.sources.tables import read_table
-from tillgrid.sources.workspace import scratch_folder
 
 SALES_TYPES = {
     MONTH: "int",
@@ -54,27 +53,29 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def replay_sales(
-    spark: SparkSession, tables: str, writer: Callable[[DataFrame, str], DataStreamWriter], batches: int
-) -> str:
-    """Feed the recorded daily sales through a streaming ``writer`` in order of arrival; return its output folder.
+    spark: SparkSession, tables: str, output: str, writer: Callable[[DataFrame], DataStreamWriter], batches: int
+) -> None:
+    """Feed the recorded daily sales through a streaming ``writer`` in order of arrival.
 
-    The sales are cut into ``batches`` equal spans of arrival days. Each span lands in turn, and the stream
-    is restarted from its checkpoint to take it in, as it would be on a schedule.
+    The sales are cut into ``batches`` equal spans of arrival days, kept in ``output``. Each span lands in
+    turn, and the stream is restarted from its checkpoint to take it in, as it would be on a schedule. A
+    replay that was stopped goes on where it was.
     """
-    folder = scratch_folder(spark)
-    staged, landing, output = (f"{folder}/{name}" for name in ("staged", "landing", "output"))
-    declared = [F.col(name).cast(kind) for name, kind in SALES_TYPES.items()]
-    sales = read_table(spark, tables, "daily_sales").select(declared)
+    waiting, landing = f"{output}/replay/waiting", f"{output}/replay/landing"
+    files.make_once(spark, waiting, partial(_write_spans, read_table(spark, tables, "daily_sales"), batches))
+    if files.exists(spark, landing):
+        run_available(writer(sales_stream(spark, landing)))
+    for number in sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, waiting)):
+        files.move(spark, f"{waiting}/span={number}", f"{landing}/span-{number}")
+        run_available(writer(sales_stream(spark, landing)))
 
+
+def _write_spans(recorded: DataFrame, spans: int, folder: str) -> None:
+    sales = recorded.select([F.col(name).cast(kind) for name, kind in SALES_TYPES.items()])
     day = F.unix_date(arrival_day())
     first, last = sales.agg(F.min(day), F.max(day)).first()
     if first is None:
-        sales.write.parquet(f"{staged}/span=0")
+        sales.write.parquet(f"{folder}/span=0")
     else:
-        span = F.floor((day - first) * batches / (last - first + 1))
-        write_partitioned(sales.withColumn("span", span), "span", staged)
-
-    for number in sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, staged)):
-        files.move(spark, f"{staged}/span={number}", f"{landing}/span-{number}")
-        run_available(writer(sales_stream(spark, landing), output))
-    return output
+        span = F.floor((day - first) * spans / (last - first + 1))
+        sales.withColumn("span", span).write.partitionBy("span").parquet(folder)

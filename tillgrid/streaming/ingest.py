@@ -22,7 +22,7 @@ from tillgrid.sources.deliveries import (
 )
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
-from tillgrid.sources.workspace import scratch_folder
+from tillgrid.sources.workspace import output_folder
 from tillgrid.streaming.batches import batch_writer, run_available
 
 
@@ -58,11 +58,12 @@ def ingest_writer(lines: DataFrame, output: str, contract: Contract) -> DataStre
     return batch_writer(judged, f"{table.path}/progress", table.append)
 
 
-def stream_csv_ingest(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Stream the delivered sales files in, loading every valid line exactly once and quarantining the rest."""
     contract = catalog_contract(read_table(spark, tables, "item_catalog"))
     deliveries = read_table(spark, tables, "sales_csv_lines").select(FILE_ID).distinct().count()
-    landing, output = restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT), scratch_folder(spark)
+    output = output_folder(spark, output)
+    landing = restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT, output)
     lines = stream_deliveries(spark, landing, SALES_LAYOUT, files_per_batch=math.ceil(deliveries / batches))
     with batched_listing(spark):
         run_available(ingest_writer(lines, output, contract))

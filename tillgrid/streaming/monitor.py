@@ -12,8 +12,9 @@ from tillgrid.functions.dates import arrival_day
 from tillgrid.operators.contract import SALES_CONTRACT, Contract
 from tillgrid.operators.merge import upsert
 from tillgrid.operators.profiling import profile_against_ranges
-from tillgrid.session import with_settings
+from tillgrid.session import session_with
 from tillgrid.sources.store import StoredTable
+from tillgrid.sources.workspace import output_folder
 from tillgrid.streaming.batches import batch_writer, replay_sales
 
 # Every state partition writes files in every batch, and a row per day needs few of them.
@@ -38,9 +39,10 @@ def monitor_writer(sales: DataFrame, output: str, contract: Contract = SALES_CON
 
 
 def stream_validation_monitor(
-    spark: SparkSession, tables: str, contract: Contract = SALES_CONTRACT, batches: int = 3
+    spark: SparkSession, tables: str, output: str | None = None, contract: Contract = SALES_CONTRACT, batches: int = 3
 ) -> DataFrame:
     """Count missing, out-of-range and negative values per day of arrival, with each day's extremes."""
-    with with_settings(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
-        output = replay_sales(spark, tables, partial(monitor_writer, contract=contract), batches)
+    output = output_folder(spark, output)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
+    replay_sales(session, tables, output, partial(monitor_writer, output=output, contract=contract), batches)
     return monitor_table(spark, output).read()

@@ -15,6 +15,7 @@ from tillgrid.model import DEFAULT_SPEC, MONTH, SHOP, UNITS, PanelSpec
 from tillgrid.operators.merge import accumulate, well_sized
 from tillgrid.operators.totals import sales_history
 from tillgrid.sources.store import StoredTable
+from tillgrid.sources.workspace import output_folder
 from tillgrid.streaming.batches import batch_writer, replay_sales
 
 
@@ -74,13 +75,15 @@ class MonthClose:
 
 
 def stream_month_close(
-    spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, grace_days: int = 5, batches: int = 3
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    spec: PanelSpec = DEFAULT_SPEC,
+    grace_days: int = 5,
+    batches: int = 3,
 ) -> DataFrame:
     """Close each month's shop totals after a grace period, and count what arrived later."""
-
-    def writer(sales: DataFrame, output: str) -> DataStreamWriter:
-        return MonthClose(spark, output, spec, grace_days).writer(sales)
-
-    books = MonthClose(spark, replay_sales(spark, tables, writer, batches), spec, grace_days)
+    books = MonthClose(spark, output_folder(spark, output), spec, grace_days)
+    replay_sales(spark, tables, books.output, books.writer, batches)
     books.close_months()
     return books.summary()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillgrid.model import RECEIVED, SALE, SALE_DATE
 from tillgrid.operators.merge import insert_new
 from tillgrid.sources.store import StoredTable
+from tillgrid.sources.workspace import output_folder
 from tillgrid.streaming.batches import batch_writer, replay_sales
 
 SALE_MONTH = "sale_month"
@@ -35,7 +38,8 @@ def distinct_sales_writer(sales: DataFrame, output: str) -> DataStreamWriter:
     return batch_writer(sales, f"{table.path}/progress", pass_on)
 
 
-def stream_drop_resent_rows(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
+def stream_drop_resent_rows(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Drop repeats and re-sent copies from the stream of sales, so that the duplicate rule holds."""
-    output = replay_sales(spark, tables, distinct_sales_writer, batches)
+    output = output_folder(spark, output)
+    replay_sales(spark, tables, output, partial(distinct_sales_writer, output=output), batches)
     return distinct_sales_table(spark, output).read().drop(SALE_MONTH)

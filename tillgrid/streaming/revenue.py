@@ -14,6 +14,7 @@ from tillgrid.operators.dimensions import with_category
 from tillgrid.operators.merge import accumulate
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
+from tillgrid.sources.workspace import output_folder
 from tillgrid.streaming.batches import batch_writer, replay_sales
 
 SALE_YEAR = "sale_year"
@@ -42,7 +43,9 @@ def revenue_writer(sales: DataFrame, output: str, catalog: DataFrame) -> DataStr
     return batch_writer(dated, f"{table.path}/progress", add)
 
 
-def stream_category_revenue(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:
+def stream_category_revenue(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Keep units and revenue per sale day and category current as sales stream in, however late."""
-    writer = partial(revenue_writer, catalog=read_table(spark, tables, "item_catalog"))
-    return revenue_table(spark, replay_sales(spark, tables, writer, batches)).read().drop(SALE_YEAR)
+    output = output_folder(spark, output)
+    writer = partial(revenue_writer, output=output, catalog=read_table(spark, tables, "item_catalog"))
+    replay_sales(spark, tables, output, writer, batches)
+    return revenue_table(spark, output).read().drop(SALE_YEAR)

@@ -15,6 +15,7 @@ from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP,
 from tillgrid.operators.grid import Grid
 from tillgrid.operators.merge import partition_values
 from tillgrid.operators.totals import sales_history
+from tillgrid.sources.workspace import output_folder
 from tillgrid.streaming.batches import batch_writer, replay_sales
 
 
@@ -25,10 +26,12 @@ def totals_writer(sales: DataFrame, output: str) -> DataStreamWriter:
 
 
 def stream_monthly_totals(
-    spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, batches: int = 3
+    spark: SparkSession, tables: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC, batches: int = 3
 ) -> DataFrame:
     """Keep monthly totals current as sales stream in. The unclipped sum is stored, so late returns count."""
-    totals = totals_table(spark, replay_sales(spark, tables, totals_writer, batches)).read()
+    output = output_folder(spark, output)
+    replay_sales(spark, tables, output, partial(totals_writer, output=output), batches)
+    totals = totals_table(spark, output).read()
     return totals.select(*CELL, "sale_rows", MONTHLY_UNITS, clipped(MONTHLY_UNITS, spec).alias(TARGET))
 
 
@@ -54,6 +57,10 @@ def panel_writer(sales: DataFrame, output: str, spec: PanelSpec = DEFAULT_SPEC)
     return batch_writer(sales_history(sales, spec), f"{panel.path}/progress", grow)
 
 
-def stream_panel_cells(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, batches: int = 3) -> DataFrame:
+def stream_panel_cells(
+    spark: SparkSession, tables: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC, batches: int = 3
+) -> DataFrame:
     """Grow the zero-filled panel as sales stream in. After every batch it is complete for the rows so far."""
-    return cells_table(spark, replay_sales(spark, tables, partial(panel_writer, spec=spec), batches)).read()
+    output = output_folder(spark, output)
+    replay_sales(spark, tables, output, partial(panel_writer, output=output, spec=spec), batches)
+    return cells_table(spark, output).read()
