@@ -1,6 +1,8 @@
 """The models against brute-force versions and on held-out months."""
 
 import random
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import numpy as np
@@ -32,11 +34,37 @@ from tillgrid.sources.tables import read_inputs
 from tillgrid.sources.workspace import literal_table
 
 
-@pytest.fixture(params=["odd_tables", "medium_tables"])
+@pytest.fixture(scope="module", params=["odd_tables", "medium_tables"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def output(tables, tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, tables, output) -> Callable[[Callable], pd.DataFrame]:
+    """The result of a model job on ``tables``. The jobs run side by side, as each is mostly idle on small data."""
+    arguments = {
+        forecast_model_selection: [f"{output}/selection"],
+        demand_forecast: [f"{output}/demand"],
+        sale_probability: [],
+        new_item_forecast: [],
+        unseen_pair_ranking: [],
+        item_demand_clusters: [],
+        linear_demand_fit: [],
+    }
+
+    def run(job: Callable) -> pd.DataFrame:
+        return job(spark, tables, *arguments[job]).toPandas()
+
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        running = {job: pool.submit(run, job) for job in arguments}
+    return lambda job: running[job].result()
+
+
 def rmse(predicted, actual) -> float:
     return float(np.sqrt(np.mean((predicted - actual) ** 2)))
 
@@ -50,9 +78,9 @@ def test_last_month_forecasts_are_written_one_per_request(spark, odd_tables, tmp
     assert sorted(row.id for row in forecast_table(spark, str(tmp_path)).read().collect()) == list(range(13))
 
 
-def test_linear_fit_equals_least_squares_on_the_whole_grid(spark, tables):
+def test_linear_fit_equals_least_squares_on_the_whole_grid(tables, result_of):
     cells = brute_force.cells(tables).query("date_block_num >= 3").assign(intercept=1.0)
-    fit = linear_demand_fit(spark, tables).toPandas()
+    fit = result_of(linear_demand_fit)
     design = cells[["intercept", "lag_1", "lag_2", "lag_3"]]
     expected = np.linalg.lstsq(design, cells[TARGET])[0]
     assert list(fit.term) == list(design.columns) and set(fit.cells) == {len(cells)}
@@ -99,7 +127,7 @@ def test_factors_of_degenerate_panels(spark, tmp_path, sales):
     assert_factors_fit(spark, write_tables(tmp_path, daily_sales=sales))
 
 
-def test_clusters_explain_the_first_year_profiles(spark, tables):
+def test_clusters_explain_the_first_year_profiles(tables, result_of):
     demand = brute_force.cells(tables).groupby([ITEM, MONTH])[TARGET].sum()
     expected = {}
     for item, months in demand.groupby(ITEM):
@@ -108,7 +136,7 @@ def test_clusters_explain_the_first_year_profiles(spark, tables):
         if first + 11 <= 33 and year.sum() > 0:
             expected[item] = year
 
-    result = item_demand_clusters(spark, tables).toPandas().sort_values(ITEM)
+    result = result_of(item_demand_clusters).sort_values(ITEM)
     profiles = pd.DataFrame(np.stack(result.profile))
     assert list(result[ITEM]) == list(expected) and result.cluster_id.between(0, 7).all()
     np.testing.assert_allclose(profiles.mul(result.first_year_units.to_numpy(), axis=0), list(expected.values()))
@@ -135,9 +163,9 @@ def test_lags_follow_the_calendar(spark, odd_tables, request, huge):
     assert not cells.isna().any().any()
 
 
-def test_demand_forecast(spark, tables, tmp_path):
+def test_demand_forecast(spark, tables, output, result_of):
     cells, requests = brute_force.cells(tables), brute_force.table(tables, "scoring_pairs")
-    result = demand_forecast(spark, tables, str(tmp_path)).toPandas()
+    result = result_of(demand_forecast)
     holdout, scoring, actual = result[result[MONTH] == 33], result[result[MONTH] != 33], cells[cells[MONTH] == 33]
     assert_same_rows(holdout, actual, [*CELL, TARGET])
     assert_same_rows(scoring, requests.drop_duplicates(PAIR).assign(**{MONTH: 34}), CELL)
@@ -147,21 +175,22 @@ def test_demand_forecast(spark, tables, tmp_path):
     if len(actual) >= 10_000:
         assert error < 0.9 * rmse(cells[cells[MONTH] < 33][TARGET].mean(), actual[TARGET])
         assert error < 0.9 * rmse(actual.lag_1, actual[TARGET])
-    assert StoredTable(spark, f"{tmp_path}/holdout_error").read().first().rmse == pytest.approx(error)
-    written = forecast_table(spark, str(tmp_path)).read().toPandas().rename(columns={"item_cnt_month": "prediction"})
-    assert_same_rows(written, requests.merge(scoring), ["id", "prediction"])
+    assert StoredTable(spark, f"{output}/demand/holdout_error").read().first().rmse == pytest.approx(error)
+    written = forecast_table(spark, f"{output}/demand").read().withColumnRenamed("item_cnt_month", "prediction")
+    assert_same_rows(written.toPandas(), requests.merge(scoring), ["id", "prediction"])
 
 
-def test_model_selection_saves_the_candidate_with_the_lowest_error(spark, tables, tmp_path):
-    scores = forecast_model_selection(spark, tables, str(tmp_path)).toPandas()
+def test_model_selection_saves_the_candidate_with_the_lowest_error(spark, tables, output, result_of):
+    scores = result_of(forecast_model_selection)
     sizes = brute_force.cells(tables).groupby(MONTH).size()
     expected = pd.DataFrame([{"model": name, MONTH: m, "cells": sizes[m]} for name in CANDIDATES for m in (31, 32, 33)])
     assert_same_rows(scores, expected, ["model", MONTH, "cells"])
     best = scores.groupby("model").rmse.mean().idxmin()
     assert set(scores[scores.selected].model) == {best}
     families = {"ridge": "LinearRegression", "poisson": "GeneralizedLinearRegression", "tree": "DecisionTreeRegressor"}
-    assert load_model(spark, str(tmp_path)).stages[-1].uid.startswith(families[best.split(",")[0]])
-    assert forecast_table(spark, str(tmp_path)).read().count() == len(brute_force.table(tables, "scoring_pairs"))
+    assert load_model(spark, f"{output}/selection").stages[-1].uid.startswith(families[best.split(",")[0]])
+    forecasts = forecast_table(spark, f"{output}/selection").read()
+    assert forecasts.count() == len(brute_force.table(tables, "scoring_pairs"))
 
 
 def test_importance_finds_the_attribute_that_the_sales_depend_on(spark, tmp_path):
@@ -175,9 +204,9 @@ def test_importance_finds_the_attribute_that_the_sales_depend_on(spark, tmp_path
     assert gains[["city_id", "shop_id"]].min() > 1 and gains[["item_id", "item_category_id"]].abs().max() < 0.01
 
 
-def test_sale_probability(spark, tables):
+def test_sale_probability(tables, result_of):
     cells = brute_force.cells(tables).eval("sold = target > 0")
-    result = sale_probability(spark, tables).toPandas()
+    result = result_of(sale_probability)
     assert_same_rows(result, cells[cells[MONTH] == 33], [*PAIR, "sold"])
     assert result.probability.between(0, 1).all()
     if len(result) >= 10_000:
@@ -187,10 +216,10 @@ def test_sale_probability(spark, tables):
         assert rmse(result.probability, result.sold) < rmse(cells[cells[MONTH] < 33].sold.mean(), result.sold)
 
 
-def test_new_item_forecast(spark, tables):
+def test_new_item_forecast(tables, result_of):
     cells, requests = brute_force.cells(tables), brute_force.table(tables, "scoring_pairs")
     launches = cells[cells[MONTH] == cells.groupby(ITEM)[MONTH].transform("min")]
-    result = new_item_forecast(spark, tables).toPandas()
+    result = result_of(new_item_forecast)
     backtest, scoring = result[result[MONTH] != 34], result[result[MONTH] == 34]
     assert_same_rows(backtest, launches[launches[MONTH] >= 28], [*CELL, TARGET])
     assert_same_rows(scoring, requests[~requests[ITEM].isin(cells[ITEM])].drop_duplicates(PAIR), PAIR)
@@ -230,14 +259,14 @@ def test_best_unseen_pairs_equal_those_of_scoring_all_pairs(spark, request, huge
     assert set(rows_of(best)) == expected
 
 
-def test_unseen_pair_ranking(spark, tables):
+def test_unseen_pair_ranking(tables, result_of):
     history = brute_force.history(tables)
     known = history[history[MONTH] <= 32]
     seen, sold_next = (set(rows[PAIR].itertuples(index=False)) for rows in (known, history[history[MONTH] == 33]))
     items, shops = known[ITEM].unique(), known[known[MONTH] == 32][SHOP].unique()
     candidates = {(shop, item) for shop in shops for item in items} - seen
 
-    result = unseen_pair_ranking(spark, tables).toPandas()
+    result = result_of(unseen_pair_ranking)
     pairs = list(result[PAIR].itertuples(index=False))
     assert set(pairs) <= candidates and list(result.hit) == [pair in sold_next for pair in pairs]
     assert np.isfinite(result.score).all()

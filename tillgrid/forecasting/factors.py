@@ -41,15 +41,20 @@ def _factor(weights: np.ndarray) -> Column:
 def _fit(members: DataFrame, totals: np.ndarray, sizes: np.ndarray, tolerance: float) -> tuple[Column, np.ndarray]:
     """The factor of each of ``members`` as an expression, and the sum of those factors per month."""
     patterns = checkpoint(members.groupBy("months").agg(F.sum("target_sum").alias("target_sum")))
-    weights = _ratio(totals, sizes)
+    weights = previous_step = _ratio(totals, sizes)
+    previous_error, streak = np.inf, 0
     for _ in range(MAX_PASSES):
         spread = patterns.withColumn("factor", _factor(weights)).select(F.explode("months").alias(MONTH), "factor")
         sums = np.zeros_like(totals)
         for month, amount in spread.groupBy(MONTH).sum("factor").collect():
             sums[month] = amount
-        if np.all(np.abs(weights * sums - totals) <= tolerance * totals):
+        error = _ratio(np.abs(weights * sums - totals), totals).max()
+        if error <= tolerance:
             return _factor(weights), sums
-        weights = _ratio(totals, sums)
+        # Nesterov momentum, dropped whenever the error rises. Sparse panels need ten times the passes without it.
+        step, streak = _ratio(totals, sums), streak + 1 if error < previous_error else 0
+        weights = step * _ratio(step, previous_step) ** (streak / (streak + 3))
+        previous_step, previous_error = step, error
     raise RuntimeError(f"the factors did not settle within {MAX_PASSES} passes")
 
 
