@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tillgrid.operators import grid, ranking
+from tillgrid import sizing
+from tillgrid.operators import grid
 from tillgrid.session import get_session, with_settings
 from tillgrid.sources import files
 
@@ -59,7 +60,7 @@ def empty_tables(tmp_path_factory) -> str:
 def as_if_huge(spark, monkeypatch):
     """Make every size check fail, so that small inputs take the paths meant for very large ones."""
     monkeypatch.setattr(grid, "MAX_BROADCAST_SHOPS_PER_MONTH", -1)
-    monkeypatch.setattr(ranking, "SINGLE_TASK_BYTES", -1)
+    monkeypatch.setattr(sizing, "SINGLE_TASK_BYTES", 1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with with_settings(spark, settings):
         yield

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.model import DEFAULT_SPEC, ITEM, MONTH, PAIR, TARGET, PanelSpec
 from tillgrid.operators.totals import sales_history, sold_cells
-from tillgrid.session import parallelism
+from tillgrid.sizing import tasks_for
 from tillgrid.sources.tables import read_sales
 
 ALPHAS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -23,7 +23,7 @@ SSE_TOLERANCE = 1e-9
 def _series(sold: DataFrame) -> DataFrame:
     """Per pair, its (month, target) ``points`` in order."""
     points = F.sort_array(F.collect_list(F.struct(MONTH, TARGET)))
-    return sold.repartition(parallelism(sold.sparkSession), *PAIR).groupBy(PAIR).agg(points.alias("points"))
+    return sold.repartition(tasks_for(sold), *PAIR).groupBy(PAIR).agg(points.alias("points"))
 
 
 def _best_fit(alphas: Sequence[float], month_count: int) -> Callable[[str], Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
 from tillgrid.functions.numeric import nan_as_null
-from tillgrid.session import parallelism
+from tillgrid.sizing import most_tasks
 
 COPIES = "_copies"
 COPIES_PER_PIECE = 100_000
@@ -27,7 +27,7 @@ def repeat_rows(counted: DataFrame, position: str | None = None) -> DataFrame:
     pieces = (
         counted.where(copies > COPIES_PER_PIECE)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_PIECE))))
-        .repartition(parallelism(counted.sparkSession))
+        .repartition(most_tasks(counted.sparkSession))
         .withColumn(COPIES, F.least(copies - first, F.lit(COPIES_PER_PIECE)))
     )
     bounded = counted.where(copies <= COPIES_PER_PIECE).withColumn("_first", F.lit(0)).unionByName(pieces)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillgrid.functions.numeric import clipped
 from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP, TARGET, PanelSpec
 from tillgrid.operators.totals import sales_history, sum_by_cell
-from tillgrid.session import parallelism
+from tillgrid.sizing import most_tasks, tasks_for
 from tillgrid.sources.workspace import checkpoint
 
 # Up to these sizes the shops are broadcast. Beyond either, the grid is cut into tiles and joined by shuffle.
@@ -49,6 +49,16 @@ def shops_per_month(history: DataFrame) -> DataFrame:
     return F.broadcast(history.groupBy(MONTH).agg(F.count_distinct(SHOP).alias("shops")))
 
 
+def spread_by_month(rows: DataFrame) -> DataFrame:
+    """Give each task an even share of the items of few months, so that writing by month makes few files."""
+    return rows.repartitionByRange(tasks_for(rows), MONTH, ITEM)
+
+
+def spread_by_item(rows: DataFrame) -> DataFrame:
+    """Give each task all months of an even share of the items."""
+    return rows.repartition(tasks_for(rows), ITEM)
+
+
 class Grid:
     """The active shops of every month, ready to be combined with items.
 
@@ -60,23 +70,15 @@ class Grid:
         self.shops = checkpoint(shops)
         widest, rows = self.shops.groupBy(MONTH).count().agg(F.max("count"), F.sum("count")).first()
         self.has_few_shops = (widest or 0) <= MAX_BROADCAST_SHOPS_PER_MONTH and (rows or 0) <= MAX_BROADCAST_SHOP_ROWS
-        self.tasks = parallelism(shops.sparkSession)
 
     def with_shop_columns(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the columns that their shop has in their month."""
         return rows.join(F.broadcast(self.shops) if self.has_few_shops else self.shops, [MONTH, SHOP], how)
 
     def expand(self, items: DataFrame) -> DataFrame:
-        """One row per cell, given one row per month and item, spread over a fixed number of tasks.
-
-        The caller spreads the rows because Spark would size the tasks by their small input.
-        """
+        """One row per cell, given one row per month and item that has been spread by month or by item."""
         return items.join(F.broadcast(self.shops), MONTH) if self.has_few_shops else self._expand_tiles(items)
 
-    def spread_by_month(self, rows: DataFrame) -> DataFrame:
-        """Give each task an even share of few months, so that writing by month makes few files."""
-        return rows.repartitionByRange(self.tasks, MONTH, ITEM)
-
     def pack(self, entries: DataFrame, items: DataFrame | None, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """One row per month and item, with the ``entry`` of each of its shops in the map ``by_shop``.
 
@@ -111,19 +113,20 @@ class Grid:
             return joined.withColumns({name: F.zeroifnull(name) for name in measures})
 
         entries = values.withColumn("entry", F.struct(*measures)).drop(*measures)
-        packed = self.pack(entries, items, self.spread_by_month)
+        packed = self.pack(entries, items, spread_by_month)
         cells = self.expand(packed).withColumn("entry", F.try_element_at("by_shop", SHOP))
         return cells.withColumns({name: F.zeroifnull(f"entry.{name}") for name in measures}).drop("by_shop", "entry")
 
     def _expand_tiles(self, items: DataFrame) -> DataFrame:
         """Cut each month into side x side tiles, several per task, so that even one huge month is spread evenly."""
-        side = math.ceil(math.sqrt(TILES_PER_TASK * self.tasks))
+        tasks = most_tasks(items.sparkSession)
+        side = math.ceil(math.sqrt(TILES_PER_TASK * tasks))
         tile = [MONTH, "shop_band", "item_band"]
 
         def tiled(rows: DataFrame, key: str, own_band: str, other_band: str) -> DataFrame:
             banded = rows.withColumn(own_band, F.pmod(F.hash(key), F.lit(side)))
             copied = banded.withColumn(other_band, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
-            return copied.repartition(self.tasks, *tile)
+            return copied.repartition(tasks, *tile)
 
         shops = tiled(self.shops, SHOP, "shop_band", "item_band")
         return tiled(items, ITEM, "item_band", "shop_band").join(shops.hint("merge"), tile).drop(*tile[1:])
@@ -133,7 +136,7 @@ def full_grid(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC, ordered: bool =
     """The month, shop and item of every history cell. ``ordered`` sorts them, which shuffles the whole grid."""
     history = sales_history(sales, spec)
     grid = Grid(active_shops(history))
-    cells = grid.expand(grid.spread_by_month(active_items(history))).select(CELL)
+    cells = grid.expand(spread_by_month(active_items(history))).select(CELL)
     return cells.orderBy(CELL) if ordered else cells
 
 

@@ -11,16 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgrid.session import parallelism
+from tillgrid.sizing import fits_one_task, tasks_for
 from tillgrid.sources.workspace import materialize
 
-SINGLE_TASK_BYTES = 256 * 1024
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate, made from the input files, is small enough for a plain window."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SINGLE_TASK_BYTES
-
 
 def running_count(
     rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), weight: str | None = None
@@ -45,7 +38,7 @@ def running_count(
         .where(F.col("whole") != F.col("size"))
         .select(F.struct(*piece).alias("piece"), "shift", "whole")
     )
-    local = ranged.repartitionById(parallelism(rows.sparkSession), "part").withColumns(
+    local = ranged.repartitionById(tasks_for(ranged), "part").withColumns(
         {"piece": F.struct(*piece), "preceding": _before(count, piece, order_by), "size": _all(count, piece)}
     )
     return local.join(F.broadcast(shifts), "piece", "left").select(

@@ -24,7 +24,7 @@ from tillgrid.model import (
 )
 from tillgrid.operators.dimensions import enrich, item_attributes
 from tillgrid.operators.encoding import apply_codes, code_book
-from tillgrid.operators.grid import Grid, active_items, active_shops, zero_filled_totals
+from tillgrid.operators.grid import Grid, active_items, active_shops, spread_by_item, zero_filled_totals
 from tillgrid.operators.lags import lag_name, lagged_cells
 from tillgrid.operators.panel import build_panel, scoring_cells
 from tillgrid.operators.ranking import ranked, running_count
@@ -69,8 +69,7 @@ def period_grid(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC
     items = materialize(active_items(history))
     shops = active_shops(history).join(items.groupBy(MONTH).count(), MONTH)
     starts = running_count(materialize(shops), [MONTH, SHOP], weight="count").select(MONTH, SHOP, "preceding")
-    grid = Grid(starts)
-    cells = grid.expand(ranked(items, [ITEM], "item_rank", within=[MONTH]).repartition(grid.tasks, MONTH, ITEM))
+    cells = Grid(starts).expand(spread_by_item(ranked(items, [ITEM], "item_rank", within=[MONTH])))
     return cells.select(*CELL, (F.col("preceding") + F.col("item_rank")).alias("grid_position"))
 
 

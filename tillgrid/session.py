@@ -1,4 +1,4 @@
-"""Starting a Spark session and submitting independent jobs to it side by side."""
+"""Starting and configuring Spark sessions, and submitting independent jobs side by side."""
 
 from __future__ import annotations
 
@@ -35,11 +35,6 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to give a step whose work is much larger than its input, such as expanding a grid."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A sibling of ``spark`` with some SQL settings changed. Jobs running on ``spark`` are not affected."""
     sibling = spark.newSession()

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME, MONTH, PRICE, SHOP, UNITS
-from tillgrid.session import parallelism, session_with, with_settings
+from tillgrid.session import session_with, with_settings
+from tillgrid.sizing import most_tasks, tasks_for
 from tillgrid.sources import files
 from tillgrid.sources.csv import unless_missing
 from tillgrid.sources.tables import table_path
@@ -116,7 +117,7 @@ def _unquote(field: Column) -> Column:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """While in effect, Spark lists many delivery folders per task instead of starting a task for each."""
-    return with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)})
+    return with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": most_tasks(spark)})
 
 
 def _parsed(raw: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
@@ -173,7 +174,7 @@ def restore_deliveries(spark: SparkSession, archive: str, landing: str, layout:
     text = F.when(F.col(LINE_NO) == 1, "").otherwise(F.coalesce(protected, line))
     # Only a task that writes one file at a time is sure to keep the order of its rows.
     lines = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": 0}).read.parquet(archive)
-    ordered = lines.repartitionByRange(parallelism(spark), FILE_ID, LINE_NO).sortWithinPartitions(FILE_ID, LINE_NO)
+    ordered = lines.repartitionByRange(tasks_for(lines), FILE_ID, LINE_NO).sortWithinPartitions(FILE_ID, LINE_NO)
     writer = ordered.select(FILE_ID, text.alias(layout.header)).write.partitionBy(FILE_ID)
     writer.options(**_WHOLE_LINES, emptyValue="", comment=_NO_COMMENTS).csv(landing)
 
