@@ -50,6 +50,7 @@ def result_of(spark, tables, output) -> Callable[[Callable], pd.DataFrame]:
     arguments = {
         forecast_model_selection: [f"{output}/selection"],
         demand_forecast: [f"{output}/demand"],
+        forecast_attribute_importance: [],
         sale_probability: [],
         new_item_forecast: [],
         unseen_pair_ranking: [],
@@ -193,6 +194,14 @@ def test_model_selection_saves_the_candidate_with_the_lowest_error(spark, tables
     assert forecasts.count() == len(brute_force.table(tables, "scoring_pairs"))
 
 
+def test_importance_describes_the_model_that_makes_the_forecast(result_of):
+    holdout = result_of(demand_forecast).query("date_block_num == 33")
+    importance = result_of(forecast_attribute_importance)
+    assert list(importance.importance_rank) == list(range(1, len(FEATURES_BY_ATTRIBUTE) + 1))
+    assert np.isfinite(importance[["rmse_increase", "rmse_gain_alone"]]).all().all()
+    np.testing.assert_allclose(importance.model_rmse, rmse(holdout.prediction, holdout[TARGET]), rtol=1e-6)
+
+
 def test_importance_finds_the_attribute_that_the_sales_depend_on(spark, tmp_path):
     grid = product(range(28, 34), range(4), range(5))
     sales = [sale(month, shop, item, 1.0 + 9 * (shop % 2)) for month, shop, item in grid]
