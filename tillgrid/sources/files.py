@@ -49,9 +49,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def read_last(spark: SparkSession, folder: str) -> str | None:
-    """The text of the file whose name sorts last in ``folder``; None if there is none."""
-    names = list_names(spark, folder)
-    return read_text(spark, f"{folder}/{names[-1]}") if names else None
+    """The text of the last of the numbered files in ``folder``; None if there is none."""
+    file_system, pattern = _locate(spark, f"{folder}/[0-9]*")
+    in_order = file_system.globStatus(pattern)
+    return read_text(spark, in_order[-1].getPath().toString()) if in_order else None
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> int:
