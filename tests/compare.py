@@ -22,6 +22,8 @@ def sql_file(job: Callable) -> Path:
 def database(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table in the folder ``tables``."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, from which DuckDB would conclude that a column without nulls has none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in TABLE_NAMES:
         path = Path(tables, f"{name}.parquet")
         if path.exists():
