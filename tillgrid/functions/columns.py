@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,26 @@ def require_columns(table: DataFrame, names: Iterable[str], table_name: str = "t
     return table
 
 
+def with_neutral_names(table: DataFrame) -> tuple[DataFrame, Callable[[str], str]]:
+    """``table`` with its columns named by position, so that no working column can clash, and the renaming."""
+    neutral = [f"column_{position}" for position in range(len(table.columns))]
+    renamed = dict(zip(map(str.lower, table.columns), neutral, strict=True))
+
+    def rename(name: str) -> str:
+        if name.lower() not in renamed:
+            raise MissingColumnError(name)
+        return renamed[name.lower()]
+
+    return table.toDF(*neutral), rename
+
+
+def with_own_names(neutral: DataFrame, table: DataFrame, added: Mapping[str, str]) -> DataFrame:
+    """Undo ``with_neutral_names``. ``added`` maps new names, which replace equal ones, to working columns."""
+    columns = {name.lower(): F.col(f"column_{position}").alias(name) for position, name in enumerate(table.columns)}
+    columns |= {name.lower(): F.col(working).alias(name) for name, working in added.items()}
+    return neutral.select(*columns.values())
+
+
 def first_true(conditions: Iterable[tuple[str, Column]]) -> Column:
     """The label of the first ``(label, condition)`` whose condition holds, or null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions), F.lit(None).cast("string"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillgrid.functions.columns import named, with_neutral_names, with_own_names
 from tillgrid.sizing import fits_one_task, tasks_for
 from tillgrid.sources.workspace import materialize
 
@@ -23,7 +24,15 @@ def running_count(
     Rows must be unique in ``within`` and ``order_by``, which sorts ascending. A row stands for ``weight``
     rows, at least 1, if that column is given; otherwise ``preceding`` is its rank from 0.
     """
-    count = F.col(weight) if weight else F.lit(1)
+    added = {"preceding": "preceding", "group_size": "group_size"}
+    return with_own_names(_placed(rows, order_by, within, weight), rows, added)
+
+
+def _placed(table: DataFrame, order_by: Sequence[str], within: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``running_count`` under neutral column names."""
+    rows, neutral = with_neutral_names(table)
+    order_by, within = list(map(neutral, order_by)), list(map(neutral, within))
+    count = F.col(neutral(weight)) if weight else F.lit(1)
     if fits_one_task(rows):
         return rows.withColumns({"preceding": _before(count, within, order_by), "group_size": _all(count, within)})
 
@@ -50,16 +59,17 @@ def running_count(
 
 def ranked(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``, each row's rank from 0 in its group. Rows must be unique in the columns given."""
-    return running_count(rows, order_by, within).drop("group_size").withColumnRenamed("preceding", name)
+    return with_own_names(_placed(rows, order_by, within), rows, {name: "preceding"})
 
 
 def exact_median(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
     """The median of the non-null ``value`` per group: the mean of the middle two for an even count."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*within, value).count()
-    placed = running_count(counts, [value], within, "count")
+    keys = [f"key_{position}" for position in range(len(within))]
+    values = rows.select(*map(named, within), named(value)).toDF(*keys, "value").where(F.col("value").isNotNull())
+    placed = running_count(values.groupBy(*keys, "value").count(), ["value"], keys, "count")
     first, last, size = F.col("preceding"), F.col("preceding") + F.col("count") - 1, F.col("group_size")
     middle = placed.where((2 * first <= size) & (2 * last >= size - 2))
-    return middle.groupBy(*within).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    return middle.groupBy(*keys).agg(F.min("value") / 2 + F.max("value") / 2).toDF(*within, name)
 
 
 def top_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Column], count: int, name: str) -> DataFrame:
