@@ -7,12 +7,32 @@ shuffles and splits the partitions of dominant keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillgrid.errors import BadValueError
 from tillgrid.functions.columns import require_columns
 from tillgrid.functions.text import city_name, main_category_name, minor_category_name
 from tillgrid.model import CATEGORY, CATEGORY_NAME, CITY, ITEM, MAIN_CATEGORY, MINOR_CATEGORY, SHOP, SHOP_NAME
 from tillgrid.operators.encoding import label_encode
+from tillgrid.sources.tables import Inputs
+
+DIMENSION_KEYS = {"item_catalog": ITEM, "item_categories": CATEGORY, "shops": SHOP}
+
+
+def require_unique_keys(inputs: Inputs) -> None:
+    """Raise if a dimension lists an id twice, since a lookup would then multiply rows. Null ids match nothing."""
+
+    def repeated(name: str, key: str) -> DataFrame:
+        counts = require_columns(getattr(inputs, name), [key], name).dropna(subset=key).groupBy(key).count()
+        return counts.where(F.col("count") > 1).select(F.lit(name), F.col(key).cast("string"))
+
+    offenders = reduce(DataFrame.union, (repeated(*entry) for entry in DIMENSION_KEYS.items())).toDF("table", "id")
+    for name, value in offenders.orderBy("table", "id").take(1):
+        key = DIMENSION_KEYS[name]
+        raise BadValueError(f"{name} lists {key} {value} more than once", "duplicate", key)
 
 
 def shop_attributes(shops: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillgrid.sources.workspace import checkpoint
 MAX_BROADCAST_SHOPS_PER_MONTH = 2_000
 MAX_BROADCAST_SHOP_ROWS = 200_000
 TILES_PER_TASK = 8
+MAX_CELLS_PER_TASK = 20_000_000
 
 
 def active_shops(rows: DataFrame) -> DataFrame:
@@ -49,9 +51,12 @@ def shops_per_month(history: DataFrame) -> DataFrame:
     return F.broadcast(history.groupBy(MONTH).agg(F.count_distinct(SHOP).alias("shops")))
 
 
-def spread_by_month(rows: DataFrame) -> DataFrame:
-    """Give each task an even share of the items of few months, so that writing by month makes few files."""
-    return rows.repartitionByRange(tasks_for(rows), MONTH, ITEM)
+def spread_by_month(rows: DataFrame, cells: int = 0) -> DataFrame:
+    """Give each task an even share of the items of few months, so that writing by month makes few files.
+
+    Where the number of ``cells`` to be made of the rows is known, no task gets more than it should write.
+    """
+    return rows.repartitionByRange(max(tasks_for(rows), math.ceil(cells / MAX_CELLS_PER_TASK)), MONTH, ITEM)
 
 
 def spread_by_item(rows: DataFrame) -> DataFrame:
@@ -113,7 +118,25 @@ class Grid:
             return joined.withColumns({name: F.zeroifnull(name) for name in measures})
 
         entries = values.withColumn("entry", F.struct(*measures)).drop(*measures)
-        packed = self.pack(entries, items, spread_by_month)
+        return self._unpack(self.pack(entries, items, spread_by_month), measures)
+
+    def zero_fill_described(
+        self, values: DataFrame, measures: Sequence[str], attributes: DataFrame, broadcast: bool, cells: int
+    ) -> DataFrame:
+        """``zero_fill`` for about ``cells`` cells, with the ``attributes`` of each item joined to the packed rows.
+
+        Attributes that the caller has found small enough to ``broadcast`` are joined last. Otherwise the rows are
+        packed in the shuffle that the join needs anyway, and only the packed rows are spread by month.
+        """
+        if not self.has_few_shops:
+            return self.zero_fill(values, measures, active_items(values).join(attributes, ITEM, "left"))
+        entries = values.withColumn("entry", F.struct(*measures)).drop(*measures)
+        spread = partial(spread_by_month, cells=cells)
+        if broadcast:
+            return self._unpack(self.pack(entries, None, spread).join(F.broadcast(attributes), ITEM, "left"), measures)
+        return self._unpack(spread(self.pack(entries, None, spread_by_item).join(attributes, ITEM, "left")), measures)
+
+    def _unpack(self, packed: DataFrame, measures: Sequence[str]) -> DataFrame:
         cells = self.expand(packed).withColumn("entry", F.try_element_at("by_shop", SHOP))
         return cells.withColumns({name: F.zeroifnull(f"entry.{name}") for name in measures}).drop("by_shop", "entry")
 

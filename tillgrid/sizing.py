@@ -18,6 +18,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= SINGLE_TASK_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes ``rows`` for small enough to broadcast."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def most_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or of cores if that is larger."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
