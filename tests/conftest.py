@@ -71,7 +71,7 @@ def _stopping(table: str, after_commit: bool):
     write = files.write_new_text
 
     def failing_write(spark, path, text):
-        is_target = f"/{table}/commits/" in path
+        is_target = f"/{table}/_commits/" in path
         if after_commit or not is_target:
             write(spark, path, text)
         if is_target:

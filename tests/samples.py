@@ -201,3 +201,20 @@ def odd_rows() -> dict[str, list[tuple]]:
         "sales_csv_lines": sales_lines,
         "item_csv_lines": item_lines,
     }
+
+
+def write_random_lines(folder: Path) -> str:
+    """Tables whose archived CSV lines are assembled at random from awkward pieces."""
+    chance = random.Random(5)
+    odd_pieces = [*'",.- \t\\#+e\r\x00\x85\u2028\ufeff\uffff', '""', '"a,b"', "NA", "ж", "9" * 19]
+    pieces = [*odd_pieces, *["1", "23"] * 20]
+
+    def files(header: str) -> dict[int, list[str]]:
+        def line() -> str:
+            return ",".join("".join(chance.choices(pieces, k=chance.randrange(3))) for _ in header.split(","))
+
+        return {size: [header, *(line() for _ in range(size))] for size in (1, 2, 3, 5, 20_000)}
+
+    return write_tables(
+        folder, sales_csv_lines=archive(files(SALES_HEADER)), item_csv_lines=archive(files(ITEM_HEADER))
+    )

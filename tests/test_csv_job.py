@@ -3,12 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import SALES_HEADER, rows_of
+from tests.samples import SALES_HEADER, deliver, rows_of
 from tests.test_panel import EIGHT_ROW_PANEL, SALES
 from tillgrid import BadValueError, MissingColumnError, PanelSpec, StoredTable, WrongTypeError, panel_from_csv
 from tillgrid.cli import main
 from tillgrid.jobs import JOBS
+from tillgrid.model import PANEL_COLUMNS
+from tillgrid.plans.csv_job import load_csv_inputs
 from tillgrid.plans.panel import panel_table
+from tillgrid.session import with_settings
 
 SPEC = PanelSpec(scoring_month=2)
 TRAIN = [SALES_HEADER, *(",".join(map(str, row)) for row in SALES)]
@@ -50,6 +53,7 @@ def test_csv_files_become_a_panel_and_a_footprint_report(spark, tmp_path):
         ([*TRAIN, "0,2,301,1.0,1.0"], BadValueError, "range", "item_id"),
         ([*TRAIN, "0,2,100,NA,1.0", TRAIN[1]], BadValueError, "missing", "item_price"),
         ([*TRAIN, TRAIN[1]], BadValueError, "duplicate", "*"),
+        ([f"{SALES_HEADER},discount", "0,2,100,1.0,1.0,-0.5"], BadValueError, "negative", "discount"),
         ([line.rsplit(",", 1)[0] for line in TRAIN], MissingColumnError, "absent", "item_cnt_day"),
     ],
 )
@@ -68,12 +72,32 @@ def test_reruns_after_a_stop_leave_one_complete_panel(spark, tmp_path, stop_befo
     for _ in range(2):
         panel_from_csv(spark, folder, output, SPEC)
         assert rows_of(panel_table(spark, output).read()) == Counter(EIGHT_ROW_PANEL)
-    assert len(list(tmp_path.glob("out/panel/commits/*.json"))) == 1
+    assert len(list(tmp_path.glob("out/panel/_commits/*.json"))) == 1
+    assert rows_of(spark.read.parquet(f"{output}/panel").select(PANEL_COLUMNS)) == Counter(EIGHT_ROW_PANEL)
 
     Path(folder, "train.csv").write_text(SALES_HEADER)
     assert panel_from_csv(spark, folder, output, SPEC).count() == 2
 
 
+def test_undeclared_numbers_are_inferred_and_narrowed(spark, tmp_path):
+    train = [f"{SALES_HEADER},till,rate,note", "0,2,100,1,1,3,1e-2,7", "0,2,200,1,1,4,2,x"]
+    folder = csv_folder(tmp_path / "in", train)
+    extras = load_csv_inputs(spark, folder).daily_sales.dtypes[5:]
+    assert extras == [("till", "bigint"), ("rate", "double"), ("note", "string")]
+    panel_from_csv(spark, folder, f"{tmp_path}/out", SPEC)
+    saving = StoredTable(spark, f"{tmp_path}/out/footprint").read().where("table_name = 'daily_sales'").first()
+    assert (saving.bytes_before, saving.bytes_after) == (2 * 7 * 8, 2 * (12 + 1 + 4))
+
+
+def test_one_large_catalog_file_is_read_by_many_tasks(spark, tmp_path):
+    folder = csv_folder(tmp_path / "in")
+    items = ["item_name,item_id,item_category_id", *(f'"a, ""b""",{number},0' for number in range(5_000))]
+    Path(folder, "items.csv").write_text("\n".join(items))
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        catalog = load_csv_inputs(spark, folder).item_catalog
+    assert len(catalog.inputFiles()) > 5 and catalog.count() == 5_000
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr("tillgrid.cli.get_session", lambda: spark)
@@ -92,3 +116,24 @@ def test_command_line_lists_and_runs_jobs(spark, command_line, small_tables, tmp
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     command_line(["run", "period_coverage", small_tables, "--scoring-month", "12", "--result", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 12
+
+
+def test_command_line_takes_a_landing_folder_and_a_contract(spark, command_line, tmp_path):
+    deliver(tmp_path / "landing", 1, [SALES_HEADER, "34,1,7,5,1"])
+    (tmp_path / "contract.json").write_text('{"ranges": {"date_block_num": [0, 34]}}')
+    options = ["--landing", f"{tmp_path}/landing", "--contract", f"{tmp_path}/contract.json"]
+    command_line(["run", "delivery_gate", *options, "--result", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").first().verdict == "valid"
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["sales_quarantine", "tables", "--scoring-month", "35"], "does not take --scoring-month"),
+        (["monthly_totals", "tables", "--contract", "any.json"], "does not take --contract"),
+        (["stream_monthly_totals"], "needs --landing"),
+    ],
+)
+def test_command_line_refuses_options_that_do_not_fit_the_job(command_line, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        command_line(["run", *arguments])

@@ -1,48 +1,64 @@
 """Admitting delivered files. The faulty lines are made up for the tests."""
 
-import random
 from collections import Counter
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.samples import ITEM_HEADER, SALES_HEADER, archive, deliver, rows_of, write_tables
+from tests.samples import ODD_SALES_FILES, SALES_HEADER, deliver, rows_of, sale, write_random_lines, write_tables
 from tillgrid import SALES_CONTRACT, BadValueError, Contract, MissingColumnError, StoredTable, WrongTypeError
-from tillgrid.plans.delivery_gate import GateTables, admit_deliveries
-from tillgrid.plans.ingest import checked_ingest, csv_type_inference, item_csv_scan, load_checked, sales_csv_scan
+from tillgrid.plans.delivery_gate import GateTables, admit_deliveries, delivery_gate
+from tillgrid.plans.ingest import checked_ingest, csv_type_inference, load_checked, sales_csv_scan
+from tillgrid.plans.validation import sales_quarantine
+from tillgrid.streaming.ingest import quarantined_lines, stream_csv_ingest
 
 GOOD = [SALES_HEADER, "0,1,200,0.07,1", "33,59,22169,42980,669"]
 
 
-@pytest.mark.parametrize("job", [sales_csv_scan, item_csv_scan, csv_type_inference])
-def test_randomly_assembled_lines_are_read_as_the_sql_reads_them(spark, tmp_path, job):
-    chance = random.Random(5)
-    odd_pieces = [*'",.- \t\\#+e\r\x00\x85\u2028\ufeff\uffff', '""', '"a,b"', "NA", "ж", "9" * 19]
-    pieces = [*odd_pieces, *["1", "23"] * 20]
+def test_randomly_assembled_lines_are_typed_as_the_sql_types_them(spark, tmp_path):
+    tables = write_random_lines(tmp_path)
+    assert_matches_sql(csv_type_inference(spark, tables).toArrow(), csv_type_inference, tables)
 
-    def files(header: str) -> dict[int, list[str]]:
-        def line() -> str:
-            return ",".join("".join(chance.choices(pieces, k=chance.randrange(3))) for _ in header.split(","))
 
-        return {size: [header, *(line() for _ in range(size))] for size in (1, 2, 3, 5, 20_000)}
-
-    tables = write_tables(
-        tmp_path, sales_csv_lines=archive(files(SALES_HEADER)), item_csv_lines=archive(files(ITEM_HEADER))
-    )
-    assert_matches_sql(job(spark, tables).toArrow(), job, tables)
+def test_no_line_of_a_real_file_is_lost_altered_or_bound_to_the_wrong_column(spark, tmp_path):
+    landing, output = tmp_path / "landing", f"{tmp_path}/out"
+    awkward = ["   ", "\t", "0,1,7,5,1\uffffjunk", "\ufffe0,1,7,5,1\ufffe", "\x000,1,7,5,1", SALES_HEADER, SALES_HEADER]
+    swapped = ["shop_id,date_block_num,item_id,item_price,item_cnt_day", "1,0,7,5,1", SALES_HEADER]
+    deliver(landing, 1, [SALES_HEADER, *awkward, ""])
+    deliver(landing, 2, swapped)
+    deliver(landing, 3, [f"\ufeff{SALES_HEADER}", "0,1,7,5,1"], line_end="\r\n")
+    bad_lines = Counter([*((1, line) for line in awkward), *((2, line) for line in swapped)])
+
+    scanned = sales_csv_scan(spark, str(landing))
+    assert rows_of(scanned.select("file_id", "bad_line")) == bad_lines + Counter([(3, None)])
+    verdicts = delivery_gate(spark, str(landing)).select("file_id", "verdict")
+    assert dict(verdicts.collect()) == {1: "malformed", 2: "malformed", 3: "valid"}
+    assert rows_of(stream_csv_ingest(spark, str(landing), output)) == Counter([(3, 0, 1, 7, 5.0, 1.0)])
+    assert rows_of(quarantined_lines(spark, output).select("file_id", "line_text")) == bad_lines
+
+
+def test_the_gates_take_the_callers_contract(spark, tmp_path):
+    landing, next_month = tmp_path / "landing", SALES_CONTRACT.with_id_limit("date_block_num", 34)
+    deliver(landing, 1, [SALES_HEADER, "34,1,7,5,1"])
+    tables = write_tables(tmp_path / "tables", daily_sales=[sale(34, 1, 7), sale(35, 1, 7)])
+    assert delivery_gate(spark, str(landing), contract=next_month).first().verdict == "valid"
+    assert stream_csv_ingest(spark, str(landing), contract=next_month).count() == 1
+    assert [row.date_block_num for row in sales_quarantine(spark, tables, contract=next_month).collect()] == [35]
 
 
 def test_sales_that_pass_are_handed_on_narrowed(spark, tmp_path):
-    tables = write_tables(tmp_path / "tables", sales_csv_lines=archive({1: GOOD}))
-    report = checked_ingest(spark, tables, f"{tmp_path}/out")
+    deliver(tmp_path / "landing", 1, GOOD)
+    report = checked_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
     assert report.count() == 22 and report.where("violations > 0 or first_failure").isEmpty()
     sales = StoredTable(spark, f"{tmp_path}/out/sales").read()
     assert [kind for _, kind in sales.dtypes] == ["tinyint", "tinyint", "smallint", "float", "float"]
     assert sales.count() == 2
 
 
-def test_sales_that_fail_are_reported_but_not_stored(spark, odd_tables, tmp_path):
-    report = checked_ingest(spark, odd_tables, f"{tmp_path}/out")
+def test_sales_that_fail_are_reported_but_not_stored(spark, tmp_path):
+    for file_id, lines in ODD_SALES_FILES.items():
+        deliver(tmp_path / "landing", file_id, lines)
+    report = checked_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
     assert report.where("first_failure").first().rule == "malformed"
     assert not StoredTable(spark, f"{tmp_path}/out/sales").exists()
 

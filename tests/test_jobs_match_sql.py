@@ -1,5 +1,6 @@
 """Every job that SQL can state gives the same rows as that SQL, run by DuckDB."""
 
+import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,8 @@ from tests.compare import assert_matches_sql, sql_file
 from tillgrid.jobs import JOBS
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
-WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
+ON_LANDINGS = [name for name, job in JOBS.items() if "landing" in inspect.signature(job).parameters]
+WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL + ON_LANDINGS]
 WITH_SIZE_CHECKS = [
     "training_panel",
     "period_grid",

@@ -1,11 +1,14 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
+from tests.compare import assert_matches_sql
 from tests.samples import ITEM_HEADER, deliver, rows_of, sale, write_tables
-from tillgrid import PanelSpec, StoredTable, history_cells
+from tillgrid import BadValueError, PanelSpec, StoredTable, history_cells
 from tillgrid.maintenance.aliases import shop_alias_merge
 from tillgrid.maintenance.catalog import merge_deliveries
-from tillgrid.maintenance.codes import extend_code_book
+from tillgrid.maintenance.codes import extend_code_book, item_code_book_extend
 from tillgrid.maintenance.panel import (
     backfill,
     cells_table,
@@ -16,7 +19,8 @@ from tillgrid.maintenance.panel import (
     roll_over,
     stored_months,
 )
-from tillgrid.maintenance.totals import merge_sales, totals_table
+from tillgrid.maintenance.totals import merge_sales, monthly_totals_upsert, totals_table
+from tillgrid.sources import files
 from tillgrid.sources.tables import read_sales, read_table
 from tillgrid.sources.workspace import literal_table
 from tillgrid.streaming.batches import SALES_SCHEMA
@@ -41,11 +45,41 @@ def test_merging_survives_a_stop_and_ignores_a_replay(spark, tmp_path, stop_befo
     assert totals.read([0]).inputFiles() == month_0
 
 
-def test_a_resumed_backfill_equals_an_uninterrupted_one(spark, odd_tables, tmp_path, stop_before_commit):
-    sales, panel = read_sales(spark, odd_tables), cells_table(spark, str(tmp_path))
-    backfill(panel, sales, run=1, months=range(17))
-    with stop_before_commit("panel_cells"):
-        backfill(panel, sales, run=1, months=[17])
+def test_a_rerun_takes_in_what_arrived_meanwhile_and_a_replay_nothing(spark, tmp_path):
+    tables, output = tmp_path / "tables", f"{tmp_path}/out"
+    sales = [sale(0, 1, 7), sale(32, 1, 8), sale(32, 1, 8, received="2023-09-10 20:00:00.000001"), sale(33, 1, 9)]
+    backdated = sale(1, 2, 7)
+    for rows in (sales[:2], sales, [*sales, backdated]):
+        write_tables(tables, daily_sales=rows)
+        for job in (monthly_totals_upsert, item_code_book_extend):
+            assert_matches_sql(job(spark, str(tables), output).toArrow(), job, str(tables))
+
+    written = set(tmp_path.rglob("*"))
+    for job in (monthly_totals_upsert, item_code_book_extend):
+        job(spark, str(tables), output)
+    assert set(tmp_path.rglob("*")) == written
+    with pytest.raises(BadValueError, match="lacks 4 of the rows"):
+        monthly_totals_upsert(spark, write_tables(tables, daily_sales=sales[:1]), output)
+
+
+def test_implausible_months_share_one_partition_and_keep_their_rows(spark, tmp_path):
+    totals, months = totals_table(spark, str(tmp_path)), [3, -1, -7, *range(5_000, 5_100)]
+    merge_sales(totals, literal_table(spark, [(month, *sale(0, 1, 7)[1:]) for month in months], SALES_SCHEMA), "first")
+    assert set(totals.partitions()) == {"3", "-1"}
+    assert rows_of(totals.read().select("date_block_num")) == Counter(zip(months))
+
+
+def test_a_resumed_backfill_equals_an_uninterrupted_one(spark, odd_tables, tmp_path):
+    sales, panel, write = read_sales(spark, odd_tables), cells_table(spark, str(tmp_path)), files.write_new_text
+
+    def fail_in_month_17(spark, path, text):
+        if path.startswith(panel.path) and "date_block_num=17" in text:
+            raise InterruptedError
+        write(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_new_text", fail_in_month_17)
+        backfill(panel, sales, run=1)
     assert panel.read().where("date_block_num >= 17").isEmpty() and len(panel.unused_folders()) == 1
 
     finished = set(panel.read().inputFiles())
@@ -54,6 +88,7 @@ def test_a_resumed_backfill_equals_an_uninterrupted_one(spark, odd_tables, tmp_p
     assert rows_of(panel.read()) == rows_of(history_cells(sales))
     runs = dict(stored_months(panel).select("date_block_num", "written_by_run").collect())
     assert runs == {month: 1 if month < 17 else 2 for month in range(34) if month not in (5, 20)}
+    assert panel.batches() == [f"month-{month}" for month in range(34)]
 
 
 def test_a_refresh_adds_zero_cells_and_is_idempotent(spark, tmp_path):
@@ -116,9 +151,9 @@ def test_catalog_files_merge_in_order_and_only_once(spark, tmp_path):
 
 def test_codes_in_use_never_change(spark, tmp_path):
     book = StoredTable(spark, f"{tmp_path}/codes")
-    for batch, ids in [(0, [50, 20]), (1, [30, 20, None, 10]), (1, [99]), (2, [50])]:
+    for batch, ids in [(0, [50, 20]), (1, [30, 20, None, 10]), (1, [30, 20]), (1, [30, 99]), (2, [50])]:
         extend_code_book(book, literal_table(spark, zip(ids), "id bigint"), "id", batch)
-    assert rows_of(book.read()) == Counter([(20, 0, 0), (50, 1, 0), (10, 2, 1), (30, 3, 1)])
+    assert rows_of(book.read()) == Counter([(20, 0, 0), (50, 1, 0), (10, 2, 1), (30, 3, 1), (99, 4, 1)])
 
 
 def test_the_alias_mapping_is_delivered(spark, odd_tables, tmp_path):

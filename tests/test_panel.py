@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import NAN, rows_of
-from tillgrid import Inputs, MissingColumnError, PanelSpec, build_panel, enrich, full_grid, sum_by_cell
+from tillgrid import BadValueError, Inputs, MissingColumnError, PanelSpec, build_panel, enrich, full_grid, sum_by_cell
 from tillgrid.functions.numeric import clip, revenue
 from tillgrid.model import PANEL_COLUMNS
+from tillgrid.operators import grid
 from tillgrid.operators.totals import sold_cells
 from tillgrid.plans.panel import panel_table, training_panel
+from tillgrid.session import with_settings
 from tillgrid.sources.tables import read_sales
 from tillgrid.sources.workspace import literal_table
 
@@ -135,3 +137,34 @@ def test_one_month_is_expanded_by_many_tasks(spark, medium_tables, request, huge
     one_month = read_sales(spark, medium_tables).withColumn("date_block_num", F.col("date_block_num") * 0)
     sizes = [row["count"] for row in full_grid(one_month).groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize(
+    ("table", "key", "huge"),
+    [
+        ("item_catalog", "item_id", False),
+        ("item_catalog", "item_id", True),
+        ("item_categories", "item_category_id", False),
+        ("shops", "shop_id", True),
+    ],
+)
+def test_a_repeated_dimension_key_is_refused_at_any_size(spark, request, inputs, table, key, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    dimension = getattr(inputs, table)
+    with pytest.raises(BadValueError, match=f"{table} lists {key}") as raised:
+        build_panel(inputs._replace(**{table: dimension.union(dimension.limit(1))}))
+    assert (raised.value.rule, raised.value.column_name) == ("duplicate", key)
+
+
+def test_a_catalog_too_large_to_broadcast_gives_the_same_panel_in_tasks_sized_by_cells(spark, inputs, monkeypatch):
+    monkeypatch.setattr(grid, "MAX_CELLS_PER_TASK", 0.1)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        panel = build_panel(inputs, PanelSpec(scoring_month=2))
+        assert rows_of(panel) == Counter(EIGHT_ROW_PANEL)
+    assert "NULLS FIRST, 100)" in panel._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_second_run_leaves_one_panel_that_plain_spark_reads(spark, odd_tables, tmp_path):
+    counts = {training_panel(spark, odd_tables, str(tmp_path)).count() for _ in range(2)}
+    assert counts == {spark.read.parquet(f"{tmp_path}/panel").count()}

@@ -3,13 +3,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.samples import ITEM_HEADER, SALES_HEADER, archive, deliver, rows_of, write_rows
+from tests.samples import ITEM_HEADER, SALES_HEADER, deliver, rows_of
 from tillgrid import StoredTable, infer_csv, read_csv
-from tillgrid.operators.merge import compact
+from tillgrid.operators import merge
+from tillgrid.operators.merge import MergedTable, compact
 from tillgrid.session import session_with, with_settings
 from tillgrid.sources import files
 from tillgrid.sources.csv import write_csv
-from tillgrid.sources.deliveries import ITEM_LAYOUT, SALES_LAYOUT, read_deliveries, restore_deliveries
+from tillgrid.sources.deliveries import ITEM_LAYOUT, SALES_LAYOUT, read_deliveries
+from tillgrid.sources.store import Progress
 from tillgrid.sources.workspace import literal_table, materialize, shared_folder
 
 
@@ -36,10 +38,9 @@ def test_deliveries_may_have_windows_line_ends(spark, tmp_path):
 
 
 def test_a_huge_delivery_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
-    lines = archive({1: [ITEM_HEADER, *(f"name,{number},0" for number in range(3_000))]})
-    write_rows(tmp_path / "archive.parquet", "item_csv_lines", lines[::-1])
-    restore_deliveries(spark, f"{tmp_path}/archive.parquet", f"{tmp_path}/landing", ITEM_LAYOUT)
-    assert len(list(tmp_path.glob("landing/file_id=1/*.csv"))) > 1
+    names = [f"name,{number},0" for number in range(3_000)]
+    deliver(tmp_path / "landing", 1, [ITEM_HEADER, *names[:2_000]])
+    (tmp_path / "landing/file_id=1/delivery-2.csv").write_text("\n".join([ITEM_HEADER, *names[2_000:]]))
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         rows = materialize(read_deliveries(spark, f"{tmp_path}/landing", ITEM_LAYOUT, with_position=True))
     assert [row.item_id for row in rows.orderBy("position").collect()] == list(range(3_000))
@@ -107,6 +108,23 @@ def test_a_stopped_write_leaves_the_previous_state(spark, store, stop_before_com
     assert rows_of(store.read()) == Counter([(1, "old")]) and store.batches() == []
 
 
+def test_an_ordered_source_leaves_one_mark_however_many_batches_it_sent(spark, store):
+    for position in (0, 1, 5, 1):
+        store.append(months(spark, (1, str(position))), Progress("stream", position))
+    reopened = StoredTable(spark, store.path, "month")
+    assert (reopened.read().count(), reopened.position("stream"), reopened.batches()) == (3, 5, [])
+    reopened.overwrite(months(spark, (2, "only")))
+    assert spark.read.parquet(*store.current_folders()).first().value == "only"
+
+
+def test_layers_are_resolved_on_read_and_compacted_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_LAYERS", 2)
+    table = MergedTable(spark, str(tmp_path), "month", keys=["month", "key"], combine={"units": "sum"})
+    for number, (latest, layers) in enumerate([("z", 1), (None, 2), ("b", 1), ("a", 2)], 1):
+        table.merge(literal_table(spark, [(1, None, 1, latest)], "month int, key int, units bigint, latest string"))
+        assert rows_of(table.read()) == Counter([(1, None, number, latest)]) and len(table.current_folders()) == layers
+
+
 def test_a_file_is_never_replaced(spark, tmp_path):
     files.write_new_text(spark, f"{tmp_path}/note", "первый")
     with pytest.raises(FileExistsError):

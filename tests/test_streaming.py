@@ -5,12 +5,14 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.compare import assert_matches_sql
 from tests.samples import NAN, SALES_HEADER, deliver, rows_of, sale, write_rows
 from tillgrid import SALES_CONTRACT
 from tillgrid.maintenance.panel import cells_table
 from tillgrid.maintenance.totals import totals_table
-from tillgrid.sources.deliveries import SALES_LAYOUT, stream_deliveries
+from tillgrid.model import SALE
+from tillgrid.operators.merge import stored_copies
+from tillgrid.session import with_settings
+from tillgrid.sources.deliveries import stream_deliveries
 from tillgrid.sources.workspace import literal_table
 from tillgrid.streaming.batches import run_available, sales_stream
 from tillgrid.streaming.ingest import accepted_lines, ingest_writer, quarantined_lines
@@ -63,6 +65,24 @@ def test_the_panel_is_complete_after_every_batch(spark, feed, output, stop_at_co
     assert rows_of(panel.read()) == after_batch[2]
 
 
+def test_a_sale_writes_only_the_cells_that_it_changes_or_adds(spark, feed, output):
+    panel = cells_table(spark, output)
+
+    def written_for(row):
+        before = set(panel.current_folders())
+        feed(panel_writer, row)
+        assert before <= set(panel.current_folders())
+        layers = [spark.read.parquet(folder) for folder in set(panel.current_folders()) - before]
+        return sorted(cell for layer in layers for cell in layer.select("shop_id", "item_id", "target").collect())
+
+    feed(panel_writer, sale(0, 1, 7), sale(0, 2, 8, 25.0), sale(0, 2, 9))
+    assert written_for(sale(0, 1, 8, 2.0, received="2023-01-01")) == [(1, 8, 2.0)]
+    assert written_for(sale(0, 2, 8, -1.0, received="2023-01-02")) == []
+    assert written_for(sale(0, 3, 7, 4.0, received="2023-01-03")) == [(3, 7, 4.0), (3, 8, 0.0), (3, 9, 0.0)]
+    assert written_for(sale(0, 3, 9, 1.0, received="2022-01-01")) == [(3, 7, 4.0), (3, 8, 0.0), (3, 9, 1.0)]
+    assert rows_of(panel.read().select("known_since")) == {(datetime(2021, 1, 10, 20),): 6, (datetime(2022, 1, 1),): 3}
+
+
 def test_closed_months_never_change(spark, feed, output, stop_at_commit):
     books = MonthClose(spark, output)
 
@@ -82,11 +102,13 @@ def test_closed_months_never_change(spark, feed, output, stop_at_commit):
     assert rows_of(books.summary()) == Counter([(0, 1, 2, 3.0, 1, 5.0), (0, 2, 0, 0.0, 1, 9.0), (1, 1, 1, 4.0, 0, 0.0)])
 
 
-def test_a_timely_row_that_reaches_a_closed_month_is_set_aside_not_lost(spark, feed, output):
+def test_a_timely_row_that_reaches_a_closed_month_is_set_aside_but_not_late(spark, feed, output):
     books = MonthClose(spark, output)
     feed(lambda sales, _: books.writer(sales), sale(0, 1, 7, 2.0), sale(1, 1, 7))
     feed(lambda sales, _: books.writer(sales), sale(0, 1, 7, 5.0))
-    assert rows_of(books.summary()) == Counter([(0, 1, 1, 2.0, 1, 5.0)])
+    assert rows_of(books.summary()) == Counter([(0, 1, 2, 7.0, 0, 0.0)])
+    assert rows_of(books.closed.read()) == Counter([(0, 1, 1, 2.0)])
+    assert rows_of(books.stragglers.read()) == Counter([sale(0, 1, 7, 5.0)]) and books.late.read().isEmpty()
 
 
 def test_the_monitor_counts_no_row_twice(spark, feed, output, stop_at_commit):
@@ -111,6 +133,17 @@ def test_earlier_sales_are_recognised_after_a_restart(spark, feed, output, stop_
     assert rows_of(stored) == Counter([sale(0, 1, 7, None), sale(0, 1, 8), blank])
 
 
+def test_the_duplicate_filter_reads_only_the_days_of_its_batch(spark, feed, output):
+    other_day = (*sale(0, 1, 7)[:5], date(2021, 1, 20), datetime(2021, 1, 21))
+    feed(distinct_sales_writer, sale(0, 1, 7), sale(0, 1, 8), other_day, sale(1, 1, 7))
+    table = distinct_sales_table(spark, output)
+    batch = literal_table(spark, [(*sale(0, 1, 7), 202101)], table.read().schema)
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        copies = stored_copies(table, batch, SALE, "sale_date")
+        assert "EqualTo(sale_date,2021-01-10)" in copies._jdf.queryExecution().executedPlan().toString()
+    assert copies.count() == 1 and all("sale_month=202101" in path for path in copies.inputFiles())
+
+
 def test_late_sales_update_their_own_day(spark, feed, output, stop_at_commit):
     catalog = literal_table(spark, [(7, 3)], "item_id bigint, item_category_id bigint")
 
@@ -130,7 +163,7 @@ def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path, output,
     landing = tmp_path / "landing"
 
     def run():
-        run_available(ingest_writer(stream_deliveries(spark, str(landing), SALES_LAYOUT), output, SALES_CONTRACT))
+        run_available(ingest_writer(stream_deliveries(spark, str(landing)), output, SALES_CONTRACT))
 
     # The faulty lines are made up for the test.
     deliver(landing, 1, [SALES_HEADER, "0,1,7,5,1", "0,1,7,5,1", "oops"])
@@ -152,7 +185,7 @@ def test_each_landed_line_is_loaded_or_quarantined_once(spark, tmp_path, output,
 def test_a_stream_may_start_before_the_first_file_lands(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
-    query = ingest_writer(stream_deliveries(spark, str(landing), SALES_LAYOUT), output, SALES_CONTRACT).start()
+    query = ingest_writer(stream_deliveries(spark, str(landing)), output, SALES_CONTRACT).start()
     try:
         deliver(tmp_path / "upload", 5, [SALES_HEADER, "0,1,7,5,1"])
         (tmp_path / "upload" / "file_id=5").rename(landing / "file_id=5")
@@ -162,7 +195,12 @@ def test_a_stream_may_start_before_the_first_file_lands(spark, tmp_path, output)
     assert rows_of(accepted_lines(spark, output)) == Counter([(5, 0, 1, 7, 5.0, 1.0)])
 
 
-def test_a_stopped_replay_goes_on_where_it_was(spark, odd_tables, output, stop_at_commit):
+def test_a_job_takes_in_what_has_landed_since_it_last_ran_or_stopped(spark, tmp_path, output, stop_at_commit):
+    landing = tmp_path / "landing"
+    write_rows(landing / "first.parquet", "daily_sales", [sale(0, 1, 7, 15.0)])
     with stop_at_commit("monthly_totals"):
-        stream_monthly_totals(spark, odd_tables, output, batches=2)
-    assert_matches_sql(stream_monthly_totals(spark, odd_tables, output).toArrow(), stream_monthly_totals, odd_tables)
+        stream_monthly_totals(spark, str(landing), output)
+    write_rows(landing / "second.parquet", "daily_sales", [sale(0, 1, 7, 10.0), sale(1, 1, 7)])
+    for _ in range(2):
+        totals = stream_monthly_totals(spark, str(landing), output)
+        assert rows_of(totals) == Counter([(0, 1, 7, 2, 25.0, 20.0), (1, 1, 7, 1, 1.0, 1.0)])

@@ -6,18 +6,50 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tillgrid.errors import ContractError
 from tillgrid.jobs import JOBS
 from tillgrid.maintenance.panel import backfill, cells_table, stored_months
 from tillgrid.model import DEFAULT_SPEC, MONTH, PanelSpec
+from tillgrid.operators.contract import Contract
 from tillgrid.plans.csv_job import panel_from_csv
 from tillgrid.session import get_session
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_sales
 
+# The parameters of jobs, and how each is given on the command line.
+_OPTIONS = {
+    "tables": "the folder of tables",
+    "landing": "--landing",
+    "output": "--output",
+    "contract": "--contract",
+    "spec": "--scoring-month or --clip",
+    "end_of_stream": "--end-of-stream",
+}
+
 
 def _spec(options: argparse.Namespace) -> PanelSpec:
-    return PanelSpec(options.scoring_month, *options.clip)
+    month = DEFAULT_SPEC.scoring_month if options.scoring_month is None else options.scoring_month
+    return PanelSpec(month, *options.clip or ())
+
+
+def _contract(spark: SparkSession, options: argparse.Namespace) -> Contract | None:
+    return options.contract and Contract.load(spark, options.contract)
+
+
+def _job_arguments(options: argparse.Namespace) -> dict:
+    """The options given, by parameter. One that the job would ignore is refused, and so is the lack of a needed one."""
+    has_spec = options.scoring_month is not None or options.clip
+    offered = {**vars(options), "spec": has_spec and _spec(options)}
+    given = {name: offered[name] for name in _OPTIONS if offered[name]}
+    parameters = inspect.signature(JOBS[options.job]).parameters
+    for name, option in _OPTIONS.items():
+        if name in given and name not in parameters:
+            raise SystemExit(f"{options.job} does not take {option}")
+        if name not in given and name in parameters and parameters[name].default is inspect.Parameter.empty:
+            raise SystemExit(f"{options.job} needs {option}")
+    return given
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -26,10 +58,10 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    spark, job = get_session(), JOBS[options.job]
-    offered = {"output": options.output, "spec": _spec(options)}
-    accepted = inspect.signature(job).parameters
-    result = job(spark, options.tables, **{name: value for name, value in offered.items() if name in accepted})
+    arguments, spark = _job_arguments(options), get_session()
+    if options.contract:
+        arguments["contract"] = _contract(spark, options)
+    result = JOBS[options.job](spark, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -38,7 +70,8 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _csv_to_panel(options: argparse.Namespace) -> None:
     spark = get_session()
-    panel_from_csv(spark, options.input, options.output, _spec(options))
+    contract = _contract(spark, options)
+    panel_from_csv(spark, options.input, options.output, _spec(options), contract, options.multi_line_items)
     StoredTable(spark, f"{options.output}/footprint").read().show()
 
 
@@ -51,9 +84,10 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     panel = argparse.ArgumentParser(add_help=False)
-    panel.add_argument("--scoring-month", type=int, default=DEFAULT_SPEC.scoring_month, help="the month to forecast")
-    bounds = [DEFAULT_SPEC.clip_low, DEFAULT_SPEC.clip_high]
-    panel.add_argument("--clip", type=float, nargs=2, default=bounds, metavar=("LOW", "HIGH"), help="target bounds")
+    panel.add_argument("--scoring-month", type=int, help="the month to forecast")
+    panel.add_argument("--clip", type=float, nargs=2, metavar=("LOW", "HIGH"), help="target bounds")
+    gate = argparse.ArgumentParser(add_help=False, parents=[panel])
+    gate.add_argument("--contract", help="JSON file of the types, ranges and rules that the sales must keep")
 
     parser = argparse.ArgumentParser(prog="tillgrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -61,16 +95,19 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("list", help="list the jobs")
     command.set_defaults(action=_list_jobs)
 
-    command = commands.add_parser("run", parents=[panel], help="run one job on a folder of Parquet tables")
+    command = commands.add_parser("run", parents=[gate], help="run one job on Parquet tables or on a landing folder")
     command.add_argument("job", choices=JOBS, metavar="JOB")
-    command.add_argument("tables", help="folder of the input tables")
+    command.add_argument("tables", nargs="?", help="folder of the input tables")
+    command.add_argument("--landing", help="folder in which CSV deliveries or Parquet files of sales arrive")
+    command.add_argument("--end-of-stream", action="store_true", help="no more sales will land, so close all months")
     command.add_argument("--output", help="folder for the tables and models that the job keeps")
     command.add_argument("--result", help="new folder for the result as Parquet; otherwise its top is shown")
     command.set_defaults(action=_run_job)
 
-    command = commands.add_parser("csv-to-panel", parents=[panel], help="build the training panel from five CSV inputs")
+    command = commands.add_parser("csv-to-panel", parents=[gate], help="build the training panel from five CSV inputs")
     command.add_argument("input", help="folder of the CSV inputs")
     command.add_argument("output", help="folder for the panel and the footprint report")
+    command.add_argument("--multi-line-items", action="store_true", help="item names may hold line breaks")
     command.set_defaults(action=_csv_to_panel)
 
     command = commands.add_parser("backfill", parents=[panel], help="store the history months that a panel still lacks")

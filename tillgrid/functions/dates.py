@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillgrid.model import MONTH, RECEIVED, PanelSpec
+from tillgrid.model import MONTH, RECEIVED, SALE_DATE, PanelSpec
 
 
 def arrival_day() -> Column:
@@ -23,11 +23,22 @@ def arrival_month() -> Column:
     return F.trunc(arrival_day(), "month")
 
 
+def arrival_micros() -> Column:
+    """The time at which a row was received, in microseconds from the start of 1970."""
+    since_1970 = F.col(RECEIVED) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since_1970.cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+
+
 def received_before(moment: date, column: str = RECEIVED) -> Column:
     """Whether a row was received before ``moment``; a plain date means its midnight."""
     return F.col(column) < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def plausible_sale_year() -> Column:
+    """The year of the sale, or null outside 1970 to 2099, so that corrupt dates cannot make endless partitions."""
+    return F.when(F.year(SALE_DATE).between(1970, 2099), F.year(SALE_DATE))
+
+
 def closing_day(spec: PanelSpec, grace_days: int) -> Column:
     """The day at whose start the row's month is closed: ``grace_days`` into the following month."""
     return F.date_add(F.add_months(F.lit(spec.first_day), F.col(MONTH) + 1), grace_days)

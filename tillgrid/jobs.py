@@ -1,4 +1,4 @@
-"""The jobs that run on a folder of Parquet tables. Each is called as ``job(spark, tables)`` and returns a DataFrame."""
+"""The jobs. Each takes a session and a folder of ``tables``, a ``landing`` folder or both, and returns a DataFrame."""
 
 from tillgrid.forecasting.baselines import baseline_backtest, last_month_forecast
 from tillgrid.forecasting.clusters import item_demand_clusters

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME
-from tillgrid.sources.deliveries import (
-    BAD_LINE,
-    FILE_ID,
-    ITEM_LAYOUT,
-    LINE,
-    POSITION,
-    read_deliveries,
-    restored_landing,
-)
+from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, ITEM_LAYOUT, LINE, POSITION, read_deliveries
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import cached, output_folder
@@ -52,7 +44,6 @@ def merge_deliveries(spark: SparkSession, landing: str, output: str, initial_cat
     return catalog.read()
 
 
-def item_catalog_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def item_catalog_upsert(spark: SparkSession, tables: str, landing: str, output: str | None = None) -> DataFrame:
     """Merge the delivered catalog files into the item table. The latest line of each item wins."""
-    landing = restored_landing(spark, tables, "item_csv_lines", ITEM_LAYOUT)
     return merge_deliveries(spark, landing, output_folder(spark, output), read_table(spark, tables, "item_catalog"))

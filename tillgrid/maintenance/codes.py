@@ -12,15 +12,18 @@ from tillgrid.model import ITEM
 from tillgrid.operators.encoding import code_book, new_codes
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_sales, read_table
-from tillgrid.sources.workspace import output_folder
+from tillgrid.sources.workspace import materialize, output_folder
 
 
 def extend_code_book(book: StoredTable, rows: DataFrame, column: str, batch: int) -> None:
-    """Append codes for the values of ``column`` that ``book`` has not seen, marked with their ``batch``."""
-    label = f"batch-{batch}"
-    if label not in book.batches():
-        codes = new_codes(book.read(), rows, column) if book.exists() else code_book(rows, column)
-        book.append(codes.withColumn("batch", F.lit(batch)), label)
+    """Append codes for the values of ``column`` that ``book`` has not seen, marked with their ``batch``.
+
+    The book itself says what is new, so a replay adds nothing and a batch that has grown adds the rest.
+    """
+    codes = new_codes(book.read(), rows, column) if book.exists() else code_book(rows, column)
+    codes = materialize(codes.withColumn("batch", F.lit(batch)))
+    if not (book.exists() and codes.isEmpty()):
+        book.append(codes)
 
 
 def item_code_book_extend(

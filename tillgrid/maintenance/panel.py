@@ -5,44 +5,45 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.functions.dates import received_before
+from tillgrid.functions.numeric import clipped
 from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP, TARGET, PanelSpec
 from tillgrid.operators.grid import Grid, active_items, active_shops, history_cells, zero_filled_totals
-from tillgrid.operators.merge import partition_values
+from tillgrid.operators.merge import MergedTable, partition_values, well_sized
 from tillgrid.operators.panel import append_scoring_month, scoring_cells
-from tillgrid.operators.totals import sales_history, sold_cells
+from tillgrid.operators.totals import sales_history, sold_cells, sum_by_cell
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_sales, read_table
-from tillgrid.sources.workspace import literal_table, materialize, output_folder
+from tillgrid.sources.workspace import literal_table, materialize, output_folder, scratch_folder
 
 
-def cells_table(spark: SparkSession, output: str) -> StoredTable:
+def cells_table(spark: SparkSession, output: str) -> MergedTable:
     """The cells stored in ``output``, by month."""
-    return StoredTable(spark, f"{output}/panel_cells", MONTH)
+    return MergedTable(spark, f"{output}/panel_cells", MONTH, keys=CELL, combine={})
 
 
 def backfill(
-    panel: StoredTable,
-    sales: DataFrame,
-    run: int,
-    months: Iterable[int] | None = None,
-    spec: PanelSpec = DEFAULT_SPEC,
-    months_per_commit: int = 12,
+    panel: StoredTable, sales: DataFrame, run: int, months: Iterable[int] | None = None, spec: PanelSpec = DEFAULT_SPEC
 ) -> None:
     """Store those of ``months`` (by default the whole history) that ``panel`` lacks, noting the ``run``.
 
-    A month counts as complete once it is committed. A stop loses at most ``months_per_commit`` months of
-    work, which no reader sees and which the next run writes afresh.
+    The sales are totalled once. Each month is then expanded and committed on its own, also if it is empty, and
+    counts as complete from then on. A stop loses the month in hand, which the next run writes afresh.
     """
-    complete = panel.partitions()
-    wanted = range(spec.scoring_month) if months is None else months
-    for group in batched((month for month in wanted if str(month) not in complete), months_per_commit):
-        panel.replace(group, history_cells(sales.where(F.col(MONTH).isin(*group)), spec), note=str(run))
+    stored, wanted = panel.partitions(), range(spec.scoring_month) if months is None else months
+    missing = [month for month in wanted if str(month) not in stored and not panel.has(f"month-{month}")]
+    if not missing:
+        return
+    totals = StoredTable(panel.spark, scratch_folder(panel.spark), MONTH)
+    totals.overwrite(well_sized(sum_by_cell(sales_history(sales, spec).where(F.col(MONTH).isin(missing))), totals))
+    grid = Grid(active_shops(totals.read()))
+    for month in missing:
+        cells = grid.zero_fill(totals.read([month]), [MONTHLY_UNITS]).withColumn(TARGET, clipped(MONTHLY_UNITS, spec))
+        panel.replace([month], cells.select(*CELL, TARGET), f"month-{month}", note=str(run))
 
 
 def stored_months(panel: StoredTable) -> DataFrame:

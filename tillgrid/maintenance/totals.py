@@ -3,51 +3,81 @@
 from __future__ import annotations
 
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.functions.dates import arrival_month, received_before
+from tillgrid.errors import BadValueError
+from tillgrid.functions.dates import arrival_micros, arrival_month, received_before
+from tillgrid.functions.numeric import total
 from tillgrid.model import CELL, MONTH, MONTHLY_UNITS, RECEIVED, UNITS
-from tillgrid.operators.merge import accumulate, partition_values
-from tillgrid.operators.totals import sum_by_cell
-from tillgrid.sources.store import StoredTable
+from tillgrid.operators.merge import MergedTable, well_sized
+from tillgrid.operators.totals import keyed_sales, sum_by_cell
+from tillgrid.sources.store import Batch, Progress
 from tillgrid.sources.tables import read_sales
 from tillgrid.sources.workspace import materialize, output_folder
 
 FIRST_RECEIVED = "first_received_at"
 LAST_RECEIVED = "last_received_at"
 
+# The sales are not validated yet. Months outside a century of history share one partition, which bounds the folders.
+MONTH_FOLDER = "month_folder"
+MONTH_FOLDERS = 1200
+OVERFLOW = -1
 
-def totals_table(spark: SparkSession, output: str) -> StoredTable:
-    """The totals stored in ``output``: per cell its unclipped units, its rows and when they arrived."""
-    return StoredTable(spark, f"{output}/monthly_totals", MONTH)
 
+def totals_table(spark: SparkSession, output: str) -> MergedTable:
+    """The totals stored in ``output``, by month: per cell its unclipped units, its rows and when they arrived."""
+    combine = {MONTHLY_UNITS: "sum", "sale_rows": "sum", FIRST_RECEIVED: "min", LAST_RECEIVED: "max"}
+    return MergedTable(spark, f"{output}/monthly_totals", MONTH_FOLDER, keys=CELL, combine=combine)
 
-def merge_sales(totals: StoredTable, sales: DataFrame, batch: str) -> None:
+
+def batch_totals(sales: DataFrame) -> DataFrame:
+    """What ``sales`` add to the stored totals."""
+    arrivals = F.min(RECEIVED).alias(FIRST_RECEIVED), F.max(RECEIVED).alias(LAST_RECEIVED)
+    folder = F.when(F.col(MONTH).between(0, MONTH_FOLDERS - 1), F.col(MONTH)).otherwise(OVERFLOW)
+    return sum_by_cell(sales, F.count("*").alias("sale_rows"), *arrivals).withColumn(MONTH_FOLDER, folder)
+
+
+def merge_sales(totals: MergedTable, sales: DataFrame, batch: Batch) -> None:
     """Add one batch of sales to the stored totals, in whichever months its rows are booked to."""
-    new = sum_by_cell(
-        sales,
-        F.count("*").alias("sale_rows"),
-        F.min(RECEIVED).alias(FIRST_RECEIVED),
-        F.max(RECEIVED).alias(LAST_RECEIVED),
-    )
-    combine = {MONTHLY_UNITS: F.sum, "sale_rows": F.sum, FIRST_RECEIVED: F.min, LAST_RECEIVED: F.max}
-    accumulate(totals, new, CELL, combine, batch)
+    totals.merge(batch_totals(sales), batch)
+
+
+def unmerged_sales(totals: MergedTable, sales: DataFrame) -> DataFrame:
+    """The sales received after the last that ``totals`` holds, once it is sure to hold all earlier ones.
+
+    If rows have turned up among those, they are totalled afresh. If rows have gone, there is no telling
+    what is new, and ``BadValueError`` is raised.
+    """
+    if (reached := totals.position(RECEIVED)) is None:
+        return sales
+    earlier = sales.where(arrival_micros() <= reached)
+    surplus = keyed_sales(earlier).count() - totals.read().agg(total("sale_rows")).first()[0]
+    if surplus < 0:
+        raise BadValueError(f"daily_sales lacks {-surplus} of the rows merged into {totals.path}", "missing", RECEIVED)
+    if surplus > 0:
+        totals.overwrite(well_sized(batch_totals(earlier), totals))
+    return sales.where(arrival_micros() > reached)
 
 
 def monthly_totals_upsert(
     spark: SparkSession, tables: str, output: str | None = None, cutoff: date = date(2023, 8, 16)
 ) -> DataFrame:
-    """Store the totals as of ``cutoff``, merge in each later month of arrivals, and mark what that changed."""
-    sales = read_sales(spark, tables)
+    """Store the totals as of ``cutoff``, merge in each later month of arrivals, and mark what that changed.
+
+    Every batch commits the time of its last arrival, and a later run with the same ``output`` goes on from there.
+    """
     totals = totals_table(spark, output_folder(spark, output))
-    merge_sales(totals, sales.where(received_before(cutoff)), f"before-{cutoff}")
+    sales = unmerged_sales(totals, read_sales(spark, tables).select(*CELL, UNITS, RECEIVED))
+    totals.create(batch_totals(sales).schema)
 
-    batched = sales.select(*CELL, UNITS, RECEIVED, arrival_month().alias("batch"))
-    later = materialize(batched.where(~received_before(cutoff)))
-    for month in partition_values(later, "batch"):
-        merge_sales(totals, later.where(F.col("batch") == month), f"arrivals-{month:%Y-%m}")
+    month = F.when(~received_before(cutoff), arrival_month())
+    later = materialize(sales.where(~received_before(cutoff)))
+    for batch, reached in sorted(sales.groupBy(month).agg(F.max(arrival_micros())).collect(), key=itemgetter(1)):
+        rows = later.where(month == batch) if batch else sales.where(received_before(cutoff))
+        merge_sales(totals, rows, Progress(RECEIVED, reached))
 
     status = (
         F.when(received_before(cutoff, LAST_RECEIVED), "unchanged")

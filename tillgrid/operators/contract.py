@@ -60,8 +60,9 @@ class Contract:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Contract:
+        """Read a saved or hand-written JSON file. Fields that it lacks keep their defaults."""
         saved = json.loads(files.read_text(spark, path))
-        return cls(**{**saved, "ranges": {name: tuple(bounds) for name, bounds in saved["ranges"].items()}})
+        return cls(**{**saved, "ranges": {name: tuple(bounds) for name, bounds in saved.get("ranges", {}).items()}})
 
 
 # The declared types and inclusive value ranges of the five sales fields.

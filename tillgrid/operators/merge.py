@@ -1,18 +1,25 @@
-"""Merging a batch into a stored table. Only the partitions that the batch touches are read and rewritten."""
+"""Merging a batch into a stored table at the cost of the batch, whatever the size of the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.sources.store import StoredTable
-from tillgrid.sources.workspace import cached
+from tillgrid.sources.store import Batch, StoredTable, partition_value
+from tillgrid.sources.workspace import materialize
+
+# A partition is compacted once more batches than this lie in it.
+MAX_LAYERS = 32
+MAX_PRUNING_VALUES = 5_000
+_REVISION = "revision"
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
-    """The sorted values of a partition column, such as the months that a batch touches."""
+    """The sorted values of a partition column, which the caller keeps to few, such as the history's months."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
@@ -21,57 +28,73 @@ def well_sized(rows: DataFrame, table: StoredTable) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
 
 
-def accumulate(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Callable[[str], Column]], batch: str
-) -> None:
-    """Fold partial aggregates into ``table``: each column of ``combine`` by its function, such as ``F.sum``.
+@dataclass(kw_only=True)
+class MergedTable(StoredTable):
+    """A table with one row per key, into which batches are merged without touching what is stored.
 
-    ``keys`` start with the table's partition column, so that one range shuffle serves both the merge and
-    the layout of the files.
+    Each batch is appended as a layer, and reading resolves the partitions that have several: a column in
+    ``combine`` by the aggregate function named there, such as 'sum', and any other by its latest value. Null keys
+    match. The keys must determine the partition.
     """
 
-    def merged(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(rows).repartitionByRange(*keys)
-        return both.groupBy(*keys).agg(*(function(name).alias(name) for name, function in combine.items()))
+    keys: Sequence[str]
+    combine: Mapping[str, str]
+
+    def merge(self, rows: DataFrame, batch: Batch = None, arranged: bool = False) -> None:
+        """Take in ``rows``, which are unique in the keys. Unless ``arranged`` for writing, they are shuffled once."""
+        self.append(rows if arranged else well_sized(rows, self), batch)
+        layers = Counter(map(partition_value, self._latest().folders))
+        if crowded := [value for value, count in layers.items() if count > MAX_LAYERS]:
+            self.replace(crowded, well_sized(self.read(crowded), self))
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        commit = self._latest()
+        folders = commit.folders_of(partitions)
+        layers = Counter(map(partition_value, folders))
+        plain = self._scan(commit, [folder for folder in folders if layers[partition_value(folder)] == 1])
+        if not (layered := [folder for folder in folders if layers[partition_value(folder)] > 1]):
+            return plain
 
-    _merge(table, rows, merged, batch)
+        def resolved(name: str) -> Column:
+            function = self.combine.get(name)
+            return (F.call_function(function, F.col(name)) if function else F.max_by(name, _REVISION)).alias(name)
 
+        keys = [name for name in plain.columns if name in self.keys or name == self.partition_by]
+        versions = self._scan(commit, layered, **{_REVISION: "long"}).groupBy(keys)
+        return plain.unionByName(versions.agg(*(resolved(name) for name in plain.columns if name not in keys)))
 
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
-    """Insert ``rows`` into ``table``, replacing the stored rows with the same keys. Null keys match."""
-    with cached(rows):
-        # Computed even if the batch turns out to be a replay: a stateful stream saves its state only then.
-        rows.count()
-        _merge(table, rows, lambda stored: well_sized(_lacking(stored, rows, keys).unionByName(rows), table), batch)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        super()._write(rows.withColumn(_REVISION, F.lit(self._latest().number).cast("long")), folder)
 
 
-def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
-    """Append those of ``rows`` whose keys a partitioned ``table`` lacks. Null keys match. Nothing is rewritten."""
-    if not table.exists():
-        table.append(well_sized(rows, table), batch)
-    elif batch not in table.batches():
-        stored = table.read(partition_values(rows, table.partition_by))
-        table.append(well_sized(_lacking(rows, stored, keys), table), batch)
+def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: Batch, prune_by: str) -> None:
+    """Append those of ``rows`` whose keys a partitioned ``table`` lacks. Null keys match. Nothing is rewritten.
+
+    Files are sorted by the key ``prune_by``, such as the day of sale, and only the batch's values of it are read.
+    """
+    if table.has(batch):
+        return
+    if table.exists():
+        rows = materialize(rows)
+        rows = _match(rows, stored_copies(table, rows, keys, prune_by), keys, "left_anti")
+    table.append(well_sized(rows, table).sortWithinPartitions(table.partition_by, prune_by), batch)
+
+
+def stored_copies(table: StoredTable, rows: DataFrame, keys: Sequence[str], prune_by: str) -> DataFrame:
+    """The stored rows with the keys of ``rows``. A batch that is small enough is broadcast, and none is shuffled."""
+    places = rows.select(table.partition_by, prune_by).distinct().take(MAX_PRUNING_VALUES + 1)
+    if len(places) > MAX_PRUNING_VALUES:
+        return _match(table.read(), rows, keys, "left_semi")
+    values = {value for _, value in places}
+    wanted = F.col(prune_by).isin(list(values - {None})) | (F.col(prune_by).isNull() & (None in values))
+    return _match(table.read(partition for partition, _ in places).where(wanted), rows, keys, "left_semi")
 
 
 def compact(table: StoredTable) -> None:
-    """Rewrite a table that many appends have left in small files. Its rows and batch labels stay the same."""
+    """Rewrite a table that many batches have left in small files. Its rows and batch labels stay the same."""
     table.overwrite(well_sized(table.read(), table))
 
 
-def _lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys ``others`` lacks."""
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_keys = [F.col(f"this.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return rows.alias("this").join(others.alias("other"), same_keys, "left_anti")
-
-
-def _merge(table: StoredTable, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], batch: str) -> None:
-    if batch in table.batches():
-        return
-    if not table.exists():
-        table.overwrite(well_sized(rows, table), batch)
-    elif table.partition_by is None:
-        table.overwrite(merged(table.read()), batch)
-    else:
-        touched = partition_values(rows, table.partition_by)
-        table.replace(touched, merged(table.read(touched)), batch)
+    return rows.alias("this").join(others.alias("other"), same_keys, how)

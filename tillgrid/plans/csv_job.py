@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.model import (
     CATEGORY,
+    CATEGORY_NAME,
     CELL,
     CITY,
     DEFAULT_SPEC,
     ITEM,
+    ITEM_NAME,
     MAIN_CATEGORY,
     MINOR_CATEGORY,
     MONTH,
     PRICE,
     REQUEST,
     SHOP,
+    SHOP_NAME,
     UNITS,
     PanelSpec,
 )
@@ -29,7 +30,7 @@ from tillgrid.plans.inputs import stack_reports
 from tillgrid.plans.panel import panel_table
 from tillgrid.session import in_parallel
 from tillgrid.sources import files
-from tillgrid.sources.csv import load_csv
+from tillgrid.sources.csv import infer_numbers, load_csv
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import Inputs
 
@@ -46,36 +47,52 @@ _NUMERIC_TYPES = {
     **dict.fromkeys([MONTH, SHOP, ITEM, REQUEST, CATEGORY, CITY, MAIN_CATEGORY, MINOR_CATEGORY], "bigint"),
     **dict.fromkeys([PRICE, UNITS], "double"),
 }
-# Names may hold line breaks. The two large inputs have no text, so their files can be split between tasks.
-_INPUTS_WITH_NAMES = {"shops", "item_catalog", "item_categories"}
+_NAMES = {SHOP_NAME, ITEM_NAME, CATEGORY_NAME}
+
 
+def load_csv_inputs(spark: SparkSession, folder: str, multi_line_items: bool = False) -> Inputs:
+    """The five inputs in ``folder``: ids as 64-bit integers, amounts as doubles, and other numbers as inferred.
 
-def load_csv_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """The five inputs in ``folder``, with ids as 64-bit integers and amounts as doubles."""
+    A file whose fields may hold line breaks has to be read by one task. That is always allowed for the short lists
+    of shops and categories, but for the growing catalog only with ``multi_line_items``.
+    """
+    multi_line = {"shops": True, "item_categories": True, "item_catalog": multi_line_items}
 
     def load(name: str) -> DataFrame:
-        return load_csv(spark, f"{folder}/{CSV_FILES[name]}", _NUMERIC_TYPES, multi_line=name in _INPUTS_WITH_NAMES)
+        table = load_csv(spark, f"{folder}/{CSV_FILES[name]}", _NUMERIC_TYPES, multi_line.get(name, False))
+        undeclared = [column for column in table.columns if column.lower() not in {*_NUMERIC_TYPES, *_NAMES}]
+        return infer_numbers(table, undeclared)
 
     return Inputs(*in_parallel(spark, load, Inputs._fields))
 
 
 def panel_from_csv(
-    spark: SparkSession, folder: str, output: str, spec: PanelSpec = DEFAULT_SPEC, contract: Contract | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    spec: PanelSpec = DEFAULT_SPEC,
+    contract: Contract | None = None,
+    multi_line_items: bool = False,
 ) -> DataFrame:
     """Load and narrow the five CSV inputs in ``folder``, validate the sales and store the training panel.
 
     ``output`` receives the tables ``footprint``, with the saving of the narrowing, and ``panel``. The first
-    broken rule raises before any panel is written. A rerun on the same files and settings keeps the panel
-    that is there; otherwise the new panel takes its place once it is complete. By default the sales must
-    keep the declared contract, with months before the scoring month and item ids up to the catalog's largest.
+    broken rule raises before any panel is written. Reruns on the same files and settings, also after a stop,
+    leave one copy of the panel; otherwise the new panel takes its place once it is complete. By default the sales
+    must keep the declared contract, with months before the scoring month and item ids up to the catalog's largest.
     """
-    panel = panel_table(spark, output)
-    source = files.fingerprint(spark, [f"{folder}/{name}" for name in CSV_FILES.values()])
-    build = sha256(repr((source, spec, contract)).encode()).hexdigest()
-    if set(panel.partitions().values()) == {build}:
-        return panel.read()
 
-    written = load_csv_inputs(spark, folder)
+    def build() -> DataFrame:
+        return _checked_panel(spark, load_csv_inputs(spark, folder, multi_line_items), output, spec, contract)
+
+    panel, paths = panel_table(spark, output), [f"{folder}/{name}" for name in CSV_FILES.values()]
+    panel.build_once(files.fingerprint(spark, paths, spec, contract), build)
+    return panel.read()
+
+
+def _checked_panel(
+    spark: SparkSession, written: Inputs, output: str, spec: PanelSpec, contract: Contract | None
+) -> DataFrame:
     contract = contract or catalog_contract(written.item_catalog).with_id_limit(MONTH, spec.last_month)
 
     floors = {"daily_sales": contract.types}
@@ -87,5 +104,4 @@ def panel_from_csv(
 
     # Units are summed as written: narrowing a float may change it, whereas the keys stay exact.
     exact_sales = convert(written.daily_sales, {name: kind for name, kind in sales.types.items() if name in CELL})
-    panel.overwrite(build_panel(Inputs(exact_sales, *(narrowed.table for narrowed in others)), spec), note=build)
-    return panel.read()
+    return build_panel(Inputs(exact_sales, *(narrowed.table for narrowed in others)), spec)

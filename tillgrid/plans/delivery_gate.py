@@ -12,20 +12,11 @@ from pyspark.sql import functions as F
 from tillgrid.functions.columns import first_true
 from tillgrid.functions.numeric import total
 from tillgrid.model import SALES_FIELDS
-from tillgrid.operators.contract import Contract, catalog_contract
+from tillgrid.operators.contract import SALES_CONTRACT, Contract
 from tillgrid.operators.duplicates import COPIES, count_copies
 from tillgrid.operators.validation import row_rules
-from tillgrid.sources.deliveries import (
-    BAD_LINE,
-    FILE_ID,
-    LINE,
-    SALES_LAYOUT,
-    list_deliveries,
-    read_deliveries,
-    restored_landing,
-)
+from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, LINE, SALES_LAYOUT, list_deliveries, read_deliveries
 from tillgrid.sources.store import StoredTable
-from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import materialize, output_folder
 
 
@@ -100,8 +91,8 @@ def admit_deliveries(spark: SparkSession, landing: str, output: str, contract: C
     return verdicts.drop("run")
 
 
-def delivery_gate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def delivery_gate(
+    spark: SparkSession, landing: str, output: str | None = None, contract: Contract = SALES_CONTRACT
+) -> DataFrame:
     """Accept or refuse each delivered sales file as a whole, and name the first rule that a refused one breaks."""
-    landing = restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT)
-    contract = catalog_contract(read_table(spark, tables, "item_catalog"))
     return admit_deliveries(spark, landing, output_folder(spark, output), contract)

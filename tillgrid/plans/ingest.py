@@ -1,8 +1,4 @@
-"""Reading, typing and admitting delivered CSV files.
-
-The jobs start from the archives ``sales_csv_lines`` and ``item_csv_lines``, which they restore to files.
-The functions they call work on any landing folder.
-"""
+"""Reading, typing and admitting the CSV files that are delivered to a landing folder."""
 
 from __future__ import annotations
 
@@ -28,22 +24,19 @@ from tillgrid.sources.deliveries import (
     PLAIN_DECIMAL,
     SALES_LAYOUT,
     read_deliveries,
-    restored_landing,
 )
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import materialize, output_folder
 
 
-def sales_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
+def sales_csv_scan(spark: SparkSession, landing: str) -> DataFrame:
     """Read the delivered sales files into typed rows. Malformed lines stay visible in ``bad_line``."""
-    landing = restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT)
     return read_deliveries(spark, landing, SALES_LAYOUT).drop(LINE)
 
 
-def item_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
+def item_csv_scan(spark: SparkSession, landing: str) -> DataFrame:
     """Read the delivered catalog files into typed rows, keeping every character of the item names."""
-    landing = restored_landing(spark, tables, "item_csv_lines", ITEM_LAYOUT)
     return read_deliveries(spark, landing, ITEM_LAYOUT).drop(LINE)
 
 
@@ -108,10 +101,10 @@ def load_checked(spark: SparkSession, landing: str, contract: Contract = SALES_C
 
 
 def checked_ingest(
-    spark: SparkSession, tables: str, output: str | None = None, contract: Contract = SALES_CONTRACT
+    spark: SparkSession, landing: str, output: str | None = None, contract: Contract = SALES_CONTRACT
 ) -> DataFrame:
     """Put all delivered sales through the gate, store them as ``sales`` if they pass, and return the report."""
-    checked = load_checked(spark, restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT), contract)
+    checked = load_checked(spark, landing, contract)
     try:
         sales = checked.table()
     except ContractError as error:

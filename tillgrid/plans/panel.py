@@ -31,7 +31,7 @@ from tillgrid.operators.ranking import ranked, running_count
 from tillgrid.operators.totals import sales_history, sold_cells, sum_by_cell
 from tillgrid.session import in_parallel
 from tillgrid.sources.store import StoredTable
-from tillgrid.sources.tables import read_inputs, read_sales, read_table
+from tillgrid.sources.tables import inputs_fingerprint, read_inputs, read_sales, read_table
 from tillgrid.sources.workspace import materialize, output_folder
 
 
@@ -43,9 +43,12 @@ def panel_table(spark: SparkSession, output: str) -> StoredTable:
 def training_panel(
     spark: SparkSession, tables: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Build the zero-filled month, shop and item panel that demand models train on, and store it by month."""
+    """Build the zero-filled month, shop and item panel that demand models train on, and store it by month.
+
+    A rerun on the same files and settings keeps the panel that is in ``output``.
+    """
     panel = panel_table(spark, output_folder(spark, output))
-    panel.overwrite(build_panel(read_inputs(spark, tables), spec))
+    panel.build_once(inputs_fingerprint(spark, tables, spec), lambda: build_panel(read_inputs(spark, tables), spec))
     return panel.read()
 
 

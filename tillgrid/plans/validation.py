@@ -57,12 +57,15 @@ def accepted_sales(spark: SparkSession, output: str) -> DataFrame:
     return screened_sales_table(spark, output).read(["accepted"]).drop("outcome", "reason", "column_name")
 
 
-def sales_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def sales_quarantine(
+    spark: SparkSession, tables: str, output: str | None = None, contract: Contract | None = None
+) -> DataFrame:
     """Split the raw sales into an accepted table and a quarantine, and return the latter with its reasons.
 
     Both are written in one pass and committed together, so between them they always hold exactly the input.
+    By default the sales must keep the declared contract, with item ids up to the catalog's largest.
     """
-    contract = catalog_contract(read_table(spark, tables, "item_catalog"))
+    contract = contract or catalog_contract(read_table(spark, tables, "item_catalog"))
     screened = screen_rows(read_sales(spark, tables), contract)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     table = screened_sales_table(spark, output_folder(spark, output))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 MISSING_MARKERS = ["", "NA"]
+_NUMBER = r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
 
 # A Unicode noncharacter. With it as the null marker only an empty unquoted field is null, and "" stays text.
 _NO_MARKER = "\uffff"
@@ -70,6 +71,23 @@ def load_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], m
         raise
 
 
+def infer_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give a numeric type to those of the text ``columns`` that hold numbers and otherwise only missing fields.
+
+    It is bigint where all are 64-bit integers, and else double. One pass over these columns decides for all.
+    """
+    if not columns:
+        return table
+
+    def inferred_type(field: Column) -> Column:
+        is_integer = F.when(field.isNotNull(), field.try_cast("bigint").isNotNull())
+        return F.when(F.bool_and(is_integer), "bigint").when(F.bool_and(field.rlike(_NUMBER)), "double")
+
+    fields = {name: unless_missing(named(name)) for name in columns}
+    types = table.agg(*map(inferred_type, fields.values())).first()
+    return table.withColumns({name: fields[name].cast(kind) for name, kind in zip(columns, types, strict=True) if kind})
+
+
 def _strict_number(name: str, spark_type: str) -> Column:
     field = unless_missing(named(name))
     complaint = F.format_string("column '%s' must be %s but holds '%s'", F.lit(name), F.lit(spark_type), field)

@@ -3,7 +3,11 @@
 A landing folder holds one sub-folder ``file_id=<n>`` per delivery, with one or more CSV files that each
 start with a header. Deliveries come from outside, so no line may stop a load or be silently bent into
 shape: each line is read whole, tested against a strict grammar, and only then split into typed fields.
-A line that fails keeps its exact text in ``bad_line``.
+A line that fails keeps its exact text in ``bad_line``. So does every line of a file that does not start with
+the declared header, since its columns could mean anything.
+
+Spark's CSV reader drops lines of white space and cuts others short, so the files are read as text. One light pass
+checks the headers, and a second parses the lines.
 """
 
 from __future__ import annotations
@@ -16,14 +20,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.functions.columns import named
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME, MONTH, PRICE, SHOP, UNITS
-from tillgrid.session import session_with, with_settings
-from tillgrid.sizing import most_tasks, tasks_for
-from tillgrid.sources import files
+from tillgrid.operators.duplicates import COPIES, repeat_rows
+from tillgrid.session import with_settings
+from tillgrid.sizing import most_tasks
 from tillgrid.sources.csv import unless_missing
-from tillgrid.sources.tables import table_path
-from tillgrid.sources.workspace import output_folder
+from tillgrid.sources.workspace import materialize
 
 FILE_ID = "file_id"
 LINE_NO = "line_no"
@@ -36,19 +38,7 @@ PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
 _BARE_TEXT = r'[^",]*+'
 
-# Separator, quote and comment sign are Unicode noncharacters, so that Spark takes a whole line as one field.
-_WHOLE_LINES = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "sep": "\uffff",
-    "quote": "\ufffe",
-    "escape": "\ufffe",
-    "charToEscapeQuoteEscaping": "\ufffe",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_NO_COMMENTS = "\ufffe"
+_WHOLE_LINES = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -62,11 +52,6 @@ class Layout:
     def header(self) -> str:
         return ",".join(self.fields)
 
-    @property
-    def line_schema(self) -> str:
-        """A whole line as one column named like the header, so that Spark warns of files with another header."""
-        return f"`{self.header}` string, {FILE_ID} bigint"
-
     @property
     def grammar(self) -> str:
         """A regular expression for a well-formed line, with one group per field."""
@@ -83,14 +68,15 @@ SALES_LAYOUT = Layout({MONTH: "bigint", SHOP: "bigint", ITEM: "bigint", PRICE: "
 ITEM_LAYOUT = Layout({ITEM_NAME: "string", ITEM: "bigint", CATEGORY: "bigint"}, quoted=True)
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, readable: Column | bool = True) -> DataFrame:
     """Add the typed fields of ``layout`` and ``bad_line`` to a batch or stream of ``line_text``.
 
-    A malformed line has only null fields; a well-formed one has a null ``bad_line``.
+    A line that is malformed or not ``readable`` has only null fields; any other has a null ``bad_line``.
     """
     line = F.col(LINE)
+    fields = F.when(line.rlike(layout.grammar) & readable, _split(line, layout))
     # Exploding a single element keeps the optimizer from copying the pattern match into every later filter.
-    tokens = lines.withColumn("tokens", F.explode(F.array(F.when(line.rlike(layout.grammar), _split(line, layout)))))
+    tokens = lines.withColumn("tokens", F.explode(F.array(fields)))
     texts = {name: unless_missing(F.get("tokens", index)) for index, name in enumerate(layout.fields)}
     values = {name: texts[name].try_cast(kind) for name, kind in layout.fields.items()}
     within_64_bits = (
@@ -120,67 +106,61 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": most_tasks(spark)})
 
 
-def _parsed(raw: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
-    line = named(layout.header)
-    without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return parse_lines(raw.select(FILE_ID, without_carriage_return.alias(LINE), *extra), layout)
+def _file_id(path: str) -> Column:
+    return F.substring_index(F.substring_index(path, f"/{FILE_ID}=", -1), "/", 1).try_cast("bigint").alias(FILE_ID)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    """The lines of a text source without their line ends, each with its file and the start of its split."""
+    line = F.col("value")
+    return text.select(
+        _file_id("_metadata.file_path"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias(LINE),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
+def parse_deliveries(raw: DataFrame, layout: Layout, with_position: bool = False) -> DataFrame:
+    """The rows of ``read_deliveries`` from the raw lines of whole files, such as a batch of ``stream_deliveries``."""
+    numbered = raw.withColumn("row", F.monotonically_increasing_id())
+    is_header, opening_row = F.col(LINE) == layout.header, F.when(F.col("split") == 0, F.col("row"))
+    headed = F.min(opening_row).eqNullSafe(F.min(F.when(is_header, opening_row)))
+    checked = numbered.groupBy(FILE_ID, "file").agg(
+        (~headed).alias("refused"), (F.count_if(is_header) - headed.cast("int")).alias(COPIES)
+    )
+    odd_files = materialize(checked.where(F.col("refused") | (F.col(COPIES) > 0)))
+
+    lines = numbered.where(~is_header & (F.col(LINE) != "")).join(odd_files.select("file", "refused"), "file", "left")
+    # Lines like the header have all been skipped. Those that do not open their file come back, to count as malformed.
+    lines = lines.unionByName(repeat_rows(odd_files).withColumn(LINE, F.lit(layout.header)), allowMissingColumns=True)
+    position = F.struct(F.length("file").alias("name_length"), "file", "split", "row").alias(POSITION)
+    parsed = parse_lines(lines, layout, ~F.col("refused").eqNullSafe(True))
+    return parsed.select(FILE_ID, LINE, *([position] if with_position else []), *layout.fields, BAD_LINE)
 
 
 def read_deliveries(spark: SparkSession, landing: str, layout: Layout, with_position: bool = False) -> DataFrame:
     """One row per data line of the files in ``landing``: ``file_id``, ``line_text``, fields, ``bad_line``.
 
-    Headers and blank lines are skipped, and large files are split over many tasks. ``with_position`` adds
-    a ``position`` that sorts the lines of one delivery in their written order.
+    Headers and empty lines are skipped, and large files are split over many tasks. ``with_position`` adds
+    a ``position`` that sorts the well-formed lines of one delivery in their written order.
     """
     with batched_listing(spark):
-        raw = spark.read.schema(layout.line_schema).options(**_WHOLE_LINES).csv(landing)
-    position = F.struct(
-        F.length("_metadata.file_name").alias("name_length"),
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return _parsed(raw, layout, position.alias(POSITION)) if with_position else _parsed(raw, layout)
+        raw = _located(spark.read.options(**_WHOLE_LINES).format("text").load(landing))
+    return parse_deliveries(raw, layout, with_position)
 
 
-def stream_deliveries(
-    spark: SparkSession, landing: str, layout: Layout, files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_deliveries`` as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(layout.line_schema).options(**_WHOLE_LINES)
+def stream_deliveries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw lines of files as they land. A batch holds whole files, for ``parse_deliveries``."""
+    reader = spark.readStream.options(**_WHOLE_LINES).format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     with batched_listing(spark):
-        return _parsed(reader.csv(landing), layout)
+        return _located(reader.load(landing))
 
 
 def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_id`` of every delivery in ``landing``, also of those without data lines. Opens no file."""
     with batched_listing(spark):
-        found = spark.read.format("binaryFile").load(landing)
-    file_id = F.col(FILE_ID) if FILE_ID in found.columns else F.lit(None)
-    return found.select(file_id.cast("bigint").alias(FILE_ID)).distinct()
-
-
-def restore_deliveries(spark: SparkSession, archive: str, landing: str, layout: Layout) -> None:
-    """Write a Parquet archive of ``(file_id, line_no, line_text)`` back to CSV files in the new folder ``landing``.
-
-    Lines are range-partitioned, so a huge delivery is written by many tasks, as consecutive files.
-    """
-    line = F.col(LINE)
-    # A line of white space would be read as blank. Ending it in a carriage return makes the writer quote it.
-    protected = F.when(line.rlike(r"\A[\x00-\x20]+\z") | line.endswith("\r"), F.concat(line, F.lit("\r")))
-    # The writer puts a header on every file; the archived one becomes a blank line, which keeps empty deliveries.
-    text = F.when(F.col(LINE_NO) == 1, "").otherwise(F.coalesce(protected, line))
-    # Only a task that writes one file at a time is sure to keep the order of its rows.
-    lines = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": 0}).read.parquet(archive)
-    ordered = lines.repartitionByRange(tasks_for(lines), FILE_ID, LINE_NO).sortWithinPartitions(FILE_ID, LINE_NO)
-    writer = ordered.select(FILE_ID, text.alias(layout.header)).write.partitionBy(FILE_ID)
-    writer.options(**_WHOLE_LINES, emptyValue="", comment=_NO_COMMENTS).csv(landing)
-
-
-def restored_landing(spark: SparkSession, tables: str, archive: str, layout: Layout, output: str | None = None) -> str:
-    """A landing folder in ``output`` with the deliveries archived in ``<tables>/<archive>.parquet``."""
-    path, landing = table_path(tables, archive), f"{output_folder(spark, output)}/restored_{archive}"
-    files.make_once(spark, landing, lambda draft: restore_deliveries(spark, path, draft, layout))
-    return landing
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    return found.select(_file_id("path")).distinct()

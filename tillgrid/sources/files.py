@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Parquet readers pass over folders whose names start with an underscore.
+DRAFTS = "_drafts"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,10 +59,11 @@ def read_last(spark: SparkSession, folder: str) -> str | None:
     return read_text(spark, in_order[-1].getPath().toString()) if in_order else None
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> int:
-    """A number that changes when any file under ``paths`` is added, removed or rewritten. Opens no file."""
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A name that changes with ``settings`` and when a file under ``paths`` comes, goes or is rewritten. Opens none."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    state = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return sha256(repr((state, settings)).encode()).hexdigest()[:32]
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
@@ -76,7 +81,7 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
 def make_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Unless the folder ``path`` exists, have ``write`` fill a draft that then takes its name."""
     if not exists(spark, path):
-        draft = f"{path}-draft-{uuid4().hex}"
+        draft = f"{path.rpartition('/')[0]}/{DRAFTS}/{uuid4().hex}"
         write(draft)
         move(spark, draft, path)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillgrid.functions.numeric import nan_as_null
 from tillgrid.session import in_parallel
+from tillgrid.sources import files
 
 
 class Inputs(NamedTuple):
@@ -39,3 +40,8 @@ def read_inputs(spark: SparkSession, folder: str, **given: DataFrame) -> Inputs:
     names = [name for name in Inputs._fields if name not in given]
     stored = in_parallel(spark, lambda name: read_table(spark, folder, name), names)
     return Inputs(**dict(zip(names, stored, strict=True)), **given)
+
+
+def inputs_fingerprint(spark: SparkSession, folder: str, *settings: object) -> str:
+    """A name for whatever is built from the five inputs, as they now are, with these ``settings``."""
+    return files.fingerprint(spark, [table_path(folder, name) for name in Inputs._fields], *settings)

@@ -51,6 +51,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def kept(table: DataFrame, path: str) -> DataFrame:
+    """Like ``materialize``, at a ``path`` that names the result, so that a later run finds it there."""
+    files.make_once(table.sparkSession, path, table.write.parquet)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a summary once and cut its lineage. Cheaper than ``materialize`` for few rows."""
     shared_folder(table.sparkSession)

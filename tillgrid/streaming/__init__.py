@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as sales arrive.
 
-Each ``*_writer`` function takes a stream and an output folder and returns a writer, to be started with the
-trigger of your choice. Every table commits its batch's label together with its rows, so a restart neither
-loses nor doubles anything. Sales may be months late and still count, so no watermark drops rows; state
-that grows with the sales lives in the stored tables, where only the months that a batch touches are read.
+Each ``stream_*`` job works off what has arrived in a landing folder since its last run with the same output, and
+stops. The ``*_writer`` behind it takes any stream and can be started with the trigger of your choice. Every table
+commits its batch's number together with its rows, so a restart neither loses nor doubles anything. Sales may be
+months late and still count, so no watermark drops rows; state that grows with the sales lives in the stored tables.
 """

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillgrid.functions.dates import arrival_day
 from tillgrid.functions.numeric import nan_as_null
 from tillgrid.model import ITEM, MONTH, PRICE, RECEIVED, SALE_DATE, SHOP, UNITS
-from tillgrid.sources import files
-from tillgrid.sources.tables import read_table
+from tillgrid.sources.store import Batch, Progress
 
 SALES_TYPES = {
     MONTH: "int",
@@ -35,7 +31,7 @@ def sales_stream(spark: SparkSession, landing: str, bytes_per_batch: int | None
     return nan_as_null(reader.parquet(landing))
 
 
-def batch_writer(stream: DataFrame, progress: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def batch_writer(stream: DataFrame, progress: str, handle: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
     """A writer that calls ``handle(rows, label)`` per batch and keeps its place in the folder ``progress``.
 
     A batch that is repeated after a restart has the same rows and the same label.
@@ -43,39 +39,10 @@ def batch_writer(stream: DataFrame, progress: str, handle: Callable[[DataFrame,
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
-        .foreachBatch(lambda rows, number: handle(rows, f"stream-{number}"))
+        .foreachBatch(lambda rows, number: handle(rows, Progress("stream", number)))
     )
 
 
 def run_available(writer: DataStreamWriter) -> None:
     """Start the stream, work off everything that has landed, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay_sales(
-    spark: SparkSession, tables: str, output: str, writer: Callable[[DataFrame], DataStreamWriter], batches: int
-) -> None:
-    """Feed the recorded daily sales through a streaming ``writer`` in order of arrival.
-
-    The sales are cut into ``batches`` equal spans of arrival days, kept in ``output``. Each span lands in
-    turn, and the stream is restarted from its checkpoint to take it in, as it would be on a schedule. A
-    replay that was stopped goes on where it was.
-    """
-    waiting, landing = f"{output}/replay/waiting", f"{output}/replay/landing"
-    files.make_once(spark, waiting, partial(_write_spans, read_table(spark, tables, "daily_sales"), batches))
-    if files.exists(spark, landing):
-        run_available(writer(sales_stream(spark, landing)))
-    for number in sorted(int(name.removeprefix("span=")) for name in files.list_names(spark, waiting)):
-        files.move(spark, f"{waiting}/span={number}", f"{landing}/span-{number}")
-        run_available(writer(sales_stream(spark, landing)))
-
-
-def _write_spans(recorded: DataFrame, spans: int, folder: str) -> None:
-    sales = recorded.select([F.col(name).cast(kind) for name, kind in SALES_TYPES.items()])
-    day = F.unix_date(arrival_day())
-    first, last = sales.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        sales.write.parquet(f"{folder}/span=0")
-    else:
-        span = F.floor((day - first) * spans / (last - first + 1))
-        sales.withColumn("span", span).write.partitionBy("span").parquet(folder)

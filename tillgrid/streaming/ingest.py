@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillgrid.model import MONTH, SALES_FIELDS
-from tillgrid.operators.contract import Contract, catalog_contract
+from tillgrid.operators.contract import SALES_CONTRACT, Contract
 from tillgrid.operators.validation import WHOLE_ROW, first_breach, row_rules
 from tillgrid.sources.deliveries import (
     BAD_LINE,
@@ -17,12 +15,12 @@ from tillgrid.sources.deliveries import (
     LINE,
     SALES_LAYOUT,
     batched_listing,
-    restored_landing,
+    parse_deliveries,
+    parse_lines,
     stream_deliveries,
 )
-from tillgrid.sources.store import StoredTable
-from tillgrid.sources.tables import read_table
-from tillgrid.sources.workspace import output_folder
+from tillgrid.sources.store import Batch, StoredTable
+from tillgrid.sources.workspace import literal_table, output_folder
 from tillgrid.streaming.batches import batch_writer, run_available
 
 
@@ -41,12 +39,10 @@ def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     return _lines_table(spark, output).read(["quarantine"]).select(FILE_ID, LINE, "reason", "column_name")
 
 
-def ingest_writer(lines: DataFrame, output: str, contract: Contract) -> DataStreamWriter:
-    """Sort a stream of parsed lines into accepted and quarantined ones, in one pass and one commit per batch."""
-    table = _lines_table(lines.sparkSession, output)
+def _judged(lines: DataFrame, contract: Contract) -> DataFrame:
     rules = [("malformed", WHOLE_ROW, F.col(BAD_LINE).isNotNull()), *row_rules(lines, contract, SALES_FIELDS)]
     rejected = F.col("reason").isNotNull()
-    judged = lines.withColumns(first_breach(rules)).select(
+    return lines.withColumns(first_breach(rules)).select(
         FILE_ID,
         *SALES_FIELDS,
         F.when(rejected, F.col(LINE)).alias(LINE),
@@ -54,17 +50,29 @@ def ingest_writer(lines: DataFrame, output: str, contract: Contract) -> DataStre
         "column_name",
         F.when(rejected, "quarantine").otherwise("accepted").alias("outcome"),
     )
-    table.create(judged.schema)
-    return batch_writer(judged, f"{table.path}/progress", table.append)
 
 
-def stream_csv_ingest(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def ingest_writer(deliveries: DataFrame, output: str, contract: Contract) -> DataStreamWriter:
+    """Sort the lines of ``stream_deliveries`` into accepted and quarantined ones, with one commit per batch."""
+    table = _lines_table(deliveries.sparkSession, output)
+    no_lines = literal_table(deliveries.sparkSession, [], f"{FILE_ID} bigint, {LINE} string")
+    table.create(_judged(parse_lines(no_lines, SALES_LAYOUT), contract).schema)
+
+    def load(raw: DataFrame, batch: Batch) -> None:
+        table.append(_judged(parse_deliveries(raw, SALES_LAYOUT), contract), batch)
+
+    return batch_writer(deliveries, f"{table.path}/progress", load)
+
+
+def stream_csv_ingest(
+    spark: SparkSession,
+    landing: str,
+    output: str | None = None,
+    contract: Contract = SALES_CONTRACT,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Stream the delivered sales files in, loading every valid line exactly once and quarantining the rest."""
-    contract = catalog_contract(read_table(spark, tables, "item_catalog"))
-    deliveries = read_table(spark, tables, "sales_csv_lines").select(FILE_ID).distinct().count()
     output = output_folder(spark, output)
-    landing = restored_landing(spark, tables, "sales_csv_lines", SALES_LAYOUT, output)
-    lines = stream_deliveries(spark, landing, SALES_LAYOUT, files_per_batch=math.ceil(deliveries / batches))
     with batched_listing(spark):
-        run_available(ingest_writer(lines, output, contract))
+        run_available(ingest_writer(stream_deliveries(spark, landing, files_per_batch), output, contract))
     return accepted_lines(spark, output)

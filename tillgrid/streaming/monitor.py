@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillgrid.functions.dates import arrival_day
 from tillgrid.operators.contract import SALES_CONTRACT, Contract
-from tillgrid.operators.merge import upsert
+from tillgrid.operators.merge import MergedTable
 from tillgrid.operators.profiling import profile_against_ranges
 from tillgrid.session import session_with
-from tillgrid.sources.store import StoredTable
-from tillgrid.sources.workspace import output_folder
-from tillgrid.streaming.batches import batch_writer, replay_sales
+from tillgrid.sources.store import Batch
+from tillgrid.sources.workspace import cached, output_folder
+from tillgrid.streaming.batches import batch_writer, run_available, sales_stream
 
 # Every state partition writes files in every batch, and a row per day needs few of them.
 STATE_PARTITIONS = 2
 
 
-def monitor_table(spark: SparkSession, output: str) -> StoredTable:
+def monitor_table(spark: SparkSession, output: str) -> MergedTable:
     """The report stored in ``output``: a row per day of arrival and column."""
-    return StoredTable(spark, f"{output}/validation_monitor")
+    return MergedTable(spark, f"{output}/validation_monitor", keys=["arrival_day", "column_name"], combine={})
 
 
 def monitor_writer(sales: DataFrame, output: str, contract: Contract = SALES_CONTRACT) -> DataStreamWriter:
@@ -31,18 +29,25 @@ def monitor_writer(sales: DataFrame, output: str, contract: Contract = SALES_CON
 
     The running figures are one row per day, so Spark's own streaming aggregation holds them.
     """
-    table, keys = monitor_table(sales.sparkSession, output), ["arrival_day", "column_name"]
+    table = monitor_table(sales.sparkSession, output)
     days = profile_against_ranges(sales.withColumn("arrival_day", arrival_day()), contract.ranges, "arrival_day")
     out_of_range = (F.col("below") + F.col("above")).alias("out_of_range")
-    report = days.select(*keys, "row_count", "missing", out_of_range, "negative", "min_value", "max_value")
-    return batch_writer(report, f"{table.path}/progress", lambda rows, batch: upsert(table, rows, keys, batch))
+    report = days.select(*table.keys, "row_count", "missing", out_of_range, "negative", "min_value", "max_value")
+
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            # Computed even if the batch turns out to be a replay: a stateful stream saves its state only then.
+            rows.count()
+            table.merge(rows, batch)
+
+    return batch_writer(report, f"{table.path}/progress", upsert)
 
 
 def stream_validation_monitor(
-    spark: SparkSession, tables: str, output: str | None = None, contract: Contract = SALES_CONTRACT, batches: int = 3
+    spark: SparkSession, landing: str, output: str | None = None, contract: Contract = SALES_CONTRACT
 ) -> DataFrame:
     """Count missing, out-of-range and negative values per day of arrival, with each day's extremes."""
     output = output_folder(spark, output)
     session = session_with(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
-    replay_sales(session, tables, output, partial(monitor_writer, output=output, contract=contract), batches)
+    run_available(monitor_writer(sales_stream(session, landing), output, contract))
     return monitor_table(spark, output).read()

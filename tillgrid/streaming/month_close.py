@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillgrid.functions.dates import arrival_day, closing_day
 from tillgrid.functions.numeric import total
 from tillgrid.model import DEFAULT_SPEC, MONTH, SHOP, UNITS, PanelSpec
-from tillgrid.operators.merge import accumulate, well_sized
+from tillgrid.operators.merge import MergedTable, well_sized
 from tillgrid.operators.totals import sales_history
-from tillgrid.sources.store import StoredTable
+from tillgrid.sources.store import Batch, StoredTable
 from tillgrid.sources.workspace import output_folder
-from tillgrid.streaming.batches import batch_writer, replay_sales
+from tillgrid.streaming.batches import batch_writer, run_available, sales_stream
 
 
 def _shop_totals(sales: DataFrame, prefix: str) -> DataFrame:
@@ -28,8 +29,8 @@ class MonthClose:
     """The books kept in ``output``. A month closes ``grace_days`` whole days after its end.
 
     Timely rows add to the ``running`` totals. Once the stream has passed a month's close, its totals are
-    appended to ``closed``, for good. Rows received from the close on go to ``late``. The stream should come
-    in order of arrival; if a timely row does turn up after its month has closed, it is set aside there too.
+    appended to ``closed``, for good. Rows received from the close on, and no others, go to ``late``. The stream
+    should come in order of arrival; a timely row that does turn up after its month has closed goes to ``stragglers``.
     """
 
     spark: SparkSession
@@ -37,18 +38,23 @@ class MonthClose:
     spec: PanelSpec = DEFAULT_SPEC
     grace_days: int = 5
 
-    @property
-    def running(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/running_totals")
+    @cached_property
+    def running(self) -> MergedTable:
+        combine = {"closed_rows": "sum", "closed_units": "sum"}
+        return MergedTable(self.spark, f"{self.output}/running_totals", keys=[MONTH, SHOP], combine=combine)
 
-    @property
+    @cached_property
     def closed(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/closed_totals", MONTH)
 
-    @property
+    @cached_property
     def late(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/late_sales")
 
+    @cached_property
+    def stragglers(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output}/straggling_sales")
+
     def writer(self, sales: DataFrame) -> DataStreamWriter:
         return batch_writer(sales, f"{self.running.path}/progress", self._take_in)
 
@@ -58,32 +64,38 @@ class MonthClose:
         self.closed.append(well_sized(due.where(~self._is_closed()), self.closed))
 
     def summary(self) -> DataFrame:
-        """Per month and shop, the closed totals beside those of the rows that came too late."""
-        return self.closed.read().join(_shop_totals(self.late.read(), "late"), [MONTH, SHOP], "full").fillna(0)
+        """Per closed month and shop, the totals of the timely rows, stragglers included, beside those of late ones."""
+        timely = self.closed.read().unionByName(_shop_totals(self.stragglers.read(), "closed"))
+        both = timely.unionByName(_shop_totals(self.late.read(), "late"), allowMissingColumns=True)
+        return both.groupBy(MONTH, SHOP).agg(*(total(name).alias(name) for name in both.drop(MONTH, SHOP).columns))
 
     def _is_closed(self) -> Column:
         return F.col(MONTH).isin([int(month) for month in self.closed.partitions()])
 
-    def _take_in(self, sales: DataFrame, batch: str) -> None:
+    def _take_in(self, sales: DataFrame, batch: Batch) -> None:
         history = sales_history(sales, self.spec)
-        is_late = (arrival_day() >= closing_day(self.spec, self.grace_days)) | self._is_closed()
+        is_late, is_closed = arrival_day() >= closing_day(self.spec, self.grace_days), self._is_closed()
         self.late.append(history.where(is_late), batch)
-        timely = _shop_totals(history.where(~is_late), "closed")
-        accumulate(self.running, timely, [MONTH, SHOP], {"closed_rows": F.sum, "closed_units": F.sum}, batch)
+        self.stragglers.append(history.where(~is_late & is_closed), batch)
+        self.running.merge(_shop_totals(history.where(~is_late & ~is_closed), "closed"), batch)
         if today := sales.agg(F.max(arrival_day())).first()[0]:
             self.close_months(today)
 
 
 def stream_month_close(
     spark: SparkSession,
-    tables: str,
+    landing: str,
     output: str | None = None,
     spec: PanelSpec = DEFAULT_SPEC,
     grace_days: int = 5,
-    batches: int = 3,
+    end_of_stream: bool = False,
 ) -> DataFrame:
-    """Close each month's shop totals after a grace period, and count what arrived later."""
+    """Close each month's shop totals after a grace period, and count what arrived later.
+
+    ``end_of_stream`` says that no more sales will land, and closes the months that are still open.
+    """
     books = MonthClose(spark, output_folder(spark, output), spec, grace_days)
-    replay_sales(spark, tables, books.output, books.writer, batches)
-    books.close_months()
+    run_available(books.writer(sales_stream(spark, landing)))
+    if end_of_stream:
+        books.close_months()
     return books.summary()

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillgrid.functions.dates import plausible_sale_year
 from tillgrid.model import RECEIVED, SALE, SALE_DATE
 from tillgrid.operators.merge import insert_new
-from tillgrid.sources.store import StoredTable
+from tillgrid.sources.store import Batch, StoredTable
 from tillgrid.sources.workspace import output_folder
-from tillgrid.streaming.batches import batch_writer, replay_sales
+from tillgrid.streaming.batches import batch_writer, run_available, sales_stream
 
 SALE_MONTH = "sale_month"
 
 
 def distinct_sales_table(spark: SparkSession, output: str) -> StoredTable:
-    """The sales stored in ``output``, by calendar month of sale (such as 202310; 0 without a date)."""
+    """The sales stored in ``output``, by calendar month of sale (such as 202310; 0 without a plausible date)."""
     return StoredTable(spark, f"{output}/distinct_sales", SALE_MONTH)
 
 
@@ -26,20 +25,20 @@ def distinct_sales_writer(sales: DataFrame, output: str) -> DataStreamWriter:
     """Append each sale to the table ``distinct_sales`` the first time it arrives.
 
     A copy may follow at any distance, so streaming state would have to hold every sale for ever. The
-    output already does, and each batch is checked against the months of it that it touches.
+    output already does, and each batch is checked against the days of it that the batch has sales of.
     """
     table = distinct_sales_table(sales.sparkSession, output)
-    sale_month = F.zeroifnull(F.year(SALE_DATE) * 100 + F.month(SALE_DATE))
+    sale_month = F.zeroifnull(plausible_sale_year() * 100 + F.month(SALE_DATE))
 
-    def pass_on(rows: DataFrame, batch: str) -> None:
+    def pass_on(rows: DataFrame, batch: Batch) -> None:
         first_copies = rows.groupBy(SALE).agg(F.min(RECEIVED).alias(RECEIVED))
-        insert_new(table, first_copies.withColumn(SALE_MONTH, sale_month), SALE, batch)
+        insert_new(table, first_copies.withColumn(SALE_MONTH, sale_month), SALE, batch, prune_by=SALE_DATE)
 
     return batch_writer(sales, f"{table.path}/progress", pass_on)
 
 
-def stream_drop_resent_rows(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def stream_drop_resent_rows(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Drop repeats and re-sent copies from the stream of sales, so that the duplicate rule holds."""
     output = output_folder(spark, output)
-    replay_sales(spark, tables, output, partial(distinct_sales_writer, output=output), batches)
+    run_available(distinct_sales_writer(sales_stream(spark, landing), output))
     return distinct_sales_table(spark, output).read().drop(SALE_MONTH)

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillgrid.functions.dates import plausible_sale_year
 from tillgrid.functions.numeric import revenue, total
 from tillgrid.model import CATEGORY, SALE_DATE, UNITS
 from tillgrid.operators.dimensions import with_category
-from tillgrid.operators.merge import accumulate
-from tillgrid.sources.store import StoredTable
+from tillgrid.operators.merge import MergedTable
+from tillgrid.sources.store import Batch
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import output_folder
-from tillgrid.streaming.batches import batch_writer, replay_sales
+from tillgrid.streaming.batches import batch_writer, run_available, sales_stream
 
 SALE_YEAR = "sale_year"
 
 
-def revenue_table(spark: SparkSession, output: str) -> StoredTable:
-    """The daily figures stored in ``output``, by year."""
-    return StoredTable(spark, f"{output}/category_revenue", SALE_YEAR)
+def revenue_table(spark: SparkSession, output: str) -> MergedTable:
+    """The daily figures stored in ``output``, by year; 0 stands for the implausible ones."""
+    keys, combine = [SALE_YEAR, SALE_DATE, CATEGORY], dict.fromkeys(["sale_rows", "units", "revenue"], "sum")
+    return MergedTable(spark, f"{output}/category_revenue", SALE_YEAR, keys=keys, combine=combine)
 
 
 def revenue_writer(sales: DataFrame, output: str, catalog: DataFrame) -> DataStreamWriter:
@@ -32,20 +32,17 @@ def revenue_writer(sales: DataFrame, output: str, catalog: DataFrame) -> DataStr
     the catalog has outgrown a broadcast.
     """
     table = revenue_table(sales.sparkSession, output)
-    keys = [SALE_YEAR, SALE_DATE, CATEGORY]
-    measures = {"sale_rows": F.count("*"), "units": total(UNITS), "revenue": total(revenue())}
+    measures = F.count("*").alias("sale_rows"), total(UNITS).alias("units"), total(revenue()).alias("revenue")
 
-    def add(rows: DataFrame, batch: str) -> None:
-        days = with_category(rows, catalog).groupBy(keys).agg(*(value.alias(name) for name, value in measures.items()))
-        accumulate(table, days, keys, dict.fromkeys(measures, F.sum), batch)
+    def add(rows: DataFrame, batch: Batch) -> None:
+        table.merge(with_category(rows, catalog).groupBy(table.keys).agg(*measures), batch)
 
-    dated = sales.where(F.col(SALE_DATE).isNotNull()).withColumn(SALE_YEAR, F.year(SALE_DATE))
+    dated = sales.where(F.col(SALE_DATE).isNotNull()).withColumn(SALE_YEAR, F.zeroifnull(plausible_sale_year()))
     return batch_writer(dated, f"{table.path}/progress", add)
 
 
-def stream_category_revenue(spark: SparkSession, tables: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def stream_category_revenue(spark: SparkSession, tables: str, landing: str, output: str | None = None) -> DataFrame:
     """Keep units and revenue per sale day and category current as sales stream in, however late."""
     output = output_folder(spark, output)
-    writer = partial(revenue_writer, output=output, catalog=read_table(spark, tables, "item_catalog"))
-    replay_sales(spark, tables, output, writer, batches)
+    run_available(revenue_writer(sales_stream(spark, landing), output, read_table(spark, tables, "item_catalog")))
     return revenue_table(spark, output).read().drop(SALE_YEAR)

@@ -2,65 +2,90 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillgrid.functions.numeric import clipped
+from tillgrid.functions.numeric import clipped, total
 from tillgrid.maintenance.panel import cells_table
-from tillgrid.maintenance.totals import FIRST_RECEIVED, merge_sales, totals_table
+from tillgrid.maintenance.totals import FIRST_RECEIVED, batch_totals, merge_sales, totals_table
 from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP, TARGET, PanelSpec
 from tillgrid.operators.grid import Grid
 from tillgrid.operators.merge import partition_values
 from tillgrid.operators.totals import sales_history
-from tillgrid.sources.workspace import output_folder
-from tillgrid.streaming.batches import batch_writer, replay_sales
+from tillgrid.sources.store import Batch
+from tillgrid.sources.workspace import materialize, output_folder
+from tillgrid.streaming.batches import batch_writer, run_available, sales_stream
 
 
 def totals_writer(sales: DataFrame, output: str) -> DataStreamWriter:
     """Merge every batch into the table ``monthly_totals``."""
     totals = totals_table(sales.sparkSession, output)
-    return batch_writer(sales, f"{totals.path}/progress", partial(merge_sales, totals))
+    return batch_writer(sales, f"{totals.path}/progress", lambda rows, batch: merge_sales(totals, rows, batch))
 
 
 def stream_monthly_totals(
-    spark: SparkSession, tables: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC, batches: int = 3
+    spark: SparkSession, landing: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Keep monthly totals current as sales stream in. The unclipped sum is stored, so late returns count."""
     output = output_folder(spark, output)
-    replay_sales(spark, tables, output, partial(totals_writer, output=output), batches)
+    run_available(totals_writer(sales_stream(spark, landing), output))
     totals = totals_table(spark, output).read()
     return totals.select(*CELL, "sale_rows", MONTHLY_UNITS, clipped(MONTHLY_UNITS, spec).alias(TARGET))
 
 
-def dated_cells(totals: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The cells of stored totals, each known since both its shop and its item had shown up in its month."""
-    shops = totals.groupBy(MONTH, SHOP).agg(F.min(FIRST_RECEIVED).alias("shop_since"))
-    items = totals.groupBy(MONTH, ITEM).agg(F.min(FIRST_RECEIVED).alias("item_since"))
-    cells = Grid(shops).zero_fill(totals.select(*CELL, MONTHLY_UNITS), [MONTHLY_UNITS], items)
-    known_since = F.greatest("shop_since", "item_since")
-    return cells.select(*CELL, clipped(MONTHLY_UNITS, spec).alias(TARGET), known_since.alias("known_since"))
+def touched_cells(stored: DataFrame, added: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The cells that the totals ``added`` create or change, given the ``stored`` totals of the same months.
+
+    A cell is known since both its shop and its item had shown up in its month. So a shop or item that is new
+    there, or now known for longer, touches all its cells. Any other cell changes only with its target.
+    """
+    is_old = F.col("is_old")
+    both = stored.withColumn("is_old", F.lit(True)).unionByName(added.withColumn("is_old", F.lit(False)))
+
+    def arrivals(key: str, prefix: str) -> DataFrame:
+        since = F.min(FIRST_RECEIVED)
+        settled = since.eqNullSafe(F.min(F.when(is_old, F.col(FIRST_RECEIVED))))
+        return both.groupBy(MONTH, key).agg(since.alias(f"{prefix}_since"), settled.alias(f"{prefix}_settled"))
+
+    grid, items = Grid(arrivals(SHOP, "shop")), arrivals(ITEM, "item")
+    sums = total(MONTHLY_UNITS).alias(MONTHLY_UNITS), total(MONTHLY_UNITS, is_old).alias("old_units")
+    sold = both.groupBy(CELL).agg(*sums)
+    units, settled_items = sold.drop("old_units"), items.where("item_settled")
+    changed = sold.where(clipped(MONTHLY_UNITS, spec) != clipped("old_units", spec))
+    parts = [
+        grid.zero_fill(units, [MONTHLY_UNITS], items.where(~F.col("item_settled"))),
+        grid.with_shop_columns(changed).where("shop_settled").join(settled_items, [MONTH, ITEM]),
+    ]
+    new_shops = grid.shops.where(~F.col("shop_settled")).join(stored.select(MONTH).distinct(), MONTH)
+    if not new_shops.isEmpty():
+        parts.append(Grid(new_shops).zero_fill(units, [MONTHLY_UNITS], settled_items))
+    values = clipped(MONTHLY_UNITS, spec).alias(TARGET), F.greatest("shop_since", "item_since").alias("known_since")
+    return reduce(DataFrame.union, (part.select(*CELL, *values) for part in parts))
 
 
 def panel_writer(sales: DataFrame, output: str, spec: PanelSpec = DEFAULT_SPEC) -> DataStreamWriter:
-    """Merge every batch into sparse totals, and expand the months it touched into the table ``panel_cells``."""
+    """Merge the cells that each batch touches into the table ``panel_cells``. Sparse totals tell which those are."""
     panel = cells_table(sales.sparkSession, output)
     totals = totals_table(sales.sparkSession, panel.path)
 
-    def grow(rows: DataFrame, batch: str) -> None:
-        merge_sales(totals, rows, batch)
-        months = partition_values(rows, MONTH)
-        panel.replace(months, dated_cells(totals.read(months), spec), batch)
+    def grow(rows: DataFrame, batch: Batch) -> None:
+        added = materialize(batch_totals(rows))
+        totals.create(added.schema)
+        # The totals follow the panel, so they are still those from before the batch whenever the panel lacks it.
+        if not panel.has(batch):
+            panel.merge(touched_cells(totals.read(partition_values(added, MONTH)), added, spec), batch, arranged=True)
+        totals.merge(added, batch)
 
     return batch_writer(sales_history(sales, spec), f"{panel.path}/progress", grow)
 
 
 def stream_panel_cells(
-    spark: SparkSession, tables: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC, batches: int = 3
+    spark: SparkSession, landing: str, output: str | None = None, spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Grow the zero-filled panel as sales stream in. After every batch it is complete for the rows so far."""
     output = output_folder(spark, output)
-    replay_sales(spark, tables, output, partial(panel_writer, output=output, spec=spec), batches)
+    run_available(panel_writer(sales_stream(spark, landing), output, spec))
     return cells_table(spark, output).read()
