@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_table
 from tests.samples import rows_of, sale, write_tables
-from tillgrid import StoredTable
+from tillgrid import PanelSpec, StoredTable
 from tillgrid.forecasting.baselines import forecast_table, last_month_forecast
 from tillgrid.forecasting.clusters import item_demand_clusters
 from tillgrid.forecasting.demand import (
@@ -238,6 +238,18 @@ def test_new_item_forecast(tables, result_of):
         assert rmse(backtest.prediction, backtest[TARGET]) < rmse(usual, backtest[TARGET])
 
 
+def test_launch_priors_follow_the_earlier_launches_and_features_are_kept(spark, tmp_path):
+    # Up to month 27 category 1 sells ten times as much as category 0. From then on they change places.
+    sales = [sale(item // 2, 1, item, 10.0 ** (item % 2 == (item < 56))) for item in range(2, 60)]
+    catalog = [(item, None, item % 2) for item in range(60)]
+    tables = write_tables(tmp_path, daily_sales=sales, item_catalog=catalog, item_categories=[(0, "a"), (1, "b")])
+    forecast = new_item_forecast(spark, tables, output=f"{tmp_path}/out").where(F.col(MONTH) == 28)
+    assert dict(forecast.select(ITEM, "prediction").collect()) == pytest.approx({56: 1, 57: 10}, abs=0.1)
+    written = set(tmp_path.rglob("*"))
+    PanelFeatures.of(spark, tables, PanelSpec(), f"{tmp_path}/out")
+    assert set(tmp_path.rglob("*")) == written
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_best_unseen_pairs_equal_those_of_scoring_all_pairs(spark, request, huge):
     if huge:

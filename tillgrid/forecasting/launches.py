@@ -6,21 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.forecasting.features import PanelFeatures
-from tillgrid.forecasting.models import term_builder
+from tillgrid.forecasting.models import rmse, term_builder
 from tillgrid.functions.numeric import clipped
-from tillgrid.model import CELL, DEFAULT_SPEC, TARGET, PanelSpec
-from tillgrid.sources.tables import read_inputs
+from tillgrid.model import CELL, DEFAULT_SPEC, MONTH, TARGET, PanelSpec
+
+# How many launches the broader estimate may count for against a category's own.
+PRIOR_CHOICES = [1, 10, 100, 1_000, 10_000]
+
+
+def choose_priors(launches: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> tuple[int, int]:
+    """The family and category priors that would have forecast ``launches`` best. The larger win a tie."""
+    names = ["family_prior", "category_prior"]
+    for name in names:
+        launches = launches.withColumn(name, F.explode(F.lit(PRIOR_CHOICES)))
+    trials = term_builder(*names).transform(launches).withColumn("prediction", clipped("expected", spec))
+    best = trials.groupBy(names).agg(rmse().alias("error")).orderBy("error", *map(F.desc, names)).first()
+    return best[:2] if best else (PRIOR_CHOICES[-1], PRIOR_CHOICES[-1])
 
 
 def new_item_forecast(
-    spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, backtest_months: int = 6
+    spark: SparkSession,
+    tables: str,
+    spec: PanelSpec = DEFAULT_SPEC,
+    backtest_months: int = 6,
+    output: str | None = None,
 ) -> DataFrame:
     """Forecast the scoring pairs of new items, and as a check the launches of the last ``backtest_months``.
 
     A launch is expected to sell like earlier launches in its category, scaled by the shop's size and its
-    liking for that category. A category with few launches leans on its relatives, and those on all.
+    liking for that category. A category with few launches leans on its relatives, and those on all. How
+    far they lean is chosen on the launches before the first month that is forecast.
     """
-    features = PanelFeatures(read_inputs(spark, tables), spec)
-    to_score = features.scoring().where(F.col("item_age") == 0)
-    cells = features.launches(spec.scoring_month - backtest_months).unionByName(to_score)
-    return term_builder().transform(cells).select(*CELL, TARGET, clipped("expected", spec).alias("prediction"))
+    features, first_month = PanelFeatures.of(spark, tables, spec, output), spec.scoring_month - backtest_months
+    terms = term_builder(*choose_priors(features.launches(1).where(F.col(MONTH) < first_month), spec))
+    cells = features.launches(first_month).unionByName(features.scoring().where(F.col("item_age") == 0))
+    return terms.transform(cells).select(*CELL, TARGET, clipped("expected", spec).alias("prediction"))

@@ -15,10 +15,18 @@ from tillgrid.sources.tables import read_inputs
 from tillgrid.sources.workspace import literal_table
 
 
-def sale_probability(spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Estimate the chance of a sale in each cell of the last history month, by logistic regression on earlier ones."""
-    no_requests = literal_table(spark, [], f"{SHOP} bigint, {ITEM} bigint")
-    features = PanelFeatures(read_inputs(spark, tables, scoring_pairs=no_requests), spec)
+def sale_probability(
+    spark: SparkSession, tables: str, spec: PanelSpec = DEFAULT_SPEC, output: str | None = None
+) -> DataFrame:
+    """Estimate the chance of a sale in each cell of the last history month, by logistic regression on earlier ones.
+
+    The scoring pairs are read only if the features are to be shared with other jobs through ``output``.
+    """
+    if output:
+        features = PanelFeatures.of(spark, tables, spec, output)
+    else:
+        no_requests = literal_table(spark, [], f"{SHOP} bigint, {ITEM} bigint")
+        features = PanelFeatures(read_inputs(spark, tables, scoring_pairs=no_requests), spec)
     outcomes = as_rows(
         {TARGET: F.lit(1.0), "cells": F.col("sold")}, {TARGET: F.lit(0.0), "cells": F.col("cells") - F.col("sold")}
     )
