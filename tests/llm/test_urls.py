@@ -48,7 +48,7 @@ def test_mined_rules_equal_brute_force(spark):
         blocked = ("a" in host and "p" in path) or "e" in host if chance.random() > 0.03 else False
         rows.append((f"http://{'.'.join(host)}/{'/'.join(path)}/{number}", blocked))
         baskets.append((sorted([f"host:{word}" for word in host] + [f"path:{word}" for word in path]), blocked))
-    subsets = [(part, blocked) for tokens, blocked in baskets for size in (1, 2, 3) for part in combinations(tokens, size)]
+    subsets = [(part, label) for tokens, label in baskets for size in (1, 2, 3) for part in combinations(tokens, size)]
     seen, hits = Counter(part for part, _ in subsets), Counter(part for part, blocked in subsets if blocked)
     strong = {part for part in hits if hits[part] >= 20 and hits[part] >= 0.9 * seen[part]}
     minimal = {part for part in strong if not any(set(other) < set(part) for other in strong)}
