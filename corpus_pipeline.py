@@ -49,9 +49,9 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every document's piece ids with their source byte spans, and checksums of the round trip."""
+    """Add every document's piece ids, the source byte at which each ends, and checksums of the round trip."""
     encoded = encode_pieces(docs, round_trip=True)
-    return encoded.select(*COLUMNS, *piece_digests(), "piece_ids", "piece_starts", "piece_ends")
+    return encoded.select(*COLUMNS, *piece_digests(), "piece_ids", "piece_ends")
 
 
 STAGES = [
