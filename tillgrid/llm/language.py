@@ -9,6 +9,7 @@ on the partitioning, and no text reaches the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -38,6 +39,7 @@ _BUCKETS = 1 << BUCKET_BITS
 _FIXED_POINT = 1 << 12
 _RIDGE = 1e-4
 _NGRAMS_AT_ONCE = 1 << 15
+_EXAMPLES_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -181,7 +183,10 @@ def _sample(labelled: DataFrame, per_language: int) -> tuple[list[str], DataFram
     lookup = F.broadcast(literal_table(labelled.sparkSession, shares, "lang string, row int, share double"))
     drawn = labelled.join(lookup, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < F.col("share") * (1 << 52))
     texts = drawn.select("row", text_of("text").alias("text")).where(F.col("text").rlike(r"\p{L}"))
-    return [language for language, _ in sizes], store(texts.distinct().sortWithinPartitions("row"))
+    # Every task sends one vector of counts per language that it meets, so each gets a fixed share of just one.
+    shards = math.ceil(per_language / _EXAMPLES_PER_TASK)
+    task = F.col("row") * shards + F.pmod(F.hash("text"), F.lit(shards))
+    return [language for language, _ in sizes], store(texts.distinct().repartitionById(len(sizes) * shards or 1, task))
 
 
 def _sum_by_language(
