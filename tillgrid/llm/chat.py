@@ -89,7 +89,8 @@ def _with_segments(rows: DataFrame, segment_chars: int) -> DataFrame:
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(weight).alias("weight"))
     long_ids = store(sizes.where(F.col("weight") > segment_chars).select("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short = rows.join(long_ids, is_long, "left_anti").withColumn("segment", F.lit(0).cast("long"))
+    # This is 0 for every short conversation. A literal would be folded into the keys and cost two more shuffles.
+    short = rows.join(long_ids, is_long, "left_anti").withColumn("segment", F.floor((weight - 1) / segment_chars))
     if long_ids.isEmpty():
         return short
     long = rows.join(long_ids, is_long, "left_semi").distinct().withColumn("weight", weight)
