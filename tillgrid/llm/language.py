@@ -4,7 +4,7 @@ Every language has a codeword of +1 and -1. For each bit, a linear classifier ov
 the two groups of languages apart. A text gets the language whose codeword is nearest to the classifiers' margins
 under an exponential loss, in which each bit weighs as much as it proved reliable for that language (loss-weighted
 decoding: Escalera, Pujol and Radeva, 2010). Training adds up whole numbers in the tasks, so it does not depend
-on the partitioning, and no text reaches the driver.
+on the partitioning, and no text is collected.
 """
 
 from __future__ import annotations
