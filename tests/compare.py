@@ -10,10 +10,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tillgrid.sources.tables import Inputs
-
-TABLE_NAMES = [*Inputs._fields, "sales_csv_lines", "item_csv_lines"]
-
 
 def sql_file(job: Callable) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
@@ -24,10 +20,8 @@ def database(tables: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     # Parquet statistics leave NaN out, from which DuckDB would conclude that a column without nulls has none.
     connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-    for name in TABLE_NAMES:
-        path = Path(tables, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(tables).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
