@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import documents, in_id_order, plain_words, prose, table, words
 from tillgrid.llm import verification
 from tillgrid.llm.components import connected_components
@@ -96,6 +97,8 @@ def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_query_equals_brute_force(spark, medium_tables):
+def test_query_equals_brute_force_and_its_sql(spark, medium_tables):
     texts = pq.read_table(f"{medium_tables}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    assert in_id_order(near_duplicate_components(spark, medium_tables)) == groups_by_brute_force(texts, THREE_WORDS)
+    result = near_duplicate_components(spark, medium_tables)
+    assert in_id_order(result) == groups_by_brute_force(texts, THREE_WORDS)
+    assert_matches_sql(result.toArrow(), near_duplicate_components, medium_tables)
