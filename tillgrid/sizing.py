@@ -37,3 +37,13 @@ def tasks_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
     worthwhile = _estimated_bytes(rows) // SINGLE_TASK_BYTES
     return max(spark.sparkContext.defaultParallelism, min(most_tasks(spark), worthwhile))
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is no larger than one split, for work that costs far more than reading it.
+
+    Such a table is often a single row group, which one task would read. Larger tables are left as they are.
+    """
+    spark = rows.sparkSession
+    is_one_split = _estimated_bytes(rows) <= spark._jconf.filesMaxPartitionBytes()
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_split else rows
