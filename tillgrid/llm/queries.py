@@ -19,6 +19,7 @@ from tillgrid.llm.pieces import encode_pieces
 from tillgrid.llm.quality_classifier import fit_quality_network, score_quality
 from tillgrid.llm.quality_rules import BASE_COUNTS, judge_quality
 from tillgrid.llm.urls import ALLOW, BLOCK, judge_urls, mine_rules, url_tokens
+from tillgrid.sizing import over_all_cores
 from tillgrid.sources.tables import read_table
 
 # The hand-kept verdicts, by host and start of the path.
@@ -27,6 +28,10 @@ URL_LIST = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK,
 SUSPECT_HOST_WORDS = ("bets", "casino", "poker", "pharmacy", "pills", "adult", "porn", "ads", "spam")
 
 
+def read_documents(spark: SparkSession, tables: str) -> DataFrame:
+    return over_all_cores(read_table(spark, tables, "documents"))
+
+
 def piece_digests() -> list[Column]:
     """The count and the checksums by which two round trips of ``encode_pieces`` can be compared."""
     return [
@@ -38,14 +43,14 @@ def piece_digests() -> list[Column]:
 
 def sentencepiece_round_trip(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and report checksums of both and the source bytes that its pieces span."""
-    encoded = encode_pieces(read_table(spark, tables, "documents"), model_file, round_trip=True)
+    encoded = encode_pieces(read_documents(spark, tables), model_file, round_trip=True)
     spanned = F.try_element_at("piece_ends", F.lit(-1)) - F.get("piece_starts", 0)
     return encoded.select("doc_id", *piece_digests(), F.zeroifnull(spanned).cast("long").alias("spanned_bytes"))
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Name every document's license and list where license texts and notices stand in it."""
-    scanned = scan_licenses(read_table(spark, tables, "documents"))
+    scanned = scan_licenses(read_documents(spark, tables))
     return scanned.select("doc_id", "license", "terms", "coverage", "matches")
 
 
@@ -73,37 +78,37 @@ def url_verdicts(
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, word for word or with other parameters."""
-    return find_contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return find_contamination(read_documents(spark, tables), read_table(spark, tables, "benchmark"))
 
 
 def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Predict every document's language with a model that has not seen the third marked ``held_out``."""
-    docs = read_table(spark, tables, "documents").withColumn("held_out", _in_fold(1, of=3))
+    docs = read_documents(spark, tables).withColumn("held_out", _in_fold(1, of=3))
     identified = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def quality_scores(spark: SparkSession, tables: str, threshold: float = 0.3) -> DataFrame:
     """Score every document's quality with a network that has not seen the fifth marked ``held_out``."""
-    docs, held_out = read_table(spark, tables, "documents"), _in_fold(0, of=5)
+    docs, held_out = read_documents(spark, tables), _in_fold(0, of=5)
     network = fit_quality_network(docs, read_table(spark, tables, "labels").where(~held_out))
     return score_quality(docs, network, threshold).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Keep or reject every document by thresholds learned for its language and source, naming the rules it fails."""
-    judged = judge_quality(read_table(spark, tables, "documents"))
+    judged = judge_quality(read_documents(spark, tables))
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Group the documents that share 85 percent of their three-word shingles, and keep the first of each group."""
-    return near_duplicate_groups(read_table(spark, tables, "documents"), MinHash(shingle_words=3, percent=85))
+    return near_duplicate_groups(read_documents(spark, tables), MinHash(shingle_words=3, percent=85))
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Give every document's text without the runs of lines that occurred before, and the numbers of those lines."""
-    cleaned = remove_repeated_runs(read_table(spark, tables, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_runs(read_documents(spark, tables).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_removed_lines", "removed_lines", "text")
 
 
