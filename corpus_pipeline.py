@@ -16,7 +16,7 @@ from tillgrid.llm.language import fit_language_model, identify_languages
 from tillgrid.llm.line_dedup import remove_repeated_runs
 from tillgrid.llm.near_duplicates import drop_near_duplicates
 from tillgrid.llm.pieces import encode_pieces
-from tillgrid.llm.queries import piece_digests
+from tillgrid.llm.queries import piece_digests, read_documents
 from tillgrid.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
