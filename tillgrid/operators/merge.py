@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +15,6 @@ from tillgrid.sources.workspace import materialize
 # A partition is compacted once more batches than this lie in it.
 MAX_LAYERS = 32
 MAX_PRUNING_VALUES = 5_000
-_REVISION = "revision"
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -43,28 +42,35 @@ class MergedTable(StoredTable):
     def merge(self, rows: DataFrame, batch: Batch = None, arranged: bool = False) -> None:
         """Take in ``rows``, which are unique in the keys. Unless ``arranged`` for writing, they are shuffled once."""
         self.append(rows if arranged else well_sized(rows, self), batch)
-        layers = Counter(map(partition_value, self._latest().folders))
-        if crowded := [value for value, count in layers.items() if count > MAX_LAYERS]:
+        layers = _by_partition(self._latest().folders)
+        if crowded := [value for value, folders in layers.items() if len(folders) > MAX_LAYERS]:
             self.replace(crowded, well_sized(self.read(crowded), self))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         commit = self._latest()
-        folders = commit.folders_of(partitions)
-        layers = Counter(map(partition_value, folders))
-        plain = self._scan(commit, [folder for folder in folders if layers[partition_value(folder)] == 1])
-        if not (layered := [folder for folder in folders if layers[partition_value(folder)] > 1]):
+        stacks = _by_partition(commit.folders_of(partitions)).values()
+        plain = self._scan(commit, [stack[0] for stack in stacks if len(stack) == 1])
+        first = [stack[0] for stack in stacks if len(stack) > 1]
+        later = [folder for stack in stacks for folder in stack[1:]]
+        if not later:
             return plain
-
-        def resolved(name: str) -> Column:
+        if self.combine:
+            return plain.unionByName(self._resolved(self._scan(commit, first + later, revision="long")))
+        # Later rows simply replace earlier ones, so the first layers need no shuffle while the others are small.
+        changes = self._scan(commit, later, revision="long")
+        unchanged = _match(self._scan(commit, first), changes, self.keys, "left_anti")
+        return plain.unionByName(unchanged).unionByName(self._resolved(changes))
+
+    def _resolved(self, layers: DataFrame) -> DataFrame:
+        def value(name: str) -> Column:
             function = self.combine.get(name)
-            return (F.call_function(function, F.col(name)) if function else F.max_by(name, _REVISION)).alias(name)
+            return (F.call_function(function, F.col(name)) if function else F.max_by(name, "revision")).alias(name)
 
-        keys = [name for name in plain.columns if name in self.keys or name == self.partition_by]
-        versions = self._scan(commit, layered, **{_REVISION: "long"}).groupBy(keys)
-        return plain.unionByName(versions.agg(*(resolved(name) for name in plain.columns if name not in keys)))
+        keys = [name for name in layers.columns if name in self.keys or name == self.partition_by]
+        return layers.groupBy(keys).agg(*map(value, layers.drop(*keys, "revision").columns))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        super()._write(rows.withColumn(_REVISION, F.lit(self._latest().number).cast("long")), folder)
+        super()._write(rows.withColumn("revision", F.lit(self._latest().number).cast("long")), folder)
 
 
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: Batch, prune_by: str) -> None:
@@ -95,6 +101,13 @@ def compact(table: StoredTable) -> None:
     table.overwrite(well_sized(table.read(), table))
 
 
+def _by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+    stacks = defaultdict(list)
+    for folder in folders:
+        stacks[partition_value(folder)].append(folder)
+    return stacks
+
+
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_keys = [F.col(f"this.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     return rows.alias("this").join(others.alias("other"), same_keys, how)
