@@ -87,7 +87,7 @@ def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch:
 
 
 def stored_copies(table: StoredTable, rows: DataFrame, keys: Sequence[str], prune_by: str) -> DataFrame:
-    """The stored rows with the keys of ``rows``. A batch that is small enough is broadcast, and none is shuffled."""
+    """The stored rows with the keys of ``rows``. While the batch fits a broadcast, no stored row is shuffled."""
     places = rows.select(table.partition_by, prune_by).distinct().take(MAX_PRUNING_VALUES + 1)
     if len(places) > MAX_PRUNING_VALUES:
         return _match(table.read(), rows, keys, "left_semi")
