@@ -41,11 +41,13 @@ def test_block_wins_between_equally_long_rules(spark):
     assert judge_urls(pages, {"a.net/": "allow", "net/ab": "block"}, []).first().verdict == "block"
 
 
-def test_mined_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("basket_tokens", [0, 4, 8], ids=["all long", "some long", "none long"])
+def test_mined_rules_equal_brute_force(spark, basket_tokens):
     chance, rows, baskets = random.Random(1), [], []
     for number in range(400):
         host, path = chance.sample("abcde", 2), chance.sample("pqrs", 2)
         blocked = ("a" in host and "p" in path) or "e" in host if chance.random() > 0.03 else False
+        path += ["t", "u"] * (number % 3 == 0)
         rows.append((f"http://{'.'.join(host)}/{'/'.join(path)}/{number}", blocked))
         baskets.append((sorted([f"host:{word}" for word in host] + [f"path:{word}" for word in path]), blocked))
     subsets = [(part, label) for tokens, label in baskets for size in (1, 2, 3) for part in combinations(tokens, size)]
@@ -54,7 +56,7 @@ def test_mined_rules_equal_brute_force(spark):
     minimal = {part for part in strong if not any(set(other) < set(part) for other in strong)}
 
     odd = [rows[0]] * 200 + [("http://e/", None)] * 5
-    rules = mine_rules(table(spark, rows + odd, LABELLED), min_support=0.05)
+    rules = mine_rules(table(spark, rows + odd, LABELLED), min_support=0.05, basket_tokens=basket_tokens)
     assert {rule.tokens for rule in rules} == minimal >= {("host:e",), ("host:a", "path:p")}
     for tokens, confidence, support in rules:
         assert (support, confidence) == (hits[tokens], pytest.approx(hits[tokens] / seen[tokens]))
@@ -66,6 +68,22 @@ def test_many_shared_tokens_do_not_blow_up_the_itemsets(spark):
     assert mine_rules(table(spark, rows, LABELLED)) == [MinedRule(("host:bad",), 1.0, 10)]
 
 
+def test_a_rule_is_found_behind_many_tokens_that_say_more_on_their_own(spark):
+    filler = "/".join("cdefghijklmn")
+    rows = [(f"http://a.b/{filler}/{number}", True) for number in range(5)]
+    rows += [(f"http://{host}/{filler}", False) for host in "ab"]
+    rows += [(f"http://{host}/{number}", False) for host in "ab" for number in range(9)]
+    assert mine_rules(table(spark, rows, LABELLED)) == [MinedRule(("host:a", "host:b"), 1.0, 5)]
+
+
+def test_long_allowed_urls_count_against_a_rule(spark):
+    filler = "/".join("cdefghijklmn")
+    rows = [(f"http://a/{number}", True) for number in range(5)]
+    rows += [(f"http://a/{filler}/{number}", False) for number in range(5)]
+    rows += [(f"http://b/{filler}/{number}", True) for number in range(9)]
+    assert mine_rules(table(spark, rows, LABELLED)) == [MinedRule(("host:b",), 1.0, 9)]
+
+
 def test_nothing_to_learn_or_to_judge(spark):
     assert mine_rules(table(spark, [], LABELLED)) == []
     assert mine_rules(table(spark, [(None, True), ("http://a/", False)], LABELLED)) == []

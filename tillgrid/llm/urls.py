@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -84,28 +84,20 @@ def mine_rules(
     URLs. One that only adds tokens to another is pruned. Repeated rows count once, rows without a label not at
     all, and without blocked URLs there are no rules.
 
-    Itemsets double with each token that many URLs share, so a basket holds the ``basket_tokens`` of its URL that
-    speak most for blocking. That also bounds the result, by the rules one basket can hold over ``min_support``.
+    Support and confidence are exact over all tokens of all URLs. FP-growth has no depth limit, and its itemsets
+    double with each token, so the combinations in URLs with more than ``basket_tokens`` frequent tokens are counted
+    apart. That setting changes no result. The number of rules does not grow with the URLs: it is at most the mean
+    number of combinations in one, divided by ``min_support``.
     """
     examples = labelled.select(text_of(url_column).alias("url"), named(blocked_column).cast("boolean").alias("blocked"))
     examples = store(examples.dropna().distinct().withColumn("tokens", url_tokens(F.col("url"))))
     needed = max(min_urls, math.ceil(min_support * examples.count()))
-    baskets = store(_baskets(examples, needed, basket_tokens))
-    if not (basket_count := baskets.count()):
-        return []
-
-    growth = FPGrowth(
-        minSupport=(needed - 0.5) / basket_count,
-        minConfidence=min_confidence,
-        numPartitions=most_tasks(labelled.sparkSession),
-    )
-    blocking = growth.fit(baskets).associationRules.where(
-        (F.col("consequent")[0] == BLOCK) & (F.size("antecedent") <= rule_tokens)
-    )
-    rules = [
-        MinedRule(tuple(sorted(row.antecedent)), row.confidence, round(row.support * basket_count))
-        for row in blocking.collect()
-    ]
+    baskets = store(_baskets(examples, needed).withColumn("is_long", F.size("tokens") > basket_tokens))
+    found = _grown_rules(baskets.where(~F.col("is_long")), needed, min_confidence)
+    for counted in _combinations_in_long_baskets(baskets, needed, min_confidence, rule_tokens):
+        found = found.join(counted, "tokens", "left_anti").unionByName(counted)
+    reliable = found.where((F.col("confidence") >= min_confidence) & (F.size("tokens") <= rule_tokens))
+    rules = [MinedRule(tuple(row.tokens), row.confidence, row.support) for row in reliable.collect()]
     known = {rule.tokens for rule in rules}
 
     def is_minimal(rule: MinedRule) -> bool:
@@ -129,15 +121,59 @@ def judge_urls(
     return apply_list(matched, listed, url_column).withColumn("verdict", F.coalesce("verdict", mined_verdict))
 
 
-def _baskets(examples: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
-    """Each URL's most telling tokens and its label. A token in too few blocked URLs can be in no rule."""
+def _baskets(examples: DataFrame, needed: int) -> DataFrame:
+    """Each URL's label and sorted frequent ``tokens``. A token in too few blocked URLs can be in no rule."""
     occurrences = examples.select(F.md5("url").alias("url"), "blocked", F.explode("tokens").alias("token"))
-    counts = occurrences.groupBy("token").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
-    telling = counts.where(F.col("hits") >= needed).select("token", (F.col("hits") / F.col("urls")).alias("share"))
-    best = F.slice(F.sort_array(F.collect_list(F.struct("share", "token")), asc=False), 1, basket_tokens)["token"]
-    baskets = occurrences.join(store(telling), "token").groupBy("url", "blocked").agg(best.alias("tokens"))
+    frequent = store(occurrences.where("blocked").groupBy("token").count().where(F.col("count") >= needed))
+    by_url = occurrences.join(frequent, "token", "left_semi").groupBy("url", "blocked")
+    return by_url.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url")
+
+
+def _grown_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The ``tokens``, ``confidence`` and ``support`` of the blocking rules that FP-growth finds in ``baskets``."""
     items = F.when(F.col("blocked"), F.array_append("tokens", BLOCK)).otherwise(F.col("tokens"))
-    return baskets.select(items.alias("items"))
+    basket_count = max(baskets.count(), needed)
+    growth = FPGrowth(
+        minSupport=(needed - 0.5) / basket_count,
+        minConfidence=min_confidence,
+        numPartitions=most_tasks(baskets.sparkSession),
+    )
+    rules = growth.fit(baskets.select(items.alias("items"))).associationRules
+    return rules.where(F.col("consequent")[0] == BLOCK).select(
+        F.sort_array("antecedent").alias("tokens"),
+        "confidence",
+        F.round(F.col("support") * basket_count).cast("long").alias("support"),
+    )
+
+
+def _combinations_in_long_baskets(
+    baskets: DataFrame, needed: int, min_confidence: float, rule_tokens: int
+) -> Iterator[DataFrame]:
+    """Size by size, the frequent combinations that some long basket holds, counted over all baskets.
+
+    A combination grows only while it is frequent and no rule yet, and equal baskets are expanded once.
+    """
+    distinct = baskets.groupBy("tokens", "is_long").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
+    named_baskets = distinct.withColumn("basket", F.unhex(F.md5(F.array_join("tokens", " "))))
+    entries = store(named_baskets).withColumn("token", F.explode("tokens")).drop("tokens")
+    holders = entries.withColumn("tokens", F.array("token"))
+    for _ in range(rule_tokens):
+        counts = holders.groupBy("tokens").agg(
+            (F.sum("hits") / F.sum("urls")).alias("confidence"),
+            F.sum("hits").alias("support"),
+            F.bool_or("is_long").alias("is_long"),
+        )
+        frequent = store(counts.where(F.col("is_long") & (F.col("support") >= needed)).drop("is_long"))
+        if frequent.isEmpty():
+            return
+        yield frequent
+        holders = (
+            holders.drop("token")
+            .join(frequent.where(F.col("confidence") < min_confidence), "tokens", "left_semi")
+            .join(entries.select("basket", "token"), "basket")
+            .where(F.col("token") > F.element_at("tokens", -1))
+            .withColumn("tokens", F.array_append("tokens", F.col("token")))
+        )
 
 
 class _RuleIndex:
