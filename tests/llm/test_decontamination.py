@@ -1,3 +1,5 @@
+import random
+
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import documents, in_id_order, prose, table, words
@@ -56,6 +58,39 @@ def test_copies_and_consistent_variants_are_found(spark, as_if_huge):
     assert [result[at].coverage for at in (0, 3, 5, 6)] == [1.0, 1.0, 13 / 40, 0.0]
 
 
+def test_a_passage_that_many_items_share_is_credited_to_the_shortest(spark, as_if_huge):
+    preamble, own = words("preamble", 20), [words(item, 10 if item == 7 else 20, "bb") for item in range(300)]
+    items = [(item, " ".join([*preamble, f"q{item}", *own[item]])) for item in range(300)]
+    texts = [" ".join(preamble), items[42][1], " ".join([*preamble[-9:], "q5", *own[5][:3]]), " ".join(preamble[:12])]
+    found = in_id_order(find_contamination(documents(spark, map(within, texts)), table(spark, items, ITEMS)))
+    assert [(row.item_ids, row.coverage) for row in found] == [([7], 20 / 31), ([7, 42], 1.0), ([5], 13 / 41), ([], 0)]
+
+
+def test_a_family_of_items_with_one_template_is_matched_once(spark):
+    names = [name.title() for name in sorted(set(words("names", 200, "bb")))]
+    family = [QUESTION.format(a=name, b="Bob", c=name, d="Bob", n=3, m=4, u="km", v="km", p="her") for name in names]
+    docs = documents(spark, [RENAMED, MIXED_UP, family[9]])
+    found = in_id_order(find_contamination(docs, table(spark, list(enumerate(family)), ITEMS)))
+    assert [(row.item_ids, row.coverage) for row in found] == [([0], 1.0), ([], 0.0), ([0, 9], 1.0)]
+
+
+def test_overlapping_items_give_the_coverage_of_comparing_all_pairs(spark):
+    chance = random.Random(1)
+    phrases = [words(seed, chance.randint(4, 12)) for seed in range(14)]
+    items, texts = ([sum(chance.sample(phrases, chance.randint(2, 4)), []) for _ in range(60)] for _ in range(2))
+
+    def coverage(item: list[str], text: list[str]) -> float:
+        held = [at for at in range(len(item) - 7) if f" {' '.join(item[at : at + 8])} " in f" {' '.join(text)} "]
+        covered = len({at + step for at in held for step in range(8)})
+        return covered / len(item) if covered >= 13 or covered / len(item) >= 0.8 else 0.0
+
+    expected = [max(coverage(item, text) for item in items) for text in texts]
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = in_id_order(find_contamination(documents(spark, map(" ".join, texts)), benchmark))
+    assert [row.coverage for row in found] == expected
+    assert 0 < expected.count(0.0) < 30
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):
     rows = [(1, RENAMED), (1, "clean"), (1, "clean"), (None, ORIGINAL), (None, "fine")]
     docs, benchmark = table(spark, rows), table(spark, [(None, ORIGINAL)], ITEMS)

@@ -3,7 +3,8 @@
 Items and documents are cut into windows of tokens, both word for word and as templates, and the windows are
 joined on their hashes. Matches at the same offset form a passage, which counts only if it renames the item's
 slots one to one. A Bloom filter of bounded size stops nearly all windows of the corpus before the join, so
-texts are not shuffled, and the benchmark itself can be of any size.
+texts are not shuffled, and the benchmark itself can be of any size. What many items share, such as a preamble or
+a template, is matched once and not once per item.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgrid.llm.frames import annotate, join_findings, keyed_texts, store
+from tillgrid.llm.frames import annotate, join_findings, keyed_texts, splittable, store
 from tillgrid.llm.templates import LITERAL, Canonicaliser
 
 _WINDOW = "hash long, verbatim boolean, position int, slots array<long>"
@@ -50,6 +51,7 @@ def find_contamination(
 
     ``item_ids`` lists the items found, and ``coverage`` is the largest share of an item's words. A document is
     ``reparameterised`` if an item's template matches more of it than its words do. Case and punctuation are ignored.
+    Items that a document matches in exactly the same shared text are represented by the shortest, then the first.
 
     Null and empty texts match nothing, on either side, and long texts are searched whole. Rows with a null or
     repeated id are judged by their own text, and repeated items count once. Other columns are ignored. No
@@ -81,10 +83,10 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """The key of every row, and the findings for the contaminated ones."""
-    wanted = store(_item_windows(keyed_texts(benchmark, "item_id", "text").distinct(), overlap))
-    sifted = store(_likely_windows(keyed_texts(docs, id_column, text_column), wanted))
+    wanted = store(_with_stems(store(_item_windows(keyed_texts(benchmark, "item_id", "text").distinct(), overlap))))
+    sifted = store(_likely_windows(keyed_texts(docs, id_column, text_column), wanted.where("leads")))
     seen = sifted.select("doc", F.inline("windows")).withColumnsRenamed({"position": "place", "slots": "fillers"})
-    items = _items_covered(_consistent_passages(seen.join(wanted, ["hash", "verbatim"])))
+    items = _items_covered(_consistent_passages(_matches(seen, wanted)))
     coverage = F.col("matched") / F.col("n_words")
     found = items.where((F.col("matched") >= overlap.min_words) | (coverage >= overlap.min_share))
     return sifted.select("doc"), found.groupBy("doc").agg(
@@ -95,18 +97,19 @@ def _search(
 
 
 def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every window of every item, with the item's words that it covers."""
+    """Every window of every item, with the item's words that it covers. Slots are numbered as they first occur."""
     read = Canonicaliser()
 
     def cut(text: str) -> tuple[int, list[tuple]]:
         plain, template = read(text)
-        windows = []
+        windows, numbers = [], {}
         for reading in plain, template:
             width = max(overlap.min_window, min(overlap.window, len(reading.tokens)))
             for at, hashed in enumerate(reading.windows(width).tolist()):
                 if np.count_nonzero(reading.kinds[at : at + width] == LITERAL) >= overlap.min_literals:
                     words = range(reading.first_words[at], reading.first_words[at + width])
-                    windows.append((hashed, reading is plain, at, reading.slots(at, width), width, list(words)))
+                    slots = [numbers.setdefault(value, len(numbers)) for value in reading.slots(at, width).tolist()]
+                    windows.append((hashed, reading is plain, at, slots, width, list(words)))
         return len(plain.tokens), windows
 
     schema = f"n_words int, windows array<struct<{_WINDOW}, width int, words array<int>>>"
@@ -114,6 +117,28 @@ def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
     return with_windows.select(F.col("doc").alias("item"), "n_words", F.inline("windows"))
 
 
+def _with_stems(windows: DataFrame) -> DataFrame:
+    """Merge the items into a prefix tree, in which each runs from its most common window to its rarest.
+
+    A window's stem is the path up to it. The ``sharers`` of a stem cannot be told apart by a document whose rarest
+    match it ends in, so only the shortest of them ``leads`` into the join. No other could have a higher coverage.
+    """
+    occurrences = splittable(windows.groupBy("hash", "verbatim").count())
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "verbatim", "position")
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Places count from the root, so that a passage has one stem wherever it stands in its items.
+    places = (place - F.first(place).over(so_far) for place in (F.col("position"), F.col("words")[0]))
+    stemmed = store(
+        windows.join(occurrences, ["hash", "verbatim"])
+        .withColumn("step", F.xxhash64("hash", "verbatim", "slots", F.size("words"), *places))
+        .select(*windows.columns, F.bit_xor("step").over(so_far).alias("stem"))
+    )
+    shortest = F.min(F.struct("n_words", "item"))["item"]
+    stems = splittable(stemmed.groupBy("stem").agg(F.count("*").alias("sharers"), shortest.alias("leader")))
+    leads = F.col("item") == F.col("leader")
+    return stemmed.join(stems, "stem").select(*windows.columns, "sharers", leads.alias("leads"))
+
+
 def _likely_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each document, the windows that may be among those ``wanted``."""
     counts = dict(wanted.groupBy("width").count().collect())
@@ -132,9 +157,17 @@ def _likely_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return annotate(texts, F.col("text"), sift, f"windows array<struct<{_WINDOW}>>").drop("text")
 
 
+def _matches(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``branch`` of the tree that a document hits, its matches there and on the way to the root."""
+    hits = seen.join(wanted.where("leads"), ["hash", "verbatim"]).withColumn("branch", F.col("sharers"))
+    branches = hits.select("doc", "item", "branch").distinct()
+    trunks = branches.join(wanted.where(F.col("sharers") > 1), "item").where(F.col("sharers") > F.col("branch"))
+    return hits.unionByName(trunks.join(seen, ["doc", "hash", "verbatim"]))
+
+
 def _consistent_passages(matches: DataFrame) -> DataFrame:
     """Chain the windows at one offset, and keep the chain if equal slots have equal fillers, and only those."""
-    passages = matches.groupBy("doc", "item", "n_words", "verbatim", F.col("place") - F.col("position")).agg(
+    passages = matches.groupBy("doc", "item", "branch", "n_words", "verbatim", F.col("place") - F.col("position")).agg(
         _union(F.col("words")).alias("words"), _union(F.arrays_zip("slots", "fillers")).alias("bindings")
     )
     slots, fillers = (F.size(F.array_distinct(F.col("bindings")[side])) for side in ("slots", "fillers"))
@@ -143,7 +176,7 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
 
 def _items_covered(passages: DataFrame) -> DataFrame:
     """How many words of each item a document's passages cover, in all and word for word."""
-    return passages.groupBy("doc", "item", "n_words").agg(
+    return passages.groupBy("doc", "item", "branch", "n_words").agg(
         F.size(_union(F.col("words"))).alias("matched"),
         F.size(_union(F.when(F.col("verbatim"), F.col("words")))).alias("matched_verbatim"),
     )
