@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -21,13 +22,14 @@ from tillgrid.forecasting.demand import (
     demand_forecast,
     forecast_attribute_importance,
     forecast_model_selection,
+    train_ridge,
 )
 from tillgrid.forecasting.factors import demand_factors
 from tillgrid.forecasting.features import FEATURES_BY_ATTRIBUTE, PanelFeatures
 from tillgrid.forecasting.first_sales import best_unseen, unseen_pair_ranking
 from tillgrid.forecasting.launches import new_item_forecast
 from tillgrid.forecasting.linear import linear_demand_fit
-from tillgrid.forecasting.models import load_model
+from tillgrid.forecasting.models import ADDITIVE_TERMS, group_cells, load_model, term_builder, train
 from tillgrid.forecasting.probability import sale_probability
 from tillgrid.model import CELL, ITEM, MONTH, PAIR, SHOP, TARGET
 from tillgrid.sources.tables import read_inputs
@@ -181,6 +183,20 @@ def test_demand_forecast(spark, tables, output, result_of):
     assert_same_rows(written.toPandas(), requests.merge(scoring), ["id", "prediction"])
 
 
+def test_the_ridge_of_the_groups_equals_that_of_all_cells(spark, odd_tables):
+    cells = PanelFeatures(read_inputs(spark, odd_tables), PanelSpec()).history(0, 33)
+    columns = [*ADDITIVE_TERMS, TARGET]
+    blank = spark.range(1).select(*(F.lit(0.0).alias(name) for name in columns))
+    singly = term_builder().transform(cells).select(columns).union(blank).withColumn("cells", F.lit(1))
+    expected = train(LinearRegression(regParam=0.01, solver="normal"), ADDITIVE_TERMS, singly).stages[-1]
+    fitted = train_ridge(group_cells(cells), penalty=0.01).stages[-1]
+    np.testing.assert_allclose(fitted.coefficients.toArray(), expected.coefficients.toArray(), rtol=1e-6)
+    assert fitted.intercept == pytest.approx(expected.intercept)
+
+    untaught = train_ridge(group_cells(cells.where(F.lit(False)))).stages[-1]
+    assert (untaught.intercept, untaught.coefficients.norm(1)) == (0, 0)
+
+
 def test_model_selection_saves_the_candidate_with_the_lowest_error(spark, tables, output, result_of):
     scores = result_of(forecast_model_selection)
     sizes = brute_force.cells(tables).groupby(MONTH).size()

@@ -30,7 +30,8 @@ def sale_probability(
     outcomes = as_rows(
         {TARGET: F.lit(1.0), "cells": F.col("sold")}, {TARGET: F.lit(0.0), "cells": F.col("cells") - F.col("sold")}
     )
-    groups = group_cells(features.history(0, spec.last_month - 1)).select(*LOG_TERMS, outcomes).where("cells > 0")
+    earlier = features.history(0, spec.last_month - 1)
+    groups = group_cells(earlier, products=False).select(*LOG_TERMS, outcomes).where("cells > 0")
     model = train(LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4), LOG_TERMS, groups)
     scored = model.transform(features.history(spec.last_month, spec.last_month))
     probability = vector_to_array(F.col("probability"))[1]
