@@ -19,6 +19,12 @@ from tillgrid.sources.workspace import materialize
 # A kernel's results are handed back after about this much input, however large the Arrow batch is.
 SLICE_BYTES = 1 << 20
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every task holds several copies of a batch of texts outside the heap, and kernels gain nothing from large ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_BYTES,
+}
+
 
 def text_of(name: str) -> Column:
     """The column ``name`` as text that every kernel can read: null is empty and broken UTF-8 is repaired."""
@@ -78,5 +84,5 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder, free the shuffle files behind it, and read it back."""
-    with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with with_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
