@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,6 +20,21 @@ def test_hashes_are_equal_exactly_for_equal_words_in_any_text(texts):
     assert len(pairs) == len({hashed for hashed, _ in pairs}) == len({word for _, word in pairs})
 
 
+@settings(deadline=None, database=None)
+@given(st.text("aB \n.É😀", max_size=60), st.integers(1, 9))
+def test_the_size_of_the_blocks_changes_nothing(text, size):
+    for alphabet in PLAIN, PROSE:
+        whole = [column.tolist() for column in alphabet.words(text)]
+        with patch("tillgrid.llm.words.BLOCK_CHARACTERS", size):
+            assert [column.tolist() for column in alphabet.words(text)] == whole
+
+
+def test_a_word_may_be_longer_than_many_blocks():
+    word = "ab" * 100_000
+    hashes, starts, ends = PLAIN.words(f"{word} x {word} {word}c")
+    assert hashes[0] == hashes[2] != hashes[3] and (ends - starts).tolist() == [200_000, 1, 200_000, 200_001]
+
+
 def test_prose_ignores_case_and_punctuation():
     assert PROSE.words("«ÉTÉ», Щука—42!").hashes.tolist() == PROSE.words("été щука 42").hashes.tolist()
 

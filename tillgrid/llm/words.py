@@ -10,6 +10,9 @@ from typing import NamedTuple
 import numpy as np
 import regex
 
+# A long text is read in blocks of about this many characters, which bounds the working arrays.
+BLOCK_CHARACTERS = 1 << 15
+
 _RADIX = 0x9E3779B97F4A7C15
 
 
@@ -52,6 +55,12 @@ def character_classes(*patterns: str) -> np.ndarray:
     return classes
 
 
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The radix to the powers 1, 2, ... and to the powers 0, -1, ..., modulo ``2 ** 64``."""
+    rising, falling = (np.full(count, pow(_RADIX, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
+    return rising, falling * _RADIX
+
+
 class Words(NamedTuple):
     """The words of one text: a 64-bit hash of each, and where it starts and ends, in characters."""
 
@@ -78,19 +87,39 @@ class Alphabet:
             codes[capitals] = [ord(chr(point).lower()[0]) + 1 for point in capitals]
         return codes * character_classes(self.in_word)
 
+    @cached_property
+    def _rest_of_word(self) -> regex.Pattern:
+        return regex.compile(f"{self.in_word}*")
+
+    @cached_property
+    def _block_powers(self) -> tuple[np.ndarray, np.ndarray]:
+        return _powers(2 * BLOCK_CHARACTERS)
+
     def codes(self, text: str) -> np.ndarray:
         """A positive number for each character in a word, and 0 for any other."""
         return self._codes.take(code_points(text))
 
     def words(self, text: str) -> Words:
-        codes = self.codes(f" {text} ")
+        """All words of ``text``. Blocks end between words, so their size changes nothing."""
+        if len(text) <= BLOCK_CHARACTERS:
+            return self._block_words(text, 0)
+        blocks, end = [], 0
+        while (start := end) < len(text):
+            end = self._rest_of_word.match(text, min(start + BLOCK_CHARACTERS, len(text))).end()
+            blocks.append(self._block_words(text[start:end], start))
+        return Words(*map(np.concatenate, zip(*blocks, strict=True)))
+
+    def _block_words(self, block: str, offset: int) -> Words:
+        codes = self.codes(f" {block} ")
         inside = codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        # One polynomial spans the text. Each word's part of it is then shifted back to a common exponent.
-        powers = np.full(len(codes), _RADIX, np.uint64).cumprod()
-        sums = np.add.reduceat(codes * powers, starts) * powers[::-1][starts]
-        return Words(mix(sums * pow(_RADIX, -len(codes), 1 << 64)), starts, ends)
+        # One polynomial spans the block. Each word's part of it is then shifted back to a common exponent.
+        rising, falling = self._block_powers
+        if len(codes) > len(rising):
+            rising, falling = _powers(len(codes))
+        sums = np.add.reduceat(codes * rising[: len(codes)], starts) * falling.take(starts)
+        return Words(mix(sums), starts + offset, ends + offset)
 
 
 WHITE_SPACE = " \t\n\v\f\r"
