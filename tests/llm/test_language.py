@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import SYLLABLES, documents, in_id_order, prose, table
-from tillgrid.llm.language import LanguageModel, fit_language_model, identify_languages, make_codewords
+from tillgrid.llm.language import LanguageModel, fit_language_model, identify_languages, make_codewords, ngrams
 from tillgrid.llm.queries import language_predictions
 
 LABELLED = "text string, lang string"
@@ -24,6 +24,14 @@ def test_codewords_lie_far_apart(count, distance):
     assert (np.abs(code.sum(axis=0)) < count).all()
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7])
+def test_reading_in_parts_finds_every_ngram_once(monkeypatch, size):
+    texts = ["", "a", f"{prose(1, 9, 'dd')} -- 12345678 ... {prose(2, 9, 'bb')}."]
+    whole = [sorted(np.concatenate([*ngrams(text)])) for text in texts]
+    monkeypatch.setattr("tillgrid.llm.language.CHARACTERS_AT_ONCE", size)
+    assert [sorted(np.concatenate([*ngrams(text)])) for text in texts] == whole and len(whole[1]) == 3 + 2 + 1
+
+
 def test_decoding_corrects_wrong_bits_and_flags_ties(model):
     margins = model.codewords[2] * np.where(np.arange(model.codewords.shape[1]) < 2, -1, 1)
     assert model.decode(margins, 2.0)[::2] == ("cc", False)

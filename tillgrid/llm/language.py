@@ -33,12 +33,13 @@ BUCKET_BITS = 17
 SILENT_NGRAMS = 20
 # How steeply the loss of a bit grows as its margin turns against the codeword.
 LOSS_SLOPE = 3.0
+# The n-grams of this many characters are held at once, however long the text is.
+CHARACTERS_AT_ONCE = 1 << 13
 
 _LETTERS = Alphabet(r"[\p{L}\p{M}]", CAPITAL)
 _BUCKETS = 1 << BUCKET_BITS
 _FIXED_POINT = 1 << 12
 _RIDGE = 1e-4
-_NGRAMS_AT_ONCE = 1 << 15
 _EXAMPLES_PER_TASK = 2000
 
 
@@ -76,7 +77,7 @@ def fit_language_model(
     labelled = docs.select(named(language_column).cast("string").alias("lang"), named(text_column).alias("text"))
     languages, examples = _sample(labelled.dropna(subset="lang"), examples_per_language)
 
-    counts = _sum_by_language(examples, len(languages), _BUCKETS, lambda total, text: np.add.at(total, ngrams(text), 1))
+    counts = _sum_by_language(examples, len(languages), _BUCKETS, _count_ngrams)
     learned = np.flatnonzero(counts.any(axis=1))
     names, codewords = [languages[row] for row in learned], make_codewords(len(learned), max_bits)
     if len(learned) < 2:
@@ -124,24 +125,33 @@ def make_codewords(count: int, max_bits: int) -> np.ndarray:
     return min(drawn, key=lambda code: (code @ code.T)[np.triu_indices(count, 1)].max())
 
 
-def ngrams(text: str) -> np.ndarray:
-    """The hash buckets of all n-grams of lower-case letters, with one blank for whatever lies between words."""
-    codes = _LETTERS.codes(f" {text} ")
-    codes = codes[np.concatenate([[True], (codes[1:] | codes[:-1]) != 0])]
-    hashes, orders = np.ones(len(codes) + 1, np.uint32), []
-    for order in range(min(MAX_ORDER, len(codes))):
-        hashes = (hashes[:-1] + codes[order:]) * np.uint32(0x9E3779B1)
-        orders.append(hashes)
-    return np.concatenate(orders) >> (32 - BUCKET_BITS)
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """Part by part, the hash buckets of all n-grams of lower-case letters, with one blank between any two words."""
+    padded, carried = f" {text} ", np.zeros(0, np.uint32)
+    for start in range(0, len(padded), CHARACTERS_AT_ONCE):
+        codes = np.concatenate([carried, _LETTERS.codes(padded[start : start + CHARACTERS_AT_ONCE])])
+        codes = codes[np.concatenate([[True], (codes[1:] | codes[:-1]) != 0])]
+        hashes, orders = np.ones(len(codes) + 1, np.uint32), []
+        for order in range(min(MAX_ORDER, len(codes))):
+            hashes = (hashes[:-1] + codes[order:]) * np.uint32(0x9E3779B1)
+            # Those that lie wholly in the carried characters belong to the part before.
+            orders.append(hashes[max(len(carried) - order, 0) :])
+        yield np.concatenate(orders) >> (32 - BUCKET_BITS)
+        carried = codes[1 - MAX_ORDER :]
+
+
+def _count_ngrams(counts: np.ndarray, text: str) -> None:
+    for buckets in ngrams(text):
+        np.add.at(counts, buckets, 1)
 
 
 def _average(weights: np.ndarray, text: str) -> np.ndarray:
     """The mean row of ``weights`` over the n-grams of ``text``."""
-    buckets, total = ngrams(text), np.zeros(weights.shape[1])
-    for start in range(0, len(buckets), _NGRAMS_AT_ONCE):
-        rows = weights.take(buckets[start : start + _NGRAMS_AT_ONCE], axis=0)
-        total += np.ones(len(rows), np.float32) @ rows
-    return total / (len(buckets) + SILENT_NGRAMS)
+    total, count = np.zeros(weights.shape[1]), SILENT_NGRAMS
+    for buckets in ngrams(text):
+        total += np.ones(len(buckets), np.float32) @ weights.take(buckets, axis=0)
+        count += len(buckets)
+    return total / count
 
 
 def _profiles(counts: np.ndarray) -> np.ndarray:
