@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_id_order, prose, table
-from tillgrid.llm.convnet import CHUNK, WIDTH, ByteNetwork, chunks_of
+from tillgrid.llm.convnet import CHUNK, PADDING, REPEAT, WIDTH, ByteNetwork, chunks_of, train
 from tillgrid.llm.quality_classifier import fit_quality_network, score_quality
 from tillgrid.llm.queries import quality_scores
 
@@ -22,6 +22,24 @@ def test_chunks_hold_every_window_of_the_text(words):
     assert chunks_of("").shape == (1, CHUNK)
 
 
+def test_only_the_inside_of_a_repeat_is_marked():
+    phrase = b"the quick brown fox"
+    (chunk,) = chunks_of(f"{phrase.decode()}, {phrase.decode()}!")
+    assert chunk[chunk != PADDING].tolist() == [*phrase, *b", ", *phrase[:8], *[REPEAT] * 4, *phrase[12:], *b"!"]
+
+
+def test_repetition_is_recognised_in_words_that_training_never_saw_repeated():
+    def stuffed(seed, language: str) -> str:
+        return f"{prose(seed, 1, language)} " * 150
+
+    languages = list(enumerate(["aa", "bb", "cc"] * 10))
+    texts = [prose(at, 150, language) for at, language in languages] + [stuffed(at, "aa") for at in range(3)]
+    network = train(texts, [1] * 30 + [0] * 3, steps=100)
+    for at, language in languages:
+        fresh = stuffed(f"new {at}", language), prose(f"new {at}", 150, language)
+        assert [network.probability(chunks_of(text)) >= 0.5 for text in fresh] == [False, True]
+
+
 def test_gradient_equals_finite_differences():
     chance = np.random.default_rng(1)
     network = ByteNetwork(*(chance.normal(size=layer.shape) / 4 for layer in ByteNetwork.untrained(chance)))

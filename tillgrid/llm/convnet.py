@@ -2,7 +2,8 @@
 
 Overlapping chunks cover the whole text. Bytes are embedded, learned filters slide over each chunk, and every
 filter keeps its strongest response there. A hidden layer judges each chunk, and the mean and the maximum of
-those judgements give one probability.
+those judgements give one probability. A maximum cannot tell how often something occurs, so bytes that only repeat
+earlier ones of their chunk enter as a symbol of their own, whose embedding is learned like the others.
 """
 
 from __future__ import annotations
@@ -13,20 +14,42 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tillgrid.llm.words import odd_constants
+
 CHUNK, OVERLAP = 256, 16
 EMBEDDING, WIDTH, FILTERS, HIDDEN = 4, 4, 24, 16
 
-_PADDING = 256
+# The symbols beyond the 256 bytes.
+PADDING, REPEAT = 256, 257
+
 _CHUNKS_AT_ONCE = 16
+# Each factor doubles the stretch of bytes that a hash covers, so stretches of 16 are compared.
+_STRETCH_FACTORS = odd_constants(4)
+_STRETCH = 2 ** len(_STRETCH_FACTORS)
 
 
 def chunks_of(text: str) -> np.ndarray:
     """The UTF-8 bytes in rows of ``CHUNK``. The last row ends with the text, so only a short text is padded."""
     data = np.frombuffer(text.encode(), np.uint8).astype(np.uint16)
     if len(data) < CHUNK:
-        return np.pad(data, (0, CHUNK - len(data)), constant_values=_PADDING)[None]
+        _mark_repeats(data[None])
+        return np.pad(data, (0, CHUNK - len(data)), constant_values=PADDING)[None]
     starts = np.append(np.arange(0, len(data) - CHUNK, CHUNK - OVERLAP), len(data) - CHUNK)
-    return sliding_window_view(data, CHUNK)[starts]
+    chunks = sliding_window_view(data, CHUNK)[starts]
+    for part in _parts(chunks):
+        _mark_repeats(part)
+    return chunks
+
+
+def _mark_repeats(chunks: np.ndarray) -> None:
+    """Overwrite the middle byte of each stretch that occurred earlier in its row. No window is lost to the filters."""
+    hashes = chunks.astype(np.uint64)
+    for doubling, factor in enumerate(_STRETCH_FACTORS):
+        hashes = hashes[:, : -(2**doubling)] * factor + hashes[:, 2**doubling :]
+    # With its position in the low bits, a stretch is sorted right behind its previous occurrence.
+    ordered = np.sort(hashes * CHUNK + np.arange(hashes.shape[1], dtype=np.uint64))
+    rows, earlier = np.nonzero((ordered[:, 1:] ^ ordered[:, :-1]) < CHUNK)
+    chunks[rows, ordered[rows, earlier + 1] % CHUNK + _STRETCH // 2] = REPEAT
 
 
 def _parts(chunks: np.ndarray) -> list[np.ndarray]:
@@ -47,8 +70,11 @@ class ByteNetwork(NamedTuple):
     def untrained(cls, random: np.random.Generator) -> ByteNetwork:
         """Random features that the output ignores, so that every text has probability 0.5."""
         hidden = random.normal(size=(FILTERS, HIDDEN)) / np.sqrt(FILTERS)
+        embedding = random.normal(size=(REPEAT + 1, EMBEDDING)) / 2
+        # Only a filter's peak gets a gradient, so repeats start out strong enough to be the peak of some.
+        embedding[REPEAT] = 2
         layers = (
-            random.normal(size=(_PADDING + 1, EMBEDDING)) / 2,
+            embedding,
             random.normal(size=(FILTERS, WIDTH * EMBEDDING)) / np.sqrt(WIDTH * EMBEDDING),
             hidden,
             # Maxima start out near 1. Cancelling that keeps the hidden units from saturating.
