@@ -5,11 +5,11 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import in_id_order, table
-from tillgrid.llm.queries import URL_LIST, url_verdicts
-from tillgrid.llm.urls import MinedRule, judge_urls, mine_rules
+from tillgrid.llm.urls import ALLOW, BLOCK, MinedRule, apply_list, judge_urls, mine_rules
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 # All addresses here are made up for the tests.
+URL_LIST = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 CASES = [
     ("https://WWW.Example.org/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
     ("http://example.org/en/123", "example.org", "/en/123", "example.org/en/1", "block"),
@@ -41,6 +41,27 @@ def test_block_wins_between_equally_long_rules(spark):
     assert judge_urls(pages, {"a.net/": "allow", "net/ab": "block"}, []).first().verdict == "block"
 
 
+def test_a_long_list_equals_brute_force(spark):
+    chance = random.Random(2)
+
+    def address() -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab", ""], k=chance.randint(1, 4)))
+        return host, "".join(["/", *chance.choices("xy/", k=4)][: chance.randint(0, 5)])
+
+    entries = {address(): chance.choice(["allow", "block"]) for _ in range(60)}
+    addresses = [address() for _ in range(500)] + [("a." * 100_000 + "b", "/x")]
+
+    def longest(host: str, path: str) -> tuple:
+        fitting = [(h + p, v) for (h, p), v in entries.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return min(fitting, key=lambda entry: (-len(entry[0]), entry[1] == "allow", entry[0]), default=(None, None))
+
+    listed = {"".join(entry): verdict for entry, verdict in entries.items()}
+    listed |= {f"site{number}.example/": "block" for number in range(100_000)}
+    pages = table(spark, [(at, f"http://{host}{path}") for at, (host, path) in enumerate(addresses)], PAGES)
+    found = in_id_order(apply_list(pages, listed), "page_id")
+    assert [(row.rule, row.verdict) for row in found] == [longest(*address) for address in addresses]
+
+
 @pytest.mark.parametrize("basket_tokens", [0, 4, 8], ids=["all long", "some long", "none long"])
 def test_mined_rules_equal_brute_force(spark, basket_tokens):
     chance, rows, baskets = random.Random(1), [], []
@@ -88,8 +109,3 @@ def test_nothing_to_learn_or_to_judge(spark):
     assert mine_rules(table(spark, [], LABELLED)) == []
     assert mine_rules(table(spark, [(None, True), ("http://a/", False)], LABELLED)) == []
     assert judge_urls(table(spark, [], PAGES), {}, []).collect() == []
-
-
-def test_query_blocks_unlisted_spam_hosts_and_leaves_other_unlisted_ones(spark, large_tables):
-    for row in url_verdicts(spark, large_tables).where("rule is null").collect():
-        assert (row.verdict == "block") == ("-" in row.host)

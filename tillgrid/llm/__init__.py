@@ -1,6 +1,6 @@
 """Preparing text for training language models: identifying, filtering, deduplicating, formatting and encoding it.
 
-Each operator has its own module, and ``tillgrid.llm.queries`` applies each one to a folder of tables. Nothing
+Each operator has its own module, and ``tillgrid.llm.queries`` applies them to a folder of tables. Nothing
 outside this subpackage depends on it.
 """
 

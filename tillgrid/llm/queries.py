@@ -1,15 +1,12 @@
-"""Each text operator applied to a whole table in the folder ``tables``, with the settings used in production."""
+"""The text operators applied to whole tables in the folder ``tables``, with the settings used in production."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.llm.chat import rotate_perspectives
 from tillgrid.llm.decontamination import find_contamination
-from tillgrid.llm.frames import text_of
 from tillgrid.llm.language import fit_language_model, identify_languages
 from tillgrid.llm.licenses import scan_licenses
 from tillgrid.llm.line_dedup import remove_repeated_runs
@@ -18,15 +15,9 @@ from tillgrid.llm.near_duplicates import near_duplicate_groups
 from tillgrid.llm.pieces import encode_pieces
 from tillgrid.llm.quality_classifier import fit_quality_network, score_quality
 from tillgrid.llm.quality_rules import BASE_COUNTS, judge_quality
-from tillgrid.llm.urls import ALLOW, BLOCK, judge_urls, mine_rules, url_tokens
 from tillgrid.sizing import over_all_cores
 from tillgrid.sources.tables import read_table
 
-# The hand-kept verdicts, by host and start of the path.
-URL_LIST = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
-# Words that give away hosts for gambling, drugs, adult content, advertising and spam.
-SUSPECT_HOST_WORDS = ("bets", "casino", "poker", "pharmacy", "pills", "adult", "porn", "ads", "spam")
-
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return over_all_cores(read_table(spark, tables, "documents"))
@@ -59,23 +50,6 @@ def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, tables, "conversations"))
 
 
-def url_verdicts(
-    spark: SparkSession,
-    tables: str,
-    listed: Mapping[str, str] = URL_LIST,
-    suspect_words: Sequence[str] = SUSPECT_HOST_WORDS,
-) -> DataFrame:
-    """Allow or block every page: by the list, and where that is silent by rules mined from the crawl itself.
-
-    The tables label no URLs, so hosts with one of ``suspect_words`` serve as the blocked examples, and mining adds
-    the tokens that go with them. The list gives no examples: it states policy, which should not be generalised.
-    """
-    pages = read_table(spark, tables, "pages").select("page_id", "url")
-    is_suspect = F.arrays_overlap(url_tokens(text_of("url")), F.lit([f"host:{word}" for word in suspect_words]))
-    judged = judge_urls(pages, listed, mine_rules(pages.withColumn("blocked", is_suspect)))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
-
-
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, word for word or with other parameters."""
     return find_contamination(read_documents(spark, tables), read_table(spark, tables, "benchmark"))

@@ -50,22 +50,15 @@ def apply_list(pages: DataFrame, listed: Mapping[str, str], url_column: str = "u
 
     ``listed`` maps rules like ``example.org/es/`` to ``allow`` or ``block``. A rule fits its host and all
     subdomains if the path starts with its own. Of equally long rules ``block`` wins, and without one both columns
-    are null. A null URL, or one without ``://``, has an empty host and path.
+    are null. A null URL, or one without ``://``, has an empty host and path. The list is indexed by host and path,
+    so the work per URL does not grow with the number of rules.
     """
     if unknown := set(listed.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"unknown verdicts {sorted(unknown)}")
-
-    def entry_if_fitting(rule: str) -> Column:
-        host, slash, path = rule.partition("/")
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(slash + path)
-        return F.when(fits, F.array(F.lit(rule), F.lit(listed[rule])))
-
     url = text_of(url_column)
     host = F.translate(F.regexp_extract(url, _PARTS, 1), ascii_uppercase, ascii_lowercase)
-    by_priority = sorted(listed, key=lambda rule: (-len(rule), listed[rule] != BLOCK, rule))
-    entry = F.coalesce(*map(entry_if_fitting, by_priority), F.lit(None).cast("array<string>"))
     split = pages.withColumns({"host": host, "path": F.regexp_extract(url, _PARTS, 2)})
-    return split.withColumns({"rule": entry[0], "verdict": entry[1]})
+    return annotate(split, F.array("host", "path"), _ListIndex(listed), "rule string, verdict string")
 
 
 def mine_rules(
@@ -176,6 +169,26 @@ def _combinations_in_long_baskets(
         )
 
 
+class _ListIndex:
+    """Looks up a URL's host and parent domains, each with the beginnings of its path that could be listed there."""
+
+    def __init__(self, listed: Mapping[str, str]):
+        self._verdicts = dict(listed)
+        self._path_lengths = defaultdict(set)
+        for rule in listed:
+            host = rule.partition("/")[0]
+            self._path_lengths[host].add(len(rule) - len(host))
+        self._most_labels = max((host.count(".") + 1 for host in self._path_lengths), default=0)
+
+    def __call__(self, address: list[str]) -> tuple[str | None, str | None]:
+        host, path = address
+        labels = host.rsplit(".", self._most_labels)
+        domains = (".".join(labels[first:]) for first in range(len(labels)))
+        possible = (domain + path[:length] for domain in domains for length in self._path_lengths.get(domain, ()))
+        fitting = [(rule, self._verdicts[rule]) for rule in possible if rule in self._verdicts]
+        return min(fitting, key=lambda entry: (-len(entry[0]), entry[1] != BLOCK, entry), default=(None, None))
+
+
 class _RuleIndex:
     """An inverted index that files each rule under its least used token, so a URL meets only a few rules."""
 
