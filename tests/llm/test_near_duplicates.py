@@ -73,6 +73,31 @@ def test_groups_equal_brute_force_for_any_block_size(spark, as_if_huge, monkeypa
     assert in_id_order(near_duplicate_groups(documents(spark, texts), minhash)) == groups_by_brute_force(texts, minhash)
 
 
+def test_cutting_every_meeting_into_parts_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(verification, "CROWDED_BLOCKS", 0)
+    texts = families(1)
+    result = in_id_order(near_duplicate_groups(documents(spark, texts), THREE_WORDS))
+    assert result == groups_by_brute_force(texts, THREE_WORDS)
+
+
+def test_pages_with_common_boilerplate_do_not_all_meet(spark, monkeypatch):
+    boilerplate, tiles, make_tiles = prose("site", 150), [], verification._tiles
+    texts = [f"{boilerplate} {prose(page, length)}" for page in range(150) for length in (60, 57)]
+    monkeypatch.setattr(verification, "BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(verification, "CROWDED_BLOCKS", 1)
+    monkeypatch.setattr(verification, "_tiles", lambda *inputs: tiles.append(make_tiles(*inputs)) or tiles[-1])
+    result = in_id_order(near_duplicate_groups(documents(spark, texts), THREE_WORDS))
+    assert result == groups_by_brute_force(texts, THREE_WORDS) and sum(row.kept for row in result) == 150
+    assert tiles[0].count() < 10 * len(texts)
+
+
+def test_rare_shingles_link_a_pair_exactly_at_the_threshold(spark):
+    sets = [range(20), range(3, 20), range(100, 120), range(104, 120)]
+    rows = [(at, len(shingles), list(shingles)) for at, shingles in enumerate(sets)]
+    crowd = literal_table(spark, rows, "doc long, size long, shingles array<long>")
+    assert verification._rare_shingle_links(crowd, THREE_WORDS).where("doc != first").collect() == [(1, 0)]
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = prose("long", 100_000)
     texts = [None, None, "", " \n", "One two", "one\tTWO", "one", "É", "é", long_text, f"{long_text} end"]

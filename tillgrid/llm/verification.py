@@ -3,22 +3,26 @@
 First every candidate is compared with its leader alone, which settles a large family of near copies in linear
 time. That leaves two groups per leader: those tied to it and the rest. Then groups that still share a bucket meet
 in tiles of bounded size, so no link is lost, and each tile returns no more links than it has documents.
-Documents with too many shingles of their own to reach the threshold stay out of the tiles.
+Documents with too many shingles of their own to reach the threshold stay out of the tiles. A crowded meeting,
+as of all pages with one site's boilerplate, is first cut into parts between which there provably is no link.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillgrid.llm.components import connected_components
 from tillgrid.llm.frames import splittable, store
 from tillgrid.llm.minhash import MinHash
 
 # A tile holds two blocks of about this many shingles. Each document counts for some more, which bounds their number.
 BLOCK_SHINGLES = 400_000
 DOCUMENT_OVERHEAD = 400
+# A meeting with more blocks on both sides is worth cutting into parts. This changes the work but no result.
+CROWDED_BLOCKS = 8
 
 
 def confirmed_links(candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -33,7 +37,7 @@ def confirmed_links(candidates: DataFrame, minhash: MinHash) -> DataFrame:
         .join(_private_shingles(candidates), "doc", "left")
         .select("doc", group.alias("group"), "buckets", "size", F.zeroifnull("private").alias("private"))
     )
-    tiles = _tiles(store(_visits(members, minhash)), candidates)
+    tiles = _tiles(_in_parts(store(_visits(members, minhash)), candidates, minhash), candidates)
     schema = members.select("doc", F.col("doc").alias("other")).schema
     in_tiles = tiles.groupBy("meeting", "tile").applyInArrow(lambda tile: _link_tile(tile, minhash), schema)
     return members.where(F.col("group.tied")).select("doc", F.col("group.leader").alias("other")).union(in_tiles)
@@ -91,14 +95,49 @@ def _visits(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _tiles(visits: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Cut both sides of each meeting into blocks, and send each document to the ``tile`` of every opposite block."""
+def _shapes(visits: DataFrame) -> DataFrame:
+    """The blocks on the two sides of each meeting, as ``rows`` and ``columns``. One with an empty side is off."""
 
     def blocks(side: str) -> Column:
         load = F.least(F.col("size") + DOCUMENT_OVERHEAD, F.lit(BLOCK_SHINGLES))
         return F.ceil(F.sum(F.when(F.col(side), load)) / BLOCK_SHINGLES)
 
-    shapes = visits.groupBy("meeting").agg(blocks("in_first").alias("rows"), blocks("in_second").alias("columns"))
+    sides = blocks("in_first").alias("rows"), blocks("in_second").alias("columns")
+    shapes = visits.groupBy("meeting").agg(*sides, F.count("*").alias("visitors"))
+    return shapes.where(F.col("visitors") > 1).drop("visitors").dropna()
+
+
+def _in_parts(visits: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Replace each crowded meeting by one for every set of its visitors that their rare shingles connect."""
+    crowded = store(_shapes(visits).where(F.least("rows", "columns") > CROWDED_BLOCKS).select("meeting"))
+    if crowded.isEmpty():
+        return visits
+    crowd = candidates.join(visits.join(crowded, "meeting", "left_semi"), "doc", "left_semi")
+    parts = connected_components(_rare_shingle_links(crowd, minhash)).withColumnRenamed("node", "doc")
+    placed = visits.join(crowded.withColumn("crowded", F.lit(True)), "meeting", "left").join(parts, "doc", "left")
+    part = F.when(F.col("crowded"), F.coalesce("root", "doc")).alias("part")
+    return store(placed.withColumn("meeting", F.struct("meeting", part)).select(*visits.columns))
+
+
+def _rare_shingle_links(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Link each document to the first that has one of its rarest shingles among its own rarest.
+
+    The rarest are one more than a set may fail to share with a similar one. So they include, on both sides, the
+    rarest shingle that two similar sets have in common (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+    """
+    held = crowd.select("doc", "size", F.explode("shingles").alias("shingle"))
+    counted = held.join(splittable(held.groupBy("shingle").count()), "shingle")
+    rarer = F.row_number().over(Window.partitionBy("doc").orderBy("count", "shingle")) - 1
+    # A shingle is among the rarest if the set would still be similar to itself without all rarer ones.
+    ranked = counted.withColumn("rest", F.col("size") - rarer)
+    is_rare = minhash.is_similar(F.col("rest"), F.col("size"), F.col("rest"))
+    rarest = store(ranked.where(is_rare & (F.col("count") > 1)).select("doc", "shingle"))
+    firsts = splittable(rarest.groupBy("shingle").agg(F.min("doc").alias("first")))
+    return rarest.join(firsts, "shingle").select("doc", "first").distinct()
+
+
+def _tiles(visits: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Cut both sides of each meeting into blocks, and send each document to the ``tile`` of every opposite block."""
     in_first, own, opposite = F.col("in_first"), F.col("own"), F.col("opposite")
     own_blocks = F.when(in_first, F.col("rows")).otherwise(F.col("columns"))
     opposite_blocks = F.when(in_first, F.col("columns")).otherwise(F.col("rows"))
@@ -106,7 +145,7 @@ def _tiles(visits: DataFrame, candidates: DataFrame) -> DataFrame:
     is_row = in_first & (~F.col("in_second") | (own <= opposite))
     is_column = F.col("in_second") & (~in_first | (own >= opposite))
     return (
-        visits.join(splittable(shapes.dropna()), "meeting")
+        visits.join(splittable(_shapes(visits)), "meeting")
         .join(candidates.select("doc", "shingles", "signature"), "doc")
         .withColumn("own", F.pmod(F.xxhash64("doc"), own_blocks))
         .withColumn("opposite", F.explode(F.sequence(F.lit(0), opposite_blocks - 1)))
