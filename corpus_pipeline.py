@@ -7,17 +7,21 @@ no documents give no documents. Null and repeated ids are treated as each stage'
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.llm.decontamination import drop_contaminated
-from tillgrid.llm.frames import store
+from tillgrid.llm.frames import store_once
 from tillgrid.llm.language import fit_language_model, identify_languages
 from tillgrid.llm.line_dedup import remove_repeated_runs
 from tillgrid.llm.near_duplicates import drop_near_duplicates
-from tillgrid.llm.pieces import encode_pieces
+from tillgrid.llm.pieces import encode_pieces, read_model
 from tillgrid.llm.queries import piece_digests, read_documents
-from tillgrid.sources.tables import read_table
+from tillgrid.sources.files import fingerprint
+from tillgrid.sources.tables import read_table, table_path
+from tillgrid.sources.workspace import scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,9 +67,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Given ``output``, the results stay there instead, and a run that was stopped goes on after its last finished
+    stage. When the tables or the tokenizer have changed, all stages run again, into a new subfolder.
+    """
+    folder = f"{output}/{_inputs_version(spark, sf_dir)}" if output else scratch_folder(spark)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _inputs_version(spark: SparkSession, sf_dir: str) -> str:
+    tables = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    return fingerprint(spark, tables, [name for name, _ in STAGES], read_model())

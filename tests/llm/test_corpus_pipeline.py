@@ -49,3 +49,24 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]], ids=["no rows", "only nulls"])
 def test_nothing_to_keep(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect() == []
+
+
+def test_a_stopped_run_goes_on_and_changed_tables_start_afresh(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name: str):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where("assert_true(doc_id < 0, 'stopped by the test') is null") if len(calls) == 2 else docs
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    tables, output = write_tables(spark, tmp_path, [(1, "a", "aa", None, 1)]), f"{tmp_path}/out"
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, tables, output)
+    assert [corpus_pipeline.run(spark, tables, output).count() for _ in range(2)] == [1, 1]
+    assert calls == ["first", "second", "second"]
+
+    table(spark, [(2, "b", "aa", None, 1)], DOCUMENTS).write.parquet(f"{tables}/documents.parquet", mode="append")
+    assert corpus_pipeline.run(spark, tables, output).count() == 2 and calls[3:] == ["first", "second"]

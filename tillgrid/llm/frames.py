@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillgrid.functions.columns import named
 from tillgrid.session import with_settings
 from tillgrid.sizing import most_tasks
+from tillgrid.sources.files import make_once
 from tillgrid.sources.workspace import materialize
 
 # A kernel's results are handed back after about this much input, however large the Arrow batch is.
@@ -86,3 +87,10 @@ def store(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder, free the shuffle files behind it, and read it back."""
     with with_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
+
+
+def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``store``, at a ``path`` that appears only when it is complete. If it is there, nothing is built."""
+    with with_settings(spark, _WHILE_STORING):
+        make_once(spark, path, lambda draft: build().write.parquet(draft))
+    return spark.read.parquet(path)

@@ -63,6 +63,10 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None, ids_column: st
     return annotate(rows, F.array_compact(named(ids_column)), lambda ids: (model.decode(ids or []),), "decoded string")
 
 
+def read_model(model_file: str | None = None) -> bytes:
+    return Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+
+
 class PieceModel:
     """A model file's normaliser and vocabulary. The library's objects are built where they are first used."""
 
@@ -80,7 +84,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, model_file: str | None = None) -> PieceModel:
-        return cls(Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        return cls(read_model(model_file))
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the pieces, and the source bytes at which they start and end."""
