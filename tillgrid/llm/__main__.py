@@ -18,6 +18,9 @@ JOBS = {
         queries.deduplicated_lines,
         queries.near_duplicate_components,
         queries.benchmark_contamination,
+        queries.filter_interactions,
+        queries.embedding_neighbours,
+        queries.repaired_conversations,
         queries.chat_perspectives,
         queries.sentencepiece_round_trip,
     )

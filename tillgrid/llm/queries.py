@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.llm.chat import rotate_perspectives
+from tillgrid.llm.conversation_repair import repair_conversations
 from tillgrid.llm.decontamination import find_contamination
+from tillgrid.llm.filter_audit import audit_filters, standard_failures
 from tillgrid.llm.language import fit_language_model, identify_languages
 from tillgrid.llm.licenses import scan_licenses
 from tillgrid.llm.line_dedup import remove_repeated_runs
 from tillgrid.llm.minhash import MinHash
 from tillgrid.llm.near_duplicates import near_duplicate_groups
+from tillgrid.llm.neighbours import build_index, nearest_neighbours
 from tillgrid.llm.pieces import encode_pieces
 from tillgrid.llm.quality_classifier import fit_quality_network, score_quality
 from tillgrid.llm.quality_rules import BASE_COUNTS, judge_quality
@@ -50,6 +53,11 @@ def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, tables, "conversations"))
 
 
+def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Mend every conversation with the cheapest edits, and give its new turns, its faults and the audit of edits."""
+    return repair_conversations(read_table(spark, tables, "conversations"))
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, word for word or with other parameters."""
     return find_contamination(read_documents(spark, tables), read_table(spark, tables, "benchmark"))
@@ -86,6 +94,21 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select("doc_id", "n_removed_lines", "removed_lines", "text")
 
 
+def embedding_neighbours(spark: SparkSession, tables: str, query_step: int = 100) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is a multiple of ``query_step``."""
+    embeddings = read_table(spark, tables, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % query_step == 0))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Show per source what five common filters remove in every order, with the good and toxic documents among it."""
+    marks = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(*marks)
+    judged = standard_failures(read_documents(spark, tables)).join(labels.hint("merge"), "doc_id", "left")
+    filters = dict(zip("ABCDE", map(F.col, ["short", "repetitive", "shouting", "marked_up", "copied"]), strict=True))
+    return audit_filters(judged, filters, F.col("part"), {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds, which any other tool can work out from its id as well."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
