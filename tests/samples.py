@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from datetime import date, datetime, time, timedelta
@@ -40,6 +41,23 @@ def rows_of(table: DataFrame) -> Counter:
     return Counter(map(tuple, table.collect()))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan that adaptive execution ended up running."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_in(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*"))
+
+
+def scramble(path: Path) -> None:
+    """Ruin a file but keep its length and time, so that only a job that opens it can notice."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     schema = pa.schema(SCHEMAS[name].items())
     path.parent.mkdir(parents=True, exist_ok=True)

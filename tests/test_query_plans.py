@@ -3,21 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.samples import final_plan
 from tillgrid import history_cells
 from tillgrid.jobs import JOBS
 from tillgrid.session import with_settings
 from tillgrid.sources.tables import Inputs, read_sales, read_table
 
 
-def final_plan(result: DataFrame) -> str:
-    """The plan that adaptive execution ended up running."""
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_the_grid_is_never_shuffled(spark, medium_tables):
     above_expansion, _ = final_plan(history_cells(read_sales(spark, medium_tables))).split("BroadcastHashJoin", 1)
     assert "Exchange" not in above_expansion

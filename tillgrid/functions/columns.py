@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tillgrid.errors import MissingColumnError
 
 
+def quoted(name: str) -> str:
+    """``name`` as an identifier in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def require_columns(table: DataFrame, names: Iterable[str], table_name: str = "the table") -> DataFrame:

@@ -13,7 +13,7 @@ from tillgrid.functions.dates import received_before
 from tillgrid.functions.numeric import clipped
 from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP, TARGET, PanelSpec
 from tillgrid.operators.grid import Grid, active_items, active_shops, history_cells, zero_filled_totals
-from tillgrid.operators.merge import MergedTable, partition_values, well_sized
+from tillgrid.operators.merge import MergedTable, partition_values
 from tillgrid.operators.panel import append_scoring_month, scoring_cells
 from tillgrid.operators.totals import sales_history, sold_cells, sum_by_cell
 from tillgrid.sources.store import StoredTable
@@ -39,7 +39,7 @@ def backfill(
     if not missing:
         return
     totals = StoredTable(panel.spark, scratch_folder(panel.spark), MONTH)
-    totals.overwrite(well_sized(sum_by_cell(sales_history(sales, spec).where(F.col(MONTH).isin(missing))), totals))
+    totals.overwrite(totals.arranged(sum_by_cell(sales_history(sales, spec).where(F.col(MONTH).isin(missing)))))
     grid = Grid(active_shops(totals.read()))
     for month in missing:
         cells = grid.zero_fill(totals.read([month]), [MONTHLY_UNITS]).withColumn(TARGET, clipped(MONTHLY_UNITS, spec))

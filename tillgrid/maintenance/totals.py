@@ -1,21 +1,29 @@
-"""A stored table of monthly totals that new and late sales are merged into."""
+"""A stored table of monthly totals that takes in new and late sales, and corrections to earlier ones.
+
+Each commit records, per month, the number of sales rows behind its totals and the sum of their hashes. Such
+checksums add up in any order, so those of the source can be kept per file, and a run opens only files that are new
+or rewritten. Months whose checksums then differ are totalled afresh, and no others.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
-from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.errors import BadValueError
-from tillgrid.functions.dates import arrival_micros, arrival_month, received_before
-from tillgrid.functions.numeric import total
-from tillgrid.model import CELL, MONTH, MONTHLY_UNITS, RECEIVED, UNITS
-from tillgrid.operators.merge import MergedTable, well_sized
+from tillgrid.functions.dates import arrival_micros, received_before
+from tillgrid.functions.numeric import nan_as_null
+from tillgrid.model import CELL, MONTH, MONTHLY_UNITS, PAIR, RECEIVED, UNITS
+from tillgrid.operators.buckets import BucketedTable
 from tillgrid.operators.totals import keyed_sales, sum_by_cell
-from tillgrid.sources.store import Batch, Progress
-from tillgrid.sources.tables import read_sales
+from tillgrid.sources import files
+from tillgrid.sources.listing import FILE_KEY, batched_listing, file_key, list_files, paths_of
+from tillgrid.sources.store import Batch, Facts, Progress, StoredTable
+from tillgrid.sources.tables import table_path
 from tillgrid.sources.workspace import materialize, output_folder
 
 FIRST_RECEIVED = "first_received_at"
@@ -26,62 +34,145 @@ MONTH_FOLDER = "month_folder"
 MONTH_FOLDERS = 1200
 OVERFLOW = -1
 
+# The batches of arrivals: those that the totals should hold already, those before the cutoff, then each calendar month.
+MERGED, INITIAL = -1, 0
+
+# Per month folder, the number of sales rows and the sum of their hashes.
+Checksums = dict[str, list[int]]
+
+_TOTALLED = [*CELL, UNITS, RECEIVED]
+
 
-def totals_table(spark: SparkSession, output: str) -> MergedTable:
+def totals_table(spark: SparkSession, output: str) -> BucketedTable:
     """The totals stored in ``output``, by month: per cell its unclipped units, its rows and when they arrived."""
     combine = {MONTHLY_UNITS: "sum", "sale_rows": "sum", FIRST_RECEIVED: "min", LAST_RECEIVED: "max"}
-    return MergedTable(spark, f"{output}/monthly_totals", MONTH_FOLDER, keys=CELL, combine=combine)
+    return BucketedTable(spark, f"{output}/monthly_totals", MONTH_FOLDER, keys=CELL, combine=combine, bucket_by=PAIR)
 
 
 def batch_totals(sales: DataFrame) -> DataFrame:
     """What ``sales`` add to the stored totals."""
     arrivals = F.min(RECEIVED).alias(FIRST_RECEIVED), F.max(RECEIVED).alias(LAST_RECEIVED)
-    folder = F.when(F.col(MONTH).between(0, MONTH_FOLDERS - 1), F.col(MONTH)).otherwise(OVERFLOW)
-    return sum_by_cell(sales, F.count("*").alias("sale_rows"), *arrivals).withColumn(MONTH_FOLDER, folder)
+    return sum_by_cell(sales, F.count("*").alias("sale_rows"), *arrivals).select("*", _month_folder())
 
 
-def merge_sales(totals: MergedTable, sales: DataFrame, batch: Batch) -> None:
+def merge_sales(totals: BucketedTable, sales: DataFrame, batch: Batch, facts: Facts = None) -> None:
     """Add one batch of sales to the stored totals, in whichever months its rows are booked to."""
-    totals.merge(batch_totals(sales), batch)
+    totals.merge(batch_totals(sales), batch, facts=facts)
 
 
-def unmerged_sales(totals: MergedTable, sales: DataFrame) -> DataFrame:
-    """The sales received after the last that ``totals`` holds, once it is sure to hold all earlier ones.
+def update_totals(spark: SparkSession, source: str, output: str, cutoff: date, allow_removals: bool = False) -> None:
+    """Make the totals in ``output`` those of the Parquet sales at ``source``: first correct, then add batch by batch.
 
-    If rows have turned up among those, they are totalled afresh. If rows have gone, there is no telling
-    what is new, and ``BadValueError`` is raised.
+    If the source has fewer of the merged rows than before, it may be incomplete. That raises ``BadValueError`` and
+    changes nothing, unless ``allow_removals`` is set.
     """
-    if (reached := totals.position(RECEIVED)) is None:
-        return sales
-    earlier = sales.where(arrival_micros() <= reached)
-    surplus = keyed_sales(earlier).count() - totals.read().agg(total("sale_rows")).first()[0]
-    if surplus < 0:
-        raise BadValueError(f"daily_sales lacks {-surplus} of the rows merged into {totals.path}", "missing", RECEIVED)
-    if surplus > 0:
-        totals.overwrite(well_sized(batch_totals(earlier), totals))
-    return sales.where(arrival_micros() > reached)
+    totals, ledger = totals_table(spark, output), StoredTable(spark, f"{output}/totalled_files")
+    listing, paths, known = list_files(spark, source), [source], None
+    if ledger.exists():
+        known = ledger.read().join(listing, FILE_KEY, "left_semi").withColumn("batch", F.lit(MERGED))
+        gone, listing = ledger.read().join(listing, FILE_KEY, "left_anti"), listing.join(known, FILE_KEY, "left_anti")
+        if not (paths := paths_of(listing)) and gone.isEmpty():
+            return
+
+    batch = _batch(totals.position(RECEIVED), cutoff)
+    sales = _read(spark, source, paths or [source]).where(F.lit(bool(paths))).withColumn("batch", batch)
+    summaries = listing.join(_summaries(sales), FILE_KEY, "full")
+    summaries = materialize(summaries if known is None else summaries.unionByName(known))
+    parts = _by_batch(summaries)
+
+    totals.create(batch_totals(sales).schema)
+    checksums = _added({}, parts.pop(MERGED, []))
+    if months := _corrected_months(totals, checksums, allow_removals):
+        earlier = _read(spark, source, [source]).where((batch == MERGED) & _lies_in(months))
+        totals.replace(months, totals.arranged(batch_totals(earlier)), facts={"checksums": checksums})
+
+    later = sales.where(F.col("batch") > INITIAL).drop(*FILE_KEY)
+    if len(parts.keys() - {INITIAL}) > 1:
+        later = materialize(later)
+    for number, added in sorted(parts.items()):
+        checksums, reached = _added(checksums, added), Progress(RECEIVED, max(part.reached for part in added))
+        rows = (sales if number == INITIAL else later).where(F.col("batch") == number)
+        merge_sales(totals, rows, reached, {"checksums": checksums})
+    # Only now are all rows of these files merged. After a stop they are summarised again, and split where it fell.
+    ledger.overwrite(summaries.drop("batch"))
 
 
 def monthly_totals_upsert(
-    spark: SparkSession, tables: str, output: str | None = None, cutoff: date = date(2023, 8, 16)
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    cutoff: date = date(2023, 8, 16),
+    allow_removals: bool = False,
 ) -> DataFrame:
     """Store the totals as of ``cutoff``, merge in each later month of arrivals, and mark what that changed.
 
-    Every batch commits the time of its last arrival, and a later run with the same ``output`` goes on from there.
+    A later run with the same ``output`` goes on after the last arrival, and also takes in corrected earlier rows.
     """
-    totals = totals_table(spark, output_folder(spark, output))
-    sales = unmerged_sales(totals, read_sales(spark, tables).select(*CELL, UNITS, RECEIVED))
-    totals.create(batch_totals(sales).schema)
-
-    month = F.when(~received_before(cutoff), arrival_month())
-    later = materialize(sales.where(~received_before(cutoff)))
-    for batch, reached in sorted(sales.groupBy(month).agg(F.max(arrival_micros())).collect(), key=itemgetter(1)):
-        rows = later.where(month == batch) if batch else sales.where(received_before(cutoff))
-        merge_sales(totals, rows, Progress(RECEIVED, reached))
-
+    output = output_folder(spark, output)
+    update_totals(spark, table_path(tables, "daily_sales"), output, cutoff, allow_removals)
     status = (
         F.when(received_before(cutoff, LAST_RECEIVED), "unchanged")
         .when(received_before(cutoff, FIRST_RECEIVED), "updated")
         .otherwise("inserted")
     )
-    return totals.read().select(*CELL, MONTHLY_UNITS, "sale_rows", status.alias("status"))
+    return totals_table(spark, output).read().select(*CELL, MONTHLY_UNITS, "sale_rows", status.alias("status"))
+
+
+def _has_own_folder() -> Column:
+    return F.col(MONTH).between(0, MONTH_FOLDERS - 1)
+
+
+def _month_folder() -> Column:
+    return F.when(_has_own_folder(), F.col(MONTH)).otherwise(OVERFLOW).alias(MONTH_FOLDER)
+
+
+def _lies_in(folders: Sequence[int]) -> Column:
+    """Whether a sale belongs to one of these month folders, in terms by which a reader can skip row groups."""
+    return F.col(MONTH).isin(folders) | (~_has_own_folder() & (OVERFLOW in folders))
+
+
+def _batch(reached: int | None, cutoff: date) -> Column:
+    is_new = F.col(RECEIVED).isNotNull() if reached is None else arrival_micros() > reached
+    calendar_month = 12 * F.year(RECEIVED) + F.month(RECEIVED)
+    return F.when(is_new, F.when(received_before(cutoff), INITIAL).otherwise(calendar_month)).otherwise(MERGED)
+
+
+def _read(spark: SparkSession, source: str, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.option("basePath", source) if files.is_folder(spark, source) else spark.read
+    with batched_listing(spark):
+        stored = reader.parquet(*paths)
+    return nan_as_null(keyed_sales(stored).select(*_TOTALLED, *file_key()))
+
+
+def _summaries(sales: DataFrame) -> DataFrame:
+    """Per file, batch and month folder: the number of ``rows``, the sum of their ``hashes``, and the last arrival."""
+    return sales.groupBy(*FILE_KEY, "batch", _month_folder()).agg(
+        F.count("*").alias("rows"),
+        F.sum(F.xxhash64(*_TOTALLED).cast("decimal(28, 0)")).alias("hashes"),
+        F.max(RECEIVED).alias(RECEIVED),
+    )
+
+
+def _by_batch(summaries: DataFrame) -> dict[int, list[Row]]:
+    """The summaries of all files together, which are bounded by the months of arrival times the month folders."""
+    sums = F.sum("rows").alias("rows"), F.sum("hashes").alias("hashes"), F.max(arrival_micros()).alias("reached")
+    parts = defaultdict(list)
+    for part in summaries.where(F.col("rows") > 0).groupBy("batch", MONTH_FOLDER).agg(*sums).collect():
+        parts[part.batch].append(part)
+    return parts
+
+
+def _added(checksums: Checksums, parts: Iterable[Row]) -> Checksums:
+    added = dict(checksums)
+    for part in parts:
+        rows, hashes = added.get(str(part[MONTH_FOLDER]), (0, 0))
+        added[str(part[MONTH_FOLDER])] = [rows + part.rows, hashes + int(part.hashes)]
+    return added
+
+
+def _corrected_months(totals: StoredTable, expected: Checksums, allow_removals: bool) -> list[int]:
+    stored = totals.fact("checksums") or {}
+    lacking = sum(rows for rows, _ in stored.values()) - sum(rows for rows, _ in expected.values())
+    if lacking > 0 and not allow_removals:
+        raise BadValueError(f"daily_sales lacks {lacking} of the rows merged into {totals.path}", "missing", RECEIVED)
+    return sorted(int(month) for month in stored.keys() | expected.keys() if stored.get(month) != expected.get(month))

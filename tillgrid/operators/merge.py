@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.sources.store import Batch, StoredTable, partition_value
+from tillgrid.sources.store import Batch, Facts, StoredTable, partition_value
 from tillgrid.sources.workspace import materialize
 
 # A partition is compacted once more batches than this lie in it.
@@ -22,11 +22,6 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def well_sized(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Arrange ``rows`` for writing: small partitions make one file each, large ones are split over tasks."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
-
-
 @dataclass(kw_only=True)
 class MergedTable(StoredTable):
     """A table with one row per key, into which batches are merged without touching what is stored.
@@ -39,16 +34,16 @@ class MergedTable(StoredTable):
     keys: Sequence[str]
     combine: Mapping[str, str]
 
-    def merge(self, rows: DataFrame, batch: Batch = None, arranged: bool = False) -> None:
+    def merge(self, rows: DataFrame, batch: Batch = None, arranged: bool = False, facts: Facts = None) -> None:
         """Take in ``rows``, which are unique in the keys. Unless ``arranged`` for writing, they are shuffled once."""
-        self.append(rows if arranged else well_sized(rows, self), batch)
-        layers = _by_partition(self._latest().folders)
-        if crowded := [value for value, folders in layers.items() if len(folders) > MAX_LAYERS]:
-            self.replace(crowded, well_sized(self.read(crowded), self))
+        self.append(rows if arranged else self.arranged(rows), batch, facts)
+        stacks = by_partition(self._latest().folders)
+        if due := [value for value, stack in stacks.items() if self._is_due_for_compaction(stack)]:
+            self.replace(due, self.arranged(self.read(due)))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         commit = self._latest()
-        stacks = _by_partition(commit.folders_of(partitions)).values()
+        stacks = by_partition(commit.folders_of(partitions)).values()
         plain = self._scan(commit, [stack[0] for stack in stacks if len(stack) == 1])
         first = [stack[0] for stack in stacks if len(stack) > 1]
         later = [folder for stack in stacks for folder in stack[1:]]
@@ -69,8 +64,14 @@ class MergedTable(StoredTable):
         keys = [name for name in layers.columns if name in self.keys or name == self.partition_by]
         return layers.groupBy(keys).agg(*map(value, layers.drop(*keys, "revision").columns))
 
+    def _is_due_for_compaction(self, stack: list[str]) -> bool:
+        return len(stack) > MAX_LAYERS
+
+    def _as_layer(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("revision", F.lit(self._latest().number).cast("long"))
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        super()._write(rows.withColumn("revision", F.lit(self._latest().number).cast("long")), folder)
+        super()._write(self._as_layer(rows), folder)
 
 
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: Batch, prune_by: str) -> None:
@@ -83,7 +84,7 @@ def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch:
     if table.exists():
         rows = materialize(rows)
         rows = _match(rows, stored_copies(table, rows, keys, prune_by), keys, "left_anti")
-    table.append(well_sized(rows, table).sortWithinPartitions(table.partition_by, prune_by), batch)
+    table.append(table.arranged(rows).sortWithinPartitions(table.partition_by, prune_by), batch)
 
 
 def stored_copies(table: StoredTable, rows: DataFrame, keys: Sequence[str], prune_by: str) -> DataFrame:
@@ -98,10 +99,10 @@ def stored_copies(table: StoredTable, rows: DataFrame, keys: Sequence[str], prun
 
 def compact(table: StoredTable) -> None:
     """Rewrite a table that many batches have left in small files. Its rows and batch labels stay the same."""
-    table.overwrite(well_sized(table.read(), table))
+    table.overwrite(table.arranged(table.read()))
 
 
-def _by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+def by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
     stacks = defaultdict(list)
     for folder in folders:
         stacks[partition_value(folder)].append(folder)

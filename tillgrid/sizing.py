@@ -18,6 +18,15 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= SINGLE_TASK_BYTES
 
 
+def fits_one_split(rows: DataFrame) -> bool:
+    """Whether ``rows`` are no more than Spark gives one task to read."""
+    return _estimated_bytes(rows) <= split_bytes(rows.sparkSession)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner takes ``rows`` for small enough to broadcast."""
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -39,11 +48,14 @@ def tasks_for(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(most_tasks(spark), worthwhile))
 
 
+def parts_for(rows: DataFrame, part_bytes: int) -> int:
+    """The number of parts of about ``part_bytes`` that ``rows`` make: at least one, and at most ``most_tasks``."""
+    return min(most_tasks(rows.sparkSession), _estimated_bytes(rows) // part_bytes + 1)
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that is no larger than one split, for work that costs far more than reading it.
 
     Such a table is often a single row group, which one task would read. Larger tables are left as they are.
     """
-    spark = rows.sparkSession
-    is_one_split = _estimated_bytes(rows) <= spark._jconf.filesMaxPartitionBytes()
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_split else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if fits_one_split(rows) else rows

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,18 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def materialize_measured(
+    table: DataFrame, *measures: Column, columns: Sequence[str] = ("*",)
+) -> tuple[DataFrame, list]:
+    """``materialize`` the ``columns``, and give the values of the aggregates ``measures`` over ``table`` as well.
+
+    The tasks that write the rows also measure them, so that takes no scan, and a retried task counts once.
+    """
+    observation = Observation()
+    numbered = (measure.alias(f"measure_{position}") for position, measure in enumerate(measures))
+    return materialize(table.observe(observation, *numbered).select(*columns)), list(observation.get.values())
+
+
 def kept(table: DataFrame, path: str) -> DataFrame:
     """Like ``materialize``, at a ``path`` that names the result, so that a later run finds it there."""
     files.make_once(table.sparkSession, path, table.write.parquet)

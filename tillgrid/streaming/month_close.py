@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillgrid.functions.dates import arrival_day, closing_day
 from tillgrid.functions.numeric import total
 from tillgrid.model import DEFAULT_SPEC, MONTH, SHOP, UNITS, PanelSpec
-from tillgrid.operators.merge import MergedTable, well_sized
+from tillgrid.operators.merge import MergedTable
 from tillgrid.operators.totals import sales_history
 from tillgrid.sources.store import Batch, StoredTable
 from tillgrid.sources.workspace import output_folder
@@ -61,7 +61,7 @@ class MonthClose:
     def close_months(self, day: date = date.max) -> None:
         """Close the months that are due by ``day`` and still open; by default all, for the end of a stream."""
         due = self.running.read().where(closing_day(self.spec, self.grace_days) <= F.lit(day))
-        self.closed.append(well_sized(due.where(~self._is_closed()), self.closed))
+        self.closed.append(self.closed.arranged(due.where(~self._is_closed())))
 
     def summary(self) -> DataFrame:
         """Per closed month and shop, the totals of the timely rows, stragglers included, beside those of late ones."""
