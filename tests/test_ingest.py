@@ -5,8 +5,20 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.samples import ODD_SALES_FILES, SALES_HEADER, deliver, rows_of, sale, write_random_lines, write_tables
+from tests.samples import (
+    ODD_SALES_FILES,
+    SALES_HEADER,
+    deliver,
+    files_in,
+    rows_of,
+    sale,
+    scramble,
+    write_random_lines,
+    write_tables,
+)
 from tillgrid import SALES_CONTRACT, BadValueError, Contract, MissingColumnError, StoredTable, WrongTypeError
+from tillgrid.operators.narrowing import narrow
+from tillgrid.operators.validation import count_violations
 from tillgrid.plans.delivery_gate import GateTables, admit_deliveries, delivery_gate
 from tillgrid.plans.ingest import checked_ingest, csv_type_inference, load_checked, sales_csv_scan
 from tillgrid.plans.validation import sales_quarantine
@@ -101,4 +113,58 @@ def test_no_file_is_lost_or_loaded_twice_wherever_a_run_stops(spark, tmp_path, s
     gate = GateTables.at(spark, output)
     assert rows_of(verdicts.select("file_id", "verdict")) == Counter([(1, "valid"), (2, "range"), (3, "valid")])
     assert rows_of(gate.accepted.read().select("file_id")) == Counter({(1,): 2, (3,): 2})
-    assert rows_of(gate.refused.read().drop("line_text")) == Counter({(2, "range", "shop_id"): 3})
+    assert rows_of(gate.refused.read().drop("line_text", "file", "run")) == Counter({(2, "range", "shop_id"): 3})
+
+
+def test_a_file_outside_any_delivery_is_refused_and_kept(spark, tmp_path):
+    landing, output = tmp_path / "landing", f"{tmp_path}/out"
+    deliver(landing, 1, GOOD)
+    (landing / "stray [1] 100%, {ж}*.csv").write_text(f"{SALES_HEADER}\n0,1,7,5,1\nbroken\n")
+    verdicts = rows_of(delivery_gate(spark, str(landing), output))
+    assert verdicts == Counter([(1, 2, "valid", 0, None), (None, 1, "unnumbered", 2, None)])
+    refused = GateTables.at(spark, output).refused.read().where("file like '%/stray%'")
+    assert rows_of(refused.select("line_text")) == Counter([("0,1,7,5,1",), ("broken",)])
+
+
+def test_a_rerun_opens_only_what_is_new_and_loses_none_of_it(spark, tmp_path):
+    landing, output = tmp_path / "landing", f"{tmp_path}/out"
+    faulty = [SALES_HEADER, "0,60,7,5,1"]
+    for file_id, lines in enumerate([GOOD, faulty, faulty], 1):
+        deliver(landing, file_id, lines)
+    delivery_gate(spark, str(landing), output)
+
+    for file_id in 1, 3:
+        scramble(landing / f"file_id={file_id}/delivery.csv")
+    (landing / "file_id=1/afterthought.csv").write_text(f"{SALES_HEADER}\n5,5,5,5,5\n")
+    (landing / "file_id=2/delivery.csv").write_text(f"{SALES_HEADER}\n0,6,7,5,1\n")
+    expected = [(1, 2, "valid", 0, None), (1, 1, "late", 1, None)]
+    expected += [(2, 1, "valid", 0, None), (3, 1, "range", 1, "shop_id")]
+    assert rows_of(delivery_gate(spark, str(landing), output)) == Counter(expected)
+    gate = GateTables.at(spark, output)
+    assert rows_of(gate.accepted.read().select("file_id", "shop_id")) == Counter([(1, 1), (1, 59), (2, 6)])
+    assert gate.refused.read().where("verdict = 'late'").first().line_text == "5,5,5,5,5"
+
+    written = files_in(output)
+    assert rows_of(delivery_gate(spark, str(landing), output)) == Counter(expected) and files_in(output) == written
+
+
+def test_a_file_that_changes_during_a_stop_is_judged_as_it_is_now(spark, tmp_path, stop_before_commit):
+    landing, output = tmp_path / "landing", f"{tmp_path}/out"
+    deliver(landing, 1, GOOD)
+    with stop_before_commit("verdicts"):
+        delivery_gate(spark, str(landing), output)
+    (landing / "file_id=1/delivery.csv").write_text(f"{SALES_HEADER}\nbroken\n")
+    assert delivery_gate(spark, str(landing), output).first().verdict == "malformed"
+    assert GateTables.at(spark, output).accepted.read().isEmpty()
+
+
+@pytest.mark.parametrize("last_id", [7, 2**40], ids=["all files headed", "one file without header"])
+def test_counts_taken_while_loading_equal_those_of_separate_scans(spark, tmp_path, last_id):
+    for file_id, lines in ODD_SALES_FILES.items():
+        if file_id <= last_id:
+            deliver(tmp_path, file_id, lines)
+    scanned = sales_csv_scan(spark, str(tmp_path))
+    sales = scanned.where("bad_line is null").drop("file_id", "bad_line")
+    expected = [("malformed", "*", scanned.count() - sales.count())]
+    expected += count_violations(sales, SALES_CONTRACT, narrow(sales).types).collect()
+    assert [row[:3] for row in load_checked(spark, str(tmp_path)).report.collect()] == expected

@@ -60,6 +60,11 @@ def _narrowest(types: Mapping[str, NumericType], low: Column, high: Column, othe
 
 def choose_types(table: DataFrame) -> DataFrame:
     """One row: the table's ``row_count`` and, in ``choices``, the extremes and chosen type per numeric column."""
+    return nan_as_null(table).agg(F.count("*").alias("row_count"), type_choices(table).alias("choices"))
+
+
+def type_choices(table: DataFrame) -> Column:
+    """The aggregate behind ``choices``, for rows with the columns of ``table`` and without NaN."""
     types = column_types(table)
 
     def choice(name: str) -> Column:
@@ -72,8 +77,7 @@ def choose_types(table: DataFrame) -> DataFrame:
             narrow_type = narrowest_float(low, high)
         return F.struct(F.lit(name), F.lit(source), low.cast("double"), high.cast("double"), narrow_type)
 
-    choices = F.array(*map(choice, numeric_columns(table))).cast(_CHOICES)
-    return nan_as_null(table).agg(F.count("*").alias("row_count"), choices.alias("choices"))
+    return F.array(*map(choice, numeric_columns(table))).cast(_CHOICES)
 
 
 def type_report(chosen: DataFrame) -> DataFrame:

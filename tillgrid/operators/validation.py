@@ -65,6 +65,15 @@ def check_schema(table: DataFrame, contract: Contract, narrowed: Mapping[str, st
     return require_columns(table, contract.ranges)
 
 
+def type_findings(table: DataFrame, contract: Contract, narrowed: Mapping[str, str] | None = None) -> list[Finding]:
+    """One finding per declared column, with 1 violation if it has another type. An absent column raises."""
+    found, narrowed = column_types(require_columns(table, contract.types)), narrowed or {}
+    return [
+        ("type", name, int(not _has_type(found[name], declared, narrowed.get(name))))
+        for name, declared in contract.types.items()
+    ]
+
+
 def count_violations(table: DataFrame, contract: Contract, narrowed: Mapping[str, str] | None = None) -> DataFrame:
     """``(rule, column_name, violations)`` for every rule of the contract, zeros too, in the order they apply.
 
@@ -72,12 +81,7 @@ def count_violations(table: DataFrame, contract: Contract, narrowed: Mapping[str
     ``narrowed`` gives the types chosen by narrowing, so that the type rule can check those while the
     values are still checked as they were written.
     """
-    require_columns(table, contract.types)
-    found, narrowed = column_types(table), narrowed or {}
-    counts = [
-        ("type", name, F.lit(int(not _has_type(found[name], declared, narrowed.get(name)))))
-        for name, declared in contract.types.items()
-    ]
+    counts = [(rule, name, F.lit(count)) for rule, name, count in type_findings(table, contract, narrowed)]
     counts += [(rule, name, total(COPIES, broken)) for rule, name, broken in row_rules(table, contract)]
     if contract.check_duplicates:
         rows = count_copies(table)

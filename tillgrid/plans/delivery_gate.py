@@ -1,4 +1,8 @@
-"""Accepting or refusing each delivered sales file as a whole."""
+"""Accepting or refusing each delivery of sales as a whole.
+
+A ledger holds the path, length and time of every file that has a verdict. It is matched with the listing of the
+landing folder, so a run opens only the files that it has to judge, and each of those once.
+"""
 
 from __future__ import annotations
 
@@ -15,13 +19,22 @@ from tillgrid.model import SALES_FIELDS
 from tillgrid.operators.contract import SALES_CONTRACT, Contract
 from tillgrid.operators.duplicates import COPIES, count_copies
 from tillgrid.operators.validation import row_rules
-from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, LINE, SALES_LAYOUT, list_deliveries, read_deliveries
-from tillgrid.sources.store import StoredTable
+from tillgrid.session import in_parallel
+from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, LINE, SALES_LAYOUT, list_deliveries, load_deliveries
+from tillgrid.sources.listing import FILE, FILE_KEY, paths_of
+from tillgrid.sources.store import Progress, StoredTable
 from tillgrid.sources.workspace import materialize, output_folder
 
+RUN = "run"
+VALID = "valid"
+# Refusals that do not depend on a file's lines: its delivery has been loaded already, or it belongs to none.
+LATE, UNNUMBERED = "late", "unnumbered"
+
+_FINDINGS = ["data_rows", "verdict", "bad_lines", "column_name"]
+
 
 class GateTables(NamedTuple):
-    """Every file's verdict, the rows of the valid files, and the lines of the refused ones."""
+    """The ledger of every file's verdict and, by run, the rows of the valid files and the lines of the refused."""
 
     verdicts: StoredTable
     accepted: StoredTable
@@ -29,11 +42,28 @@ class GateTables(NamedTuple):
 
     @classmethod
     def at(cls, spark: SparkSession, output: str) -> GateTables:
-        return cls(*(StoredTable(spark, f"{output}/{name}") for name in cls._fields))
+        by_run = (StoredTable(spark, f"{output}/{name}", RUN) for name in cls._fields[1:])
+        return cls(StoredTable(spark, f"{output}/verdicts"), *by_run)
+
+
+def pending_files(listing: DataFrame, ledger: StoredTable) -> DataFrame:
+    """The listed files that have to be judged, each with the ``objection`` to it that stands whatever its lines say.
+
+    A new or rewritten file of a refused delivery reopens all of that delivery. One of an accepted delivery is late.
+    """
+    unnumbered = F.when(F.col(FILE_ID).isNull(), UNNUMBERED)
+    if not ledger.exists():
+        return listing.withColumn("objection", unnumbered)
+    judged = ledger.read()
+    loaded = judged.where(F.col("verdict") == VALID).select(FILE_ID, F.lit(LATE).alias("objection")).distinct()
+    new = listing.join(judged, FILE_KEY, "left_anti").join(loaded, FILE_ID, "left")
+    new = new.withColumn("objection", F.coalesce("objection", unnumbered))
+    reopened = new.where(F.col("objection").isNull()).select(FILE_ID, "objection").distinct()
+    return materialize(listing.join(reopened, FILE_ID).unionByName(new.where(F.col("objection").isNotNull())))
 
 
 def file_verdicts(deliveries: DataFrame, lines: DataFrame, contract: Contract) -> DataFrame:
-    """One verdict per ``file_id`` of ``deliveries``: the first rule that any of its parsed ``lines`` breaks."""
+    """One verdict per ``file_id`` of ``deliveries``: its ``objection``, or the first rule that its ``lines`` break."""
     well_formed = F.col("well_formed")
     counted = count_copies(lines.select(FILE_ID, *SALES_FIELDS, F.col(BAD_LINE).isNull().alias("well_formed")))
 
@@ -49,46 +79,66 @@ def file_verdicts(deliveries: DataFrame, lines: DataFrame, contract: Contract) -
         outcomes.append(_outcome("duplicate", total(F.col(COPIES) - 1)))
 
     judged = counted.groupBy(FILE_ID).agg(
-        total(COPIES, well_formed).alias("data_rows"), F.coalesce(*outcomes).alias("outcome")
+        total(COPIES).alias("lines"),
+        total(COPIES, well_formed).alias("data_rows"),
+        F.coalesce(*outcomes).alias("outcome"),
     )
-    return deliveries.join(judged, FILE_ID, "left").select(
+    bad_lines = F.when(F.col("objection").isNull(), F.col("outcome.bad_lines")).otherwise(F.col("lines"))
+    return _by_delivery(deliveries, judged, "left").select(
         FILE_ID,
         F.zeroifnull("data_rows").alias("data_rows"),
-        F.coalesce("outcome.verdict", F.lit("valid")).alias("verdict"),
-        F.zeroifnull("outcome.bad_lines").alias("bad_lines"),
-        "outcome.column_name",
+        F.coalesce("objection", "outcome.verdict", F.lit(VALID)).alias("verdict"),
+        F.zeroifnull(bad_lines).alias("bad_lines"),
+        F.when(F.col("objection").isNull(), F.col("outcome.column_name")).alias("column_name"),
     )
 
 
+def _by_delivery(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    same_id = F.col(FILE_ID).eqNullSafe(F.col("judged_id"))
+    return rows.join(findings.withColumnRenamed(FILE_ID, "judged_id"), same_id, how).drop("judged_id")
+
+
 def _outcome(verdict: str, bad_lines: Column, columns: list[tuple[str, Column]] | None = None) -> Column:
     column_name = first_true(columns or []).alias("column_name")
     return F.when(bad_lines > 0, F.struct(F.lit(verdict).alias("verdict"), bad_lines.alias("bad_lines"), column_name))
 
 
+def standing_verdicts(ledger: DataFrame) -> DataFrame:
+    """The latest verdict on each delivery. Its late files add up to one more row, and so do all unnumbered ones."""
+    per_run = ledger.select(FILE_ID, *_FINDINGS, RUN).distinct()
+
+    def standing(name: str) -> Column:
+        latest = F.max_by(name, RUN)
+        is_count = name in ("data_rows", "bad_lines")
+        return (F.when(F.col("is_stray"), F.sum(name)).otherwise(latest) if is_count else latest).alias(name)
+
+    strays = per_run.withColumn("is_stray", F.col("verdict").isin(LATE, UNNUMBERED))
+    return strays.groupBy(FILE_ID, "is_stray").agg(*map(standing, _FINDINGS)).drop("is_stray")
+
+
 def admit_deliveries(spark: SparkSession, landing: str, output: str, contract: Contract) -> DataFrame:
-    """Check the files in ``landing`` that have no verdict yet, load the valid ones and keep the refused.
+    """Judge the ``pending_files`` of ``landing``, load the valid deliveries and keep the lines of the refused.
 
-    Verdicts are committed first, under a run label. The two other tables then catch up on every run
-    they lack, so a stop at any point neither loses a file nor loads one twice.
+    The ledger is committed last and seals the run. After a stop, the next run has the same number and replaces
+    whatever rows the stopped one left, so no file is lost or loaded twice, and none is loaded unjudged.
     """
     gate = GateTables.at(spark, output)
-    deliveries, lines = list_deliveries(spark, landing), read_deliveries(spark, landing, SALES_LAYOUT)
-    if gate.verdicts.exists():
-        known = gate.verdicts.read()
-        deliveries = deliveries.join(known, FILE_ID, "left_anti")
-        lines = lines.join(known.where(F.col("run").isin(gate.refused.batches())), FILE_ID, "left_anti")
-    lines = materialize(lines)
-
-    this_run = f"run-{len(gate.verdicts.batches()) + 1}"
-    gate.verdicts.append(file_verdicts(deliveries, lines, contract).withColumn("run", F.lit(this_run)), this_run)
-
-    verdicts, finished, valid = gate.verdicts.read(), gate.refused.batches(), F.col("verdict") == "valid"
-    for run in gate.verdicts.batches():
-        if run not in finished:
-            judged = lines.join(verdicts.where(F.col("run") == run), FILE_ID)
-            gate.accepted.append(judged.where(valid).select(FILE_ID, *SALES_FIELDS), run)
-            gate.refused.append(judged.where(~valid).select(FILE_ID, LINE, "verdict", "column_name"), run)
-    return verdicts.drop("run")
+    run = (gate.verdicts.position(RUN) or 0) + 1
+    pending = pending_files(list_deliveries(spark, landing), gate.verdicts)
+    paths, was_stopped = paths_of(pending), str(run) in gate.accepted.partitions() | gate.refused.partitions()
+    if paths or was_stopped or run == 1:
+        lines = load_deliveries(spark, paths, SALES_LAYOUT).lines
+        deliveries = pending.select(FILE_ID, "objection").distinct()
+        verdicts = materialize(file_verdicts(deliveries, lines, contract).withColumn(RUN, F.lit(run)))
+        judged, is_valid = _by_delivery(lines, verdicts), F.col("verdict") == VALID
+        writes = [
+            (gate.accepted, judged.where(is_valid).select(FILE_ID, *SALES_FIELDS, RUN)),
+            (gate.refused, judged.where(~is_valid).select(FILE_ID, LINE, "verdict", "column_name", FILE, RUN)),
+        ]
+        in_parallel(spark, lambda write: write[0].replace([run], write[1]), writes)
+        entries = _by_delivery(pending.drop("objection"), verdicts)
+        gate.verdicts.append(gate.verdicts.arranged(entries), Progress(RUN, run))
+    return standing_verdicts(gate.verdicts.read())
 
 
 def delivery_gate(

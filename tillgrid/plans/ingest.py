@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.errors import ContractError
+from tillgrid.functions.columns import require_columns
 from tillgrid.model import SALES_FIELDS
 from tillgrid.operators.contract import SALES_CONTRACT, Contract
-from tillgrid.operators.narrowing import narrow, narrowest_float, narrowest_integer
-from tillgrid.operators.validation import WHOLE_ROW, count_violations, enforce, gate_report
+from tillgrid.operators.narrowing import convert, narrowest_float, narrowest_integer, type_choices
+from tillgrid.operators.validation import WHOLE_ROW, count_violations, enforce, gate_report, row_rules, type_findings
 from tillgrid.session import log
 from tillgrid.sources.csv import MISSING_MARKERS
 from tillgrid.sources.deliveries import (
@@ -23,11 +24,12 @@ from tillgrid.sources.deliveries import (
     LINE_NO,
     PLAIN_DECIMAL,
     SALES_LAYOUT,
+    load_deliveries,
     read_deliveries,
 )
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table
-from tillgrid.sources.workspace import materialize, output_folder
+from tillgrid.sources.workspace import literal_table, output_folder
 
 
 def sales_csv_scan(spark: SparkSession, landing: str) -> DataFrame:
@@ -88,16 +90,25 @@ class CheckedSales:
 
 
 def load_checked(spark: SparkSession, landing: str, contract: Contract = SALES_CONTRACT) -> CheckedSales:
-    """Load all sales files in ``landing`` as one table, narrow its types and check it against ``contract``."""
-    parsed = read_deliveries(spark, landing, SALES_LAYOUT)
-    lines = materialize(parsed.select(*SALES_FIELDS, F.col(BAD_LINE).isNotNull().alias("malformed")))
-    sales = lines.where(~F.col("malformed")).drop("malformed")
-    narrowed = narrow(sales)
+    """Load all sales files in ``landing`` as one table, narrow its types and check it against ``contract``.
+
+    The extremes and the counts of all row rules come from the load itself. Only duplicates take another pass.
+    """
+    declared = require_columns(literal_table(spark, [], SALES_LAYOUT.schema), contract.types)
+    rules, well_formed = row_rules(declared, contract), F.col(BAD_LINE).isNull()
+    measures = type_choices(declared), *(F.count_if(well_formed & broken) for _, _, broken in rules)
+    lines, malformed, (choices, *counts) = load_deliveries(spark, landing, SALES_LAYOUT, *measures)
+
+    sales = lines.where(well_formed).select(SALES_FIELDS)
+    types = {choice.column_name: choice.narrow_type for choice in choices}
     findings = [
-        ("malformed", WHOLE_ROW, lines.where("malformed").count()),
-        *count_violations(sales, contract, narrowed.types).collect(),
+        ("malformed", WHOLE_ROW, malformed),
+        *type_findings(sales, contract, types),
+        *((rule, name, count) for (rule, name, _), count in zip(rules, counts, strict=True)),
     ]
-    return CheckedSales(gate_report(spark, findings), narrowed.table)
+    if contract.check_duplicates:
+        findings += count_violations(sales, Contract(check_missing=False)).collect()
+    return CheckedSales(gate_report(spark, findings), convert(sales, types))
 
 
 def checked_ingest(

@@ -6,26 +6,26 @@ shape: each line is read whole, tested against a strict grammar, and only then s
 A line that fails keeps its exact text in ``bad_line``. So does every line of a file that does not start with
 the declared header, since its columns could mean anything.
 
-Spark's CSV reader drops lines of white space and cuts others short, so the files are read as text. One light pass
-checks the headers, and a second parses the lines.
+Spark's CSV reader drops lines of white space and cuts others short, so the files are read as text. A lazy
+read checks the headers in a light pass of its own; a load opens each file once and checks them on its copy.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgrid.functions.numeric import total
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME, MONTH, PRICE, SHOP, UNITS
 from tillgrid.operators.duplicates import COPIES, repeat_rows
-from tillgrid.session import with_settings
-from tillgrid.sizing import most_tasks
 from tillgrid.sources.csv import unless_missing
-from tillgrid.sources.workspace import materialize
+from tillgrid.sources.listing import FILE, batched_listing, list_files
+from tillgrid.sources.workspace import materialize, materialize_measured
 
 FILE_ID = "file_id"
 LINE_NO = "line_no"
@@ -52,6 +52,10 @@ class Layout:
     def header(self) -> str:
         return ",".join(self.fields)
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
+
     @property
     def grammar(self) -> str:
         """A regular expression for a well-formed line, with one group per field."""
@@ -101,11 +105,6 @@ def _unquote(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager:
-    """While in effect, Spark lists many delivery folders per task instead of starting a task for each."""
-    return with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": most_tasks(spark)})
-
-
 def _file_id(path: str) -> Column:
     return F.substring_index(F.substring_index(path, f"/{FILE_ID}=", -1), "/", 1).try_cast("bigint").alias(FILE_ID)
 
@@ -116,26 +115,46 @@ def _located(text: DataFrame) -> DataFrame:
     return text.select(
         _file_id("_metadata.file_path"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias(LINE),
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias(FILE),
         F.col("_metadata.file_block_start").alias("split"),
     )
 
 
-def parse_deliveries(raw: DataFrame, layout: Layout, with_position: bool = False) -> DataFrame:
-    """The rows of ``read_deliveries`` from the raw lines of whole files, such as a batch of ``stream_deliveries``."""
-    numbered = raw.withColumn("row", F.monotonically_increasing_id())
-    is_header, opening_row = F.col(LINE) == layout.header, F.when(F.col("split") == 0, F.col("row"))
-    headed = F.min(opening_row).eqNullSafe(F.min(F.when(is_header, opening_row)))
-    checked = numbered.groupBy(FILE_ID, "file").agg(
-        (~headed).alias("refused"), (F.count_if(is_header) - headed.cast("int")).alias(COPIES)
+def _raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    with batched_listing(spark):
+        return _located(spark.read.options(**_WHOLE_LINES).format("text").load(paths))
+
+
+def _numbered(raw: DataFrame, layout: Layout) -> DataFrame:
+    is_header = F.col(LINE) == layout.header
+    is_data = ~is_header & (F.col(LINE) != "")
+    return raw.withColumns({"row": F.monotonically_increasing_id(), "is_header": is_header, "is_data": is_data})
+
+
+def _odd_files(numbered: DataFrame) -> DataFrame:
+    """The files that are ``refused`` for their first line, or hold further copies of the header."""
+    opening_row = F.when(F.col("split") == 0, F.col("row"))
+    headed = F.min(opening_row).eqNullSafe(F.min(F.when(F.col("is_header"), opening_row)))
+    checked = numbered.groupBy(FILE_ID, FILE).agg(
+        (~headed).alias("refused"), (F.count_if("is_header") - headed.cast("int")).alias(COPIES)
     )
-    odd_files = materialize(checked.where(F.col("refused") | (F.col(COPIES) > 0)))
+    return checked.where(F.col("refused") | (F.col(COPIES) > 0))
+
 
-    lines = numbered.where(~is_header & (F.col(LINE) != "")).join(odd_files.select("file", "refused"), "file", "left")
+def _data_lines(numbered: DataFrame, odd_files: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that are neither empty nor open their file as its header, each with whether it is ``readable``."""
+    lines = numbered.where("is_data").join(odd_files.select(FILE, "refused"), FILE, "left")
     # Lines like the header have all been skipped. Those that do not open their file come back, to count as malformed.
-    lines = lines.unionByName(repeat_rows(odd_files).withColumn(LINE, F.lit(layout.header)), allowMissingColumns=True)
-    position = F.struct(F.length("file").alias("name_length"), "file", "split", "row").alias(POSITION)
-    parsed = parse_lines(lines, layout, ~F.col("refused").eqNullSafe(True))
+    repeats = repeat_rows(odd_files).withColumns({LINE: F.lit(layout.header), "readable": F.lit(False)})
+    readable = ~F.col("refused").eqNullSafe(True)
+    return lines.withColumn("readable", readable).unionByName(repeats, allowMissingColumns=True)
+
+
+def parse_deliveries(raw: DataFrame, layout: Layout, with_position: bool = False) -> DataFrame:
+    """The rows of ``read_deliveries`` from the raw lines of whole files, such as a batch of ``stream_deliveries``."""
+    numbered = _numbered(raw, layout)
+    parsed = parse_lines(_data_lines(numbered, materialize(_odd_files(numbered)), layout), layout, F.col("readable"))
+    position = F.struct(F.length(FILE).alias("name_length"), FILE, "split", "row").alias(POSITION)
     return parsed.select(FILE_ID, LINE, *([position] if with_position else []), *layout.fields, BAD_LINE)
 
 
@@ -145,9 +164,38 @@ def read_deliveries(spark: SparkSession, landing: str, layout: Layout, with_posi
     Headers and empty lines are skipped, and large files are split over many tasks. ``with_position`` adds
     a ``position`` that sorts the well-formed lines of one delivery in their written order.
     """
-    with batched_listing(spark):
-        raw = _located(spark.read.options(**_WHOLE_LINES).format("text").load(landing))
-    return parse_deliveries(raw, layout, with_position)
+    return parse_deliveries(_raw_lines(spark, landing), layout, with_position)
+
+
+class Load(NamedTuple):
+    """Stored ``lines``, each with its ``file``, the number of ``malformed`` ones, and the values of some measures."""
+
+    lines: DataFrame
+    malformed: int
+    measured: list
+
+
+def load_deliveries(spark: SparkSession, paths: str | list[str], layout: Layout, *measures: Column) -> Load:
+    """Like ``read_deliveries``, for a folder or for chosen files, which are read once into a columnar copy.
+
+    ``measures`` are aggregates that pass over malformed lines. They are taken while the copy is written, and
+    need a scan of their own only if a file turns out to lack the header.
+    """
+    parsed = parse_lines(_numbered(_raw_lines(spark, paths), layout), layout)
+    is_bad, readable = F.col(BAD_LINE).isNotNull(), F.col("readable")
+    copy, (malformed, *measured) = materialize_measured(parsed, F.count_if(is_bad & F.col("is_data")), *measures)
+    odd_files, (refused, headers) = materialize_measured(_odd_files(copy), F.count_if("refused"), total(COPIES))
+    lines = _data_lines(copy, odd_files, layout).select(
+        FILE_ID,
+        FILE,
+        LINE,
+        *(F.when(readable, F.col(name)).alias(name) for name in layout.fields),
+        F.when(readable, F.col(BAD_LINE)).otherwise(F.col(LINE)).alias(BAD_LINE),
+    )
+    if not refused:
+        return Load(lines, malformed + headers, measured)
+    malformed, *measured = lines.agg(F.count_if(is_bad), *measures).first()
+    return Load(lines, malformed, measured)
 
 
 def stream_deliveries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -160,7 +208,5 @@ def stream_deliveries(spark: SparkSession, landing: str, files_per_batch: int |
 
 
 def list_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """The ``file_id`` of every delivery in ``landing``, also of those without data lines. Opens no file."""
-    with batched_listing(spark):
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return found.select(_file_id("path")).distinct()
+    """The listing of ``landing`` with each file's ``file_id``, null outside a delivery's folder. Opens no file."""
+    return list_files(spark, landing).select(_file_id(FILE), "*")

@@ -14,11 +14,11 @@ from tillgrid.sources.deliveries import (
     FILE_ID,
     LINE,
     SALES_LAYOUT,
-    batched_listing,
     parse_deliveries,
     parse_lines,
     stream_deliveries,
 )
+from tillgrid.sources.listing import batched_listing
 from tillgrid.sources.store import Batch, StoredTable
 from tillgrid.sources.workspace import literal_table, output_folder
 from tillgrid.streaming.batches import batch_writer, run_available
