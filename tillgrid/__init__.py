@@ -15,7 +15,8 @@ from tillgrid.operators.totals import sum_by_cell
 from tillgrid.operators.validation import count_violations, screen_rows, validate
 from tillgrid.plans.csv_job import panel_from_csv
 from tillgrid.session import get_session
-from tillgrid.sources.csv import infer_csv, read_csv
+from tillgrid.sources.csv import read_csv
+from tillgrid.sources.inference import infer_csv
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import Inputs
 

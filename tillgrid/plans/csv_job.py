@@ -30,7 +30,8 @@ from tillgrid.plans.inputs import stack_reports
 from tillgrid.plans.panel import panel_table
 from tillgrid.session import in_parallel
 from tillgrid.sources import files
-from tillgrid.sources.csv import infer_numbers, load_csv
+from tillgrid.sources.csv import load_csv
+from tillgrid.sources.inference import infer_numbers
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import Inputs
 
@@ -53,8 +54,8 @@ _NAMES = {SHOP_NAME, ITEM_NAME, CATEGORY_NAME}
 def load_csv_inputs(spark: SparkSession, folder: str, multi_line_items: bool = False) -> Inputs:
     """The five inputs in ``folder``: ids as 64-bit integers, amounts as doubles, and other numbers as inferred.
 
-    A file whose fields may hold line breaks has to be read by one task. That is always allowed for the short lists
-    of shops and categories, but for the growing catalog only with ``multi_line_items``.
+    Line breaks inside fields cost a large file further passes. They are always allowed in the short lists of shops
+    and categories, but in the growing catalog only with ``multi_line_items``.
     """
     multi_line = {"shops": True, "item_categories": True, "item_catalog": multi_line_items}
 

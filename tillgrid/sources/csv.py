@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tillgrid.errors import WrongTypeError
 from tillgrid.functions.columns import named
+from tillgrid.session import log
+from tillgrid.sizing import fits_one_split, split_bytes
+from tillgrid.sources.listing import FILE, list_files
+from tillgrid.sources.records import split_records
 from tillgrid.sources.workspace import materialize
 
 DIALECT = {
@@ -22,7 +26,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 MISSING_MARKERS = ["", "NA"]
-_NUMBER = r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
 
 # A Unicode noncharacter. With it as the null marker only an empty unquoted field is null, and "" stays text.
 _NO_MARKER = "\uffff"
@@ -33,9 +36,34 @@ def unless_missing(field: Column) -> Column:
     return F.when(~field.isin(MISSING_MARKERS), field)
 
 
-def infer_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV file or folder of unknown layout. Inferring the types costs one more pass over it."""
-    return spark.read.options(**DIALECT).csv(path, inferSchema=True, nullValue="NA", multiLine=multi_line)
+def read_fields(
+    spark: SparkSession, paths: str | list[str], multi_line: bool = False, check_headers: bool = True
+) -> DataFrame:
+    """The fields of CSV files that share a header, as text. A wrong field count or another header stops the read.
+
+    ``multi_line`` allows line breaks inside quotes. A file that is larger than a split is then first cut into
+    records, which takes a copy of it but keeps all tasks at work.
+    """
+    options = {**DIALECT, "nullValue": _NO_MARKER, "mode": "FAILFAST"}
+    fields = spark.read.options(**options).csv(paths, multiLine=multi_line, enforceSchema=not check_headers)
+    if not multi_line or fits_one_split(fields) or not _has_large_file(spark, paths):
+        return fields
+    if (records := split_records(spark, paths)) is None:
+        log.warning("stray or unclosed quotes in %s: each file has to be read by one task", paths)
+        return fields
+
+    places = [f"field_{position}" for position in range(len(fields.columns))]
+    schema = ", ".join(f"{place} string" for place in places)
+    parsed = records.withColumn("fields", F.from_csv("record", schema, options | {"header": False}))
+    values = [F.col("fields")[place] for place in places]
+    is_expected = F.lower(F.concat_ws(",", *values)) == F.lower(F.lit(",".join(fields.columns).removeprefix("\ufeff")))
+    complaint = F.raise_error(F.format_string("the header of %s differs from that of the other files", FILE))
+    is_data = F.when(~F.col("is_header"), True).when(is_expected | (not check_headers), False).otherwise(complaint)
+    return parsed.where(is_data).select(values).toDF(*fields.columns)
+
+
+def _has_large_file(spark: SparkSession, paths: str | list[str]) -> bool:
+    return not list_files(spark, paths).where(F.col("length") > split_bytes(spark)).isEmpty()
 
 
 def read_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], multi_line: bool = False) -> DataFrame:
@@ -43,11 +71,9 @@ def read_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], m
 
     Columns in ``numeric_types`` get that Spark type, with empty and NA as null; the others stay text,
     unchanged. A wrong field count or a field that is no number stops the read. ``multi_line`` allows
-    line breaks inside quotes, at the price of one task per file.
+    line breaks inside quotes, as in ``read_fields``.
     """
-    text = spark.read.options(**DIALECT).csv(
-        path, nullValue=_NO_MARKER, multiLine=multi_line, mode="FAILFAST", enforceSchema=False
-    )
+    text = read_fields(spark, path, multi_line)
     return text.select(
         *(
             _strict_number(name, numeric_types[name.lower()]).alias(name.lower())
@@ -71,23 +97,6 @@ def load_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], m
         raise
 
 
-def infer_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give a numeric type to those of the text ``columns`` that hold numbers and otherwise only missing fields.
-
-    It is bigint where all are 64-bit integers, and else double. One pass over these columns decides for all.
-    """
-    if not columns:
-        return table
-
-    def inferred_type(field: Column) -> Column:
-        is_integer = F.when(field.isNotNull(), field.try_cast("bigint").isNotNull())
-        return F.when(F.bool_and(is_integer), "bigint").when(F.bool_and(field.rlike(_NUMBER)), "double")
-
-    fields = {name: unless_missing(named(name)) for name in columns}
-    types = table.agg(*map(inferred_type, fields.values())).first()
-    return table.withColumns({name: fields[name].cast(kind) for name, kind in zip(columns, types, strict=True) if kind})
-
-
 def _strict_number(name: str, spark_type: str) -> Column:
     field = unless_missing(named(name))
     complaint = F.format_string("column '%s' must be %s but holds '%s'", F.lit(name), F.lit(spark_type), field)
