@@ -48,6 +48,21 @@ class Contract:
             raise ValueError(f"unknown rules: {sorted(unknown)}")
         return replace(self, **{"check_negative": self.forbids_negatives, **dict(switches[rule] for rule in rules)})
 
+    def beyond(self, other: Contract) -> Contract:
+        """Only those rules about values that a table may break although it keeps ``other``."""
+
+        def is_tighter(name: str, bounds: Range) -> bool:
+            (low, high), (kept_low, kept_high) = bounds, other.ranges.get(name, (None, None))
+            raises_low = low is not None and (kept_low is None or low > kept_low)
+            return raises_low or (high is not None and (kept_high is None or high < kept_high))
+
+        return Contract(
+            ranges={name: bounds for name, bounds in self.ranges.items() if is_tighter(name, bounds)},
+            check_negative=self.forbids_negatives and not other.forbids_negatives,
+            check_missing=self.check_missing and not other.check_missing,
+            check_duplicates=self.check_duplicates and not other.check_duplicates,
+        )
+
     def with_id_limit(self, column: str, largest: int | None) -> Contract:
         """This contract with ``column`` running from 0 to ``largest``, in the narrowest type that allows that."""
         fitting = (name for name, kind in INTEGER_TYPES.items() if largest is not None and largest < kind.high)
@@ -61,7 +76,10 @@ class Contract:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Contract:
         """Read a saved or hand-written JSON file. Fields that it lacks keep their defaults."""
-        saved = json.loads(files.read_text(spark, path))
+        return cls.from_json(json.loads(files.read_text(spark, path)))
+
+    @classmethod
+    def from_json(cls, saved: Mapping) -> Contract:
         return cls(**{**saved, "ranges": {name: tuple(bounds) for name, bounds in saved.get("ranges", {}).items()}})
 
 

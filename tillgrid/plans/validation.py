@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from tillgrid.sources.workspace import literal_table, output_folder
 # Raw sales still have their wide storage types, so only their values are judged.
 RAW_SALES_CONTRACT = SALES_CONTRACT.without("type")
 
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+SCREENING_COLUMNS = ["outcome", "reason", "column_name"]
+
 
 def validation_report(spark: SparkSession, tables: str, contract: Contract = RAW_SALES_CONTRACT) -> DataFrame:
     """Count how often the raw sales break each rule of the contract."""
@@ -54,7 +58,24 @@ def screened_sales_table(spark: SparkSession, output: str) -> StoredTable:
 
 def accepted_sales(spark: SparkSession, output: str) -> DataFrame:
     """The rows that ``sales_quarantine`` accepted."""
-    return screened_sales_table(spark, output).read(["accepted"]).drop("outcome", "reason", "column_name")
+    return screened_sales_table(spark, output).read([ACCEPTED]).drop(*SCREENING_COLUMNS)
+
+
+def contract_in_force(screened: StoredTable) -> Contract:
+    """The contract under which the screened sales are split."""
+    if (recorded := screened.fact("contract")) is None:
+        raise FileNotFoundError(f"no contract is recorded at {screened.path}; split the sales first")
+    return Contract.from_json(recorded)
+
+
+def with_outcome(screened: DataFrame) -> DataFrame:
+    return screened.withColumn("outcome", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINE))
+
+
+def split_sales(screened: StoredTable, sales: DataFrame, contract: Contract) -> None:
+    """Make ``screened`` hold ``sales``, split by the value rules of ``contract``, and record that contract."""
+    facts = {"contract": asdict(contract), "revision": None}
+    screened.overwrite(with_outcome(screen_rows(sales, contract)), facts=facts)
 
 
 def sales_quarantine(
@@ -66,11 +87,9 @@ def sales_quarantine(
     By default the sales must keep the declared contract, with item ids up to the catalog's largest.
     """
     contract = contract or catalog_contract(read_table(spark, tables, "item_catalog"))
-    screened = screen_rows(read_sales(spark, tables), contract)
-    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     table = screened_sales_table(spark, output_folder(spark, output))
-    table.overwrite(screened.withColumn("outcome", outcome))
-    return table.read(["quarantine"]).drop("outcome")
+    split_sales(table, read_sales(spark, tables), contract.without("type"))
+    return table.read([QUARANTINE]).drop("outcome")
 
 
 def check_arrivals(sales: DataFrame, contract: Contract) -> DataFrame:
