@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,15 @@ from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import cached, output_folder
 
 
+def latest_entries(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each item with the ``columns`` of its latest delivered line, as the struct ``entry``."""
+    return changes.groupBy(ITEM).agg(F.max_by(F.struct(*columns), F.struct(FILE_ID, POSITION)).alias("entry"))
+
+
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """``catalog`` with each item's latest line of ``changes`` in its place, and a ``status`` for every item."""
     entry = F.struct(ITEM_NAME, CATEGORY)
-    latest = changes.groupBy(ITEM).agg(F.max_by(entry, F.struct(FILE_ID, POSITION)).alias("new"))
+    latest = latest_entries(changes, [ITEM_NAME, CATEGORY]).withColumnRenamed("entry", "new")
     old, new = F.col("old"), F.col("new")
     status = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     return (

@@ -23,13 +23,19 @@ DIMENSION_KEYS = {"item_catalog": ITEM, "item_categories": CATEGORY, "shops": SH
 
 
 def require_unique_keys(inputs: Inputs) -> None:
+    """``require_unique_ids`` for the three dimensions of ``inputs``."""
+    require_unique_ids(**{name: getattr(inputs, name) for name in DIMENSION_KEYS})
+
+
+def require_unique_ids(**dimensions: DataFrame) -> None:
     """Raise if a dimension lists an id twice, since a lookup would then multiply rows. Null ids match nothing."""
 
-    def repeated(name: str, key: str) -> DataFrame:
-        counts = require_columns(getattr(inputs, name), [key], name).dropna(subset=key).groupBy(key).count()
+    def repeated(name: str) -> DataFrame:
+        key = DIMENSION_KEYS[name]
+        counts = require_columns(dimensions[name], [key], name).dropna(subset=key).groupBy(key).count()
         return counts.where(F.col("count") > 1).select(F.lit(name), F.col(key).cast("string"))
 
-    offenders = reduce(DataFrame.union, (repeated(*entry) for entry in DIMENSION_KEYS.items())).toDF("table", "id")
+    offenders = reduce(DataFrame.union, map(repeated, dimensions)).toDF("table", "id")
     for name, value in offenders.orderBy("table", "id").take(1):
         key = DIMENSION_KEYS[name]
         raise BadValueError(f"{name} lists {key} {value} more than once", "duplicate", key)

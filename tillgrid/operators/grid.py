@@ -106,7 +106,13 @@ class Grid:
         columns = (f"item.{name}" for name in items.columns if name not in (MONTH, ITEM))
         return packed.where(F.col("item").isNotNull()).select(MONTH, ITEM, *columns, "by_shop")
 
-    def zero_fill(self, values: DataFrame, measures: Sequence[str], items: DataFrame | None = None) -> DataFrame:
+    def zero_fill(
+        self,
+        values: DataFrame,
+        measures: Sequence[str],
+        items: DataFrame | None = None,
+        spread: Callable[[DataFrame], DataFrame] = spread_by_month,
+    ) -> DataFrame:
         """Every cell with the ``measures`` of ``values``, which are 0 where that has no row.
 
         ``values`` has at most one row per cell. ``items`` lists each month's items, with any columns for
@@ -118,7 +124,7 @@ class Grid:
             return joined.withColumns({name: F.zeroifnull(name) for name in measures})
 
         entries = values.withColumn("entry", F.struct(*measures)).drop(*measures)
-        return self._unpack(self.pack(entries, items, spread_by_month), measures)
+        return self._unpack(self.pack(entries, items, spread), measures)
 
     def zero_fill_described(
         self, values: DataFrame, measures: Sequence[str], attributes: DataFrame, broadcast: bool, cells: int
