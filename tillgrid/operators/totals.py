@@ -36,12 +36,13 @@ def sum_by_cell(sales: DataFrame, *measures: Column) -> DataFrame:
     return rows.groupBy(CELL).agg(total(F.col(UNITS).cast("double")).alias(MONTHLY_UNITS), *measures)
 
 
-def sold_cells(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The panel in sparse form: the clipped ``target`` of each history cell that has sales rows.
+def sold_cells(sales: DataFrame, spec: PanelSpec = DEFAULT_SPEC, *measures: Column) -> DataFrame:
+    """The panel in sparse form: the clipped ``target``, and any ``measures``, of each history cell with sales rows.
 
     Every other cell holds 0, so most statistics of the panel follow from these rows and the size of each
     month, without expanding the grid.
     """
     if not spec.clip_low <= 0 <= spec.clip_high:
         raise ValueError("unsold cells can only be left out if the clip bounds include 0")
-    return sum_by_cell(sales_history(sales, spec)).select(*CELL, clipped(MONTHLY_UNITS, spec).alias(TARGET))
+    totals = sum_by_cell(sales_history(sales, spec), *measures)
+    return totals.withColumn(MONTHLY_UNITS, clipped(MONTHLY_UNITS, spec)).withColumnRenamed(MONTHLY_UNITS, TARGET)
