@@ -19,6 +19,7 @@ WITH_SIZE_CHECKS = [
     "baseline_backtest",
     "panel_late_refresh",
     "item_code_book_extend",
+    "panel_feature_table",
 ]
 
 

@@ -24,8 +24,12 @@ _OPTIONS = {
     "landing": "--landing",
     "output": "--output",
     "contract": "--contract",
+    "previous_contract": "--previous-contract",
     "spec": "--scoring-month or --clip",
     "end_of_stream": "--end-of-stream",
+    "multi_line": "--multi-line",
+    "refuse_negatives": "--refuse-negatives",
+    "allow_removals": "--allow-removals",
 }
 
 
@@ -59,8 +63,8 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     arguments, spark = _job_arguments(options), get_session()
-    if options.contract:
-        arguments["contract"] = _contract(spark, options)
+    for name in arguments.keys() & {"contract", "previous_contract"}:
+        arguments[name] = Contract.load(spark, arguments[name])
     result = JOBS[options.job](spark, **arguments)
     if options.result:
         result.write.parquet(options.result)
@@ -100,6 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("tables", nargs="?", help="folder of the input tables")
     command.add_argument("--landing", help="folder in which CSV deliveries or Parquet files of sales arrive")
     command.add_argument("--end-of-stream", action="store_true", help="no more sales will land, so close all months")
+    command.add_argument("--previous-contract", help="JSON file of the contract that --contract revises")
+    command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+    command.add_argument("--refuse-negatives", action="store_true", help="load nothing if a number is negative")
+    command.add_argument("--allow-removals", action="store_true", help="sales that were totalled may have been deleted")
     command.add_argument("--output", help="folder for the tables and models that the job keeps")
     command.add_argument("--result", help="new folder for the result as Parquet; otherwise its top is shown")
     command.set_defaults(action=_run_job)

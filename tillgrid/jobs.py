@@ -11,10 +11,14 @@ from tillgrid.forecasting.probability import sale_probability
 from tillgrid.forecasting.smoothing import intermittent_forecast, smoothed_forecast
 from tillgrid.maintenance.aliases import shop_alias_merge
 from tillgrid.maintenance.catalog import item_catalog_upsert
+from tillgrid.maintenance.categories import panel_recategorize
 from tillgrid.maintenance.codes import item_code_book_extend
 from tillgrid.maintenance.panel import panel_late_refresh, panel_month_rollover
+from tillgrid.maintenance.revision import contract_revision_rollout
 from tillgrid.maintenance.totals import monthly_totals_upsert
 from tillgrid.plans.delivery_gate import delivery_gate
+from tillgrid.plans.evolving import evolving_csv_ingest
+from tillgrid.plans.features import panel_feature_table
 from tillgrid.plans.ingest import checked_ingest, csv_type_inference, item_csv_scan, sales_csv_scan
 from tillgrid.plans.inputs import column_profile, footprint_report, narrow_input_tables
 from tillgrid.plans.panel import (
@@ -36,6 +40,7 @@ from tillgrid.plans.validation import (
     validation_report,
 )
 from tillgrid.reports.coverage import history_span, pair_history_gaps, period_coverage, scoring_cold_start
+from tillgrid.reports.drift import scoring_drift_report
 from tillgrid.reports.estimates import approx_active_pairs, approx_grid_size, approx_heavy_items, approx_range_bounds
 from tillgrid.reports.quality import float_narrowing_loss, orphan_keys, price_outliers, quality_by_shop_month
 from tillgrid.reports.revenue import (
@@ -61,6 +66,7 @@ JOBS = {
         period_grid,
         unclipped_panel,
         lagged_panel,
+        panel_feature_table,
         enrich_sales,
         item_category_levels,
         label_encode_keys,
@@ -77,6 +83,7 @@ JOBS = {
         csv_type_inference,
         checked_ingest,
         delivery_gate,
+        evolving_csv_ingest,
         price_demand_correlation,
         category_revenue_rollup,
         city_monthly_sales,
@@ -87,6 +94,7 @@ JOBS = {
         period_coverage,
         history_span,
         scoring_cold_start,
+        scoring_drift_report,
         pair_history_gaps,
         approx_grid_size,
         approx_active_pairs,
@@ -100,8 +108,10 @@ JOBS = {
         panel_late_refresh,
         panel_month_rollover,
         item_catalog_upsert,
+        panel_recategorize,
         item_code_book_extend,
         shop_alias_merge,
+        contract_revision_rollout,
         stream_csv_ingest,
         stream_monthly_totals,
         stream_panel_cells,
