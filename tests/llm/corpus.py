@@ -21,6 +21,8 @@ SYLLABLES = {
 # Names that the operators use for their results and working columns.
 CLASHING = """doc row key hash count size line lines number score kept rule verdict host path bucket root leader matches
 license terms coverage decoded piece_ids lang_pred ambiguous predicted n_words removed segment tokens windows""".split()
+# The Thue-Morse word and its complement, which have the same polynomial hash modulo 2 ** 64 for every odd base.
+TWIN_WORDS = ["".join(letters[at.bit_count() % 2] for at in range(2048)) for letters in ("ab", "ba")]
 
 
 def words(seed, count: int, language: str = "aa") -> list[str]:

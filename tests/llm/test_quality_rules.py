@@ -1,11 +1,13 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import in_id_order, plain_words, prose, table
+from tests.llm.corpus import TWIN_WORDS, in_id_order, plain_words, prose, table
 from tillgrid.llm import quantiles
 from tillgrid.llm.quality_rules import BASE_COUNTS, drop_low_quality, judge_quality
 from tillgrid.llm.queries import quality_verdicts
@@ -24,6 +26,40 @@ def base_by_brute_force(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def kept_by_brute_force(docs: list[dict]) -> list[bool]:
+    """Sort every group's values for its quartiles, and round those to the middle of their sketch bucket."""
+    limits = [(0.3, "<>"), (0.03, "<"), (0.03, ">"), (0.01, ">"), (0.06, ">"), (0.12, ">")]
+
+    def measures(text: str) -> list[float | None]:
+        n_words, characters, symbols, _, repeats, _ = base_by_brute_force(text)
+        letters, lines = sum(map(str.isalpha, text)), [line for line in text.split("\n") if plain_words(line)]
+        in_lines = sum(map(len, lines))
+        ratios = [(characters, n_words), (letters, characters), (sum(map(str.isupper, text)), letters)]
+        ratios += [(symbols, characters), (in_lines - sum(map(len, set(lines))), in_lines), (repeats, n_words)]
+        return [part / whole if whole else None for part, whole in ratios]
+
+    def quartile(values: list[float], share: float) -> float:
+        value, growth = values[math.ceil(share * len(values)) - 1], 1.005 / 0.995
+        return value and growth ** math.ceil(math.log(value, growth)) * 2 / (growth + 1)
+
+    measured = [([(doc["lang"], doc["source"]), (doc["lang"],), ()], measures(doc["text"])) for doc in docs]
+    seen = defaultdict(list)
+    for groups, values in measured:
+        for group, (rule, value) in product(groups, enumerate(values)):
+            seen[group, rule] += [value] * (value is not None)
+
+    def fails(groups: list[tuple], rule: int, value: float | None) -> bool:
+        values = sorted(next(seen[group, rule] for group in groups if len(seen[group, rule]) >= 50 or not group))
+        (spread, sides), low, high = limits[rule], quartile(values, 0.25), quartile(values, 0.75)
+        reach = 3 * max(high - low, spread)
+        return value is not None and (("<" in sides and value < low - reach) or (">" in sides and value > high + reach))
+
+    return [
+        not base_by_brute_force(doc["text"])[-1] and not any(fails(groups, *judged) for judged in enumerate(values))
+        for doc, (groups, values) in zip(docs, measured, strict=True)
+    ]
+
+
 def base_of(row) -> tuple:
     return *(row[name] for name in BASE_COUNTS), row.base_failed
 
@@ -46,6 +82,7 @@ def test_counts_equal_brute_force_on_odd_rows(spark):
     chance = random.Random(0)
     texts = [None, "", " \n\n \n ", "a a a a", "x\r\nx\nx", prose(1, 49), prose(1, 50), prose(2, 200_000)]
     texts += [f"{prose(1, 50)} {prose(2, 25)} {prose(2, 25)}", f"{prose(1, 49)} {prose(2, 25)} {prose(2, 25)}"]
+    texts.append("x y {} x y {}".format(*TWIN_WORDS))
     texts += ["".join(chance.choices("aA😀#< \n\t\xa0\0", k=200)) for _ in range(40)]
     docs = table(spark, [(at, text, None, None) for at, text in enumerate(texts)], GROUPED)
     result = in_id_order(judge_quality(docs))
@@ -75,9 +112,10 @@ def test_dropping_keeps_columns_and_repeated_rows(spark):
 
 
 def test_query_counts_right_and_separates_the_labels(spark, medium_tables):
-    texts = pq.read_table(f"{medium_tables}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    docs = pq.read_table(f"{medium_tables}/documents.parquet").sort_by("doc_id").to_pylist()
     result = in_id_order(quality_verdicts(spark, medium_tables))
-    assert list(map(base_of, result)) == list(map(base_by_brute_force, texts))
+    assert list(map(base_of, result)) == [base_by_brute_force(doc["text"]) for doc in docs]
+    assert [row.kept for row in result] == kept_by_brute_force(docs)
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()}
     for label in 0, 1:
         judged = [row.kept for row in result if labels.get(row.doc_id) == label and not row.base_failed]

@@ -1,9 +1,10 @@
+from itertools import product
 from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import plain_words
+from tests.llm.corpus import TWIN_WORDS, plain_words
 from tillgrid.llm.words import NOT_WHITE_SPACE, PROSE, Alphabet, window_hashes
 
 PLAIN = Alphabet(NOT_WHITE_SPACE)
@@ -43,3 +44,12 @@ def test_windows_depend_on_order_and_need_enough_words():
     hashes = window_hashes(PLAIN.words("a b a b").hashes, 2).tolist()
     assert hashes[0] == hashes[2] != hashes[1]
     assert len(window_hashes(PLAIN.words("a b").hashes, 3)) == 0
+
+
+def test_words_that_fool_every_polynomial_hash_differ():
+    assert len(set(PLAIN.words(" ".join(TWIN_WORDS)).hashes.tolist())) == 2
+
+
+def test_all_short_words_of_a_small_alphabet_differ():
+    every_word = ["".join(letters) for size in range(1, 9) for letters in product("abcd", repeat=size)]
+    assert len(set(PLAIN.words(" ".join(every_word)).hashes.tolist())) == len(every_word)

@@ -13,7 +13,8 @@ import regex
 # A long text is read in blocks of about this many characters, which bounds the working arrays.
 BLOCK_CHARACTERS = 1 << 15
 
-_RADIX = 0x9E3779B97F4A7C15
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_CODE_BITS = 21
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -25,7 +26,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def odd_constants(count: int) -> np.ndarray:
     """Fixed, random-looking odd multipliers."""
-    return mix(np.arange(1, count + 1, dtype=np.uint64) * _RADIX) | 1
+    return mix(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN_RATIO) | 1
 
 
 _WINDOW_WEIGHTS = odd_constants(256)
@@ -55,12 +56,6 @@ def character_classes(*patterns: str) -> np.ndarray:
     return classes
 
 
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The radix to the powers 1, 2, ... and to the powers 0, -1, ..., modulo ``2 ** 64``."""
-    rising, falling = (np.full(count, pow(_RADIX, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
-    return rising, falling * _RADIX
-
-
 class Words(NamedTuple):
     """The words of one text: a 64-bit hash of each, and where it starts and ends, in characters."""
 
@@ -91,10 +86,6 @@ class Alphabet:
     def _rest_of_word(self) -> regex.Pattern:
         return regex.compile(f"{self.in_word}*")
 
-    @cached_property
-    def _block_powers(self) -> tuple[np.ndarray, np.ndarray]:
-        return _powers(2 * BLOCK_CHARACTERS)
-
     def codes(self, text: str) -> np.ndarray:
         """A positive number for each character in a word, and 0 for any other."""
         return self._codes.take(code_points(text))
@@ -114,11 +105,11 @@ class Alphabet:
         inside = codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        # One polynomial spans the block. Each word's part of it is then shifted back to a common exponent.
-        rising, falling = self._block_powers
-        if len(codes) > len(rising):
-            rising, falling = _powers(len(codes))
-        sums = np.add.reduceat(codes * rising[: len(codes)], starts) * falling.take(starts)
+        # Each character is scrambled with its place in the word. A polynomial would give whole families one hash.
+        characters, lengths = codes[inside], ends - starts
+        firsts = lengths.cumsum() - lengths
+        places = np.arange(len(characters)) - firsts.repeat(lengths)
+        sums = np.add.reduceat(mix((places << _CODE_BITS | characters).view(np.uint64)), firsts)
         return Words(mix(sums), starts + offset, ends + offset)
 
 
