@@ -1,3 +1,5 @@
+import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -55,6 +57,56 @@ def test_edits_lower_the_coverage_and_scrambling_ends_it():
     assert SCAN(" ".join(sorted(words)))[0] is None
 
 
+@pytest.mark.parametrize("inserted", [60, 80, 200, 20_000])
+def test_a_license_is_whole_however_much_stands_between_its_paragraphs(inserted):
+    paragraphs = re.split(r"(?<=[:.])\n", MIT)
+    interrupted = f"\n{prose(0, inserted)}. All rights reserved.\n".join(paragraphs)
+    text = f"Get a copy of this software. {prose(1, 99)} {interrupted} {prose(2, 99)} {interrupted} {MIT}"
+    name, _, coverage, matches = SCAN(text)
+    assert (len(paragraphs), name, coverage, len(matches)) == (3, "MIT", 1.0, 7)
+    copies = [(share, f"{text[start:end]}.") for found, _, share, start, end in matches if found == "MIT"]
+    assert copies == [(1.0, interrupted), (1.0, interrupted), (1.0, MIT)]
+
+
+def longest_common_subsequence(text: list[str], template: list[str]) -> int:
+    lengths = [0] * (len(template) + 1)
+    for word in text:
+        before = list(lengths)
+        for at, other in enumerate(template):
+            lengths[at + 1] = before[at] + 1 if word == other else max(before[at + 1], lengths[at])
+    return lengths[-1]
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "Apache-2.0"])
+def test_edited_copies_reach_the_coverage_of_the_best_possible_alignment(name):
+    template = re.findall(r"\w+", next(template.text for template in TEMPLATES if template.license == name).lower())
+    for seed in range(40):
+        chance, edited = random.Random(seed), list(template)
+        for edit in range(chance.randint(1, 5)):
+            at = chance.randrange(40, len(edited))
+            edited[at : at + chance.randint(0, 3)] = prose(edit, chance.choice([0, 1, 5, 150])).split()
+        found, _, coverage, _ = SCAN(" ".join([prose(1, 50), *edited, prose(2, 50)]))
+        best = longest_common_subsequence(edited, template) / len(template)
+        assert found == name and best - 0.03 <= coverage <= best
+
+
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("Licensed under Creative Commons Attribution Non-Commercial 4.0", "CC-BY-NC-4.0"),
+        ("Licensed under Creative Commons Attribution-NoDerivs 4.0", "CC-BY-ND-4.0"),
+        ("Licensed under Creative Commons Attribution Pas d'Utilisation 4.0", None),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("Licensed under the GNU Library General Public License, version 2", "LGPL-2.0"),
+        ("Licensed under the GNU General Public License, v. 3", "GPL-3.0"),
+    ],
+)
+def test_a_word_among_the_key_words_makes_another_license(notice, expected):
+    assert SCAN(notice)[0] == expected
+
+
 def test_a_notice_needs_its_key_words():
     assert SCAN("Released under the MIT License.")[0] == "MIT"
     assert SCAN("MIT staff write much. That tool there is licensed under the Zlib License.")[0] is None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -70,24 +71,52 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
 
+_GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version {version} or any later version published by the Free Software Foundation"""
+
+_ARTISTIC = """The intent of this document is to state the conditions under which a Package may be copied, such that the
+Copyright Holder maintains some semblance of artistic control over the development of the package, while giving the
+users of the package the right to use and distribute the Package in a more-or-less customary fashion, plus the right to
+make reasonable modifications."""
+
+# The GNU licenses with the kind, version and date in their titles.
 _GNU_FAMILY = {
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
 }
+_GNU_WORDINGS = (
+    _GNU,
+    "Licensed under the GNU {kind} Public License, version {version}",
+    "GNU {kind} Public License, Version {version}, {date}",
+)
 
+# The Creative Commons licenses with their terms, and the spellings of their elements.
 _CREATIVE_COMMONS = {
-    "BY": ("Attribution", PERMISSIVE),
-    "BY-SA": ("Attribution-ShareAlike", COPYLEFT),
-    "BY-ND": ("Attribution-NoDerivatives", RESTRICTED),
-    "BY-NC": ("Attribution-NonCommercial", RESTRICTED),
-    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", RESTRICTED),
-    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", RESTRICTED),
+    "BY": PERMISSIVE,
+    "BY-SA": COPYLEFT,
+    "BY-ND": RESTRICTED,
+    "BY-NC": RESTRICTED,
+    "BY-NC-SA": RESTRICTED,
+    "BY-NC-ND": RESTRICTED,
+}
+_ELEMENTS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "No-Derivatives", "NoDerivs"],
+    "SA": ["ShareAlike", "Share-Alike"],
 }
 
-TEMPLATES = (
+
+def _titles(code: str) -> list[str]:
+    names = product(*map(_ELEMENTS.get, code.split("-")))
+    return [f"CC {code}", *(f"Creative Commons {'-'.join(name)}" for name in names)]
+
+
+_WORDINGS = (
     Template("MIT", PERMISSIVE, _MIT),
     Template("MIT", PERMISSIVE, "Licensed under the MIT License", "MIT License"),
     Template("ISC", PERMISSIVE, _ISC),
@@ -102,15 +131,26 @@ TEMPLATES = (
     Template("CC0-1.0", PERMISSIVE, "CC0 1.0 Universal", "CC0"),
     Template("MPL-2.0", COPYLEFT, _MOZILLA, "Mozilla"),
     Template("MPL-2.0", COPYLEFT, "Licensed under the Mozilla Public License, Version 2.0", "Mozilla 2"),
+    Template("Artistic-1.0", COPYLEFT, _ARTISTIC, "artistic"),
+    *(
+        Template(name, COPYLEFT, wording.format(kind=kind, version=version, date=date), f"GNU {kind} {version}")
+        for name, (kind, version, date) in _GNU_FAMILY.items()
+        for wording in _GNU_WORDINGS
+    ),
     *(
-        Template(name, COPYLEFT, wording.format(kind=kind, version=version), f"GNU {kind} {version}")
-        for name, (kind, version) in _GNU_FAMILY.items()
-        for wording in (_GNU, "Licensed under the GNU {kind} Public License, version {version}")
+        Template(f"GFDL-{version}", COPYLEFT, _GNU_DOCUMENTATION.format(version=version), f"Documentation {version}")
+        for version in ("1.2", "1.3")
     ),
     *(
         Template(f"CC-{code}-4.0", terms, f"Licensed under {title} 4.0", f"{title} 4")
-        for code, (name, terms) in _CREATIVE_COMMONS.items()
-        for title in (f"CC {code}", f"Creative Commons {name}")
+        for code, terms in _CREATIVE_COMMONS.items()
+        for title in _titles(code)
     ),
+)
+_TAGS = {wording.license: (wording.terms, f"SPDX-License-Identifier: {wording.license}") for wording in _WORDINGS}
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(Template(name, terms, tag, key_words=tag) for name, (terms, tag) in _TAGS.items()),
     Template("All-Rights-Reserved", RESTRICTED, "All rights reserved"),
 )

@@ -1,7 +1,8 @@
 """Finding license texts and notices by aligning templates with the passages that resemble them.
 
 Most documents lack the words of every template and cost one pass. In the others, a template's rarest words say
-where it could begin, and patience alignment measures how much of it is really there. Nothing is shuffled.
+where a copy in one piece could begin. For a copy that other text interrupts, at whatever length, the chain of the
+template's phrases sets the ends. Patience alignment measures how much of it is really there. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -9,15 +10,23 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillgrid.llm.alignment import patience_align
+from tillgrid.llm.alignment import Pair, longest_rising_chain, patience_align
 from tillgrid.llm.frames import annotate, text_of
 from tillgrid.llm.license_texts import TEMPLATES, Template
-from tillgrid.llm.words import PROSE
+from tillgrid.llm.words import PROSE, window_hashes
+
+# A template of up to this many words is a notice, which has to stand in one piece.
+NOTICE_WORDS = 24
+# Beyond a long interruption, a first or last piece of a copy is recognised by this many words in a row.
+PHRASE_WORDS = 3
+# An interruption counts against a match like this many missing words at most.
+INTERRUPTION_WORDS = 3
 
 _SCHEMA = """license string, terms string, coverage double,
     matches array<struct<license string, terms string, coverage double, start long, end long>>"""
@@ -28,9 +37,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``matches``, every passage that aligns with ``min_coverage`` of a template's words, in text order.
 
-    Case and punctuation do not count, and a match has a half-open span of characters. Where matches overlap,
-    the one with the most aligned and the fewest missing or inserted words stays; on a tie, the earlier template.
-    The document's ``license``, ``terms`` and ``coverage`` are those of its best match by the same measure.
+    Case and punctuation do not count, and a match has a half-open span of characters. It needs all key words of the
+    template, and no word may be inserted among them, since one such as "Non-Commercial" can reverse the terms.
+    Where matches share words, the one with the most aligned and the fewest missing or inserted ones stays; on a
+    tie, the earlier template. The document's ``license``, ``terms`` and ``coverage`` are those of its best match.
 
     A text without a match, such as a null or empty one, has null for the first two and a coverage of 0. Every row
     is scanned whole and on its own, so repeated rows stay and an empty table stays empty. Other columns pass
@@ -43,8 +53,7 @@ def scan_licenses(
 
 class _Match(NamedTuple):
     merit: int
-    first_word: int
-    last_word: int
+    aligned: list[int]
     coverage: float
     template: Template
 
@@ -61,23 +70,33 @@ class _Wording:
         self.counts = Counter(self.words)
         self.needed = math.ceil(round(min_coverage * len(self.words), 9))
         self.key_words = set(PROSE.words(template.key_words).hashes.tolist())
-        # How far a passage may reach beyond the template on each side.
+        # How far a passage reaches beyond the template on each side.
         self.slack = max(3, len(self.words) // 4)
         # A match cannot lack all of these: they are one more than it may lack. Rare and long words go first.
         by_rarity = np.lexsort((words.starts - words.ends, [self.counts[word] for word in self.words]))
         self.seeds = by_rarity[: len(self.words) - self.needed + 1].tolist()
+        phrases = window_hashes(words.hashes, PHRASE_WORDS).tolist() if len(self.words) > NOTICE_WORDS else []
+        occurrences = Counter(phrases)
+        self.phrases = {phrase: at for at, phrase in enumerate(phrases) if occurrences[phrase] == 1}
 
     def matches(self, hashes: np.ndarray) -> Iterator[_Match]:
-        for start in self._likely_starts(hashes):
-            begin = max(0, start - self.slack)
-            passage = hashes[begin : start + len(self.words) + self.slack].tolist()
+        in_one_piece = ((start, start) for start in self._likely_starts(hashes))
+        for first_start, last_start in chain(in_one_piece, self._interrupted_copies(hashes)):
+            begin = max(0, first_start - self.slack)
+            passage = hashes[begin : last_start + len(self.words) + self.slack].tolist()
             if (Counter(passage) & self.counts).total() < self.needed:
                 continue
             pairs = patience_align(passage, self.words)
-            if len(pairs) >= self.needed and self.key_words <= {self.words[at] for _, at in pairs}:
-                first, last = begin + pairs[0][0], begin + pairs[-1][0]
-                missing, inserted = len(self.words) - len(pairs), last + 1 - first - len(pairs)
-                yield _Match(len(pairs) - missing - inserted, first, last, len(pairs) / len(self.words), self.template)
+            if len(pairs) >= self.needed and self._keeps_key_words(pairs):
+                aligned, missing = [begin + at for at, _ in pairs], len(self.words) - len(pairs)
+                inserted = sum(min(after - before - 1, INTERRUPTION_WORDS) for before, after in pairwise(aligned))
+                yield _Match(len(pairs) - missing - inserted, aligned, len(pairs) / len(self.words), self.template)
+
+    def _keeps_key_words(self, pairs: list[Pair]) -> bool:
+        keys = [index for index, (_, at) in enumerate(pairs) if self.words[at] in self.key_words]
+        shifts = [in_text - in_template for in_text, in_template in pairs]
+        is_unbroken = all(shifts[a + 1] <= shifts[a] and shifts[b] <= shifts[b - 1] for a, b in pairwise(keys))
+        return is_unbroken and self.key_words == {self.words[pairs[index][1]] for index in keys}
 
     def _likely_starts(self, hashes: np.ndarray) -> Iterator[int]:
         """Where the seeds place the template's first word. Of starts close together, the one that most agree on."""
@@ -88,6 +107,23 @@ class _Wording:
                 tried.add(stretch)
                 yield start
 
+    def _interrupted_copies(self, hashes: np.ndarray) -> Iterator[Pair]:
+        """Where the first and the last phrase of a copy place the template's first word, if they disagree.
+
+        A copy may begin wherever the phrases found step back in the template, and lasts until they step back as far.
+        """
+        if not self.phrases:
+            return
+        windows = window_hashes(hashes, PHRASE_WORDS)
+        places = np.flatnonzero(np.isin(windows, np.array(list(self.phrases), np.uint64)))
+        found = list(zip(places.tolist(), map(self.phrases.get, windows[places].tolist()), strict=True))
+        for first, (_, opening) in enumerate(found):
+            if first == 0 or opening <= found[first - 1][1]:
+                end = next((index for index in range(first + 1, len(found)) if found[index][1] <= opening), len(found))
+                starts = [in_text - in_template for in_text, in_template in longest_rising_chain(found[first:end])]
+                if starts[-1] > starts[0] and len(starts) * PHRASE_WORDS >= self.needed:
+                    yield starts[0], starts[-1]
+
 
 class LicenseScanner:
     """Scans one text for all templates."""
@@ -101,14 +137,15 @@ class LicenseScanner:
 
     def __call__(self, text: str) -> tuple:
         words = PROSE.words(text)
-        present = [self._rows[word] for word in self._rows.keys() & words.hashes.tolist()]
-        possible = np.flatnonzero(self._counts[present].sum(axis=0) >= self._needed)
-        found = [match for index in possible for match in self._wordings[index].matches(words.hashes)]
+        present = self._rows.keys() & words.hashes.tolist()
+        enough = self._counts[[self._rows[word] for word in present]].sum(axis=0) >= self._needed
+        possible = [wording for wording in compress(self._wordings, enough.tolist()) if wording.key_words <= present]
+        found = [match for wording in possible for match in wording.matches(words.hashes)]
 
         taken, kept = np.zeros(len(words.hashes), bool), []
-        for _, first, last, coverage, template in sorted(found, key=lambda match: -match.merit):
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                kept.append((template.license, template.terms, coverage, words.starts[first], words.ends[last]))
+        for _, aligned, coverage, (name, terms, *_) in sorted(found, key=lambda match: -match.merit):
+            if not taken[aligned].any():
+                taken[aligned] = True
+                kept.append((name, terms, coverage, words.starts[aligned[0]], words.ends[aligned[-1]]))
         best = kept[0][:3] if kept else (None, None, 0.0)
         return *best, sorted(kept, key=lambda match: match[3])
