@@ -1,7 +1,12 @@
 import random
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import prose, table
 from tillgrid.llm.chat import END, START, rotate_perspectives
+from tillgrid.llm.queries import chat_perspectives
 
 TURNS = "conv_id long, turn long, role string, text string"
 # A conversation made up for the test.
@@ -70,3 +75,47 @@ def test_a_hot_conversation_is_cut_into_segments_without_losing_a_turn(spark, as
         assert sorted(said) == sorted(text for _, _, speaker, text in hot if speaker == name)
         numbers = [min(int(text.split()[0]), 150) for text in said]
         assert numbers == sorted(numbers)
+
+
+def plain_views(rows: list[tuple]) -> dict[tuple, tuple]:
+    """Each participant's whole text and loss spans, for numbered turns without ties or odd characters."""
+    conversations, result = defaultdict(list), {}
+    for conversation, _, speaker, text in sorted(set(rows), key=lambda row: row[1]):
+        conversations[conversation].append((speaker, text))
+    for conversation, turns in conversations.items():
+        for participant in {speaker for speaker, _ in turns} - {"system"} or [None]:
+            rendered, spans = "", []
+            for speaker, text in turns:
+                role = {participant: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+                rendered += f"{START}{role}\n"
+                spans += [(len(rendered), len(rendered + text + END))] * (speaker == participant)
+                rendered += f"{text}{END}\n"
+            result[conversation, participant] = rendered, spans
+    return result
+
+
+def joined(segments: list) -> dict[tuple, tuple]:
+    result = {}
+    for view in sorted(segments, key=lambda view: view.segment):
+        text, spans = result.get((view.conv_id, view.participant), ("", []))
+        spans = spans + [(len(text) + span.start, len(text) + span.end) for span in view.loss_spans]
+        result[view.conv_id, view.participant] = text + view.text, spans
+    return result
+
+
+@pytest.mark.parametrize("segment_chars", [1, 300, 1_000_000])
+def test_segments_join_up_to_the_whole_dialogue_of_every_participant(spark, segment_chars):
+    speakers = {1: ["system", *"ab" * 9, "latecomer"], None: ["early", *"ab" * 9], 2: ["system"] * 9, 3: "ab"}
+    rows = [(key, at, name, prose(at, 8)) for key, names in speakers.items() for at, name in enumerate(names)]
+    assert joined(views(spark, rows + rows[:5], segment_chars=segment_chars)) == plain_views(rows)
+
+
+def test_different_speakers_never_share_a_name(spark):
+    names = ["bo lee", "bo_lee", "bo%5Flee", "bo\nlee", "bo|lee", "me"]
+    rendered = {view.participant: view.text for view in views(spark, [(1, 0, name, "") for name in names])}
+    assert len({line for line in rendered["me"].split("\n") if "name=" in line}) == 5
+
+
+def test_query_equals_plain_rendering(spark, medium_tables):
+    rows = [tuple(row.values()) for row in pq.read_table(f"{medium_tables}/conversations.parquet").to_pylist()]
+    assert joined(chat_perspectives(spark, medium_tables).collect()) == plain_views(rows)

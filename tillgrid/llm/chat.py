@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
-from tillgrid.llm.frames import store, text_of
+from tillgrid.llm.frames import splittable, store, text_of
 from tillgrid.operators.ranking import running_count
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -42,10 +42,11 @@ def rotate_perspectives(
     ``loss_spans`` are the half-open character spans of the participant's turns with their end markers;
     ``n_turns`` and ``n_loss_chars`` count the turns shown and the characters trained on. A conversation goes on
     in a new segment after every ``segment_chars`` characters, without cutting a turn, so no task holds an endless
-    one. Each segment is rendered for everyone who speaks in it.
+    one. Every segment is rendered for every participant, so that a participant's segments join up to the whole.
+    In a user's name, a space becomes ``_``, and any of ``%_<|>`` or other white space is percent-encoded.
 
     The ``system_speaker`` is no participant, and neither is a null speaker, who is shown as an unnamed user. A
-    segment without participants is rendered once, for a null one. A null text is empty, and markers inside a
+    conversation without participants is rendered once, for a null one. A null text is empty, and markers inside a
     text are spaced out. Turns without a number come last; ties go by speaker and then by a digest of the text.
     Repeated rows count once, and null ids form one conversation. Other columns are ignored, and an empty table
     gives an empty one.
@@ -58,8 +59,7 @@ def rotate_perspectives(
         F.md5(text_of(text_column)).alias("digest"),
         text_of(text_column).alias("text"),
     )
-    dialogues = _dialogues(_with_segments(rows, segment_chars), system_speaker)
-    views = dialogues.select(*_SEGMENT, "turns", F.explode_outer("participants").alias("participant"))
+    views = _views(rows, system_speaker, segment_chars)
 
     def is_own(turn: Column) -> Column:
         return turn["speaker"] == F.col("participant")
@@ -83,25 +83,41 @@ def rotate_perspectives(
     return masked.withColumn("n_loss_chars", trained)
 
 
-def _with_segments(rows: DataFrame, segment_chars: int) -> DataFrame:
-    """Number the segments. Only conversations that may need a second one go through the distributed ranking."""
+def _views(rows: DataFrame, system_speaker: str, segment_chars: int) -> DataFrame:
+    """Each segment's ``turns`` once per ``participant``. Only long conversations go through the distributed ranking."""
     weight = F.length("text").cast("long") + TURN_OVERHEAD
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(weight).alias("weight"))
     long_ids = store(sizes.where(F.col("weight") > segment_chars).select("long_id"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    same_id = F.col("conv_id").eqNullSafe(F.col("long_id"))
     # This is 0 for every short conversation. A literal would be folded into the keys and cost two more shuffles.
-    short = rows.join(long_ids, is_long, "left_anti").withColumn("segment", F.floor((weight - 1) / segment_chars))
+    short = rows.join(long_ids, same_id, "left_anti").withColumn("segment", F.floor((weight - 1) / segment_chars))
+    everyone = F.explode_outer("participants").alias("participant")
+    views = _dialogues(short, system_speaker).select(*_SEGMENT, "turns", everyone)
     if long_ids.isEmpty():
-        return short
-    long = rows.join(long_ids, is_long, "left_semi").distinct().withColumn("weight", weight)
-    placed = running_count(long, _ORDER, ["conv_id"], "weight")
-    return short.union(placed.select(*rows.columns, F.floor(F.col("preceding") / segment_chars)))
+        return views
+
+    long = rows.join(long_ids, same_id, "left_semi").distinct().withColumn("weight", weight)
+    segment = F.floor(F.col("preceding") / segment_chars).alias("segment")
+    placed = store(running_count(long, _ORDER, ["conv_id"], "weight").select(*rows.columns, segment))
+    speakers = placed.where(F.col("speaker") != system_speaker).select("conv_id", "speaker").distinct()
+    # Participants meet the numbers of the segments first, so that texts are joined by segment and not by conversation.
+    key = F.struct(*_SEGMENT).alias("key")
+    cast = splittable(placed.select(_SEGMENT).distinct()).join(speakers.toDF("long_id", "participant"), same_id, "left")
+    dialogues = _dialogues(placed, system_speaker).select(key, "turns").join(cast.select(key, "participant"), "key")
+    return views.union(dialogues.select("key.*", "turns", "participant"))
+
+
+def _user_name(speaker: Column) -> Column:
+    """The speaker as one word that is no marker. Different speakers keep different names."""
+    for character in "%_<|>\t\n\v\f\r":
+        speaker = F.replace(speaker, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.replace(speaker, F.lit(" "), F.lit("_"))
 
 
 def _dialogues(rows: DataFrame, system_speaker: str) -> DataFrame:
     """Each segment's participants and ordered turns, laid out as if nobody were the assistant."""
     speaker = F.col("speaker")
-    name = F.concat(F.lit(" name="), F.regexp_replace(speaker, r"[\s<|>]", "_"))
+    name = F.concat(F.lit(" name="), _user_name(speaker))
     role = F.when(speaker == system_speaker, "system").otherwise(F.concat_ws("", F.lit("user"), name))
     escaped = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "<| $1 |>")
     length = F.length("header").cast("long") + F.length("body") + 1
