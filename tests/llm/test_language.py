@@ -1,4 +1,7 @@
+import math
+import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -51,6 +54,38 @@ def test_unseen_and_odd_texts(spark, model):
     assert {(row.lang_pred, row.score, row.ambiguous, row.kept) for row in result[-3:]} == {("und", 0.0, True, "extra")}
 
 
+def plain_prediction(model: LanguageModel, text: str) -> tuple:
+    """Hash every n-gram, average the classifiers' weights and decode them, one number at a time."""
+    padded, buckets = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""]), []
+    for start in range(len(padded)):
+        hashed = 1
+        for character in padded[start : start + 4]:
+            hashed = (hashed + (0 if character == " " else ord(character) + 1)) * 0x9E3779B1 % 2**32
+            buckets.append(hashed >> 15)
+    margins = [max(-1, min(1, sum(bit) / (len(buckets) + 20))) for bit in model.classifiers[buckets].T.tolist()]
+    losses = [
+        math.sumprod(weights, [math.exp(-3 * bit * margin) for bit, margin in zip(codeword, margins, strict=True)])
+        for codeword, weights in zip(model.codewords.tolist(), model.bit_weights.tolist(), strict=True)
+    ]
+    best, second = sorted(losses)[:2]
+    score = pytest.approx(1 / best / sum(1 / loss for loss in losses), abs=1e-4)
+    return model.languages[losses.index(best)], score, second < 2 * best
+
+
+def test_predictions_equal_plain_decoding(spark, model):
+    mixes = product(SYLLABLES, SYLLABLES, (0, 7))
+    texts = [f"{prose(first, 9, first).title()}, 42: {prose(second, size, second)}" for first, second, size in mixes]
+    result = in_id_order(identify_languages(documents(spark, texts), model))
+    assert [(row.lang_pred, row.score, row.ambiguous) for row in result] == [plain_prediction(model, t) for t in texts]
+    assert {row.ambiguous for row in result} == {False, True}
+
+
+def test_empty_rows_and_copies_do_not_crowd_a_language_out_of_the_sample(spark, model):
+    crowd = spark.range(500_000).selectExpr(f"if(id % 50 = 0, '{EXAMPLES[0][0]}', '') as text", "'aa' as lang")
+    again = fit_language_model(table(spark, EXAMPLES, LABELLED).select("text", "lang").union(crowd))
+    np.testing.assert_array_equal(again.classifiers, model.classifiers)
+
+
 def test_the_model_does_not_depend_on_order_or_odd_rows(spark, model):
     again = fit_language_model(table(spark, EXAMPLES[::-1], LABELLED).repartition(7))
     assert again.languages == model.languages == sorted(SYLLABLES)

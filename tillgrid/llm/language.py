@@ -186,13 +186,16 @@ def _weigh_bits(classifiers: np.ndarray, codewords: np.ndarray, summed: Callable
 
 def _sample(labelled: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
     """The sorted languages, and the sampled ``text`` with the ``row`` of its language."""
-    sizes = sorted(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    # Only what could be drawn counts towards a language's size, or empty rows and copies would crowd it out.
+    usable = labelled.select("lang", text_of("text").alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    distinct = usable.select("lang", F.xxhash64("text")).distinct()
+    sizes = sorted(distinct.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     shares = [(language, row, per_language / size) for row, (language, size) in enumerate(sizes)]
     lookup = F.broadcast(literal_table(labelled.sparkSession, shares, "lang string, row int, share double"))
-    drawn = labelled.join(lookup, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < F.col("share") * (1 << 52))
-    texts = drawn.select("row", text_of("text").alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    drawn = usable.join(lookup, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < F.col("share") * (1 << 52))
+    texts = drawn.select("row", "text")
     # Every task sends one vector of counts per language that it meets, so each gets a fixed share of just one.
     shards = math.ceil(per_language / _EXAMPLES_PER_TASK)
     task = F.col("row") * shards + F.pmod(F.hash("text"), F.lit(shards))
