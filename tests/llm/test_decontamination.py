@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import documents, in_id_order, prose, table, words
-from tillgrid.llm.decontamination import drop_contaminated, find_contamination
+from tillgrid.llm.decontamination import drop_contaminated, find_contamination, search_benchmark
 from tillgrid.llm.queries import benchmark_contamination
 from tillgrid.llm.templates import Canonicaliser
 
@@ -18,7 +19,7 @@ RENAMED = QUESTION.format(
     a="Joe Lee", b="Zoë", c="Joe Lee", d="Zoë", n="2.5", m="twenty five", u="miles", v="mile", p="his"
 )
 MIXED_UP = QUESTION.format(a="Joe", b="Zoë", c="Kim", d="Joe", n=4, m=9, u="miles", v="hours", p="his")
-PASSAGE = words("item", 40)
+PASSAGE, UNITS = words("item", 40), ["km", "hours"]
 BENCHMARK = [(1, ORIGINAL), (2, " ".join(PASSAGE)), (3, "which river runs through the capital")]
 BENCHMARK += [(1, ORIGINAL), (4, None), (5, "")]
 
@@ -58,12 +59,13 @@ def test_copies_and_consistent_variants_are_found(spark, as_if_huge):
     assert [result[at].coverage for at in (0, 3, 5, 6)] == [1.0, 1.0, 13 / 40, 0.0]
 
 
-def test_a_passage_that_many_items_share_is_credited_to_the_shortest(spark, as_if_huge):
+def test_a_passage_that_many_items_share_is_shown_by_the_shortest_and_counted_for_all(spark, as_if_huge):
     preamble, own = words("preamble", 20), [words(item, 10 if item == 7 else 20, "bb") for item in range(300)]
     items = [(item, " ".join([*preamble, f"q{item}", *own[item]])) for item in range(300)]
     texts = [" ".join(preamble), items[42][1], " ".join([*preamble[-9:], "q5", *own[5][:3]]), " ".join(preamble[:12])]
     found = in_id_order(find_contamination(documents(spark, map(within, texts)), table(spark, items, ITEMS)))
     assert [(row.item_ids, row.coverage) for row in found] == [([7], 20 / 31), ([7, 42], 1.0), ([5], 13 / 41), ([], 0)]
+    assert [row.n_items for row in found] == [300, 300, 1, 0]
 
 
 def test_a_family_of_items_with_one_template_is_matched_once(spark):
@@ -72,6 +74,7 @@ def test_a_family_of_items_with_one_template_is_matched_once(spark):
     docs = documents(spark, [RENAMED, MIXED_UP, family[9]])
     found = in_id_order(find_contamination(docs, table(spark, list(enumerate(family)), ITEMS)))
     assert [(row.item_ids, row.coverage) for row in found] == [([0], 1.0), ([], 0.0), ([0, 9], 1.0)]
+    assert [row.n_items for row in found] == [len(family), 0, len(family)]
 
 
 def test_overlapping_items_give_the_coverage_of_comparing_all_pairs(spark):
@@ -91,6 +94,67 @@ def test_overlapping_items_give_the_coverage_of_comparing_all_pairs(spark):
     assert 0 < expected.count(0.0) < 30
 
 
+def plain_coverage(item: list[str], text: list[str]) -> float:
+    """Try every offset, word for word and as a template, on words whose slots never stand side by side."""
+
+    def shape(word: str) -> str:
+        return "<name>" if word.istitle() else "<number>" if word.isdigit() else "<unit>" if word in UNITS else word
+
+    covered = set()
+    for ours, theirs in (item, text), (list(map(shape, item)), list(map(shape, text))):
+        width = min(8, len(item)) if ours is item else max(5, min(8, len(item)))
+        for offset in range(-len(item), len(text)):
+            starts = range(max(0, -offset), len(item) - width + 1)
+            equal = [at for at in starts if ours[at : at + width] == theirs[at + offset : at + offset + width]]
+            wordy = [at for at in equal if sum("<" not in word for word in ours[at : at + width]) >= 3]
+            places = {at + step for at in wordy for step in range(width)}
+            bound = {(item[at], text[at + offset]) for at in places if ours[at] in ("<name>", "<unit>")}
+            if len(bound) == len({slot for slot, _ in bound}) == len({filler for _, filler in bound}):
+                covered |= places
+    return len(covered) / len(item) if len(covered) >= 13 or len(covered) / len(item) >= 0.8 else 0.0
+
+
+def test_links_and_their_counts_equal_those_of_comparing_all_pairs(spark):
+    chance, fillers = random.Random(2), [["Ann", "Bob", "Cy"], ["3", "40"], UNITS]
+    phrases = [[(word, chance.choice([*fillers, None])) for word in words(seed, 3 + seed % 5)] for seed in range(7)]
+
+    def made_up(count: int) -> list[str]:
+        parts = sum(chance.sample(phrases, count), [])
+        return [token for word, slot in parts for token in ([word, chance.choice(slot)] if slot else [word])]
+
+    items, texts = [made_up(chance.randint(1, 3)) for _ in range(70)], [made_up(4) for _ in range(50)]
+    items, texts = [*items, *items[:9], words("nowhere", 20)], texts + items[:20]
+    covered = ((doc, at, plain_coverage(item, text)) for doc, text in enumerate(texts) for at, item in enumerate(items))
+    expected = [link for link in covered if link[2]]
+
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = search_benchmark(documents(spark, map(" ".join, texts)), benchmark)
+    assert sorted(found.links().collect()) == expected
+    result = found.by_document().where("contaminated").collect()
+    assert {row.doc_id: row.n_items for row in result} == Counter(doc for doc, _, _ in expected)
+    assert any(row.n_items > len(row.item_ids) for row in result) and any(row.reparameterised for row in result)
+    leaked = dict(found.by_item().collect())
+    assert len(leaked) == len(items) and all(leaked[at] for _, at, _ in expected) and not leaked[len(items) - 1]
+
+
+def test_short_and_unspaced_items_are_found_and_numbers_checked(spark):
+    # Questions made up for the test.
+    apples = "Ann buys {} apples at the market and then gives all {} of them to a friend."
+    items = ["Who wrote Moby Dick?", "《红楼梦》的作者是谁？", "Define entropy.", apples.format(5, "five")]
+    cases = [
+        (within("who wrote MOBY DICK"), [0], True),
+        (within("Who wrote Jane Eyre?"), [], None),
+        ("老师问我们《红楼梦》的作者是谁？没有人回答。", [1], True),
+        ("老师问我们这本书的作者是谁", [], None),
+        (within("\nDefine entropy.\n"), [2], True),
+        (within("we define entropy as"), [], None),
+        (within(apples.format("four", 4)), [3], True),
+        (within(apples.format(4, 9)), [3], False),
+    ]
+    found = find_contamination(documents(spark, [case[0] for case in cases]), table(spark, enumerate(items), ITEMS))
+    assert [(row.item_ids, row.numbers_consistent) for row in in_id_order(found)] == [case[1:] for case in cases]
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):
     rows = [(1, RENAMED), (1, "clean"), (1, "clean"), (None, ORIGINAL), (None, "fine")]
     docs, benchmark = table(spark, rows), table(spark, [(None, ORIGINAL)], ITEMS)

@@ -1,14 +1,15 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Items and documents are cut into windows of tokens, both word for word and as templates, and the windows are
-joined on their hashes. Matches at the same offset form a passage, which counts only if it renames the item's
-slots one to one. A Bloom filter of bounded size stops nearly all windows of the corpus before the join, so
-texts are not shuffled, and the benchmark itself can be of any size. What many items share, such as a preamble or
-a template, is matched once and not once per item.
+joined on their hashes. Matches at the same offset form a passage, which counts only if it replaces the item's
+names and units one to one. A Bloom filter of bounded size stops nearly all windows of the corpus before the join,
+so texts are not shuffled, and the benchmark itself can be of any size. What many items share, such as a preamble or
+a template, is matched once for their whole group, and every single link follows from the groups' members.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,17 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.llm.frames import annotate, join_findings, keyed_texts, splittable, store
-from tillgrid.llm.templates import LITERAL, Canonicaliser
+from tillgrid.llm.templates import LITERAL, NUMBER, Canonicaliser, whole_lines
 
 _WINDOW = "hash long, verbatim boolean, position int, slots array<long>"
+# A group of items is named by the one that leads it and by their number.
+_GROUP = ["item", "branch"]
 
 
 @dataclass(frozen=True)
 class Overlap:
     """When a document holds an item: windows of ``window`` tokens cover ``min_words`` or ``min_share`` of its words.
 
-    A shorter item is one window, if it has ``min_window`` tokens. A window needs ``min_literals`` ordinary words,
-    lest every table of numbers match every other.
+    A shorter item is one window. Its template counts only if it has ``min_window`` tokens. A window needs
+    ``min_literals`` ordinary words, lest every table of numbers match every other. An item with even fewer words is
+    found only where it fills a line.
     """
 
     window: int = 8
@@ -36,35 +40,136 @@ class Overlap:
     min_words: int = 13
     min_share: float = 0.8
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_share <= 1 or not 0 < self.min_literals <= self.window or self.min_words < 1:
+            raise ValueError("min_share must be in (0, 1], min_literals from 1 to window, and min_words positive")
+
+    def is_reached(self, matched: Column, n_words: Column) -> Column:
+        return (matched >= self.min_words) | (matched / n_words >= self.min_share)
+
 
 DEFAULT_OVERLAP = Overlap()
 
 
-def find_contamination(
+@dataclass(frozen=True)
+class Contamination:
+    """The outcome of ``search_benchmark``, from which its reports are drawn.
+
+    ``hits`` has the words that each ``doc`` has ``matched`` of the text that a group of items shares, and ``members``
+    lists each group's items. Groups are nested or disjoint, and an item is judged by the smallest hit one it is in.
+    """
+
+    docs: DataFrame
+    items: DataFrame
+    hits: DataFrame
+    members: DataFrame
+    overlap: Overlap
+
+    def by_document(self) -> DataFrame:
+        """The rows of ``find_contamination``."""
+        return self.docs.join(self.findings(), "doc", "left").select(
+            F.col("doc.id").alias("doc_id"),
+            F.col("item_ids").isNotNull().alias("contaminated"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            F.zeroifnull("n_items").alias("n_items"),
+            F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+            F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
+            "numbers_consistent",
+        )
+
+    def by_item(self) -> DataFrame:
+        """Every ``item_id``, and whether it is ``leaked``: a document holds enough of a text that it has or shares."""
+        best = self.hits.groupBy(_GROUP).agg(F.max("matched").alias("matched"))
+        held = self.members.join(splittable(best), _GROUP).where(self._holds_member()).select("member").distinct()
+        judged = self.items.join(held, F.col("doc") == F.col("member"), "left")
+        return judged.select(F.col("doc.id").alias("item_id"), F.col("member").isNotNull().alias("leaked"))
+
+    def links(self) -> DataFrame:
+        """Every ``doc_id`` with every ``item_id`` that it holds and the ``coverage``: ``n_items`` rows for each."""
+        pairs = self.hits.join(self.members, _GROUP).groupBy("doc", "member", "member_words")
+        held = pairs.agg(F.min_by("matched", "branch").alias("matched")).where(self._holds_member())
+        coverage = F.col("matched") / F.col("member_words")
+        return held.select("doc.id", "member.id", coverage).toDF("doc_id", "item_id", "coverage")
+
+    def findings(self) -> DataFrame:
+        """The columns of ``by_document`` for each contaminated ``doc``. Links are counted without being listed."""
+
+        def members_held(matched: str) -> Column:
+            held = F.filter("lengths", lambda length: self.overlap.is_reached(F.col(matched), length["words"]))
+            return F.aggregate(held, F.lit(0).cast("long"), lambda total, length: total + length["count"])
+
+        def if_found(value: Column) -> Column:
+            return F.when(self.overlap.is_reached(F.col("matched"), F.col("n_words")), value)
+
+        hits = self.hits.join(self._lengths(), _GROUP).join(self._enclosing_hits(), ["doc", *_GROUP], "left")
+        found = hits.groupBy("doc").agg(
+            F.array_distinct(F.sort_array(F.collect_list(if_found(F.col("item"))))["id"]).alias("item_ids"),
+            # Each hit revises what the next larger one has counted for its members.
+            F.sum(members_held("matched") - members_held("enclosing")).alias("n_items"),
+            F.max(if_found(F.col("matched") / F.col("n_words"))).alias("coverage"),
+            F.bool_or(if_found(F.col("matched") > F.col("matched_verbatim"))).alias("reparameterised"),
+            F.bool_or(if_found(F.col("numbers_consistent"))).alias("numbers_consistent"),
+        )
+        return found.where(F.col("n_items") > 0)
+
+    def _holds_member(self) -> Column:
+        return self.overlap.is_reached(F.col("matched"), F.col("member_words"))
+
+    def _lengths(self) -> DataFrame:
+        """How many members of each group have each length. Beyond some length it no longer matters."""
+        words = F.least("member_words", F.lit(math.ceil(self.overlap.min_words / self.overlap.min_share)))
+        counts = self.members.groupBy(*_GROUP, words.alias("words")).count()
+        return splittable(counts.groupBy(_GROUP).agg(F.collect_list(F.struct("words", "count")).alias("lengths")))
+
+    def _enclosing_hits(self) -> DataFrame:
+        """For each hit, the words matched for the next larger group that the same document hits."""
+        members, hits = (table.where(F.col("branch") > 1) for table in (self.members, self.hits))
+        larger = members.select("member", *_GROUP).toDF("item", "leader", "size")
+        their_hits = hits.select("doc", *_GROUP, "matched").toDF("doc", "leader", "size", "enclosing")
+        above = self.hits.select("doc", *_GROUP).join(larger, "item").where(F.col("size") > F.col("branch"))
+        nearest = F.min_by("enclosing", "size").alias("enclosing")
+        return above.join(their_hits, ["doc", "leader", "size"]).groupBy("doc", *_GROUP).agg(nearest)
+
+
+def search_benchmark(
     docs: DataFrame,
     benchmark: DataFrame,
     overlap: Overlap = DEFAULT_OVERLAP,
     id_column: str = "doc_id",
     text_column: str = "text",
-) -> DataFrame:
-    """Tell for each row of ``docs`` whether it is ``contaminated`` by a ``benchmark`` of ``item_id`` and ``text``.
-
-    ``item_ids`` lists the items found, and ``coverage`` is the largest share of an item's words. A document is
-    ``reparameterised`` if an item's template matches more of it than its words do. Case and punctuation are ignored.
-    Items that a document matches in exactly the same shared text are represented by the shortest, then the first.
+) -> Contamination:
+    """Search ``docs`` for a ``benchmark`` of ``item_id`` and ``text``. Case and punctuation are ignored.
 
     Null and empty texts match nothing, on either side, and long texts are searched whole. Rows with a null or
     repeated id are judged by their own text, and repeated items count once. Other columns are ignored. No
     documents give no rows, and an empty benchmark leaves all clean.
     """
-    sifted, findings = _search(docs, benchmark, overlap, id_column, text_column)
-    return sifted.join(findings, "doc", "left").select(
-        F.col("doc.id").alias(id_column),
-        F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
-        F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
-    )
+    items = keyed_texts(benchmark, "item_id", "text").distinct()
+    wanted = store(_with_stems(store(_item_windows(items, overlap))))
+    sifted = store(_likely_windows(keyed_texts(docs, id_column, text_column), wanted.where("leads"), overlap))
+    seen = sifted.select("doc", F.inline("windows")).withColumnsRenamed({"position": "place", "slots": "fillers"})
+    hits = store(_items_covered(_passages(_matches(seen, wanted))))
+    members = wanted.select("leader", "sharers", "item", "n_words").toDF(*_GROUP, "member", "member_words").distinct()
+    return Contamination(sifted.select("doc"), items.select("doc"), hits, members, overlap)
+
+
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = DEFAULT_OVERLAP,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Tell for each row of ``docs`` whether it is ``contaminated``, by the rules of ``search_benchmark``.
+
+    ``n_items`` counts all items that it holds. ``item_ids`` lists them, except that those which it matches in the
+    very same shared text are represented by the shortest, then the first; ``Contamination.links`` has them all.
+    ``coverage`` is the largest share of an item's words. A document is ``reparameterised`` if an item's template
+    matches more of it than its words do. ``numbers_consistent`` tells whether an item's equal numbers are equal in it
+    too. They need not be, since they may have been equal by chance. It is null for a clean document.
+    """
+    found = search_benchmark(docs, benchmark, overlap, id_column, text_column)
+    return found.by_document().withColumnRenamed("doc_id", id_column)
 
 
 def drop_contaminated(
@@ -75,40 +180,31 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` finds clean."""
-    _, findings = _search(docs, benchmark, overlap, id_column, text_column)
+    findings = search_benchmark(docs, benchmark, overlap, id_column, text_column).findings()
     return join_findings(docs, store(findings.select("doc")), id_column, text_column, "left_anti").select("row.*")
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame]:
-    """The key of every row, and the findings for the contaminated ones."""
-    wanted = store(_with_stems(store(_item_windows(keyed_texts(benchmark, "item_id", "text").distinct(), overlap))))
-    sifted = store(_likely_windows(keyed_texts(docs, id_column, text_column), wanted.where("leads")))
-    seen = sifted.select("doc", F.inline("windows")).withColumnsRenamed({"position": "place", "slots": "fillers"})
-    items = _items_covered(_consistent_passages(_matches(seen, wanted)))
-    coverage = F.col("matched") / F.col("n_words")
-    found = items.where((F.col("matched") >= overlap.min_words) | (coverage >= overlap.min_share))
-    return sifted.select("doc"), found.groupBy("doc").agg(
-        F.array_distinct(F.sort_array(F.collect_list("item"))["id"]).alias("item_ids"),
-        F.max(coverage).alias("coverage"),
-        F.bool_or(F.col("matched") > F.col("matched_verbatim")).alias("reparameterised"),
-    )
-
-
 def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every window of every item, with the item's words that it covers. Slots are numbered as they first occur."""
+    """Every window of every item, with the item's words that it covers.
+
+    Slots are numbered as they first occur: names and units from 0 up, and numbers below 0.
+    """
     read = Canonicaliser()
 
     def cut(text: str) -> tuple[int, list[tuple]]:
         plain, template = read(text)
-        windows, numbers = [], {}
-        for reading in plain, template:
-            width = max(overlap.min_window, min(overlap.window, len(reading.tokens)))
+        windows, labels = [], {}
+
+        def slot(token: int) -> int:
+            label = labels.setdefault(template.values[token], len(labels))
+            return ~label if template.kinds[token] == NUMBER else label
+
+        for reading, fewest in (plain, 1), (template, overlap.min_window):
+            width = max(fewest, min(overlap.window, len(reading.tokens)))
             for at, hashed in enumerate(reading.windows(width).tolist()):
-                if np.count_nonzero(reading.kinds[at : at + width] == LITERAL) >= overlap.min_literals:
+                if np.count_nonzero(reading.kinds[at : at + width] == LITERAL) >= min(overlap.min_literals, width):
                     words = range(reading.first_words[at], reading.first_words[at + width])
-                    slots = [numbers.setdefault(value, len(numbers)) for value in reading.slots(at, width).tolist()]
+                    slots = list(map(slot, reading.slots(at, width)))
                     windows.append((hashed, reading is plain, at, slots, width, list(words)))
         return len(plain.tokens), windows
 
@@ -136,22 +232,24 @@ def _with_stems(windows: DataFrame) -> DataFrame:
     shortest = F.min(F.struct("n_words", "item"))["item"]
     stems = splittable(stemmed.groupBy("stem").agg(F.count("*").alias("sharers"), shortest.alias("leader")))
     leads = F.col("item") == F.col("leader")
-    return stemmed.join(stems, "stem").select(*windows.columns, "sharers", leads.alias("leads"))
+    return stemmed.join(stems, "stem").select(*windows.columns, "sharers", "leader", leads.alias("leads"))
 
 
-def _likely_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _likely_windows(texts: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFrame:
     """For each document, the windows that may be among those ``wanted``."""
     counts = dict(wanted.groupBy("width").count().collect())
     bloom, read = _BloomFilter(wanted, sum(counts.values())), Canonicaliser()
 
     def sift(text: str) -> tuple[list[tuple]]:
         plain, template = read(text)
-        windows = []
-        for reading in plain, template:
-            for width in counts:
+        windows, lines = [], None
+        for reading, fewest in (plain, 1), (template, overlap.min_window):
+            fillers = reading.values.view(np.int64)
+            for width in (width for width in counts if width >= fewest):
                 hashes = reading.windows(width)
                 for at in bloom.passing(hashes):
-                    windows.append((hashes[at], reading is plain, at, reading.slots(at, width)))
+                    if width >= overlap.min_literals or (at, width) in (lines := lines or whole_lines(text)):
+                        windows.append((hashes[at], reading is plain, at, fillers[reading.slots(at, width)]))
         return (windows,)
 
     return annotate(texts, F.col("text"), sift, f"windows array<struct<{_WINDOW}>>").drop("text")
@@ -165,20 +263,32 @@ def _matches(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     return hits.unionByName(trunks.join(seen, ["doc", "hash", "verbatim"]))
 
 
-def _consistent_passages(matches: DataFrame) -> DataFrame:
-    """Chain the windows at one offset, and keep the chain if equal slots have equal fillers, and only those."""
-    passages = matches.groupBy("doc", "item", "branch", "n_words", "verbatim", F.col("place") - F.col("position")).agg(
+def _passages(matches: DataFrame) -> DataFrame:
+    """Chain the windows at one offset, and check how each chain fills the item's slots.
+
+    It is ``consistent`` if equal names and units have equal fillers, and only those. Of numbers, it is noted whether
+    equal ones have.
+    """
+
+    def sizes(of_numbers: bool) -> list[Column]:
+        bound = F.filter("bindings", lambda binding: (binding["slots"] < 0) == of_numbers)
+        return [F.size(F.array_distinct(values)) for values in (bound, bound["slots"], bound["fillers"])]
+
+    passages = matches.groupBy("doc", *_GROUP, "n_words", "verbatim", F.col("place") - F.col("position")).agg(
         _union(F.col("words")).alias("words"), _union(F.arrays_zip("slots", "fillers")).alias("bindings")
     )
-    slots, fillers = (F.size(F.array_distinct(F.col("bindings")[side])) for side in ("slots", "fillers"))
-    return passages.where((slots == F.size("bindings")) & (fillers == F.size("bindings")))
+    (bindings, slots, fillers), (number_bindings, numbers, _) = sizes(False), sizes(True)
+    return passages.withColumns(
+        {"consistent": (slots == bindings) & (fillers == bindings), "numbers_consistent": numbers == number_bindings}
+    )
 
 
 def _items_covered(passages: DataFrame) -> DataFrame:
-    """How many words of each item a document's passages cover, in all and word for word."""
-    return passages.groupBy("doc", "item", "branch", "n_words").agg(
-        F.size(_union(F.col("words"))).alias("matched"),
+    """How many words of each item a document's consistent passages cover, in all and word for word."""
+    return passages.groupBy("doc", *_GROUP, "n_words").agg(
+        F.size(_union(F.when(F.col("consistent"), F.col("words")))).alias("matched"),
         F.size(_union(F.when(F.col("verbatim"), F.col("words")))).alias("matched_verbatim"),
+        F.bool_and(F.col("numbers_consistent") | ~F.col("consistent")).alias("numbers_consistent"),
     )
 
 

@@ -1,6 +1,7 @@
 """The template of a text: its words, with typed placeholders for numbers, names, units and pronouns.
 
 "Ann walks 3 km" and "Joe Bloggs walks 2.5 miles" have the same template, ``<name> walks <number> <unit>``.
+Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 """
 
 from __future__ import annotations
@@ -9,17 +10,20 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import regex
 
 from tillgrid.llm.words import CAPITAL, PROSE, character_classes, code_points, odd_constants, window_hashes
 
-LITERAL, NUMBER, PRONOUN, NAME, UNIT = range(5)
+LITERAL, PRONOUN, NUMBER, NAME, UNIT = range(5)
 _PLACEHOLDERS = odd_constants(5)
 _DIGIT, _CAPITAL, _SMALL_LETTER = 1, 2, 3
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}]")
+_FIRST_UNSPACED = 0x2E80
 
 # English words for numbers, and the pronouns that change along with a name.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-half twice"""
+NUMBER_WORDS = """zero/0 one/1 two/2 three/3 four/4 five/5 six/6 seven/7 eight/8 nine/9 ten/10 eleven/11 twelve/12
+thirteen/13 fourteen/14 fifteen/15 sixteen/16 seventeen/17 eighteen/18 nineteen/19 twenty/20 thirty/30 forty/40 fifty/50
+sixty/60 seventy/70 eighty/80 ninety/90 hundred thousand million billion dozen half twice"""
 PRONOUNS = "he she they him her them his hers their theirs himself herself themselves"
 # Units of length, mass, volume, time, money and share, each with its spellings.
 UNITS = """mm/millimeter/millimeters cm/centimeter/centimeters m/meter/meters/metre/metres
@@ -46,9 +50,24 @@ class Reading(NamedTuple):
         return window_hashes(self.tokens, width).view(np.int64)
 
     def slots(self, position: int, width: int) -> np.ndarray:
-        """The names and units in a window, which another version of the text has to replace consistently."""
-        window = slice(position, position + width)
-        return self.values[window][self.kinds[window] >= NAME].view(np.int64)
+        """The positions of a window's numbers, names and units, which another version should replace consistently."""
+        return position + np.flatnonzero(self.kinds[position : position + width] >= NUMBER)
+
+
+def whole_lines(text: str) -> set[tuple[int, int]]:
+    """The first word and the number of words of each line of ``text``."""
+    text, points = _spaced(text)
+    lines = np.flatnonzero(points == ord("\n")).searchsorted(PROSE.words(text).starts)
+    _, firsts, sizes = np.unique(lines, return_index=True, return_counts=True)
+    return set(zip(firsts.tolist(), sizes.tolist(), strict=True))
+
+
+def _spaced(text: str) -> tuple[str, np.ndarray]:
+    points = code_points(text)
+    if points.max(initial=0) < _FIRST_UNSPACED:
+        return text, points
+    text = _UNSPACED.sub(r" \g<0> ", text)
+    return text, code_points(text)
 
 
 class Canonicaliser:
@@ -65,8 +84,8 @@ class Canonicaliser:
         return character_classes(r"\p{N}", CAPITAL, r"\p{Ll}")
 
     def __call__(self, text: str) -> tuple[Reading, Reading]:
+        text, points = _spaced(text)
         hashes, starts, ends = PROSE.words(text)
-        points = code_points(text)
         first, last = self._classes.take(points.take(starts)), self._classes.take(points.take(ends - 1))
         kinds = NUMBER * (first == _DIGIT) + NAME * ((first == _CAPITAL) & (last == _SMALL_LETTER))
         entries = self._listed[:-1].searchsorted(hashes)
