@@ -1,11 +1,14 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import in_id_order, table
-from tillgrid.llm.urls import ALLOW, BLOCK, MinedRule, apply_list, judge_urls, mine_rules
+from tillgrid.llm.queries import url_verdicts
+from tillgrid.llm.urls import ALLOW, BLOCK, MinedRule, apply_list, judge_urls, mine_rules, rule_accuracy
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 # All addresses here are made up for the tests.
@@ -109,3 +112,31 @@ def test_nothing_to_learn_or_to_judge(spark):
     assert mine_rules(table(spark, [], LABELLED)) == []
     assert mine_rules(table(spark, [(None, True), ("http://a/", False)], LABELLED)) == []
     assert judge_urls(table(spark, [], PAGES), {}, []).collect() == []
+
+
+def test_query_equals_brute_force_and_its_rules_hold_on_unseen_urls(spark, large_tables, tmp_path):
+    def parts(url: str) -> tuple[str, ...]:
+        return re.search(r"://([^/?#]*)([^?#]*)([^#]*)", url).groups()
+
+    def subsets(url: str) -> set[tuple]:
+        tokens = {(place, word) for place, part in enumerate(parts(url.lower())) for word in re.findall("[a-z]+", part)}
+        return {subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)}
+
+    urls = pq.read_table(f"{large_tables}/pages.parquet")["url"].to_pylist()
+    # Labels made up for the test: hosts with a hyphen are blocked.
+    labels = sorted({(url, "-" in parts(url)[0]) for url in urls})
+    taught, unseen = labels[::2], labels[1::2]
+    seen, hits = (Counter(s for url, bad in taught if bad or everyone for s in subsets(url)) for everyone in (1, 0))
+    strong = {subset for subset, count in hits.items() if count >= 3 and count >= 0.9 * seen[subset]}
+
+    def verdict(url: str) -> tuple:
+        host, path = parts(url)[0].lower(), parts(url)[1]
+        fitting = [rule for rule in URL_LIST if re.match(rf"[^/]*\.{re.escape(rule)}", f".{host}{path}")]
+        rule = max(fitting, key=len, default=None)
+        return host, path, rule, URL_LIST.get(rule, BLOCK if subsets(url) & strong else ALLOW)
+
+    table(spark, list(enumerate(urls)), PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    table(spark, taught, LABELLED).write.parquet(f"{tmp_path}/url_labels.parquet")
+    assert [row[1:5] for row in in_id_order(url_verdicts(spark, str(tmp_path)), "page_id")] == list(map(verdict, urls))
+    accuracy = rule_accuracy(table(spark, unseen, LABELLED), mine_rules(table(spark, taught, LABELLED))).first()
+    assert accuracy.urls == len(unseen) and min(accuracy.precision, accuracy.recall) > 0.9

@@ -14,10 +14,12 @@ JOBS = {
         queries.language_predictions,
         queries.quality_verdicts,
         queries.quality_scores,
+        queries.url_verdicts,
         queries.license_scan,
         queries.deduplicated_lines,
         queries.near_duplicate_components,
         queries.benchmark_contamination,
+        queries.benchmark_links,
         queries.filter_interactions,
         queries.embedding_neighbours,
         queries.repaired_conversations,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.llm.chat import rotate_perspectives
 from tillgrid.llm.conversation_repair import repair_conversations
-from tillgrid.llm.decontamination import find_contamination
+from tillgrid.llm.decontamination import find_contamination, search_benchmark
 from tillgrid.llm.filter_audit import audit_filters, standard_failures
 from tillgrid.llm.language import fit_language_model, identify_languages
 from tillgrid.llm.licenses import scan_licenses
@@ -18,9 +18,13 @@ from tillgrid.llm.neighbours import build_index, nearest_neighbours
 from tillgrid.llm.pieces import encode_pieces
 from tillgrid.llm.quality_classifier import fit_quality_network, score_quality
 from tillgrid.llm.quality_rules import BASE_COUNTS, judge_quality
+from tillgrid.llm.urls import ALLOW, BLOCK, judge_urls, mine_rules
 from tillgrid.sizing import over_all_cores
 from tillgrid.sources.tables import read_table
 
+# The hand-kept verdicts, by host and start of the path.
+URL_LIST = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return over_all_cores(read_table(spark, tables, "documents"))
@@ -58,11 +62,26 @@ def repaired_conversations(spark: SparkSession, tables: str) -> DataFrame:
     return repair_conversations(read_table(spark, tables, "conversations"))
 
 
+def url_verdicts(spark: SparkSession, tables: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page: by the list, and where that is silent by rules mined from labelled URLs.
+
+    Those are the table ``url_labels`` of ``url`` and ``blocked``, unless they are given as ``labelled``.
+    """
+    rules = mine_rules(read_table(spark, tables, "url_labels") if labelled is None else labelled)
+    judged = judge_urls(read_table(spark, tables, "pages").select("page_id", "url"), URL_LIST, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, word for word or with other parameters."""
     return find_contamination(read_documents(spark, tables), read_table(spark, tables, "benchmark"))
 
 
+def benchmark_links(spark: SparkSession, tables: str) -> DataFrame:
+    """List every benchmark item that each document holds, also where many items share the text found."""
+    return search_benchmark(read_documents(spark, tables), read_table(spark, tables, "benchmark")).links()
+
+
 def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Predict every document's language with a model that has not seen the third marked ``held_out``."""
     docs = read_documents(spark, tables).withColumn("held_out", _in_fold(1, of=3))

@@ -75,7 +75,7 @@ def mine_rules(
 
     A rule needs ``min_confidence`` and the support of ``min_urls`` and a share ``min_support`` of all labelled
     URLs. One that only adds tokens to another is pruned. Repeated rows count once, rows without a label not at
-    all, and without blocked URLs there are no rules.
+    all, and without blocked URLs there are no rules. A null or empty URL is one example without tokens.
 
     Support and confidence are exact over all tokens of all URLs. FP-growth has no depth limit, and its itemsets
     double with each token, so the combinations in URLs with more than ``basket_tokens`` frequent tokens are counted
@@ -114,6 +114,23 @@ def judge_urls(
     return apply_list(matched, listed, url_column).withColumn("verdict", F.coalesce("verdict", mined_verdict))
 
 
+def rule_accuracy(
+    labelled: DataFrame, rules: Sequence[MinedRule], url_column: str = "url", blocked_column: str = "blocked"
+) -> DataFrame:
+    """The ``precision`` and ``recall`` of ``rules`` on labelled ``urls``, such as some that mining has not seen.
+
+    Rows without a label are left out, and a share of nothing is null.
+    """
+    examples = labelled.select(named(url_column).alias("url"), named(blocked_column).cast("boolean").alias("blocked"))
+    is_flagged = F.col("verdict") == BLOCK
+    hits = F.count_if(is_flagged & F.col("blocked"))
+    return judge_urls(examples.dropna(subset="blocked"), {}, rules).agg(
+        F.count("*").alias("urls"),
+        F.try_divide(hits, F.count_if(is_flagged)).alias("precision"),
+        F.try_divide(hits, F.count_if("blocked")).alias("recall"),
+    )
+
+
 def _baskets(examples: DataFrame, needed: int) -> DataFrame:
     """Each URL's label and sorted frequent ``tokens``. A token in too few blocked URLs can be in no rule."""
     occurrences = examples.select(F.md5("url").alias("url"), "blocked", F.explode("tokens").alias("token"))
