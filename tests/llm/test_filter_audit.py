@@ -56,7 +56,7 @@ def odd_texts() -> list[str | None]:
     on_the_bounds = [distinct[:49], distinct[:50], distinct[:65] + ["w0"] * 35, distinct[:64] + ["w0"] * 36]
     return [
         *map(" ".join, on_the_bounds),
-        *(separator.join(distinct) for separator in "\t\n\v\f\r\xa0 \x1c\x85#$%&*|<"),
+        *(separator.join(distinct) for separator in "\t\n\v\f\r\xa0\u2003\x1c\x85#$%&*|<"),
         *("A" + "😀" * length for length in (18, 19)),
         *[None, "", " ", "ÄÖÜ", prose(0, 100_000)],
         *[prose(1, 60)] * 30,

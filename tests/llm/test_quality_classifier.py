@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -40,6 +42,32 @@ def test_repetition_is_recognised_in_words_that_training_never_saw_repeated():
         assert [network.probability(chunks_of(text)) >= 0.5 for text in fresh] == [False, True]
 
 
+def plain_probability(network: ByteNetwork, text: str) -> float:
+    """The forward pass with lists and loops."""
+    embedding, filters, hidden, hidden_bias, output, (output_bias,) = (layer.tolist() for layer in network)
+    data, judgements = text.encode(), []
+    for start in [*range(0, len(data) - 256, 240), max(len(data) - 256, 0)]:
+        chunk = data[start : start + 256]
+        repeats = {at + 8 for at in range(len(chunk) - 15) if chunk.find(chunk[at : at + 16]) < at}
+        symbols = [REPEAT if at in repeats else byte for at, byte in enumerate(chunk)] + [PADDING] * (256 - len(chunk))
+        windows = [sum((embedding[symbol] for symbol in symbols[at : at + 4]), []) for at in range(253)]
+        pooled = [max(math.sumprod(weights, window) for window in windows) for weights in filters]
+        units = zip(zip(*hidden, strict=True), hidden_bias, strict=True)
+        judgements.append([math.tanh(math.sumprod(pooled, weights) + bias) for weights, bias in units])
+    by_unit = list(zip(*judgements, strict=True))
+    summary = [sum(values) / len(values) for values in by_unit] + list(map(max, by_unit))
+    return 1 / (1 + math.exp(-math.sumprod(summary, output) - output_bias))
+
+
+def test_scores_equal_a_plain_forward_pass(spark):
+    chance = np.random.default_rng(2)
+    network = ByteNetwork(*(chance.normal(size=layer.shape) / 4 for layer in ByteNetwork.untrained(chance)))
+    texts = ["", "a", "ab" * 128, "ab" * 128 + "c", prose(1, 30, "dd"), junk(2, 80) * 2, prose(3, 700, "cc")]
+    scores = [row.score for row in in_id_order(score_quality(documents(spark, texts), network))]
+    assert scores == pytest.approx([plain_probability(network, text) for text in texts], abs=1e-6)
+    assert len(set(scores)) == len(texts)
+
+
 def test_gradient_equals_finite_differences():
     chance = np.random.default_rng(1)
     network = ByteNetwork(*(chance.normal(size=layer.shape) / 4 for layer in ByteNetwork.untrained(chance)))

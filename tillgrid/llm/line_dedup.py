@@ -60,6 +60,7 @@ def remove_repeated_runs(
     Null and empty texts stay as they are, and long texts are searched whole. Rows with the same id and text are
     one document and share its result. Other rows with a repeated or null id are ordered by a hash of the text,
     null ids last. All rows and columns are returned, except columns named like a new one, which are replaced.
+    An empty table stays empty.
     """
     fingerprints = store(_fingerprints(_lines(keyed_texts(docs, id_column, text_column), length), length))
     repeated = splittable(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
