@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import documents, in_id_order, plain_words, prose, table, words
+from tests.llm.corpus import TWIN_WORDS, documents, in_id_order, plain_words, prose, table, words
 from tillgrid.llm import verification
 from tillgrid.llm.components import connected_components
 from tillgrid.llm.minhash import MinHash
@@ -102,6 +102,7 @@ def test_odd_texts_and_the_exact_threshold(spark):
     long_text = prose("long", 100_000)
     texts = [None, None, "", " \n", "One two", "one\tTWO", "one", "É", "é", long_text, f"{long_text} end"]
     texts += [prose(1, 22), prose(1, 19), prose(2, 22), prose(2, 18), f"{long_text[:300_000]} {prose(3, 50_000)}"]
+    texts += TWIN_WORDS
     result = in_id_order(near_duplicate_groups(documents(spark, texts), THREE_WORDS))
     assert result == groups_by_brute_force(texts, THREE_WORDS)
     assert [row.doc_id for row in result if not row.kept] == [5, 10, 12]
@@ -118,6 +119,22 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_documents_are_also_linked_by_their_uncut_texts(spark):
+    first, second, rest = prose(1, 200), prose(2, 200), prose(3, 10)
+    versions = [
+        (1, first, first),
+        (2, f"{first}\n{rest}", rest),
+        (3, f"{second}\n{rest}", rest),
+        (4, f"{second}\nonly this stays", "only this stays"),
+        (5, first, "some other document with that id"),
+        (6, f"{first}\nthe id is ambiguous", "the id is ambiguous"),
+        (None, f"{first}\nno id", "no id"),
+    ]
+    uncut = table(spark, [(0, first), (6, second), *(version[:2] for version in versions * 2)])
+    kept = drop_near_duplicates(table(spark, [version[::2] for version in versions + versions[:2]]), uncut=uncut)
+    assert [row.doc_id for row in in_id_order(kept)] == [1, 5, 6, None]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -10,15 +10,18 @@ Every step is written to the shared folder, and nothing that grows with the corp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.llm.components import connected_components
 from tillgrid.llm.frames import annotate, join_findings, keyed_texts, splittable, store
 from tillgrid.llm.minhash import MinHash
 from tillgrid.llm.verification import confirmed_links
+from tillgrid.llm.words import WHITE_SPACE
 
 DEFAULT_MINHASH = MinHash()
+# An uncut text must hold this much of the first line of the text that was cut from it.
+OPENING_CHARACTERS = 32
 
 
 def near_duplicate_groups(
@@ -40,12 +43,49 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    minhash: MinHash = DEFAULT_MINHASH,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """The first document of each of the ``near_duplicate_groups``, with all its columns. A repeated row stays once."""
-    roots = _roots(keyed_texts(docs, id_column, text_column), minhash)
-    later = store(roots.where(F.col("doc") != F.col("root")).select("doc"))
-    return join_findings(docs, later, id_column, text_column, "left_anti").dropDuplicates(["doc"]).select("row.*")
+    """The first document of each of the ``near_duplicate_groups``, with all its columns. A repeated row stays once.
+
+    Deleting repeated lines shortens a near copy until it no longer looks like one. Given the ``uncut`` documents as
+    well, two documents are linked if either text of one is similar to either text of the other. An uncut text
+    counts if its id stands for one text on each side and it holds the opening of the present one.
+    """
+    texts = keyed_texts(docs, id_column, text_column)
+    if uncut is None:
+        later = _roots(texts, minhash).where(F.col("doc") != F.col("root")).select("doc")
+    else:
+        earlier = store(_uncut_texts(texts, keyed_texts(uncut, id_column, text_column)))
+        roots = _roots(_as_version(texts, 0).union(_as_version(earlier, 1)), minhash)
+        links = roots.select(*(F.col(end).dropFields("version") for end in ("doc", "root")))
+        later = connected_components(links).select(F.col("node").alias("doc"))
+    first = join_findings(docs, store(later), id_column, text_column, "left_anti")
+    return first.dropDuplicates(["doc"]).select("row.*")
+
+
+def _as_version(texts: DataFrame, version: int) -> DataFrame:
+    return texts.withColumn("doc", F.col("doc").withField("version", F.lit(version)))
+
+
+def _uncut_texts(texts: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The ``doc`` of each of ``texts`` that has been cut, with the ``text`` that it had before."""
+
+    def sole(rows: DataFrame, *columns: Column) -> DataFrame:
+        digests = F.min("doc.digest").alias("digest"), F.max("doc.digest").alias("last_digest")
+        by_id = rows.groupBy("doc.anonymous", "doc.id").agg(*digests, *columns)
+        unambiguous = by_id.where(F.col("digest") == F.col("last_digest"))
+        return unambiguous.withColumn("doc", F.struct("anonymous", "id", "digest"))
+
+    opening = F.substring_index(F.left(F.ltrim("text", F.lit(WHITE_SPACE)), F.lit(OPENING_CHARACTERS)), "\n", 1)
+    now = sole(texts.select("doc", opening.alias("opening")), F.min("opening").alias("opening"))
+    both = now.select("id", F.col("doc").alias("now"), "opening").join(sole(uncut.select("doc")), "id")
+    changed = store(both.where(F.col("doc") != F.col("now")).select("doc", "now", "opening"))
+    found = uncut.join(changed.hint("shuffle_hash"), "doc").where(F.col("text").contains(F.col("opening")))
+    return found.select(F.col("now").alias("doc"), "text")
 
 
 def _roots(texts: DataFrame, minhash: MinHash) -> DataFrame:
