@@ -19,6 +19,7 @@ from tillgrid.llm.line_dedup import remove_repeated_runs
 from tillgrid.llm.near_duplicates import drop_near_duplicates
 from tillgrid.llm.pieces import encode_pieces, read_model
 from tillgrid.llm.queries import piece_digests, read_documents
+from tillgrid.session import log
 from tillgrid.sources.files import fingerprint
 from tillgrid.sources.tables import read_table, table_path
 from tillgrid.sources.workspace import scratch_folder
@@ -29,9 +30,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, lack letters or are in no one language, and fill in a null ``lang``.
 
-    The model learns from the documents' own labels, so without any labels all documents go.
+    The model learns from the documents' own labels. Without any, no language can be told from a mixture, so the
+    stage warns and keeps all texts that have letters.
     """
-    clear = identify_languages(docs, fit_language_model(docs)).where(~F.col("ambiguous"))
+    model = fit_language_model(docs)
+    if not model.languages:
+        log.warning("no document with letters has a lang label, so languages are not identified")
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    clear = identify_languages(docs, model).where(~F.col("ambiguous"))
     return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -43,8 +49,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent of their five-word shingles, keep the one with the smallest id."""
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    """Of documents linked by 80 percent of their five-word shingles, keep the one with the smallest id.
+
+    The stage before has cut from a near copy what it shares, so texts are also compared as ``documents`` has them.
+    """
+    return drop_near_duplicates(docs.select(*COLUMNS), uncut=read_table(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
