@@ -1,11 +1,20 @@
+import os
+
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import in_id_order, prose, table, words
+from tests.llm.test_line_dedup import by_brute_force
+from tests.llm.test_near_duplicates import groups_by_brute_force, smallest_reachable
+from tillgrid.llm.line_dedup import RunLength
+from tillgrid.llm.minhash import MinHash
 from tillgrid.llm.pieces import PieceModel
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, PASSAGE, LONG_TEXT = prose("item", 30), prose("passage", 60), prose("long", 100_000)
+VERSES = [prose(f"verse {number}", 9) for number in range(40)]
 
 
 def write_tables(spark, folder, rows) -> str:
@@ -26,6 +35,9 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
         26: (" ".join(["changed", *words(2, 80)[1:]]), "aa"),
         27: (f"{prose(27, 80)} {ITEM}", "aa"),
         28: (LONG_TEXT, "aa"),
+        29: ("", "aa"),
+        30: ("\n".join(VERSES), "aa"),
+        31: ("\n".join([*VERSES[:9], prose(31, 9), *VERSES[10:]]), "aa"),
         None: (prose("anonymous", 80), "aa"),
     }
     rows = [(at, text, language, None, text and len(text)) for at, (text, language) in (clean | planted).items()]
@@ -37,15 +49,39 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.columns == corpus_pipeline.COLUMNS or name == "sentencepiece"
         dropped.append(ids - (ids := {row.doc_id for row in docs.select("doc_id").collect()}))
-    assert dropped == [{20, 21, 22}, {25}, {26}, {27}, set()]
+    assert dropped == [{20, 21, 22, 29}, {25}, {26, 31}, {27}, set()]
 
     result, model = in_id_order(docs), PieceModel.load()
-    assert [row.doc_id for row in result] == [*clean, 23, 24, 28, None]
+    assert [row.doc_id for row in result] == [*clean, 23, 24, 28, 30, None]
     assert (result[20].lang, result[21].text, result[22].text) == ("aa", prose(24, 80), LONG_TEXT)
     for row in result:
         assert model.decode(row.piece_ids) == row.text and row.n_chars == len(row.text)
 
 
+def test_all_after_the_language_stage_equals_plain_python(spark, medium_tables, tmp_path):
+    result = in_id_order(corpus_pipeline.run(spark, medium_tables, str(tmp_path)))
+    clear = pq.read_table(next(tmp_path.glob("*/language_id"))).sort_by("doc_id")
+    ids, uncut = clear["doc_id"].to_pylist(), clear["text"].to_pylist()
+    cut = [text for text, _, _ in by_brute_force(uncut, RunLength())]
+
+    left = [at for at, text in enumerate(cut) if text.strip()]
+    owners, versions = zip(*((at, text) for at in left for text in {cut[at], uncut[at]}), strict=True)
+    links = [(owners[version], owners[root]) for version, _, root, _ in groups_by_brute_force(versions, MinHash())]
+    roots = smallest_reachable(len(ids), links)
+
+    items = [item.upper() for item in pq.read_table(f"{medium_tables}/benchmark.parquet")["text"].to_pylist()]
+    kept = [at for at in left if roots[at] == at and not any(map(cut[at].upper().__contains__, items))]
+    library = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    expected = [(ids[at], cut[at], library.encode(cut[at])) for at in kept]
+    assert [(row.doc_id, row.text, row.piece_ids) for row in result] == expected
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning(spark, caplog):
+    docs = table(spark, [(1, prose(1, 9), None, None, None), (2, "12", None, None, None)], DOCUMENTS)
+    assert [row.doc_id for row in corpus_pipeline.keep_clear_languages(spark, docs, "").collect()] == [1]
+    assert "languages are not identified" in caplog.text
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]], ids=["no rows", "only nulls"])
 def test_nothing_to_keep(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect() == []
