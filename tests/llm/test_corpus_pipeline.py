@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
         31: ("\n".join([*VERSES[:9], prose(31, 9), *VERSES[10:]]), "aa"),
         None: (prose("anonymous", 80), "aa"),
     }
-    rows = [(at, text, language, None, text and len(text)) for at, (text, language) in (clean | planted).items()]
+    rows = [(at, text, language, None, len(text or "")) for at, (text, language) in (clean | planted).items()]
     folder = write_tables(spark, tmp_path, rows + rows[:1])
 
     docs, ids, dropped = spark.read.parquet(f"{folder}/documents.parquet"), {row[0] for row in rows}, []

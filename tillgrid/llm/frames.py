@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ from tillgrid.sources.workspace import materialize
 
 # A kernel's results are handed back after about this much input, however large the Arrow batch is.
 SLICE_BYTES = 1 << 20
+# The Bloom filter of ``sift`` has at most this many cells of 64 bits, each of which takes up to so many keys.
+SIEVE_CELLS = 1 << 19
+KEYS_PER_CELL = 16
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -65,13 +69,42 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(document_key(id_column, text_column).alias("doc"), text_of(text_column).alias("text"))
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, id_column: str, text_column: str, how: str) -> DataFrame:
-    """Join ``findings``, keyed by ``doc``, to the documents, each of which is packed in the struct ``row``.
+def packed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The key ``doc`` of each row, and all its columns in the struct ``row``."""
+    return docs.select(document_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those whose ``doc`` may be among the stored ``keys``, and those whose ``doc`` surely is not.
+
+    Only the first need to be shuffled for a join. The test is a broadcast Bloom filter of bounded size. With more
+    keys than it can tell apart, all rows count among the first.
+    """
+    count = keys.count()
+    if count > SIEVE_CELLS * KEYS_PER_CELL:
+        return rows, rows.where(F.lit(False))
+    cell = F.pmod(F.shiftright("doc_hash", 18), F.lit(min(SIEVE_CELLS, count // 4 + 1)))
+    three_bits = (F.expr(f"shiftleft(1L, int(shiftright(doc_hash, {shift}) & 63))") for shift in (0, 6, 12))
+    bits = reduce(lambda ours, theirs: ours.bitwiseOR(theirs), three_bits)
+    sieve = keys.select(F.xxhash64("doc").alias("doc_hash")).groupBy(cell).agg(F.bit_or(bits)).toDF("cell", "cell_bits")
+    probed = rows.withColumn("doc_hash", F.xxhash64("doc")).join(F.broadcast(sieve), cell == F.col("cell"), "left")
+    passes = F.coalesce("cell_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the stored ``findings`` to ``rows`` on ``doc``, shuffling hardly any row that has none.
 
     Findings grow with the corpus and are never broadcast. They are hashed per partition, so no text is sorted.
     """
-    packed = docs.select(document_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
-    return packed.join(findings.hint("shuffle_hash"), "doc", how)
+    suspects, others = sift(rows, findings)
+    joined = suspects.join(findings.hint("shuffle_hash"), "doc", how)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def join_findings(docs: DataFrame, findings: DataFrame, id_column: str, text_column: str, how: str) -> DataFrame:
+    """``with_findings`` for the ``packed_rows`` of ``docs``."""
+    return with_findings(packed_rows(docs, id_column, text_column), findings, how)
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

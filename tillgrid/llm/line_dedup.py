@@ -8,7 +8,8 @@
    finds what extending every pair of positions would, at a constant cost per position.
 4. The lines of the later occurrences are deleted.
 
-Only built-in functions are used. Hot lines are pre-aggregated and their joins split, and texts are shuffled once.
+Only built-in functions are used. Hot lines are pre-aggregated and their joins split, and hardly any text is
+shuffled but those that lose lines.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.llm.components import connected_components
-from tillgrid.llm.frames import annotate, join_findings, keyed_texts, splittable, store
+from tillgrid.llm.frames import annotate, keyed_texts, packed_rows, sift, splittable, store, with_findings
 from tillgrid.llm.minhash import MinHash
 from tillgrid.llm.verification import confirmed_links
 from tillgrid.llm.words import WHITE_SPACE
@@ -57,14 +57,19 @@ def drop_near_duplicates(
     """
     texts = keyed_texts(docs, id_column, text_column)
     if uncut is None:
-        later = _roots(texts, minhash).where(F.col("doc") != F.col("root")).select("doc")
+        roots = _roots(texts, minhash)
+        rows, later = roots.select("doc"), roots.where(F.col("doc") != F.col("root")).select("doc")
     else:
         earlier = store(_uncut_texts(texts, keyed_texts(uncut, id_column, text_column)))
-        roots = _roots(_as_version(texts, 0).union(_as_version(earlier, 1)), minhash)
-        links = roots.select(*(F.col(end).dropFields("version") for end in ("doc", "root")))
-        later = connected_components(links).select(F.col("node").alias("doc"))
-    first = join_findings(docs, store(later), id_column, text_column, "left_anti")
-    return first.dropDuplicates(["doc"]).select("row.*")
+        roots = store(_roots(_as_version(texts, 0).union(_as_version(earlier, 1)), minhash))
+        doc, root = (F.col(end).dropFields("version").alias(end) for end in ("doc", "root"))
+        rows = roots.where(F.col("doc.version") == 0).select(doc)
+        later = connected_components(roots.select(doc, root)).select(F.col("node").alias("doc"))
+    repeated = rows.groupBy("doc").count().where(F.col("count") > 1).select("doc", F.lit(False).alias("is_later"))
+    findings = store(repeated.union(later.withColumn("is_later", F.lit(True))))
+    suspects, others = sift(packed_rows(docs, id_column, text_column), findings)
+    first = suspects.join(findings.where("is_later").hint("shuffle_hash"), "doc", "left_anti").dropDuplicates(["doc"])
+    return first.union(others).select("row.*")
 
 
 def _as_version(texts: DataFrame, version: int) -> DataFrame:
@@ -84,7 +89,7 @@ def _uncut_texts(texts: DataFrame, uncut: DataFrame) -> DataFrame:
     now = sole(texts.select("doc", opening.alias("opening")), F.min("opening").alias("opening"))
     both = now.select("id", F.col("doc").alias("now"), "opening").join(sole(uncut.select("doc")), "id")
     changed = store(both.where(F.col("doc") != F.col("now")).select("doc", "now", "opening"))
-    found = uncut.join(changed.hint("shuffle_hash"), "doc").where(F.col("text").contains(F.col("opening")))
+    found = with_findings(uncut, changed).where(F.col("text").contains(F.col("opening")))
     return found.select(F.col("now").alias("doc"), "text")
 
 
@@ -96,7 +101,7 @@ def _roots(texts: DataFrame, minhash: MinHash) -> DataFrame:
     originals = store(by_set.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
 
     # Only candidates need their sets, which are larger than the texts, so those are cut a second time.
-    chosen = texts.join(store(_with_leaders(_sharing_buckets(originals))).hint("shuffle_hash"), "doc")
+    chosen = with_findings(texts, store(_with_leaders(_sharing_buckets(originals))))
     schema = "size long, shingles array<long>, signature array<int>"
     candidates = store(annotate(chosen.dropDuplicates(["doc"]), F.col("text"), minhash.evidence, schema).drop("text"))
 

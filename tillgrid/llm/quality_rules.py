@@ -106,7 +106,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id and text ``judge_quality`` nowhere rejects."""
     rejected = _verdicts(docs, policy, id_column, text_column, group_columns).where(~F.col("kept")).select("doc")
-    return join_findings(docs, rejected, id_column, text_column, "left_anti").select("row.*")
+    return join_findings(docs, store(rejected), id_column, text_column, "left_anti").select("row.*")
 
 
 def sketch_measures(counted: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgrid.llm.components import connected_components
-from tillgrid.llm.frames import splittable, store
+from tillgrid.llm.frames import sift, splittable, store
 from tillgrid.llm.minhash import MinHash
 
 # A tile holds two blocks of about this many shingles. Each document counts for some more, which bounds their number.
@@ -32,15 +32,17 @@ def confirmed_links(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """
     tied = _similar_to_leader(candidates, minhash).withColumn("tied", F.lit(True))
     group = F.struct("leader", F.coalesce("tied", F.col("doc") == F.col("leader")).alias("tied"))
-    members = store(
-        candidates.join(tied, "doc", "left")
-        .join(_private_shingles(candidates), "doc", "left")
-        .select("doc", group.alias("group"), "buckets", "size", F.zeroifnull("private").alias("private"))
-    )
-    tiles = _tiles(_in_parts(store(_visits(members, minhash)), candidates, minhash), candidates)
+    members = store(candidates.join(tied, "doc", "left").select("doc", group.alias("group"), "buckets", "size"))
+    links = members.where(F.col("group.tied")).select("doc", F.col("group.leader").alias("other"))
+
+    undecided = store(_in_unsettled_buckets(members))
+    if undecided.isEmpty():
+        return links
+    candidates = store(sift(candidates, undecided)[0].drop("leader", "buckets"))
+    visits = store(_visits(undecided.join(_private_shingles(candidates), "doc", "left"), minhash))
+    tiles = _tiles(_in_parts(visits, candidates, minhash), candidates)
     schema = members.select("doc", F.col("doc").alias("other")).schema
-    in_tiles = tiles.groupBy("meeting", "tile").applyInArrow(lambda tile: _link_tile(tile, minhash), schema)
-    return members.where(F.col("group.tied")).select("doc", F.col("group.leader").alias("other")).union(in_tiles)
+    return links.union(tiles.groupBy("meeting", "tile").applyInArrow(lambda tile: _link_tile(tile, minhash), schema))
 
 
 def _similar_to_leader(candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -55,6 +57,15 @@ def _similar_to_leader(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members with only those ``buckets`` that hold more than one tied group, if they have any."""
+    entries = members.select("doc", "group", "size", F.explode("buckets").alias("bucket"))
+    by_bucket = entries.select("bucket", "group").distinct().groupBy("bucket")
+    buckets = by_bucket.agg(((F.count("*") == 1) & F.bool_and("group.tied")).alias("settled"))
+    unsettled = entries.join(splittable(buckets.where(~F.col("settled"))), "bucket", "left_semi")
+    return unsettled.groupBy("doc", "group", "size").agg(F.collect_list("bucket").alias("buckets"))
+
+
 def _private_shingles(candidates: DataFrame) -> DataFrame:
     """How many shingles of each candidate no other has."""
     # A digest of the key aggregates faster than the key. Documents that share one are given no count.
@@ -67,23 +78,21 @@ def _private_shingles(candidates: DataFrame) -> DataFrame:
 
 def _visits(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Each document with every ``meeting`` of two groups, or of a loose group with itself, that needs it."""
-    shared = F.col("size") - F.col("private")
+    shared = F.col("size") - F.zeroifnull("private")
 
     def could_match(other_size: Column) -> Column:
         return minhash.is_similar(shared, F.col("size"), other_size)
 
-    entries = members.where(could_match(shared)).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    buckets = entries.groupBy("bucket").agg(
-        F.collect_set("group").alias("groups"), F.min("size").alias("smallest"), F.count("*").alias("entries")
+    entries = store(members.where(could_match(shared))).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    present = entries.groupBy("bucket", F.col("group").alias("other")).agg(
+        F.min("size").alias("smallest"), F.count("*").alias("entries")
     )
-    is_settled = (F.col("entries") == 1) | ((F.size("groups") == 1) & F.col("groups")[0]["tied"])
+    has_loose_company = ~F.col("group.tied") & (F.col("entries") > 1)
     return (
-        entries.join(splittable(buckets.where(~is_settled)), "bucket")
-        .where(could_match(F.col("smallest")))
-        .groupBy("doc", "group", "size")
-        .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("others"))
-        .withColumn("other", F.explode("others"))
-        .where((F.col("other") != F.col("group")) | ~F.col("group.tied"))
+        entries.join(splittable(present), "bucket")
+        .where(((F.col("other") != F.col("group")) | has_loose_company) & could_match(F.col("smallest")))
+        .select("doc", "group", "size", "other")
+        .distinct()
         .select(
             "doc",
             F.sort_array(F.array("group", "other")).alias("meeting"),
