@@ -19,12 +19,19 @@ from tillgrid.llm.line_dedup import remove_repeated_runs
 from tillgrid.llm.near_duplicates import drop_near_duplicates
 from tillgrid.llm.pieces import encode_pieces, read_model
 from tillgrid.llm.queries import piece_digests, read_documents
-from tillgrid.session import log
+from tillgrid.session import log, use_defaults
 from tillgrid.sources.files import fingerprint
 from tillgrid.sources.tables import read_table, table_path
 from tillgrid.sources.workspace import scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Spark's batch sizes suit short rows. With whole documents, each task would hold its split several times over,
+# mostly outside the heap. The stages that hand back unfinished Python work set these where the session has not.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1_000,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +40,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model learns from the documents' own labels. Without any, no language can be told from a mixture, so the
     stage warns and keeps all texts that have letters.
     """
+    use_defaults(spark, SMALL_BATCHES)
     model = fit_language_model(docs)
     if not model.languages:
         log.warning("no document with letters has a lang label, so languages are not identified")
@@ -63,6 +71,7 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every document's piece ids, the source byte at which each ends, and checksums of the round trip."""
+    use_defaults(spark, SMALL_BATCHES)
     encoded = encode_pieces(docs, round_trip=True)
     return encoded.select(*COLUMNS, *piece_digests(), "piece_ids", "piece_ends")
 

@@ -46,6 +46,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return sibling
 
 
+def use_defaults(spark: SparkSession, settings: Mapping[str, object]) -> None:
+    """Apply those SQL settings that the session leaves unset, for results that its owner computes later."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, str(value))
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block. Other threads see them too, so they must be harmless there."""
