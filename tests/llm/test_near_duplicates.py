@@ -75,6 +75,7 @@ def test_groups_equal_brute_force_for_any_block_size(spark, as_if_huge, monkeypa
 
 def test_cutting_every_meeting_into_parts_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(verification, "CROWDED_BLOCKS", 0)
+    monkeypatch.setattr(verification, "GROUPS_PER_LIST", 2)
     texts = families(1)
     result = in_id_order(near_duplicate_groups(documents(spark, texts), THREE_WORDS))
     assert result == groups_by_brute_force(texts, THREE_WORDS)

@@ -23,6 +23,8 @@ BLOCK_SHINGLES = 400_000
 DOCUMENT_OVERHEAD = 400
 # A meeting with more blocks on both sides is worth cutting into parts. This changes the work but no result.
 CROWDED_BLOCKS = 8
+# The groups of a bucket reach its documents in lists of about this many at most.
+GROUPS_PER_LIST = 256
 
 
 def confirmed_links(candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -77,22 +79,34 @@ def _private_shingles(candidates: DataFrame) -> DataFrame:
 
 
 def _visits(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each document with every ``meeting`` of two groups, or of a loose group with itself, that needs it."""
+    """Each document with every ``meeting`` of two groups, or of a loose group with itself, that needs it.
+
+    A document finds the same group in many of its buckets, so their lists of groups are united before they become
+    rows. A group is always listed in the same ``lane``, and there are enough lanes to keep every list short.
+    """
     shared = F.col("size") - F.zeroifnull("private")
 
     def could_match(other_size: Column) -> Column:
         return minhash.is_similar(shared, F.col("size"), other_size)
 
     entries = store(members.where(could_match(shared))).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    present = entries.groupBy("bucket", F.col("group").alias("other")).agg(
-        F.min("size").alias("smallest"), F.count("*").alias("entries")
+    figures = F.min("size").alias("smallest"), F.count("*").alias("entries")
+    present = store(entries.groupBy("bucket", "group").agg(*figures))
+    lanes = (present.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0) // GROUPS_PER_LIST + 1
+    lists = present.groupBy("bucket", F.pmod(F.xxhash64("group"), F.lit(lanes)).alias("lane")).agg(
+        F.collect_list(F.struct("group", "smallest", "entries")).alias("present")
     )
-    has_loose_company = ~F.col("group.tied") & (F.col("entries") > 1)
+
+    def is_worth_meeting(other: Column) -> Column:
+        has_loose_company = ~F.col("group.tied") & (other["entries"] > 1)
+        return ((other["group"] != F.col("group")) | has_loose_company) & could_match(other["smallest"])
+
     return (
-        entries.join(splittable(present), "bucket")
-        .where(((F.col("other") != F.col("group")) | has_loose_company) & could_match(F.col("smallest")))
-        .select("doc", "group", "size", "other")
-        .distinct()
+        entries.join(splittable(lists), "bucket")
+        .withColumn("others", F.filter("present", is_worth_meeting)["group"])
+        .groupBy("doc", "group", "size", "lane")
+        .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        .withColumn("other", F.explode("others"))
         .select(
             "doc",
             F.sort_array(F.array("group", "other")).alias("meeting"),
