@@ -1,5 +1,6 @@
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -123,3 +124,22 @@ def test_a_wrong_declaration_raises_before_anything_changes(spark, tmp_path, fau
     with pytest.raises(ValueError, match="another contract"):
         contract_revision_rollout(spark, tables, output, NEW, Contract())
     assert files_in(output) == written
+
+
+def test_a_withdrawal_rewrites_only_the_file_that_held_the_row(spark, tmp_path, as_if_huge):
+    sales = [sale(0, 1, item, price=float(item)) for item in range(1, 81)]
+    tables, output = write_tables(tmp_path / "tables", daily_sales=sales), f"{tmp_path}/our output"
+    sales_quarantine(spark, tables, output, OLD)
+    table = screened_sales_table(spark, output)
+    for lowest in 2, 3:
+        contract = replace(OLD, ranges={**OLD.ranges, "item_price": (lowest, 100)})
+        before = set(accepted_sales(spark, output).inputFiles())
+        assert verdicts(revise_contract(spark, output, contract)) == {(0, "accepted", "range"): 1}
+        assert len(before) > 4 and len(before - set(accepted_sales(spark, output).inputFiles())) == 1
+        assert rows_of(table.read()) == Counter(plain_split(sales, contract))
+
+    def files_under(paths: list[str]) -> set:
+        return {file for file in Path(table.path).rglob("*.parquet") if any(map(file.is_relative_to, paths))}
+
+    current, unused = files_under(table.current_folders()), files_under(table.unused_folders())
+    assert not current & unused and current | unused == files_under([table.path])

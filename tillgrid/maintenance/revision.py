@@ -1,8 +1,8 @@
 """Putting a revised contract into force on sales that are stored as accepted and quarantined.
 
-The quarantine is judged again. Accepted rows are read only for rules that have become stricter, and rewritten only
-if one of them must go, so a wider range costs nothing in proportion to them. Both parts and the contract that they
-now satisfy change in one commit.
+The quarantine is judged again. Accepted rows are read only for rules that have become stricter, so a wider range
+costs nothing in proportion to them, and only the files from which a row must go are rewritten. Both parts and the
+contract that they now satisfy change in one commit.
 """
 
 from __future__ import annotations
@@ -90,12 +90,11 @@ def revise_contract(spark: SparkSession, output: str, contract: Contract) -> Dat
     revision = Progress(REVISION, (table.position(REVISION) or 0) + 1)
     changes.replace([revision.position], _changed_verdicts(judged).withColumn(REVISION, F.lit(revision.position)))
     facts = {"contract": asdict(contract), REVISION: revision.position}
-    if withdrawn:
-        rows = with_outcome(judged.drop("old_reason")).unionByName(accepted.where(~is_suspect.eqNullSafe(True)))
-        table.overwrite(rows, revision, facts)
-    else:
-        rows = with_outcome(judged.where(~was_accepted).drop("old_reason"))
-        table.replace([QUARANTINE], rows, revision, facts=facts, extending=[ACCEPTED])
+    touched = table.files_with(is_suspect, [ACCEPTED]) if withdrawn else []
+    bystanders = table.read_files(touched).where(~is_suspect.eqNullSafe(True))
+    moving = judged if withdrawn else judged.where(~was_accepted)
+    rows = with_outcome(moving.drop("old_reason")).unionByName(bystanders)
+    table.replace([QUARANTINE], rows, revision, facts=facts, extending=[ACCEPTED], retiring=touched)
     return changes.read([revision.position]).drop(REVISION)
 
 
