@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.samples import ITEM_HEADER, deliver, files_in, final_plan, rows_of, sale, write_rows, write_tables
+from tests.samples import ITEM_HEADER, deliver, files_in, final_plan, rows_of, sale, scramble, write_rows, write_tables
 from tillgrid import BadValueError
-from tillgrid.maintenance.categories import categorized_panel, panel_recategorize, recategorize
+from tillgrid.maintenance.categories import ATTRIBUTES, categorized_panel, held_items, panel_recategorize, recategorize
+from tillgrid.operators.buckets import bucket_count
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import literal_table
 
@@ -69,3 +71,30 @@ def test_restating_changes_no_cell_and_the_cells_are_never_shuffled(spark, folde
     with pytest.raises(BadValueError, match="more than once"):
         recategorize(panel, restated.union(restated), categories)
     assert final_plan(panel.read().join(restated.select("item_id"), "item_id")).count("Exchange") == 1
+
+
+def test_a_later_run_opens_only_the_new_file_and_the_bucket_of_the_moved_item(spark, folders, tmp_path):
+    panel_recategorize(spark, *folders)
+    panel = categorized_panel(spark, folders[2])
+    buckets = bucket_count(panel.current_folders()[0].split("/")[-2])
+    bucket = spark.range(2, 3).select(F.pmod(F.hash("id"), F.lit(buckets))).first()[0]
+    cell_files = tmp_path.glob("out/categorized_panel/**/*.parquet")
+    others = [path for path in cell_files if f"_{bucket:05d}." not in path.name]
+    for path in [*others, *tmp_path.glob("landing/*/*")]:
+        scramble(path)
+
+    deliver(tmp_path / "landing", 11, [ITEM_HEADER, "moves at last,2,10", "restated,6,30"])
+    moves = panel_recategorize(spark, *folders)
+    assert others and rows_of(moves) == {(month, shop, 2, 20, 10, 0, 1): 1 for month, shop in [(0, 1), (1, 1), (1, 2)]}
+    assert rows_of(held_items(panel).where("item_id IN (2, 6)")) == {(2, 10, 0, 1): 1, (6, 30, None, None): 1}
+
+
+def test_cells_that_another_job_wrote_are_mended_too_and_none_is_doubled(spark, folders, monkeypatch):
+    monkeypatch.setattr("tillgrid.maintenance.categories.MAX_PRUNING_VALUES", 0)
+    panel_recategorize(spark, *folders)
+    panel, categories = categorized_panel(spark, folders[2]), read_table(spark, folders[0], "item_categories")
+    panel.merge(literal_table(spark, [(2, 1, 2, 3.0, 30, None, None)], panel.read().schema))
+    assigned = literal_table(spark, [(2, 10)], "item_id bigint, item_category_id bigint")
+    moves = recategorize(panel, assigned, categories).select("date_block_num", "shop_id", "old_category_id")
+    assert rows_of(moves) == Counter([(0, 1, 20), (1, 1, 20), (1, 2, 20), (2, 1, 30)])
+    assert rows_of(held_items(panel)) == rows_of(panel.read().select("item_id", *ATTRIBUTES).distinct())

@@ -1,28 +1,60 @@
-"""Merging delivered catalog changes into the stored item table."""
+"""Merging delivered catalog changes into the stored item table.
 
-from __future__ import annotations
+Of all lines ever delivered, only each item's latest and the rejected ones matter. Those are kept in a table, so a
+run opens only the files that are new, and a delivery that comes late still loses to one with a higher id.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.model import CATEGORY, ITEM, ITEM_NAME
+from tillgrid.operators.duplicates import COPIES, repeat_rows
+from tillgrid.sources.arrivals import RUN, find_arrivals
 from tillgrid.sources.deliveries import BAD_LINE, FILE_ID, ITEM_LAYOUT, LINE, POSITION, read_deliveries
-from tillgrid.sources.store import StoredTable
+from tillgrid.sources.listing import FILE, paths_of
+from tillgrid.sources.store import Progress, StoredTable
 from tillgrid.sources.tables import read_table
-from tillgrid.sources.workspace import cached, output_folder
+from tillgrid.sources.workspace import output_folder
+
+LATEST, REJECTED = "latest", "rejected"
+
+
+def load_catalog_lines(spark: SparkSession, landing: str, output: str) -> StoredTable:
+    """Bring the table ``catalog_lines`` in ``output`` up to date with ``landing``, in one commit, and return it.
+
+    Its partition ``latest`` has each item's last line by ``file_id`` and position. ``rejected`` has all lines that
+    are malformed or name no item. The lines of a rewritten file are replaced, and those of a removed one stay.
+    """
+    table = StoredTable(spark, f"{output}/catalog_lines", "kind")
+    arrivals = find_arrivals(landing, table, f"{output}/catalog_files")
+    paths = paths_of(arrivals.due)
+    if table.exists() and not paths:
+        return table
+    lines = read_deliveries(spark, paths or landing, ITEM_LAYOUT, with_position=True)
+    renewed = [LATEST] if arrivals.only_grown else [LATEST, REJECTED]
+    if table.exists():
+        stored = table.read(renewed).drop("kind")
+        lines = lines.unionByName(stored.join(arrivals.due, F.col(POSITION)[FILE] == F.col(FILE), "left_anti"))
+    table.replace(renewed, _lines_that_matter(lines), arrivals.admit(), extending=[REJECTED])
+    return table
 
 
-def latest_entries(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each item with the ``columns`` of its latest delivered line, as the struct ``entry``."""
-    return changes.groupBy(ITEM).agg(F.max_by(F.struct(*columns), F.struct(FILE_ID, POSITION)).alias("entry"))
+def _lines_that_matter(lines: DataFrame) -> DataFrame:
+    """One pre-aggregated shuffle finds both kinds: a line without an item is grouped with its own copies only."""
+    has_item = F.col(ITEM).isNotNull()
+    itself = F.when(~has_item, F.struct(F.col(POSITION)[FILE], LINE))
+    last = F.max_by(F.struct(*lines.columns), F.struct(FILE_ID, POSITION)).alias("line")
+    groups = lines.groupBy(ITEM, itself).agg(last, F.count("*").alias(COPIES))
+    counted = groups.select("line.*", F.when(has_item, 1).otherwise(F.col(COPIES)).alias(COPIES))
+    return repeat_rows(counted).select(*lines.columns, F.when(has_item, LATEST).otherwise(REJECTED).alias("kind"))
 
 
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """``catalog`` with each item's latest line of ``changes`` in its place, and a ``status`` for every item."""
+    """``catalog`` with the ``changes``, one per item, in their places, and a ``status`` for every item."""
     entry = F.struct(ITEM_NAME, CATEGORY)
-    latest = latest_entries(changes, [ITEM_NAME, CATEGORY]).withColumnRenamed("entry", "new")
+    latest = changes.select(ITEM, entry.alias("new"))
     old, new = F.col("old"), F.col("new")
     status = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     return (
@@ -36,18 +68,13 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_deliveries(spark: SparkSession, landing: str, output: str, initial_catalog: DataFrame) -> DataFrame:
     """Merge the files in ``landing`` into the catalog stored in ``output``, which starts as ``initial_catalog``.
 
-    Lines that are malformed or name no item go to the table ``rejected_lines``.
+    Lines that are malformed or name no item go to the table ``rejected_lines``, each once however many runs see it.
     """
-    catalog = StoredTable(spark, f"{output}/item_catalog")
+    catalog, lines = StoredTable(spark, f"{output}/item_catalog"), load_catalog_lines(spark, landing, output)
     reason = F.when(F.col(BAD_LINE).isNotNull(), "malformed").otherwise("missing")
-    with cached(read_deliveries(spark, landing, ITEM_LAYOUT, with_position=True)) as lines:
-        rejected = lines.where(F.col(ITEM).isNull()).select(FILE_ID, LINE, reason.alias("reason"))
-        quarantine = StoredTable(spark, f"{output}/rejected_lines")
-        if quarantine.exists():
-            rejected = rejected.join(quarantine.read().select(FILE_ID).distinct(), FILE_ID, "left_anti")
-        quarantine.append(rejected)
-        current = catalog.read() if catalog.exists() else initial_catalog
-        catalog.overwrite(apply_changes(current, lines.where(F.col(ITEM).isNotNull())))
+    rejected = lines.read([REJECTED]).select(FILE_ID, LINE, reason.alias("reason"))
+    StoredTable(spark, f"{output}/rejected_lines").overwrite(rejected, Progress(RUN, lines.position(RUN)))
+    catalog.overwrite(apply_changes(catalog.read() if catalog.exists() else initial_catalog, lines.read([LATEST])))
     return catalog.read()
 
 

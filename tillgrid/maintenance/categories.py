@@ -1,27 +1,28 @@
 """Keeping the category attributes of a stored panel current as the catalog changes.
 
-The panel is stored in buckets of items, so its cells meet the changes where they lie and are never shuffled. Only
-the cells that change are written, as one more layer.
+The changes are first held against a list of the panel's items, which reads no cell. The panel is stored in buckets
+of items, so the cells of those that prove stale are found without a shuffle, and if they are few, without opening
+the other buckets. Only the cells that change are written, as one more layer.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.maintenance.catalog import latest_entries
+from tillgrid.maintenance.catalog import LATEST, load_catalog_lines
 from tillgrid.model import CATEGORY, CELL, DEFAULT_SPEC, ITEM, MAIN_CATEGORY, MINOR_CATEGORY, MONTH, TARGET, PanelSpec
 from tillgrid.operators.buckets import BucketedTable
 from tillgrid.operators.dimensions import category_attributes, item_attributes, require_unique_ids
 from tillgrid.operators.grid import Grid, active_shops
-from tillgrid.operators.merge import MergedTable
+from tillgrid.operators.merge import MAX_PRUNING_VALUES, MergedTable
 from tillgrid.operators.totals import sales_history, sold_cells
 from tillgrid.sizing import tasks_for
 from tillgrid.sources import files
-from tillgrid.sources.deliveries import ITEM_LAYOUT, read_deliveries
-from tillgrid.sources.store import Facts
+from tillgrid.sources.store import Facts, StoredTable
 from tillgrid.sources.tables import read_sales, read_table, table_path
 from tillgrid.sources.workspace import materialize, materialize_measured, output_folder
 
@@ -43,23 +44,37 @@ def store_cells(
     sold = sold_cells(sales, spec).join(item_attributes(catalog, categories), ITEM, "left")
     grid = Grid(active_shops(sales_history(sales, spec)))
     cells = grid.zero_fill(sold, [TARGET], spread=lambda rows: rows.repartition(buckets, ITEM))
-    attributes = (F.col(name).cast("bigint") for name in ATTRIBUTES)
+    attributes = [F.col(name).cast("bigint") for name in ATTRIBUTES]
     replace(panel, buckets=buckets).overwrite(cells.select(*CELL, TARGET, *attributes))
+    _list_items(panel, sold.select(ITEM, *attributes))
+
+
+def held_items(panel: MergedTable) -> DataFrame:
+    """The items of ``panel`` with the attributes that their cells hold.
+
+    The list is kept beside the panel. It is taken from the cells again only if they have changed without it, as
+    after a stop or another job's write.
+    """
+    items = _item_list(panel)
+    if items.fact("cells") != _state_of(panel):
+        _list_items(panel, panel.read())
+    return items.read()
 
 
 def stale_items(cells: DataFrame, assignments: DataFrame, categories: DataFrame) -> DataFrame:
     """The items of ``cells`` whose attributes are out of date, with the current ones and the ``old_category_id``.
 
     ``assignments`` gives some items a category, null included, and the others keep theirs. Codes are looked up for
-    all, since a newly listed category can shift those of the rest.
+    all, since a newly listed category can shift those of the rest. An item whose cells differ has a row for each
+    set of attributes that they have ``held``.
     """
-    held = cells.select(ITEM, *ATTRIBUTES).distinct().select(ITEM, F.struct(*ATTRIBUTES).alias("held"))
+    held = _with_held(cells.select(ITEM, *ATTRIBUTES).distinct())
     assigned = held.join(assignments.select(ITEM, F.struct(CATEGORY).alias("assigned")), ITEM, "left")
     old = F.col("held")[CATEGORY]
     new = F.when(F.col("assigned").isNull(), old).otherwise(F.col("assigned")[CATEGORY])
     coded = assigned.withColumn(CATEGORY, new).join(category_attributes(categories), CATEGORY, "left")
     current = [F.col(name).cast("bigint").alias(name) for name in ATTRIBUTES]
-    return coded.where(F.struct(*current) != F.col("held")).select(ITEM, old.alias(OLD_CATEGORY), *current)
+    return coded.where(F.struct(*current) != F.col("held")).select(ITEM, "held", old.alias(OLD_CATEGORY), *current)
 
 
 def recategorize(panel: MergedTable, assignments: DataFrame, categories: DataFrame, facts: Facts = None) -> DataFrame:
@@ -68,13 +83,18 @@ def recategorize(panel: MergedTable, assignments: DataFrame, categories: DataFra
     No cell is added or lost, and all other columns stay as they are. An id listed twice raises ``BadValueError``.
     """
     require_unique_ids(item_catalog=assignments, item_categories=categories)
-    cells = panel.read()
-    stale, (count,) = materialize_measured(stale_items(cells, assignments, categories), F.count("*"))
+    items = held_items(panel)
+    stale, (count,) = materialize_measured(stale_items(items, assignments, categories), F.count("*"))
     if not count:
         panel.record(facts)
         return _no_moves(panel)
-    renewed = materialize(cells.drop(*ATTRIBUTES).join(stale, ITEM))
+    cells = panel.read()
+    if count <= MAX_PRUNING_VALUES:
+        cells = cells.where(f"{ITEM} IN ({', '.join(str(int(row[ITEM])) for row in stale.select(ITEM).collect())})")
+    renewed = materialize(_renewed(cells, stale))
     panel.merge(renewed.select(cells.columns), facts=facts)
+    unchanged = _with_held(items).join(stale, [ITEM, "held"], "left_anti").select(ITEM, "held.*")
+    _list_items(panel, unchanged.union(stale.select(ITEM, *ATTRIBUTES)))
     return renewed.where(~F.col(CATEGORY).eqNullSafe(F.col(OLD_CATEGORY))).select(*CELL, OLD_CATEGORY, *ATTRIBUTES)
 
 
@@ -84,19 +104,42 @@ def panel_recategorize(
     """Carry the delivered catalog changes into the stored panel, and list the cells whose category changed.
 
     If ``output`` has no panel yet, it is first built with the categories of ``item_catalog``. Each item's latest
-    well-formed line then sets its category in all months. A run on the same files reads no cell and writes nothing.
+    well-formed line then sets its category in all months. A later run opens only the files that are new, and one on
+    the same files reads no cell and writes nothing.
     """
-    panel = categorized_panel(spark, output_folder(spark, output))
-    categories = read_table(spark, tables, "item_categories")
+    output = output_folder(spark, output)
+    panel, categories = categorized_panel(spark, output), read_table(spark, tables, "item_categories")
     if not panel.exists():
         store_cells(panel, read_sales(spark, tables), read_table(spark, tables, "item_catalog"), categories, spec)
     sources = files.fingerprint(spark, [landing, table_path(tables, "item_categories")])
     if panel.fact("sources") == sources:
         return _no_moves(panel)
-    lines = read_deliveries(spark, landing, ITEM_LAYOUT, with_position=True).where(F.col(ITEM).isNotNull())
-    assignments = materialize(latest_entries(lines, [CATEGORY]).select(ITEM, "entry.*"))
+    assignments = load_catalog_lines(spark, landing, output).read([LATEST]).select(ITEM, CATEGORY)
     return recategorize(panel, assignments, categories, {"sources": sources})
 
 
+def _with_held(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("held", F.struct(*ATTRIBUTES)).drop(*ATTRIBUTES)
+
+
+def _renewed(cells: DataFrame, stale: DataFrame) -> DataFrame:
+    """The cells that ``stale`` corrects, with their new attributes. The join key is the bucket column alone."""
+    by_item = stale.groupBy(ITEM).agg(F.collect_list(F.struct("held", OLD_CATEGORY, *ATTRIBUTES)).alias("fixes"))
+    fitting = F.filter("fixes", lambda fix: fix["held"] == F.struct(*ATTRIBUTES))
+    return cells.join(by_item, ITEM).select(*cells.drop(*ATTRIBUTES).columns, F.inline(fitting))
+
+
+def _item_list(panel: MergedTable) -> StoredTable:
+    return StoredTable(panel.spark, f"{panel.path}_items")
+
+
+def _state_of(panel: MergedTable) -> str:
+    return sha256("\n".join(panel.current_folders()).encode()).hexdigest()
+
+
+def _list_items(panel: MergedTable, rows: DataFrame) -> None:
+    _item_list(panel).overwrite(rows.select(ITEM, *ATTRIBUTES).distinct(), facts={"cells": _state_of(panel)})
+
+
 def _no_moves(panel: MergedTable) -> DataFrame:
     return panel.read([]).select(*CELL, F.col(CATEGORY).alias(OLD_CATEGORY), *ATTRIBUTES)

@@ -10,13 +10,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillgrid.errors import BadValueError
 from tillgrid.session import log
+from tillgrid.sources.arrivals import find_arrivals
 from tillgrid.sources.inference import TEXT_TYPE, Evidence, ParsedFiles, parse_files
-from tillgrid.sources.listing import FILE_KEY, list_files, paths_of
-from tillgrid.sources.store import Progress, StoredTable
+from tillgrid.sources.listing import paths_of
+from tillgrid.sources.store import StoredTable
 from tillgrid.sources.workspace import literal_table, output_folder
 
 _REPORT = """column_name string, narrow_type string, row_count bigint, missing bigint, negative bigint,
@@ -81,26 +81,20 @@ def evolving_csv_ingest(
     with ``refuse_negatives`` in a ``BadValueError`` that leaves the table as it was. So does a folder without files.
     """
     output = output_folder(spark, output)
-    table, ledger = loaded_table(spark, output), StoredTable(spark, f"{output}/loaded_files", "slot")
-    listing, runs = list_files(spark, landing), table.position("run") or 0
-
-    known, paths = NOTHING, paths_of(listing)
-    if runs and (loaded := ledger.read([runs % 2])).join(listing, FILE_KEY, "left_anti").isEmpty():
-        known, paths = Profile.of(table), paths_of(listing.join(loaded, FILE_KEY, "left_anti"))
+    table = loaded_table(spark, output)
+    arrivals = find_arrivals(landing, table, f"{output}/loaded_files")
+    known, paths = Profile.of(table) if arrivals.only_grown else NOTHING, paths_of(arrivals.due)
     if not paths:
         return _sign_checked(spark, Profile.of(table), refuse_negatives)
 
     parsed = parse_files(spark, paths, multi_line)
     if known.columns and not table.can_widen_to(parsed.typed(known.joined(parsed).types).schema):
-        known, parsed = NOTHING, parse_files(spark, paths_of(listing), multi_line)
+        known, parsed = NOTHING, parse_files(spark, paths_of(arrivals.listing), multi_line)
     profile = known.joined(parsed)
     report = _sign_checked(spark, profile, refuse_negatives)
     if profile.columns:
-        # Runs take turns with two slots, so the list of the last committed run outlasts a stop in the next.
-        run = Progress("run", runs + 1)
-        ledger.replace([run.position % 2], listing.withColumn("slot", F.lit(run.position % 2)).hint("rebalance"))
         write = table.append_widening if known.columns else table.overwrite
-        write(parsed.typed(profile.types), run, {"profile": profile})
+        write(parsed.typed(profile.types), arrivals.admit(), {"profile": profile})
     return report
 
 

@@ -158,7 +158,9 @@ def parse_deliveries(raw: DataFrame, layout: Layout, with_position: bool = False
     return parsed.select(FILE_ID, LINE, *([position] if with_position else []), *layout.fields, BAD_LINE)
 
 
-def read_deliveries(spark: SparkSession, landing: str, layout: Layout, with_position: bool = False) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, landing: str | list[str], layout: Layout, with_position: bool = False
+) -> DataFrame:
     """One row per data line of the files in ``landing``: ``file_id``, ``line_text``, fields, ``bad_line``.
 
     Headers and empty lines are skipped, and large files are split over many tasks. ``with_position`` adds
