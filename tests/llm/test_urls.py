@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import in_id_order, table
+from tests.samples import final_plan
 from tillgrid.llm.queries import url_verdicts
 from tillgrid.llm.urls import ALLOW, BLOCK, MinedRule, apply_list, judge_urls, mine_rules, rule_accuracy
+from tillgrid.sources.workspace import literal_table
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 # All addresses here are made up for the tests.
@@ -39,6 +41,26 @@ def test_the_longest_listed_rule_decides_and_then_the_mined_ones(spark):
     assert (judged[4].mined_rule, judged[4].confidence, judged[4].tokens) == ("host:win & path:prize", 0.95, "extra")
 
 
+def test_a_joined_table_of_rules_gives_the_same_verdicts(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr("tillgrid.llm.urls.INLINE_RULES", 0)
+    listed = table(spark, [*URL_LIST.items(), ("com/de/", ALLOW), (None, BLOCK)] * 2, "rule string, verdict string")
+    pages = table(spark, [(at, case[0]) for at, case in enumerate(CASES)], PAGES)
+    judged = judge_urls(pages, listed, [MinedRule(("host:win", "path:prize"), 0.95, 9)])
+    assert [(row.url, row.host, row.path, row.rule, row.verdict) for row in in_id_order(judged, "page_id")] == CASES
+    assert judged.columns == [*pages.columns, "mined_rule", "confidence"]
+    for verdict in "maybe", None:
+        with pytest.raises(ValueError, match="unknown verdict"):
+            apply_list(pages, {"org/": verdict})
+
+
+def test_a_short_list_and_mined_rules_need_neither_python_nor_a_shuffle(spark, tmp_path):
+    literal_table(spark, [(0, "http://b.a.org/c")], PAGES).write.parquet(f"{tmp_path}/pages")
+    rules = [MinedRule(("host:a", "path:x"), 1.0, 9), MinedRule(("path:c",), 0.95, 9), MinedRule(("host:b",), 0.9, 9)]
+    judged = judge_urls(spark.read.parquet(f"{tmp_path}/pages"), URL_LIST, rules)
+    assert not re.search("Python|Exchange", final_plan(judged))
+    assert judged.select("mined_rule", "confidence", "verdict").collect() == [("path:c", 0.95, ALLOW)]
+
+
 def test_block_wins_between_equally_long_rules(spark):
     pages = table(spark, [(0, "http://a.net/ab")], PAGES)
     assert judge_urls(pages, {"a.net/": "allow", "net/ab": "block"}, []).first().verdict == "block"

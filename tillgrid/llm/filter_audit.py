@@ -7,7 +7,6 @@ are their exact least-squares fit. No text is shuffled, nothing is collected, an
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import permutations
 from math import factorial
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
-from tillgrid.llm.frames import store, text_of
+from tillgrid.llm.frames import constant, store, text_of
 from tillgrid.llm.shapley import shapley_coefficients
 
 # Seven filters have 35,280 steps for each part.
@@ -123,7 +122,7 @@ def _scaled_shapley_values(players: int) -> Column:
     """Times the number of orders, all coefficients are whole, so the tasks need no fractions to stay exact."""
     scaled = [[int(share * factorial(players)) for share in row] for row in shapley_coefficients(players)]
     return F.transform(
-        _constant(scaled, "array<array<long>>"),
+        constant(scaled, "array<array<long>>"),
         lambda row: _sum(F.zip_with(row, F.col("removals")[0], lambda factor, worth: factor * worth)),
     )
 
@@ -144,11 +143,7 @@ def _steps(letters: Sequence[str]) -> Column:
         for done, letter in enumerate(order)
     ]
     fields = "filter_order string, step int, filter string, player int, bit int, before int"
-    return _constant(steps, f"array<struct<{fields}>>")
-
-
-def _constant(value: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
+    return constant(steps, f"array<struct<{fields}>>")
 
 
 def _sum(numbers: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import Any
@@ -36,6 +37,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of the Spark type ``kind``. The planner parses it once."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def annotate(rows: DataFrame, source: Column, kernel: Callable[[Any], tuple], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from each value of ``source``.
 

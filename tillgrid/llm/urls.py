@@ -1,7 +1,8 @@
 """Filtering URLs by a hand-kept list and by association rules mined from labelled URLs.
 
 A URL is a basket of tokens such as ``host:casino`` or ``path:login``. FP-growth finds the combinations that
-often come with the label "blocked", and those that are frequent and reliable enough become rules.
+often come with the label "blocked", and those that are frequent and reliable enough become rules. Mining and
+matching use built-in functions only.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
-from tillgrid.llm.frames import annotate, store, text_of
+from tillgrid.llm.frames import constant, store, text_of, with_findings
 from tillgrid.sizing import most_tasks
+from tillgrid.sources.workspace import literal_table
 
 ALLOW, BLOCK = "allow", "block"
+# A list of up to this many rules becomes part of the plan, and a longer one is joined. This changes no result.
+INLINE_RULES = 64
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _PART_NAMES = ("host", "path", "query")
@@ -45,20 +49,24 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*(tagged(group, part) for group, part in enumerate(_PART_NAMES, 1))))
 
 
-def apply_list(pages: DataFrame, listed: Mapping[str, str], url_column: str = "url") -> DataFrame:
+def apply_list(pages: DataFrame, listed: Mapping[str, str] | DataFrame, url_column: str = "url") -> DataFrame:
     """Add the URL's ``host`` and ``path``, the longest ``rule`` of the list that fits, and its ``verdict``.
 
-    ``listed`` maps rules like ``example.org/es/`` to ``allow`` or ``block``. A rule fits its host and all
-    subdomains if the path starts with its own. Of equally long rules ``block`` wins, and without one both columns
-    are null. A null URL, or one without ``://``, has an empty host and path. The list is indexed by host and path,
-    so the work per URL does not grow with the number of rules.
+    ``listed`` maps rules like ``example.org/es/`` to ``allow`` or ``block``, or is a table of ``rule`` and
+    ``verdict`` of any size, in which null rules are ignored. A rule fits its host and all subdomains if the path
+    starts with its own. Of equally long rules ``block`` wins, and without one both columns are null. A null URL, or
+    one without ``://``, has an empty host and path. A short list costs no shuffle.
     """
-    if unknown := set(listed.values()) - {ALLOW, BLOCK}:
-        raise ValueError(f"unknown verdicts {sorted(unknown)}")
     url = text_of(url_column)
     host = F.translate(F.regexp_extract(url, _PARTS, 1), ascii_uppercase, ascii_lowercase)
     split = pages.withColumns({"host": host, "path": F.regexp_extract(url, _PARTS, 2)})
-    return annotate(split, F.array("host", "path"), _ListIndex(listed), "rule string, verdict string")
+    entries = _list_entries(pages, listed)
+    if len(few := entries.take(INLINE_RULES + 1)) <= INLINE_RULES:
+        inlined = constant([row.asDict(recursive=True) for row in few], f"array<{entries.schema.simpleString()}>")
+        fitted = split.withColumn("rule", F.array_min(F.filter(inlined, _fits)["entry"]))
+    else:
+        fitted = _joined_to_list(split, store(entries))
+    return fitted.withColumns({name: F.col("rule")[name] for name in ("rule", "verdict")})
 
 
 def mine_rules(
@@ -100,16 +108,19 @@ def mine_rules(
 
 
 def judge_urls(
-    pages: DataFrame, listed: Mapping[str, str], rules: Sequence[MinedRule], url_column: str = "url"
+    pages: DataFrame, listed: Mapping[str, str] | DataFrame, rules: Sequence[MinedRule], url_column: str = "url"
 ) -> DataFrame:
     """Like ``apply_list``, but a URL that is not on the list is blocked if a mined rule matches and else allowed.
 
     ``mined_rule`` and ``confidence`` show the first of ``rules`` that matches, also where the list decides. Every
-    row is judged whole and on its own, without a shuffle, so repeated rows stay and an empty table stays empty.
+    row is judged whole and on its own, so repeated rows stay and an empty table stays empty.
     Other columns pass through, except those named like a new one, which are replaced.
     """
-    tokens = url_tokens(text_of(url_column))
-    matched = annotate(pages, tokens, _RuleIndex(rules), "mined_rule string, confidence double")
+    matched = (
+        pages.withColumn("mined_rule", url_tokens(text_of(url_column)))
+        .withColumn("mined_rule", _first_match(F.col("mined_rule"), rules))
+        .withColumns({"mined_rule": F.array_join("mined_rule.tokens", " & "), "confidence": F.col("mined_rule.share")})
+    )
     mined_verdict = F.when(F.col("mined_rule").isNotNull(), BLOCK).otherwise(ALLOW)
     return apply_list(matched, listed, url_column).withColumn("verdict", F.coalesce("verdict", mined_verdict))
 
@@ -186,40 +197,55 @@ def _combinations_in_long_baskets(
         )
 
 
-class _ListIndex:
-    """Looks up a URL's host and parent domains, each with the beginnings of its path that could be listed there."""
-
-    def __init__(self, listed: Mapping[str, str]):
-        self._verdicts = dict(listed)
-        self._path_lengths = defaultdict(set)
-        for rule in listed:
-            host = rule.partition("/")[0]
-            self._path_lengths[host].add(len(rule) - len(host))
-        self._most_labels = max((host.count(".") + 1 for host in self._path_lengths), default=0)
-
-    def __call__(self, address: list[str]) -> tuple[str | None, str | None]:
-        host, path = address
-        labels = host.rsplit(".", self._most_labels)
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        possible = (domain + path[:length] for domain in domains for length in self._path_lengths.get(domain, ()))
-        fitting = [(rule, self._verdicts[rule]) for rule in possible if rule in self._verdicts]
-        return min(fitting, key=lambda entry: (-len(entry[0]), entry[1] != BLOCK, entry), default=(None, None))
-
-
-class _RuleIndex:
-    """An inverted index that files each rule under its least used token, so a URL meets only a few rules."""
-
-    def __init__(self, rules: Sequence[MinedRule]):
-        usage = Counter(token for rule in rules for token in rule.tokens)
-        self._rules = list(rules)
-        self._postings = defaultdict(list)
-        for rank, rule in enumerate(rules):
-            self._postings[min(rule.tokens, key=usage.get)].append(rank)
-
-    def __call__(self, tokens: list[str]) -> tuple[str | None, float | None]:
-        present = set(tokens)
-        for rank in sorted(rank for token in tokens for rank in self._postings.get(token, ())):
-            rule = self._rules[rank]
-            if present.issuperset(rule.tokens):
-                return " & ".join(rule.tokens), rule.confidence
-        return None, None
+def _list_entries(pages: DataFrame, listed: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Each rule's ``domain`` and path ``prefix``, and an ``entry`` that sorts before those that it beats."""
+    if isinstance(listed, Mapping):
+        listed = literal_table(pages.sparkSession, listed.items(), "rule string, verdict string")
+    rule, verdict = F.col("rule"), F.col("verdict")
+    listed = listed.where(rule.isNotNull())
+    for unknown in listed.where(~verdict.isin(ALLOW, BLOCK).eqNullSafe(True)).take(1):
+        raise ValueError(f"the rule {unknown.rule!r} has the unknown verdict {unknown.verdict!r}")
+    domain = F.substring_index(rule, "/", 1)
+    entry = F.struct((-F.length(rule)).alias("shortness"), (verdict == ALLOW).alias("allows"), rule, verdict)
+    return listed.select(domain, F.substr(rule, F.length(domain) + 1), entry).toDF("domain", "prefix", "entry")
+
+
+def _fits(listed: Column) -> Column:
+    host, domain = (F.concat(F.lit("."), name) for name in (F.col("host"), listed["domain"]))
+    return F.col("path").startswith(listed["prefix"]) & host.endswith(domain)
+
+
+def _joined_to_list(split: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each row the best of the stored ``entries`` as ``rule``. Rows that fit none mostly bypass the shuffle.
+
+    A URL looks up its host and parent domains, each with those beginnings of its path whose lengths are listed
+    there. So its work does not grow with the number of rules, also where one domain has a great many.
+    """
+    most_labels = entries.agg(F.max(F.regexp_count("domain", F.lit(r"\.")))).first()[0] + 1
+    counts = F.sequence(F.lit(1), F.least(F.regexp_count("host", F.lit(r"\.")) + 1, F.lit(most_labels)))
+    domains = F.transform(counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
+    lengths = store(entries.select("domain", F.length("prefix").alias("length")).distinct())
+    rows = split.select(F.unhex(F.sha2(F.concat("host", "path"), 256)).alias("doc"), F.struct("*").alias("row"))
+    fitting = (
+        rows.select("doc", "row.host", "row.path")
+        .withColumn("domain", F.explode(domains))
+        .join(lengths, "domain")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(entries, ["domain", "prefix"])
+    )
+    best = store(fitting.groupBy("doc").agg(F.min("entry").alias("entry")))
+    placed = with_findings(rows, best, "left")
+    return placed.select(F.col("row").withField("rule", F.col("entry")).alias("row")).select("row.*")
+
+
+def _first_match(tokens: Column, rules: Sequence[MinedRule]) -> Column:
+    """Look ``tokens`` up in an inverted index that files each rule under its least used token, and test those few."""
+    usage, postings = Counter(token for rule in rules for token in rule.tokens), defaultdict(list)
+    for rank, rule in enumerate(rules):
+        posting = {"rank": rank, "tokens": rule.tokens, "share": rule.confidence}
+        postings[min(rule.tokens, key=usage.get)].append(posting)
+    index = constant(postings, "map<string, array<struct<rank int, tokens array<string>, share double>>>")
+    # Spark searches a map key by key but hashes a long IN list, so only tokens that are in the index reach the map.
+    indexed = F.filter(tokens, lambda token: token.isin(list(postings)))
+    candidates = F.flatten(F.transform(indexed, lambda token: index[token]))
+    return F.array_min(F.filter(candidates, lambda rule: F.size(F.array_except(rule["tokens"], tokens)) == 0))
