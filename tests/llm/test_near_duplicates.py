@@ -109,6 +109,25 @@ def test_odd_texts_and_the_exact_threshold(spark):
     assert [row.doc_id for row in result if not row.kept] == [5, 10, 12]
 
 
+@pytest.mark.parametrize("ending", ["", " more"], ids=["equal hashes", "similar hashes"])
+def test_colliding_hashes_neither_link_texts_nor_hide_a_true_link(spark, ending):
+    class BlindAtFirst(MinHash):
+        def shingles(self, text: str) -> np.ndarray:
+            return MinHash.shingles(self, text if self.seed else text.replace("x", "a"))
+
+    plain = prose(1, 60)
+    disguised = plain.replace("a", "x") + ending
+    texts = [plain, disguised, disguised.upper(), f"{disguised}{ending}"]
+    result = in_id_order(near_duplicate_groups(documents(spark, texts), BlindAtFirst(3, 85)))
+    assert result == groups_by_brute_force(texts, THREE_WORDS) and [row.component_id for row in result] == [0, 1, 1, 1]
+
+
+def test_every_seed_has_other_hashes_for_the_words_as_written():
+    text = "One\x0btwo\x1cthree\xa0É é\x85 ONE\ttwo\x1cthree\xa0É é\x85"
+    first, second = (MinHash(3, 85, seed=seed).shingles(text) for seed in (0, 1))
+    assert len(first) == len(second) == len(THREE_WORDS._written_shingles(text)) == 3 and not set(first) & set(second)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
     rows = [(1, first), (1, first), (1, second), (2, f"{second} more")]

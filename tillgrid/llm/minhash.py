@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import xxhash
@@ -21,13 +21,15 @@ class MinHash:
     """Texts are similar if they share ``percent`` of the union of their shingles of ``shingle_words`` words.
 
     Signatures get as many bands of ``band_rows`` minima as it takes for a pair right at the threshold to share
-    none with probability ``miss_rate`` at most. Comparing signatures loses such a pair no more often.
+    none with probability ``miss_rate`` at most. Comparing signatures loses such a pair no more often. The ``seed``
+    chooses how words are hashed.
     """
 
     shingle_words: int = 5
     percent: int = 80
     band_rows: int = 6
     miss_rate: float = 1e-6
+    seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.percent < 100 or not 0 < self.miss_rate < 1 or min(self.shingle_words, self.band_rows) < 1:
@@ -48,9 +50,14 @@ class MinHash:
         """The exact test, on numbers, arrays or columns."""
         return 100 * common >= self.percent * (first_size + second_size - common)
 
+    def are_similar_in_words(self, first: str, second: str) -> bool:
+        """The same test for two texts with words, on their shingles as written instead of hashes."""
+        ours, theirs = self._written_shingles(first), self._written_shingles(second)
+        return self.is_similar(len(ours & theirs), len(ours), len(theirs))
+
     def shingles(self, text: str) -> np.ndarray:
         """The sorted distinct 64-bit hashes of the shingles. A text with fewer words is one shingle, or none."""
-        words = _WORDS.words(text).hashes
+        words = _WORDS.words(text, self.seed).hashes
         hashes = np.sort(window_hashes(words, min(self.shingle_words, len(words))))
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
@@ -80,6 +87,12 @@ class MinHash:
         shingles = self.shingles(text)
         return len(shingles), shingles.view(np.int64), self.signature(shingles).view(np.int32)
 
+    def _written_shingles(self, text: str) -> set[bytes]:
+        # Bytes know only ASCII capitals and ASCII white space, as the words here do.
+        words = text.encode().lower().split()
+        shifted = (islice(words, start, None) for start in range(min(self.shingle_words, len(words))))
+        return set(map(b" ".join, zip(*shifted, strict=False)))
+
     @cached_property
     def _constants(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         constants = odd_constants(self.bands * self.band_rows)

@@ -2,14 +2,17 @@
 
 1. Each text is sketched, and of texts with the same shingle set only the first goes on.
 2. Sets that agree in a band of minima share a bucket and become candidates.
-3. Links between candidates are verified on the signatures and confirmed on the full sets (``verification``).
-4. Large-star and small-star turn the links into components (``components``).
+3. Links between candidates are verified on the signatures and on the full sets of hashes (``verification``).
+4. The few links that this leaves are confirmed on the shingles as written, so no collision joins two documents.
+5. Large-star and small-star turn the links into components (``components``).
 
 Every step is written to the shared folder, and nothing that grows with the corpus is collected or broadcast.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,14 @@ from tillgrid.llm.frames import annotate, keyed_texts, packed_rows, sift, splitt
 from tillgrid.llm.minhash import MinHash
 from tillgrid.llm.verification import confirmed_links
 from tillgrid.llm.words import WHITE_SPACE
+from tillgrid.session import log
+from tillgrid.sizing import most_tasks
 
 DEFAULT_MINHASH = MinHash()
 # An uncut text must hold this much of the first line of the text that was cut from it.
 OPENING_CHARACTERS = 32
+# Hashes that collide under this many seeds in a row are no accident, and the search gives up.
+MAX_SEEDS = 4
 
 
 def near_duplicate_groups(
@@ -94,23 +101,66 @@ def _uncut_texts(texts: DataFrame, uncut: DataFrame) -> DataFrame:
 
 
 def _roots(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each row, its ``doc``, its ``n_shingles`` and the first document of its component as ``root``."""
+    """For each row, its ``doc``, its ``n_shingles`` and the first document of its component as ``root``.
+
+    A false link may have made true ones look needless. So it is not just dropped: the search starts again with
+    other hashes.
+    """
+    for seed in range(minhash.seed, minhash.seed + MAX_SEEDS):
+        if (roots := _roots_unless_collided(texts, replace(minhash, seed=seed))) is not None:
+            return roots
+        log.warning("different shingles have the same hash under seed %d", seed)
+    raise RuntimeError(f"shingle hashes collided under {MAX_SEEDS} seeds from {minhash.seed}; choose another")
+
+
+def _roots_unless_collided(texts: DataFrame, minhash: MinHash) -> DataFrame | None:
     schema = "n_shingles long, set_digest binary, buckets array<long>"
-    sketches = store(annotate(texts, F.col("text"), minhash.sketch, schema).drop("text"))
-    by_set = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest")
-    originals = store(by_set.agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
+    digested = texts.withColumn("text_digest", F.unhex(F.sha2("text", 256)))
+    sketches = store(annotate(digested, F.col("text"), minhash.sketch, schema).drop("text"))
+    worded = sketches.where(F.col("n_shingles") > 0)
+    first = F.min("doc").alias("doc"), F.min_by("text_digest", "doc").alias("first_digest")
+    originals = store(worded.groupBy("set_digest").agg(*first, F.first("buckets").alias("buckets")))
 
     # Only candidates need their sets, which are larger than the texts, so those are cut a second time.
     chosen = with_findings(texts, store(_with_leaders(_sharing_buckets(originals))))
     schema = "size long, shingles array<long>, signature array<int>"
     candidates = store(annotate(chosen.dropDuplicates(["doc"]), F.col("text"), minhash.evidence, schema).drop("text"))
 
-    components = connected_components(confirmed_links(candidates, minhash)).withColumnRenamed("node", "doc")
+    links = store(confirmed_links(candidates, minhash).where(F.col("doc") != F.col("other")).distinct())
+    if not _hold_in_words(links.union(_rewordings(worded, originals)), texts, minhash):
+        return None
+    components = connected_components(links).withColumnRenamed("node", "doc")
     set_roots = originals.join(components, "doc", "left").select("set_digest", F.coalesce("root", "doc").alias("root"))
     placed = sketches.join(set_roots, "set_digest", "left")
     return placed.select("doc", "n_shingles", F.coalesce("root", "doc").alias("root"))
 
 
+def _rewordings(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """One link for each text that was taken for a copy by its set of hashes, but differs in its SHA-256."""
+    distinct = sketches.groupBy("set_digest", "text_digest").agg(F.min("doc").alias("doc"))
+    paired = distinct.join(originals.select("set_digest", "first_digest", F.col("doc").alias("other")), "set_digest")
+    return paired.where(F.col("text_digest") != F.col("first_digest")).select("doc", "other")
+
+
+def _hold_in_words(links: DataFrame, texts: DataFrame, minhash: MinHash) -> bool:
+    """Whether all ``links`` join texts whose written shingles are similar. Only the linked texts are shuffled.
+
+    Links are dealt into lanes, and a text goes to each lane that needs it, so those of a hub meet it in many tasks.
+    """
+    links = store(links.withColumn("lane", F.pmod(F.xxhash64("doc", "other"), F.lit(most_tasks(links.sparkSession)))))
+    ends = links.select(F.explode(F.array("doc", "other")).alias("doc"), "lane")
+    linked = with_findings(texts, store(ends.groupBy("doc").agg(F.collect_set("lane").alias("lanes"))))
+    dealt = store(linked.dropDuplicates(["doc"])).select("doc", F.explode("lanes").alias("lane"), "text")
+    ours, theirs = dealt.hint("shuffle_hash"), dealt.toDF("other", "lane", "other_text").hint("shuffle_hash")
+    pairs = links.join(ours, ["doc", "lane"]).join(theirs, ["other", "lane"])
+
+    def holds(pair: list[str]) -> tuple[bool]:
+        return (minhash.are_similar_in_words(*pair),)
+
+    judged = annotate(pairs, F.array("text", "other_text"), holds, "holds boolean")
+    return store(judged.where(~F.col("holds")).select("doc", "other")).isEmpty()
+
+
 def _sharing_buckets(originals: DataFrame) -> DataFrame:
     """The documents with company in some ``buckets``. The more ``company``, the more typical of its family one is."""
     entries = originals.select("doc", F.explode("buckets").alias("bucket"))

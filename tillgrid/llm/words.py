@@ -14,7 +14,7 @@ import regex
 BLOCK_CHARACTERS = 1 << 15
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
-_CODE_BITS = 21
+_CODE_BITS, _PLACE_BITS = 21, 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -90,17 +90,17 @@ class Alphabet:
         """A positive number for each character in a word, and 0 for any other."""
         return self._codes.take(code_points(text))
 
-    def words(self, text: str) -> Words:
-        """All words of ``text``. Blocks end between words, so their size changes nothing."""
+    def words(self, text: str, seed: int = 0) -> Words:
+        """All words of ``text``, with other hashes for each ``seed``. Blocks end between words and change nothing."""
         if len(text) <= BLOCK_CHARACTERS:
-            return self._block_words(text, 0)
+            return self._block_words(text, 0, seed)
         blocks, end = [], 0
         while (start := end) < len(text):
             end = self._rest_of_word.match(text, min(start + BLOCK_CHARACTERS, len(text))).end()
-            blocks.append(self._block_words(text[start:end], start))
+            blocks.append(self._block_words(text[start:end], start, seed))
         return Words(*map(np.concatenate, zip(*blocks, strict=True)))
 
-    def _block_words(self, block: str, offset: int) -> Words:
+    def _block_words(self, block: str, offset: int, seed: int) -> Words:
         codes = self.codes(f" {block} ")
         inside = codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -108,7 +108,7 @@ class Alphabet:
         # Each character is scrambled with its place in the word. A polynomial would give whole families one hash.
         characters, lengths = codes[inside], ends - starts
         firsts = lengths.cumsum() - lengths
-        places = np.arange(len(characters)) - firsts.repeat(lengths)
+        places = np.arange(seed << _PLACE_BITS, (seed << _PLACE_BITS) + len(characters)) - firsts.repeat(lengths)
         sums = np.add.reduceat(mix((places << _CODE_BITS | characters).view(np.uint64)), firsts)
         return Words(mix(sums), starts + offset, ends + offset)
 
