@@ -28,7 +28,7 @@ GROUPS_PER_LIST = 256
 
 
 def confirmed_links(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links from ``doc`` to ``other`` that connect whatever the similar pairs in shared buckets would connect.
+    """Similar pairs of ``doc`` and ``other`` that connect whatever all such pairs in shared buckets would connect.
 
     ``candidates`` is a stored table of ``doc``, ``leader``, ``buckets``, ``size``, ``shingles`` and ``signature``.
     """
@@ -179,7 +179,10 @@ def _tiles(visits: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """Compare the tile's rows with its columns, by signature and then by set, unless they are connected already."""
+    """Compare the tile's rows with its columns, by signature and then by set, unless they are connected already.
+
+    The result is a spanning forest of pairs that were compared, so each link can be confirmed on its own.
+    """
     is_row, is_column, tied, sizes = (tile[name].to_numpy() for name in ("is_row", "is_column", "tied", "size"))
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     numbered = tile["shingles"].combine_chunks().flatten().dictionary_encode()
@@ -189,7 +192,7 @@ def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     roots = positions.copy()
     for side in is_row & tied, is_column & tied:
         roots[side] = side.argmax()
-    was_root, marked = roots == positions, np.zeros(len(numbered.dictionary), bool)
+    links, marked = [], np.zeros(len(numbered.dictionary), bool)
     for row in np.flatnonzero(is_row):
         others = np.flatnonzero(is_column & (roots != roots[row]) & (~is_row | (positions > row)))
         others = others[np.count_nonzero(signatures[others] == signatures[row], axis=1) >= minhash.min_agreement]
@@ -199,6 +202,8 @@ def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
             marked[sets[row]] = False
             common = np.add.reduceat(hits, sizes[others].cumsum() - sizes[others], dtype=np.int64)
             if len(linked := others[minhash.is_similar(common, sizes[row], sizes[others])]):
-                roots[np.isin(roots, roots[linked])] = roots[row]
-    joined = np.flatnonzero(was_root & (roots != positions))
-    return pa.table({"doc": tile["doc"].take(joined), "other": tile["doc"].take(roots[joined])})
+                reached, firsts = np.unique(roots[linked], return_index=True)
+                links += [(other, row) for other in linked[firsts]]
+                roots[np.isin(roots, reached)] = roots[row]
+    ours, theirs = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"doc": tile["doc"].take(ours), "other": tile["doc"].take(theirs)})
