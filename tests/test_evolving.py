@@ -1,13 +1,16 @@
 """Loading CSV files of unknown and changing layout. All files, also the faulty ones, are made up for the tests."""
 
+import gzip
 from collections import Counter
 
 import pytest
 
 from tests.samples import files_in, rows_of, scramble
 from tillgrid import BadValueError, infer_csv
-from tillgrid.plans.evolving import evolving_csv_ingest, loaded_table
+from tillgrid.plans.evolving import evolving_csv_ingest, loaded_table, ragged_lines
 from tillgrid.session import with_settings
+from tillgrid.sources import headers
+from tillgrid.sources.inference import parse_files
 
 THREE_LAYOUTS = {
     "2021/january.csv": "shop_id,item_id,units\n1,300,2\n1,300,2\n",
@@ -133,3 +136,65 @@ def test_folders_without_rows(spark, tmp_path):
     assert evolving_csv_ingest(spark, write(tmp_path, {"empty.csv": "", "blank.csv": "\n \n"})).collect() == []
     report = evolving_csv_ingest(spark, write(tmp_path, {"header.csv": "a\n"}))
     assert report.collect() == [("a", "float64", 0, 0, 0, None, None)]
+
+
+def test_a_renamed_column_continues_the_stored_one(spark, tmp_path):
+    landing, output = tmp_path / "landing", f"{tmp_path}/out"
+    evolving_csv_ingest(spark, write(landing, {"1.csv": "shop_id,units\n1,5\n", "2.csv": "Qty,shop_id\n6,2\n"}), output)
+    assert loaded_table(spark, output).read().columns == ["shop_id", "units", "Qty"]
+
+    evolving_csv_ingest(spark, str(landing), output, renames={"QTY": "units"})
+    assert rows_of(loaded_table(spark, output).read()) == Counter([(1, 5), (2, 6)])
+
+    scramble(landing / "1.csv")
+    evolving_csv_ingest(spark, str(landing), output, renames={"qty": "units", "store": "shop_id"})
+    report = evolving_csv_ingest(spark, write(landing, {"3.csv": "store,qty\n3,-700\n"}), output)
+    assert report.collect() == [("shop_id", "int8", 3, 0, 0, 1.0, 3.0), ("units", "int16", 3, 0, 1, -700.0, 6.0)]
+    with pytest.raises(BadValueError, match="2 columns of one header stand for 'units'"):
+        evolving_csv_ingest(spark, write(landing, {"4.csv": "units,qty\n1,2\n"}), output)
+    assert rows_of(loaded_table(spark, output).read()) == Counter([(1, 5), (2, 6), (3, -700)])
+
+
+def test_ragged_lines_are_set_aside_once_and_have_no_say_in_the_types(spark, tmp_path, stop_before_commit):
+    landing, output = tmp_path / "landing", f"{tmp_path}/out"
+
+    def load(files: dict[str, str]) -> list:
+        return evolving_csv_ingest(spark, write(landing, files), output, set_aside_ragged=True).collect()
+
+    def set_aside() -> list[tuple]:
+        return sorted((row.file.rpartition("/")[2], row.line_text) for row in ragged_lines(spark, output).collect())
+
+    first = [("1.csv", "-900,x,3"), ("1.csv", "total")]
+    report = load({"1.csv": "a,b\n1,2\n-900,x,3\ntotal\n"})
+    assert report == [("a", "int8", 1, 0, 0, 1.0, 1.0), ("b", "int8", 1, 0, 0, 2.0, 2.0)]
+    with stop_before_commit("loaded_rows"):
+        load({"2.csv": "b,a\n4,3\n5\n"})
+    assert set_aside() == first
+    load({})
+    assert set_aside() == [*first, ("2.csv", "5")]
+
+    load({"1.csv": "a,b\n1,2\n7,8\n"})
+    assert set_aside() == [("2.csv", "5")]
+    assert rows_of(loaded_table(spark, output).read()) == Counter([(1, 2), (7, 8), (3, 4)])
+
+
+@pytest.mark.parametrize("split_bytes", [200, 1 << 20], ids=["split", "whole"])
+def test_ragged_records_with_quoted_line_breaks_are_set_aside_whole(spark, tmp_path, split_bytes):
+    sound = '1,"two\nlines"\n' * 20
+    landing = write(tmp_path, {"notes.csv": f'id,note\n{sound}2,"one\ntoo",many\n{sound}'})
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        parsed = parse_files(spark, landing, multi_line=True, set_aside_ragged=True)
+    assert rows_of(parsed.fields) == {("1", "two\nlines"): 40} and (parsed.row_count, parsed.ragged_count) == (40, 1)
+    assert parsed.ragged.first().line_text == '2,"one\ntoo",many'
+
+
+def test_the_header_of_a_large_file_is_found_without_reaching_its_end(spark, tmp_path, monkeypatch):
+    landing = write(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "\ny,x\n" + "2,1\n" * 500, "blank.csv": "\n" * 2_000})
+    # Cut off on purpose, so that reading to the end fails.
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"x,y\n" + b"1,2\n" * 3_000_000)[:-100])
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        with pytest.raises(Exception, match=r"c\.csv\.gz"):
+            headers.files_by_header(spark, landing)
+        monkeypatch.setattr(headers, "SMALL_FILE_BYTES", 1_000)
+        layouts = headers.files_by_header(spark, landing)
+    assert [[path.rpartition("/")[2] for path in paths] for paths in layouts] == [["a.csv", "c.csv.gz"], ["b.csv"]]

@@ -2,18 +2,22 @@
 
 What decides the types is committed together with the rows. A later run therefore opens only the files that are
 new, and appends their rows even if they add columns or widen integers. All files are loaded afresh only if one
-has changed or gone, or if the stored values of a column no longer fit its type.
+has changed or gone, if the stored values of a column no longer fit its type, or if a stored column is renamed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgrid.errors import BadValueError
 from tillgrid.session import log
-from tillgrid.sources.arrivals import find_arrivals
+from tillgrid.sources.arrivals import RUN, find_arrivals
+from tillgrid.sources.csv import RAGGED_FIELDS
 from tillgrid.sources.inference import TEXT_TYPE, Evidence, ParsedFiles, parse_files
 from tillgrid.sources.listing import paths_of
 from tillgrid.sources.store import StoredTable
@@ -41,6 +45,11 @@ class Profile(NamedTuple):
             columns[known_as] = columns.get(known_as, Evidence()).joined(evidence)
         return Profile(self.row_count + parsed.row_count, columns)
 
+    def is_bound_alike(self, old: Mapping[str, str], new: Mapping[str, str]) -> bool:
+        """Whether the headers behind these columns, read with the ``old`` renames, mean the same with the ``new``."""
+        written = {*map(str.lower, self.columns), *old}
+        return all(old.get(name, name).lower() == new.get(name, name).lower() for name in written)
+
     @property
     def types(self) -> dict[str, str]:
         return {name: evidence.narrow_type for name, evidence in self.columns.items()}
@@ -68,36 +77,72 @@ def loaded_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/loaded_rows")
 
 
+def ragged_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The ``file`` and ``line_text`` of every line of the loaded files that is not in the ``loaded_table``."""
+    if runs := loaded_table(spark, output).fact("ragged_runs"):
+        return _ragged_table(spark, output).read(runs).drop(RUN)
+    return literal_table(spark, [], RAGGED_FIELDS)
+
+
 def evolving_csv_ingest(
     spark: SparkSession,
     landing: str,
     output: str | None = None,
     multi_line: bool = False,
     refuse_negatives: bool = False,
+    renames: Mapping[str, str] | None = None,
+    set_aside_ragged: bool = False,
 ) -> DataFrame:
     """Load CSV files of changing, undeclared columns as one narrowed table, and report each column's type and signs.
 
     The table keeps every row, missing value and integer. Columns with negative numbers are named in a warning, or
     with ``refuse_negatives`` in a ``BadValueError`` that leaves the table as it was. So does a folder without files.
+
+    ``renames`` maps names in headers to the columns that they stand for, and holds until a later run gives others.
+    A line with too few or too many fields raises ``BadValueError``, or with ``set_aside_ragged`` goes to
+    ``ragged_lines`` and has no say in the types.
     """
     output = output_folder(spark, output)
     table = loaded_table(spark, output)
     arrivals = find_arrivals(landing, table, f"{output}/loaded_files")
-    known, paths = Profile.of(table) if arrivals.only_grown else NOTHING, paths_of(arrivals.due)
-    if not paths:
-        return _sign_checked(spark, Profile.of(table), refuse_negatives)
-
-    parsed = parse_files(spark, paths, multi_line)
+    stored, in_force = Profile.of(table), table.fact("renames") or {}
+    renames = in_force if renames is None else {written.lower(): meant for written, meant in renames.items()}
+    can_append = arrivals.only_grown and stored.is_bound_alike(in_force, renames)
+    known, due = (stored, arrivals.due) if can_append else (NOTHING, arrivals.listing)
+    if not (paths := paths_of(due)):
+        report = _sign_checked(spark, stored, refuse_negatives)
+        if can_append and renames != in_force:
+            table.record({"renames": renames})
+        return report
+
+    parse = partial(parse_files, spark, multi_line=multi_line, renames=renames, set_aside_ragged=set_aside_ragged)
+    parsed = parse(paths)
     if known.columns and not table.can_widen_to(parsed.typed(known.joined(parsed).types).schema):
-        known, parsed = NOTHING, parse_files(spark, paths_of(arrivals.listing), multi_line)
+        known, parsed = NOTHING, parse(paths_of(arrivals.listing))
     profile = known.joined(parsed)
     report = _sign_checked(spark, profile, refuse_negatives)
     if profile.columns:
+        earlier = table.fact("ragged_runs") if known.columns else None
+        ragged_runs = [*(earlier or ()), *_set_aside(parsed, _ragged_table(spark, output), arrivals.run.position)]
+        facts = {"profile": profile, "renames": renames, "ragged_runs": ragged_runs}
         write = table.append_widening if known.columns else table.overwrite
-        write(parsed.typed(profile.types), arrivals.admit(), {"profile": profile})
+        write(parsed.typed(profile.types), arrivals.admit(), facts)
     return report
 
 
+def _ragged_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/ragged_lines", RUN)
+
+
+def _set_aside(parsed: ParsedFiles, ragged: StoredTable, run: int) -> list[int]:
+    """Store any ragged lines and return their partition, which counts once the commit of the rows names it."""
+    if not parsed.ragged_count:
+        return []
+    log.warning("%d lines do not fit their headers and are set aside in %s", parsed.ragged_count, ragged.path)
+    ragged.replace([run], parsed.ragged.withColumn(RUN, F.lit(run)).hint("rebalance"))
+    return [run]
+
+
 def _sign_checked(spark: SparkSession, profile: Profile, refuse_negatives: bool) -> DataFrame:
     report = profile.report(spark)
     if failing := profile.negative_columns():

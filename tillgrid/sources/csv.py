@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.errors import WrongTypeError
-from tillgrid.functions.columns import named
+from tillgrid.functions.columns import named, quoted
 from tillgrid.session import log
 from tillgrid.sizing import fits_one_split, split_bytes
 from tillgrid.sources.listing import FILE, list_files
@@ -26,6 +27,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 MISSING_MARKERS = ["", "NA"]
+RAGGED = "_ragged_line"
+RAGGED_FIELDS = f"{FILE} string, line_text string"
 
 # A Unicode noncharacter. With it as the null marker only an empty unquoted field is null, and "" stays text.
 _NO_MARKER = "\uffff"
@@ -37,29 +40,47 @@ def unless_missing(field: Column) -> Column:
 
 
 def read_fields(
-    spark: SparkSession, paths: str | list[str], multi_line: bool = False, check_headers: bool = True
+    spark: SparkSession,
+    paths: str | list[str],
+    multi_line: bool = False,
+    check_headers: bool = True,
+    keep_ragged: bool = False,
 ) -> DataFrame:
     """The fields of CSV files that share a header, as text. A wrong field count or another header stops the read.
 
     ``multi_line`` allows line breaks inside quotes. A file that is larger than a split is then first cut into
-    records, which takes a copy of it but keeps all tasks at work.
+    records, which takes a copy of it but keeps all tasks at work. With ``keep_ragged``, a wrong field count only
+    sets a last column ``RAGGED`` to the line's file and text. Spark counts fields only if all columns are used.
     """
-    options = {**DIALECT, "nullValue": _NO_MARKER, "mode": "FAILFAST"}
-    fields = spark.read.options(**options).csv(paths, multiLine=multi_line, enforceSchema=not check_headers)
-    if not multi_line or fits_one_split(fields) or not _has_large_file(spark, paths):
+    leniency = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAGGED} if keep_ragged else {"mode": "FAILFAST"}
+    options, extra = {**DIALECT, "nullValue": _NO_MARKER, **leniency}, [RAGGED] if keep_ragged else []
+    read = partial(spark.read.options(**options).csv, paths, multiLine=multi_line, enforceSchema=not check_headers)
+    fields = read()
+    names, is_large = fields.columns, multi_line and not fits_one_split(fields) and _has_large_file(spark, paths)
+    if keep_ragged:
+        fields = read(_as_text([*names, RAGGED])).withColumn(RAGGED, _traced(F.col(RAGGED), "_metadata.file_path"))
+    if not is_large:
         return fields
     if (records := split_records(spark, paths)) is None:
         log.warning("stray or unclosed quotes in %s: each file has to be read by one task", paths)
         return fields
 
-    places = [f"field_{position}" for position in range(len(fields.columns))]
-    schema = ", ".join(f"{place} string" for place in places)
-    parsed = records.withColumn("fields", F.from_csv("record", schema, options | {"header": False}))
+    places = [f"field_{position}" for position in range(len(names))]
+    parsed = records.withColumn("fields", F.from_csv("record", _as_text(places + extra), options | {"header": False}))
     values = [F.col("fields")[place] for place in places]
-    is_expected = F.lower(F.concat_ws(",", *values)) == F.lower(F.lit(",".join(fields.columns).removeprefix("\ufeff")))
+    is_expected = F.lower(F.concat_ws(",", *values)) == F.lower(F.lit(",".join(names).removeprefix("\ufeff")))
     complaint = F.raise_error(F.format_string("the header of %s differs from that of the other files", FILE))
     is_data = F.when(~F.col("is_header"), True).when(is_expected | (not check_headers), False).otherwise(complaint)
-    return parsed.where(is_data).select(values).toDF(*fields.columns)
+    ragged = [_traced(F.col("fields")[name], FILE) for name in extra]
+    return parsed.where(is_data).select(*values, *ragged).toDF(*names, *extra)
+
+
+def _as_text(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def _traced(line: Column, file: str) -> Column:
+    return F.when(line.isNotNull(), F.struct(F.col(file), line).cast(f"struct<{RAGGED_FIELDS}>"))
 
 
 def _has_large_file(spark: SparkSession, paths: str | list[str]) -> bool:

@@ -8,7 +8,7 @@ their types. So the number of jobs depends on the layouts only, and no line is p
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,16 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.errors import BadValueError
-from tillgrid.functions.columns import named, with_neutral_names
+from tillgrid.functions.columns import named
 from tillgrid.operators.narrowing import FLOAT_TYPES, INTEGER_TYPES, NUMERIC_TYPES
 from tillgrid.session import in_parallel
-from tillgrid.sources.csv import read_fields, unless_missing
-from tillgrid.sources.listing import FILE, batched_listing, exact_path
-from tillgrid.sources.workspace import materialize_measured
+from tillgrid.sources.csv import RAGGED, RAGGED_FIELDS, read_fields, unless_missing
+from tillgrid.sources.headers import files_by_header
+from tillgrid.sources.listing import batched_listing
+from tillgrid.sources.workspace import literal_table, materialize_measured
 
 TEXT_TYPE = "string"
-# Each layout is a scan of its own. So many of them suggest that the files have no headers.
-MAX_LAYOUTS = 1_000
 
 # The kinds of field. A column is of the highest kind that it holds. An endless integer needs more than 64 bits.
 MISSING, INTEGER, ENDLESS_INTEGER, DECIMAL, TEXT = range(5)
@@ -68,11 +67,16 @@ class Evidence(NamedTuple):
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """The ``fields`` of CSV files as a stored table of text, with its ``row_count`` and the ``evidence`` by column."""
+    """The ``fields`` of CSV files as a stored table of text, with its ``row_count`` and the ``evidence`` by column.
+
+    The ``ragged`` lines, if they were set aside, count in neither.
+    """
 
     fields: DataFrame
     row_count: int
     evidence: dict[str, Evidence]
+    ragged: DataFrame
+    ragged_count: int
 
     def typed(self, types: Mapping[str, str]) -> DataFrame:
         """The columns of ``types``, under those names and in that order. One that no file has is null."""
@@ -92,50 +96,62 @@ def infer_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataF
     return parsed.typed({name: roomy.get(kind, kind) for name, kind in narrow.items()})
 
 
-def parse_files(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> ParsedFiles:
+def parse_files(
+    spark: SparkSession,
+    paths: str | list[str],
+    multi_line: bool = False,
+    renames: Mapping[str, str] | None = None,
+    set_aside_ragged: bool = False,
+) -> ParsedFiles:
     """Parse all files under ``paths``, binding the columns of each by its own header, in any order and case.
 
-    Columns are named and ordered as they first appear in path order, and are missing where a file lacks them. Empty
-    fields and NA are missing, and so is NaN among numbers. Blank lines and files are skipped. A line with another
-    number of fields than its header cannot be bound, and raises ``BadValueError``.
+    Columns are named and ordered as they first appear in path order, and are missing where a file lacks them.
+    ``renames`` maps names in headers to the columns that they stand for. Empty fields and NA are missing, and so is
+    NaN among numbers. Blank lines and files are skipped. A ragged line has another number of fields than its header
+    and cannot be bound; unless those are set aside, it raises ``BadValueError``.
     """
     with batched_listing(spark):
-        read = partial(read_fields, spark, multi_line=multi_line, check_headers=multi_line)
-        layouts = in_parallel(spark, read, files_by_header(spark, paths))
+        options = {"multi_line": multi_line, "check_headers": multi_line, "keep_ragged": set_aside_ragged}
+        layouts = in_parallel(spark, partial(read_fields, spark, **options), files_by_header(spark, paths))
     if not layouts:
-        return ParsedFiles(spark.range(0).select(), 0, {})
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
-    neutral, _ = with_neutral_names(stacked)
-    names = neutral.columns
+        return ParsedFiles(spark.range(0).select(), 0, {}, literal_table(spark, [], RAGGED_FIELDS), 0)
+    renamed = (_renamed(layout, renames or {}) for layout in layouts)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), renamed)
+    if set_aside_ragged:
+        return _stored(stacked, stacked.drop(RAGGED).columns, F.col(RAGGED))
+    try:
+        return _stored(stacked, stacked.columns, F.lit(None).cast(f"struct<{RAGGED_FIELDS}>"))
+    except Py4JJavaError as error:
+        if ragged := re.search(r"reading file (\S+)\..*MALFORMED_RECORD", str(error), re.DOTALL):
+            raise BadValueError(f"a line of {ragged[1]} does not fit its header", "malformed", "*") from error
+        raise
+
+
+def _renamed(layout: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    meanings = {written.lower(): meant for written, meant in renames.items()}
+    names = [meanings.get(name.lower(), name) for name in layout.columns]
+    for name, uses in Counter(map(str.lower, names)).items():
+        if uses > 1:
+            raise BadValueError(f"{uses} columns of one header stand for '{name}'", "malformed", name)
+    return layout.toDF(*names)
+
+
+def _stored(rows: DataFrame, columns: Sequence[str], ragged: Column) -> ParsedFiles:
+    """Write the ``columns`` of ``rows`` and take their evidence on the way, passing over lines that are ``ragged``."""
+    names = [f"column_{position}" for position in range(len(columns))]
+    neutral = rows.select(*(F.when(ragged.isNull(), named(name)) for name in columns), ragged).toDF(*names, "ragged")
     kinds = {f"kind_{name}": _kind(F.col(name)) for name in names}
     numbers = {
         f"number_{name}": F.when(F.col(f"kind_{name}").between(INTEGER, DECIMAL), F.col(name).try_cast("double"))
         for name in names
     }
     measures = (_evidence(F.col(name), F.col(f"kind_{name}"), F.col(f"number_{name}")) for name in names)
-    try:
-        judged = neutral.withColumns(kinds).withColumns(numbers)
-        stored, (row_count, *found) = materialize_measured(judged, F.count("*"), *measures, columns=names)
-    except Py4JJavaError as error:
-        if ragged := re.search(r"reading file (\S+)\..*MALFORMED_RECORD", str(error), re.DOTALL):
-            raise BadValueError(f"a line of {ragged[1]} does not fit its header", "malformed", "*") from error
-        raise
-    evidence = {name: Evidence(*values) for name, values in zip(stacked.columns, found, strict=True)}
-    return ParsedFiles(stored.toDF(*stacked.columns), row_count, evidence)
-
-
-def files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
-    """The paths of the files under ``paths``, grouped by their first line that is not blank. One job finds all."""
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
-    numbered = opening.select("_metadata.file_path", F.monotonically_increasing_id(), F.xxhash64("value"))
-    headers = numbered.toDF(FILE, "row", "digest").groupBy(FILE).agg(F.min_by("digest", "row"))
-    layouts = defaultdict(list)
-    for file, digest in sorted(headers.collect()):
-        layouts[digest].append(exact_path(file))
-    if len(layouts) > MAX_LAYOUTS:
-        raise BadValueError(f"the files begin in {len(layouts)} ways; do they have headers?", "malformed", "*")
-    return list(layouts.values())
+    judged, fits = neutral.withColumns(kinds).withColumns(numbers), F.col("ragged").isNull()
+    counts = F.count_if(fits), F.count_if(~fits)
+    stored, (fitting, others, *found) = materialize_measured(judged, *counts, *measures, columns=neutral.columns)
+    evidence = {name: Evidence(*values) for name, values in zip(columns, found, strict=True)}
+    fields = stored.where(fits).select(names).toDF(*columns)
+    return ParsedFiles(fields, fitting, evidence, stored.where(~fits).select("ragged.*"), others)
 
 
 def infer_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
