@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.samples import ITEM_HEADER, deliver, files_in, final_plan, rows_of, sale, scramble, write_rows, write_tables
 from tillgrid import BadValueError
-from tillgrid.maintenance.categories import ATTRIBUTES, categorized_panel, held_items, panel_recategorize, recategorize
+from tillgrid.maintenance.categories import (
+    ATTRIBUTES,
+    categorized_panel,
+    held_items,
+    last_change,
+    moves_since,
+    panel_as_of,
+    panel_recategorize,
+    recategorize,
+    store_cells,
+)
 from tillgrid.operators.buckets import bucket_count
 from tillgrid.sources.tables import read_table
 from tillgrid.sources.workspace import literal_table
@@ -15,6 +25,7 @@ from tillgrid.sources.workspace import literal_table
 CATEGORIES = [(10, "Books - Guides"), (20, "Games - Cards"), (30, None)]
 CATALOG = [(1, "moves", 10), (2, "stays", 20), (3, "loses its category", 10), (4, "to unknown", None), (6, "", 10)]
 SALES = [*(sale(0, 1, item, units=item * 5.0) for item in range(1, 7)), sale(1, 1, 1), sale(1, 2, 2)]
+PANEL_INPUTS = ["daily_sales", "item_catalog", "item_categories"]
 
 
 @pytest.fixture
@@ -98,3 +109,29 @@ def test_cells_that_another_job_wrote_are_mended_too_and_none_is_doubled(spark,
     moves = recategorize(panel, assigned, categories).select("date_block_num", "shop_id", "old_category_id")
     assert rows_of(moves) == Counter([(0, 1, 20), (1, 1, 20), (1, 2, 20), (2, 1, 30)])
     assert rows_of(held_items(panel)) == rows_of(panel.read().select("item_id", *ATTRIBUTES).distinct())
+
+
+def test_moves_outlast_a_stop_and_every_earlier_state_can_be_read(spark, folders, tmp_path, stop_before_commit):
+    panel = categorized_panel(spark, folders[2])
+    store_cells(panel, *(read_table(spark, folders[0], name) for name in PANEL_INPUTS))
+    states = [rows_of(panel.read())]
+    panel_recategorize(spark, *folders)
+    states.append(rows_of(panel.read()))
+
+    deliver(tmp_path / "landing", 11, [ITEM_HEADER, "back again,1,10"])
+    write_rows(tmp_path / "tables/item_categories.parquet", "item_categories", [*CATEGORIES, (99, "Art - Dice")])
+    with stop_before_commit("categorized_panel_items"):
+        panel_recategorize(spark, *folders)
+    states.append(rows_of(panel.read()))
+    assert panel_recategorize(spark, *folders).isEmpty() and last_change(panel) == 2
+    assert rows_of(moves_since(panel, 1)) == {(2, *place, 1, 20, 10, 1, 2): 1 for place in [(0, 1), (1, 1), (1, 2)]}
+    assert moves_since(panel, 0).count() == 10 and moves_since(panel, 2).isEmpty()
+    assert [rows_of(panel_as_of(panel, change)) for change in range(3)] == states
+    with pytest.raises(ValueError, match="0 to 2, and not 3"):
+        panel_as_of(panel, 3)
+
+
+def test_a_rebuilt_panel_takes_the_same_files_in_again(spark, folders):
+    moves, panel = rows_of(panel_recategorize(spark, *folders)), categorized_panel(spark, folders[2])
+    store_cells(panel, *(read_table(spark, folders[0], name) for name in PANEL_INPUTS))
+    assert rows_of(panel_recategorize(spark, *folders)) == moves and last_change(panel) == 1

@@ -2,7 +2,8 @@
 
 The changes are first held against a list of the panel's items, which reads no cell. The panel is stored in buckets
 of items, so the cells of those that prove stale are found without a shuffle, and if they are few, without opening
-the other buckets. Only the cells that change are written, as one more layer.
+the other buckets. Only the cells that change are written, as one more layer. They pass through a log of numbered
+changes, from which a reader can catch up on what has moved, or see the panel as an earlier model saw it.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from tillgrid.sizing import tasks_for
 from tillgrid.sources import files
 from tillgrid.sources.store import Facts, StoredTable
 from tillgrid.sources.tables import read_sales, read_table, table_path
-from tillgrid.sources.workspace import materialize, materialize_measured, output_folder
+from tillgrid.sources.workspace import materialize_measured, output_folder
 
 ATTRIBUTES = [CATEGORY, MAIN_CATEGORY, MINOR_CATEGORY]
 OLD_CATEGORY = "old_category_id"
+CHANGE = "category_change"
 
 
 def categorized_panel(spark: SparkSession, output: str) -> BucketedTable:
@@ -38,14 +40,18 @@ def categorized_panel(spark: SparkSession, output: str) -> BucketedTable:
 def store_cells(
     panel: BucketedTable, sales: DataFrame, catalog: DataFrame, categories: DataFrame, spec: PanelSpec = DEFAULT_SPEC
 ) -> None:
-    """Make ``panel`` hold every history cell of ``sales``. Each task expands the items of one bucket."""
+    """Make ``panel`` hold every history cell of ``sales``. Each task expands the items of one bucket.
+
+    The panel then counts as having taken in no catalog change.
+    """
     require_unique_ids(item_catalog=catalog, item_categories=categories)
     buckets = tasks_for(sales)
     sold = sold_cells(sales, spec).join(item_attributes(catalog, categories), ITEM, "left")
     grid = Grid(active_shops(sales_history(sales, spec)))
     cells = grid.zero_fill(sold, [TARGET], spread=lambda rows: rows.repartition(buckets, ITEM))
     attributes = [F.col(name).cast("bigint") for name in ATTRIBUTES]
-    replace(panel, buckets=buckets).overwrite(cells.select(*CELL, TARGET, *attributes))
+    facts = {CHANGE: 0, "sources": None}
+    replace(panel, buckets=buckets).overwrite(cells.select(*CELL, TARGET, *attributes), facts=facts)
     _list_items(panel, sold.select(ITEM, *attributes))
 
 
@@ -91,11 +97,37 @@ def recategorize(panel: MergedTable, assignments: DataFrame, categories: DataFra
     cells = panel.read()
     if count <= MAX_PRUNING_VALUES:
         cells = cells.where(f"{ITEM} IN ({', '.join(str(int(row[ITEM])) for row in stale.select(ITEM).collect())})")
-    renewed = materialize(_renewed(cells, stale))
-    panel.merge(renewed.select(cells.columns), facts=facts)
+    # The log goes first. If the run stops before the cells follow, the next one replaces it under the same number.
+    changes, change = _change_log(panel), last_change(panel) + 1
+    changes.replace([change], _renewed(cells, stale).withColumn(CHANGE, F.lit(change)))
+    panel.merge(changes.read([change]).select(cells.columns), facts={**(facts or {}), CHANGE: change})
     unchanged = _with_held(items).join(stale, [ITEM, "held"], "left_anti").select(ITEM, "held.*")
     _list_items(panel, unchanged.union(stale.select(ITEM, *ATTRIBUTES)))
-    return renewed.where(~F.col(CATEGORY).eqNullSafe(F.col(OLD_CATEGORY))).select(*CELL, OLD_CATEGORY, *ATTRIBUTES)
+    return moves_since(panel, change - 1).drop(CHANGE)
+
+
+def last_change(panel: MergedTable) -> int:
+    """The number of the latest committed change to the attributes of ``panel``; 0 as it was built."""
+    return panel.fact(CHANGE) or 0
+
+
+def moves_since(panel: MergedTable, change: int) -> DataFrame:
+    """What ``recategorize`` returned for each ``category_change`` after ``change``, also if that run was stopped."""
+    moved = _logged_since(panel, change).where(~F.col(CATEGORY).eqNullSafe(F.col(OLD_CATEGORY)))
+    return moved.select(CHANGE, *CELL, OLD_CATEGORY, *ATTRIBUTES)
+
+
+def panel_as_of(panel: MergedTable, change: int) -> DataFrame:
+    """The cells of ``panel`` with all changes to their attributes after ``change`` undone, shifted codes too.
+
+    Other columns, and cells added since, are as they are now. Only the cells of changed items are shuffled.
+    """
+    cells, later = panel.read(), _logged_since(panel, change)
+    items, earliest = later.select(ITEM).distinct(), later.groupBy(CELL).agg(F.min_by("held", CHANGE).alias("held"))
+    held = F.coalesce("held", F.struct(*ATTRIBUTES))
+    changed = cells.join(items, ITEM, "left_semi").join(earliest, CELL, "left")
+    restored = changed.withColumns({name: held[name] for name in ATTRIBUTES}).select(cells.columns)
+    return restored.unionByName(cells.join(items, ITEM, "left_anti"))
 
 
 def panel_recategorize(
@@ -129,6 +161,19 @@ def _renewed(cells: DataFrame, stale: DataFrame) -> DataFrame:
     return cells.join(by_item, ITEM).select(*cells.drop(*ATTRIBUTES).columns, F.inline(fitting))
 
 
+def _change_log(panel: MergedTable) -> StoredTable:
+    return StoredTable(panel.spark, f"{panel.path}_changes", CHANGE)
+
+
+def _logged_since(panel: MergedTable, change: int) -> DataFrame:
+    """The cells that committed changes after ``change`` wrote, each with the attributes that it had ``held``."""
+    if not 0 <= change <= (last := last_change(panel)):
+        raise ValueError(f"the panel at {panel.path} has the changes 0 to {last}, and not {change}")
+    if change == last:
+        return _no_moves(panel).withColumns({"held": F.struct(*ATTRIBUTES), CHANGE: F.lit(last)})
+    return _change_log(panel).read(range(change + 1, last + 1))
+
+
 def _item_list(panel: MergedTable) -> StoredTable:
     return StoredTable(panel.spark, f"{panel.path}_items")
 
