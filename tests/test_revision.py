@@ -5,8 +5,16 @@ from pathlib import Path
 import pytest
 
 from tests.samples import files_in, odd_rows, rows_of, sale, scramble, write_tables
-from tillgrid import Contract, MissingColumnError, WrongTypeError
-from tillgrid.maintenance.revision import contract_revision_rollout, revise_contract, verdict_changes_table
+from tillgrid import BadValueError, Contract, MissingColumnError, WrongTypeError
+from tillgrid.cli import main
+from tillgrid.maintenance.revision import (
+    contract_revision_impact,
+    contract_revision_rollout,
+    revert_revision,
+    revise_contract,
+    revision_history,
+    verdict_changes_table,
+)
 from tillgrid.model import RECEIVED, SALE
 from tillgrid.plans.validation import accepted_sales, contract_in_force, sales_quarantine, screened_sales_table
 
@@ -143,3 +151,36 @@ def test_a_withdrawal_rewrites_only_the_file_that_held_the_row(spark, tmp_path,
 
     current, unused = files_under(table.current_folders()), files_under(table.unused_folders())
     assert not current & unused and current | unused == files_under([table.path])
+
+
+@pytest.mark.parametrize("new", [NEW, OLD, NEW.without("duplicate"), OLD.without("range", "missing")])
+def test_the_impact_is_the_difference_between_two_fresh_splits(spark, odd_tables, new):
+    before, after = (plain_split(odd_rows()["daily_sales"], contract) for contract in (OLD, new))
+    shifts = ((old[0], old[-3] or "accepted", now[-3] or "accepted") for old, now in zip(before, after, strict=True))
+    impact = contract_revision_impact(spark, odd_tables, new, OLD).collect()
+    assert {row[:3]: row.row_count for row in impact} == Counter(shift for shift in shifts if shift[1] != shift[2])
+
+
+def test_a_revision_can_be_refused_for_its_size_and_reverted(spark, tmp_path, stop_before_commit, monkeypatch):
+    monkeypatch.setattr("tillgrid.cli.get_session", lambda: spark)
+    tables, output = write_tables(tmp_path / "tables", daily_sales=SALES), f"{tmp_path}/out"
+    contract_revision_rollout(spark, tables, output, OLD, OLD)
+    written = files_in(output)
+    with pytest.raises(BadValueError, match="would withdraw 1 accepted") as refusal:
+        contract_revision_rollout(spark, tables, output, NEW, OLD, max_withdrawn=0)
+    NEW.save(spark, f"{tmp_path}/new.json")
+    command = ["run", "contract_revision_rollout", tables, "--output", output, "--contract", f"{tmp_path}/new.json"]
+    with pytest.raises(SystemExit, match="only 0 may go"):
+        main([*command, "--max-withdrawn", "0"])
+    assert refusal.value.report.collect() == [("range", "item_price", 1)] and files_in(output) == written
+
+    assert verdicts(revise_contract(spark, output, NEW, max_withdrawn=1)) == CHANGES
+    with stop_before_commit("screened_sales"):
+        revert_revision(spark, output, 1)
+    main(["revisions", output, "--revert", "1"])
+    table = screened_sales_table(spark, output)
+    assert rows_of(table.read()) == Counter(plain_split(SALES, OLD)) and contract_in_force(table) == OLD
+    assert revert_revision(spark, output, 1).isEmpty()
+    assert [row[:3] for row in revision_history(spark, output).collect()] == [(1, 1, 1), (2, 1, 1)]
+    with pytest.raises(ValueError, match="no revision 3"):
+        revert_revision(spark, output, 3)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tillgrid.errors import ContractError
 from tillgrid.jobs import JOBS
 from tillgrid.maintenance.panel import backfill, cells_table, stored_months
+from tillgrid.maintenance.revision import revert_revision, revision_history
 from tillgrid.model import DEFAULT_SPEC, MONTH, PanelSpec
 from tillgrid.operators.contract import Contract
 from tillgrid.plans.csv_job import panel_from_csv
@@ -29,7 +30,10 @@ _OPTIONS = {
     "end_of_stream": "--end-of-stream",
     "multi_line": "--multi-line",
     "refuse_negatives": "--refuse-negatives",
+    "renames": "--rename",
+    "set_aside_ragged": "--set-aside-ragged",
     "allow_removals": "--allow-removals",
+    "max_withdrawn": "--max-withdrawn",
 }
 
 
@@ -45,8 +49,8 @@ def _contract(spark: SparkSession, options: argparse.Namespace) -> Contract | No
 def _job_arguments(options: argparse.Namespace) -> dict:
     """The options given, by parameter. One that the job would ignore is refused, and so is the lack of a needed one."""
     has_spec = options.scoring_month is not None or options.clip
-    offered = {**vars(options), "spec": has_spec and _spec(options)}
-    given = {name: offered[name] for name in _OPTIONS if offered[name]}
+    offered = {**vars(options), "spec": has_spec and _spec(options), "renames": options.rename and dict(options.rename)}
+    given = {name: offered[name] for name in _OPTIONS if offered[name] is not None and offered[name] is not False}
     parameters = inspect.signature(JOBS[options.job]).parameters
     for name, option in _OPTIONS.items():
         if name in given and name not in parameters:
@@ -86,6 +90,14 @@ def _backfill(options: argparse.Namespace) -> None:
     stored_months(panel).orderBy(MONTH).show(spec.scoring_month)
 
 
+def _revisions(options: argparse.Namespace) -> None:
+    spark = get_session()
+    if options.revert is not None:
+        revert_revision(spark, options.output, options.revert)
+    history = revision_history(spark, options.output)
+    history.show(history.count(), truncate=False, vertical=True)
+
+
 def _parser() -> argparse.ArgumentParser:
     panel = argparse.ArgumentParser(add_help=False)
     panel.add_argument("--scoring-month", type=int, help="the month to forecast")
@@ -107,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--previous-contract", help="JSON file of the contract that --contract revises")
     command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
     command.add_argument("--refuse-negatives", action="store_true", help="load nothing if a number is negative")
+    command.add_argument("--rename", nargs=2, action="append", metavar=("HEADER", "COLUMN"), help="load one as another")
+    command.add_argument("--set-aside-ragged", action="store_true", help="keep lines of a wrong field count apart")
+    command.add_argument("--max-withdrawn", type=int, metavar="ROWS", help="refuse a revision that withdraws more")
     command.add_argument("--allow-removals", action="store_true", help="sales that were totalled may have been deleted")
     command.add_argument("--output", help="folder for the tables and models that the job keeps")
     command.add_argument("--result", help="new folder for the result as Parquet; otherwise its top is shown")
@@ -123,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="folder of the stored panel")
     command.add_argument("--run", type=int, default=1, help="number to record with the months written")
     command.set_defaults(action=_backfill)
+
+    command = commands.add_parser("revisions", help="list the contract revisions of stored sales, or revert one")
+    command.add_argument("output", help="folder of the screened sales")
+    command.add_argument("--revert", type=int, metavar="REVISION", help="go back to the contract that held before it")
+    command.set_defaults(action=_revisions)
     return parser
 
 

@@ -14,7 +14,7 @@ from tillgrid.maintenance.catalog import item_catalog_upsert
 from tillgrid.maintenance.categories import panel_recategorize
 from tillgrid.maintenance.codes import item_code_book_extend
 from tillgrid.maintenance.panel import panel_late_refresh, panel_month_rollover
-from tillgrid.maintenance.revision import contract_revision_rollout
+from tillgrid.maintenance.revision import contract_revision_impact, contract_revision_rollout
 from tillgrid.maintenance.totals import monthly_totals_upsert
 from tillgrid.plans.delivery_gate import delivery_gate
 from tillgrid.plans.evolving import evolving_csv_ingest
@@ -111,6 +111,7 @@ JOBS = {
         panel_recategorize,
         item_code_book_extend,
         shop_alias_merge,
+        contract_revision_impact,
         contract_revision_rollout,
         stream_csv_ingest,
         stream_monthly_totals,

@@ -2,21 +2,25 @@
 
 The quarantine is judged again. Accepted rows are read only for rules that have become stricter, so a wider range
 costs nothing in proportion to them, and only the files from which a row must go are rewritten. Both parts and the
-contract that they now satisfy change in one commit.
+contract that they now satisfy change in one commit, which also records the revision, so that it can be reverted.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgrid.functions.columns import named
+from tillgrid.errors import BadValueError
+from tillgrid.functions.columns import as_rows, named
+from tillgrid.functions.numeric import nan_as_null
 from tillgrid.model import ITEM, MONTH, PRICE, RECEIVED, SALE_DATE, SHOP, UNITS
 from tillgrid.operators.contract import Contract, catalog_contract
+from tillgrid.operators.duplicates import COPIES, count_copies
 from tillgrid.operators.validation import check_schema, first_breach, row_rules, screen_rows
 from tillgrid.plans.validation import (
     ACCEPTED,
@@ -29,7 +33,7 @@ from tillgrid.plans.validation import (
 )
 from tillgrid.sources.store import Progress, StoredTable
 from tillgrid.sources.tables import read_sales, read_table
-from tillgrid.sources.workspace import materialize_measured, output_folder
+from tillgrid.sources.workspace import literal_table, materialize_measured, output_folder
 
 REVISION = "revision"
 
@@ -45,6 +49,8 @@ STORED_SALES_TYPES = {
 }
 REVISED_RANGES = {MONTH: (0, 34), SHOP: (0, 61), PRICE: (1.0, 100_000.0)}
 
+_HISTORY = "revision int, released bigint, withdrawn bigint, previous_contract string, contract string"
+
 
 def verdict_changes_table(spark: SparkSession, output: str) -> StoredTable:
     """The rows whose verdict each revision changed, by its number from 1."""
@@ -68,10 +74,35 @@ def rejudged(screened: DataFrame, old: Contract, new: Contract) -> DataFrame:
     return judged.where(~is_open).withColumn("reason", F.coalesce("reason", "old_reason")).unionByName(compared)
 
 
-def revise_contract(spark: SparkSession, output: str, contract: Contract) -> DataFrame:
+def verdict_shifts(table: DataFrame, old: Contract, new: Contract) -> DataFrame:
+    """The distinct rows of ``table`` whose ``old_verdict`` and ``new_verdict`` differ, with the ``COPIES`` that do so.
+
+    Copies break the same row rules, so only the rows on which the two contracts may disagree are shuffled.
+    """
+    rows = nan_as_null(check_schema(check_schema(table, old), new))
+    before, after = (first_breach(row_rules(rows, contract))["reason"] for contract in (old, new))
+    may_differ = ~before.eqNullSafe(after) | (before.isNull() & (old.check_duplicates != new.check_duplicates))
+
+    def shift(copies: Column, is_repeat: bool) -> dict[str, Column]:
+        old_verdict, new_verdict = (
+            F.coalesce(reason, F.lit("duplicate" if is_repeat and contract.check_duplicates else ACCEPTED))
+            for reason, contract in ((before, old), (after, new))
+        )
+        return {"old_verdict": old_verdict, "new_verdict": new_verdict, COPIES: copies.cast("bigint")}
+
+    first_and_others = as_rows(shift(F.lit(1), is_repeat=False), shift(F.col(COPIES) - 1, is_repeat=True))
+    shifts = count_copies(rows.where(may_differ)).select(*map(named, table.columns), first_and_others)
+    return shifts.where((F.col("old_verdict") != F.col("new_verdict")) & (F.col(COPIES) > 0))
+
+
+def revise_contract(
+    spark: SparkSession, output: str, contract: Contract, max_withdrawn: int | None = None
+) -> DataFrame:
     """Make the screened sales in ``output`` equal a fresh split under ``contract``, and return the changed verdicts.
 
     A column that is absent or of another type raises before anything is written. The contract in force changes nothing.
+    ``max_withdrawn`` guards against a mistyped bound: if more accepted rows would go, none does, and the ``report``
+    of the ``BadValueError`` counts them by rule and column.
     """
     table, changes = screened_sales_table(spark, output), verdict_changes_table(spark, output)
     accepted, old = table.read([ACCEPTED]), contract_in_force(table)
@@ -83,13 +114,20 @@ def revise_contract(spark: SparkSession, output: str, contract: Contract) -> Dat
     is_suspect = reduce(or_, (broken for *_, broken in row_rules(sales, stricter)), F.lit(stricter.check_duplicates))
     in_question = table.read([QUARANTINE]).union(accepted.where(is_suspect))
     was_accepted = F.col("old_reason").isNull()
-    withdrawals = F.count_if(was_accepted & F.col("reason").isNotNull())
-    judged, (withdrawn,) = materialize_measured(rejudged(in_question, old, contract), withdrawals)
+    is_released, is_withdrawn = ~was_accepted & F.col("reason").isNull(), was_accepted & F.col("reason").isNotNull()
+    moves = F.count_if(is_released), F.count_if(is_withdrawn)
+    judged, (released, withdrawn) = materialize_measured(rejudged(in_question, old, contract), *moves)
+    if max_withdrawn is not None and withdrawn > max_withdrawn:
+        causes = judged.where(is_withdrawn).groupBy("reason", "column_name").count()
+        complaint = f"the revision would withdraw {withdrawn} accepted rows, but only {max_withdrawn} may go"
+        raise BadValueError(complaint, "withdrawn", "*", causes.toDF("rule", "column_name", "violations"))
 
     # The list goes first. If the run stops before the rows follow, the next one replaces it under the same number.
     revision = Progress(REVISION, (table.position(REVISION) or 0) + 1)
     changes.replace([revision.position], _changed_verdicts(judged).withColumn(REVISION, F.lit(revision.position)))
-    facts = {"contract": asdict(contract), REVISION: revision.position}
+    entry = [revision.position, released, withdrawn, json.dumps(asdict(old)), json.dumps(asdict(contract))]
+    history = [*(table.fact("history") or ()), entry]
+    facts = {"contract": asdict(contract), REVISION: revision.position, "history": history}
     touched = table.files_with(is_suspect, [ACCEPTED]) if withdrawn else []
     bystanders = table.read_files(touched).where(~is_suspect.eqNullSafe(True))
     moving = judged if withdrawn else judged.where(~was_accepted)
@@ -98,26 +136,50 @@ def revise_contract(spark: SparkSession, output: str, contract: Contract) -> Dat
     return changes.read([revision.position]).drop(REVISION)
 
 
+def revision_history(spark: SparkSession, output: str) -> DataFrame:
+    """Each committed ``revision`` with its numbers of ``released`` and ``withdrawn`` rows, and both contracts."""
+    return literal_table(spark, screened_sales_table(spark, output).fact("history") or [], _HISTORY)
+
+
+def revert_revision(spark: SparkSession, output: str, revision: int) -> DataFrame:
+    """Put the contract that held before ``revision`` into force again, as a new revision. A repeat changes nothing."""
+    entry = revision_history(spark, output).where(F.col(REVISION) == revision).first()
+    if entry is None:
+        raise ValueError(f"the sales in {output} have had no revision {revision}")
+    return revise_contract(spark, output, Contract.from_json(json.loads(entry.previous_contract)))
+
+
+def contract_revision_impact(
+    spark: SparkSession, tables: str, contract: Contract | None = None, previous_contract: Contract | None = None
+) -> DataFrame:
+    """Count per month the sales rows and units whose verdict a revised contract would change. Writes nothing.
+
+    This shows beforehand what ``contract_revision_rollout`` would move, with the same defaults, and so which months
+    of totals and panels would go stale. A null month is a group of its own, and ``units`` is null if all are missing.
+    """
+    shifts = verdict_shifts(read_sales(spark, tables), *_contracts(spark, tables, previous_contract, contract))
+    sums = F.sum(COPIES).alias("row_count"), F.sum(F.col(COPIES) * F.col(UNITS).cast("double")).alias("units")
+    return shifts.groupBy(MONTH, "old_verdict", "new_verdict").agg(*sums)
+
+
 def contract_revision_rollout(
     spark: SparkSession,
     tables: str,
     output: str | None = None,
     contract: Contract | None = None,
     previous_contract: Contract | None = None,
+    max_withdrawn: int | None = None,
 ) -> DataFrame:
     """Put a revised contract into force on the stored sales, and list the rows whose verdict that changes.
 
     Unless ``output`` holds screened sales, they are first split under ``previous_contract``: by default the declared
     ranges, with item ids up to the catalog's largest. ``contract`` defaults to that one with the ``REVISED_RANGES``.
     A repeat, also after a stop, gives the same list. If the stored sales satisfy neither of two given contracts,
-    someone else has revised them, and ``ValueError`` is raised.
+    someone else has revised them, and ``ValueError`` is raised. See ``revise_contract`` for ``max_withdrawn``.
     """
     output = output_folder(spark, output)
     table = screened_sales_table(spark, output)
-    old = previous_contract or replace(
-        catalog_contract(read_table(spark, tables, "item_catalog")), types=STORED_SALES_TYPES
-    )
-    new = contract or replace(old, ranges={**old.ranges, **REVISED_RANGES})
+    old, new = _contracts(spark, tables, previous_contract, contract)
 
     if not table.exists():
         split_sales(table, check_schema(check_schema(read_sales(spark, tables), old), new), old)
@@ -126,7 +188,14 @@ def contract_revision_rollout(
         raise ValueError(f"the sales at {table.path} are stored under another contract: {in_force}")
     if in_force == new != previous_contract and (revision := table.fact(REVISION)):
         return verdict_changes_table(spark, output).read([revision]).drop(REVISION)
-    return revise_contract(spark, output, new)
+    return revise_contract(spark, output, new, max_withdrawn)
+
+
+def _contracts(
+    spark: SparkSession, tables: str, old: Contract | None, new: Contract | None
+) -> tuple[Contract, Contract]:
+    old = old or replace(catalog_contract(read_table(spark, tables, "item_catalog")), types=STORED_SALES_TYPES)
+    return old, new or replace(old, ranges={**old.ranges, **REVISED_RANGES})
 
 
 def _changed_verdicts(judged: DataFrame) -> DataFrame:
