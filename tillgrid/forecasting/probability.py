@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgrid.forecasting.features import PanelFeatures
-from tillgrid.forecasting.models import LOG_TERMS, group_cells, train
+from tillgrid.forecasting.models import LOG_TERMS, group_cells, log_odds, train
 from tillgrid.functions.columns import as_rows
 from tillgrid.model import DEFAULT_SPEC, ITEM, PAIR, SHOP, TARGET, PanelSpec
 from tillgrid.sources.tables import read_inputs
@@ -33,6 +32,7 @@ def sale_probability(
     earlier = features.history(0, spec.last_month - 1)
     groups = group_cells(earlier, products=False).select(*LOG_TERMS, outcomes).where("cells > 0")
     model = train(LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4), LOG_TERMS, groups)
-    scored = model.transform(features.history(spec.last_month, spec.last_month))
-    probability = vector_to_array(F.col("probability"))[1]
+    terms, _, regression = model.stages
+    scored = terms.transform(features.history(spec.last_month, spec.last_month))
+    probability = 1 / (1 + F.exp(-log_odds(regression, list(LOG_TERMS))))
     return scored.select(*PAIR, (F.col(TARGET) > 0).alias("sold"), probability.alias("probability"))
