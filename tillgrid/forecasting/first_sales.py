@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillgrid.forecasting.models import log_odds
 from tillgrid.model import CATEGORY, CELL, DEFAULT_SPEC, ITEM, MONTH, PAIR, SHOP, PanelSpec
 from tillgrid.operators.dimensions import with_category
 from tillgrid.operators.duplicates import COPIES, repeat_rows
@@ -71,8 +71,7 @@ def item_odds(cells: DataFrame, pairs: DataFrame, shop_count: int, month: int) -
         return now.select(ITEM, F.round("term_0", DECIMALS).alias("log_odds"))
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=20, tol=1e-4)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(terms), outputCol="features"), regression]).fit(groups)
-    log_odds = vector_to_array(F.col("rawPrediction"))[1]
-    return model.transform(now).select(ITEM, F.round(log_odds, DECIMALS).alias("log_odds"))
+    return now.select(ITEM, F.round(log_odds(model.stages[-1], list(terms)), DECIMALS).alias("log_odds"))
 
 
 def category_boosts(pairs: DataFrame, pair_count: int) -> DataFrame:
