@@ -66,6 +66,33 @@ def as_if_huge(spark, monkeypatch):
         yield
 
 
+@pytest.fixture(scope="session")
+def sparse_tables(tmp_path_factory) -> str:
+    """Three months in which each of 300 items sells in one of 10 shops, and 30 more items are launched in the last."""
+    months = {0: 300, 1: 300, 2: 330}
+    return samples.write_tables(
+        tmp_path_factory.mktemp("sparse"),
+        daily_sales=[
+            samples.sale(month, item % 10, item, units=1.0 + item * (month + 1) % 7, price=1.0 + item)
+            for month, items in months.items()
+            for item in range(items)
+        ],
+        scoring_pairs=[(item, item % 10, item) for item in range(340)],
+        shops=[(shop, f"Town{shop % 3} Mall") for shop in range(10)],
+        item_catalog=[(item, "thing", item % 2) for item in range(340)],
+        item_categories=[(0, "Books - Maps"), (1, "Games - Cards")],
+    )
+
+
+@pytest.fixture
+def small_tasks(spark, sparse_tables, monkeypatch) -> int:
+    """Make the sales of ``sparse_tables`` worth three times the tasks that the session gives a shuffle by itself."""
+    tasks = 3 * sizing.most_tasks(spark)
+    task_bytes = os.path.getsize(f"{sparse_tables}/daily_sales.parquet") // tasks
+    monkeypatch.setattr(sizing, "TASK_BYTES", task_bytes, raising=False)
+    return tasks
+
+
 @contextmanager
 def _stopping(table: str, after_commit: bool):
     write = files.write_new_text

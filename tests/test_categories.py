@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import ITEM_HEADER, deliver, files_in, final_plan, rows_of, sale, scramble, write_rows, write_tables
-from tillgrid import BadValueError
+from tillgrid import BadValueError, sum_by_cell
 from tillgrid.maintenance.categories import (
     ATTRIBUTES,
     categorized_panel,
@@ -135,3 +135,19 @@ def test_a_rebuilt_panel_takes_the_same_files_in_again(spark, folders):
     moves, panel = rows_of(panel_recategorize(spark, *folders)), categorized_panel(spark, folders[2])
     store_cells(panel, *(read_table(spark, folders[0], name) for name in PANEL_INPUTS))
     assert rows_of(panel_recategorize(spark, *folders)) == moves and last_change(panel) == 1
+
+
+def test_buckets_grow_in_number_with_the_cells(spark, sparse_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillgrid.operators.grid.MAX_CELLS_PER_TASK", 300)
+    panel = categorized_panel(spark, str(tmp_path))
+    store_cells(panel, *(read_table(spark, sparse_tables, name) for name in PANEL_INPUTS))
+    assert bucket_count(panel.current_folders()[0].split("/")[-2]) == pytest.approx(9_300 / 300, rel=0.2)
+    assert panel.read().count() == 9_300
+    assert rows_of(held_items(panel)) == rows_of(panel.read().select("item_id", *ATTRIBUTES).distinct())
+
+
+def test_large_sales_are_totalled_in_tasks_of_a_fixed_size(spark, sparse_tables, small_tasks):
+    sales = read_table(spark, sparse_tables, "daily_sales")
+    totals = sum_by_cell(sales)
+    assert totals.rdd.getNumPartitions() >= small_tasks
+    assert rows_of(totals) == rows_of(sales.select("date_block_num", "shop_id", "item_id", "item_cnt_day"))

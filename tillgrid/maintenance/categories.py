@@ -18,10 +18,9 @@ from tillgrid.maintenance.catalog import LATEST, load_catalog_lines
 from tillgrid.model import CATEGORY, CELL, DEFAULT_SPEC, ITEM, MAIN_CATEGORY, MINOR_CATEGORY, MONTH, TARGET, PanelSpec
 from tillgrid.operators.buckets import BucketedTable
 from tillgrid.operators.dimensions import category_attributes, item_attributes, require_unique_ids
-from tillgrid.operators.grid import Grid, active_shops
+from tillgrid.operators.grid import Grid, active_shops, tasks_for_cells
 from tillgrid.operators.merge import MAX_PRUNING_VALUES, MergedTable
 from tillgrid.operators.totals import sales_history, sold_cells
-from tillgrid.sizing import tasks_for
 from tillgrid.sources import files
 from tillgrid.sources.store import Facts, StoredTable
 from tillgrid.sources.tables import read_sales, read_table, table_path
@@ -42,17 +41,20 @@ def store_cells(
 ) -> None:
     """Make ``panel`` hold every history cell of ``sales``. Each task expands the items of one bucket.
 
-    The panel then counts as having taken in no catalog change.
+    The buckets grow in number with the cells, since a task sorts a whole one to write or to join it. The panel then
+    counts as having taken in no catalog change.
     """
     require_unique_ids(item_catalog=catalog, item_categories=categories)
-    buckets = tasks_for(sales)
-    sold = sold_cells(sales, spec).join(item_attributes(catalog, categories), ITEM, "left")
-    grid = Grid(active_shops(sales_history(sales, spec)))
+    history, described = sales_history(sales, spec), item_attributes(catalog, categories)
+    grid = Grid(active_shops(history))
+    buckets = tasks_for_cells(sales, grid.estimate_cells(history))
+    # Dealt out before the join too: Spark may let the join's shuffle stand in for a later one, and merge its tasks.
+    sold = sold_cells(sales, spec).repartition(buckets, ITEM).join(described, ITEM, "left")
     cells = grid.zero_fill(sold, [TARGET], spread=lambda rows: rows.repartition(buckets, ITEM))
     attributes = [F.col(name).cast("bigint") for name in ATTRIBUTES]
     facts = {CHANGE: 0, "sources": None}
     replace(panel, buckets=buckets).overwrite(cells.select(*CELL, TARGET, *attributes), facts=facts)
-    _list_items(panel, sold.select(ITEM, *attributes))
+    _list_items(panel, history.select(ITEM).distinct().join(described, ITEM, "left").select(ITEM, *attributes))
 
 
 def held_items(panel: MergedTable) -> DataFrame:
