@@ -9,12 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillgrid.sizing import tasks_for
 from tillgrid.sources.store import Batch, Facts, StoredTable, partition_value
 from tillgrid.sources.workspace import materialize
 
 # A partition is compacted once more batches than this lie in it.
 MAX_LAYERS = 32
 MAX_PRUNING_VALUES = 5_000
+# The most keys that a task holds to resolve layers. Rows are counted, as a stored one may take under a byte.
+MAX_KEYS_PER_TASK = 500_000
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -49,11 +52,13 @@ class MergedTable(StoredTable):
         later = [folder for stack in stacks for folder in stack[1:]]
         if not later:
             return plain
-        if self.combine:
-            return plain.unionByName(self._resolved(self._scan(commit, first + later, revision="long")))
-        # Later rows simply replace earlier ones, so the first layers need no shuffle while the others are small.
         changes = self._scan(commit, later, revision="long")
-        unchanged = _match(self._scan(commit, first), changes, self.keys, "left_anti")
+        if self.combine or changes.count() > MAX_KEYS_PER_TASK:
+            layers = self._scan(commit, first + later, revision="long")
+            tasks = max(tasks_for(layers), layers.count() // MAX_KEYS_PER_TASK + 1)
+            return plain.unionByName(self._resolved(layers.repartition(tasks, *self.keys)))
+        # Later rows simply replace earlier ones, so the first layers need no shuffle while the others are small.
+        unchanged = _match(self._scan(commit, first), F.broadcast(changes), self.keys, "left_anti")
         return plain.unionByName(unchanged).unionByName(self._resolved(changes))
 
     def _resolved(self, layers: DataFrame) -> DataFrame:

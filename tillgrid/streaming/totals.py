@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from tillgrid.functions.numeric import clipped, total
 from tillgrid.maintenance.panel import cells_table
 from tillgrid.maintenance.totals import FIRST_RECEIVED, batch_totals, merge_sales, totals_table
 from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP, TARGET, PanelSpec
-from tillgrid.operators.grid import Grid
+from tillgrid.operators.grid import Grid, spread_by_month
 from tillgrid.operators.merge import partition_values
 from tillgrid.operators.totals import sales_history
+from tillgrid.sizing import spread_by_key
 from tillgrid.sources.store import Batch
 from tillgrid.sources.workspace import materialize, output_folder
 from tillgrid.streaming.batches import batch_writer, run_available, sales_stream
@@ -52,16 +53,21 @@ def touched_cells(stored: DataFrame, added: DataFrame, spec: PanelSpec = DEFAULT
 
     grid, items = Grid(arrivals(SHOP, "shop")), arrivals(ITEM, "item")
     sums = total(MONTHLY_UNITS).alias(MONTHLY_UNITS), total(MONTHLY_UNITS, is_old).alias("old_units")
-    sold = both.groupBy(CELL).agg(*sums)
+    sold = spread_by_key(both, *CELL).groupBy(CELL).agg(*sums)
     units, settled_items = sold.drop("old_units"), items.where("item_settled")
+
+    def filled(shops: Grid, listed: DataFrame) -> DataFrame:
+        spread = partial(spread_by_month, cells=shops.estimate_cells(listed))
+        return shops.zero_fill(units, [MONTHLY_UNITS], listed, spread)
+
     changed = sold.where(clipped(MONTHLY_UNITS, spec) != clipped("old_units", spec))
     parts = [
-        grid.zero_fill(units, [MONTHLY_UNITS], items.where(~F.col("item_settled"))),
+        filled(grid, items.where(~F.col("item_settled"))),
         grid.with_shop_columns(changed).where("shop_settled").join(settled_items, [MONTH, ITEM]),
     ]
     new_shops = grid.shops.where(~F.col("shop_settled")).join(stored.select(MONTH).distinct(), MONTH)
     if not new_shops.isEmpty():
-        parts.append(Grid(new_shops).zero_fill(units, [MONTHLY_UNITS], settled_items))
+        parts.append(filled(Grid(new_shops), settled_items))
     values = clipped(MONTHLY_UNITS, spec).alias(TARGET), F.greatest("shop_since", "item_since").alias("known_since")
     return reduce(DataFrame.union, (part.select(*CELL, *values) for part in parts))
 
