@@ -1,9 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import NAN, final_plan, rows_of, sale, write_tables
-from tillgrid import PanelSpec
+from tillgrid import PanelSpec, sizing
 from tillgrid.plans.features import feature_cells, feature_table, panel_feature_table
 from tillgrid.reports.drift import scoring_drift_report
 from tillgrid.sources.tables import read_inputs
@@ -60,3 +61,14 @@ def test_drift_worked_out_by_hand(spark, tables):
             *((2, name, 2, 0.5, 0.5) for name in ["item", *by_category]),
         ]
     )
+
+
+def test_the_cells_of_a_task_are_bounded_and_keep_their_features(spark, sparse_tables, monkeypatch):
+    inputs = read_inputs(spark, sparse_tables)
+    arguments = inputs.daily_sales, inputs.scoring_pairs, inputs.item_catalog, SPEC
+    expected = rows_of(feature_cells(*arguments))
+    monkeypatch.setattr(sizing, "_tasks_for_files", lambda rows: sizing.most_tasks(spark) + 2, raising=False)
+    monkeypatch.setattr("tillgrid.operators.grid.MAX_CELLS_PER_TASK", 150)
+    cells = feature_cells(*arguments).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(cell[:-1] for cell in cells) == expected
+    assert max(Counter(cell.task for cell in cells).values()) <= 600

@@ -6,15 +6,18 @@ The last price of a pair is carried forward in the task that expands the item, s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillgrid.functions.numeric import revenue, total
-from tillgrid.model import CATEGORY, CELL, DEFAULT_SPEC, ITEM, MONTH, PRICE, SHOP, TARGET, PanelSpec
+from tillgrid.model import CATEGORY, CELL, DEFAULT_SPEC, ITEM, MONTH, PAIR, PRICE, SHOP, TARGET, PanelSpec
 from tillgrid.operators.dimensions import require_unique_ids, with_category
 from tillgrid.operators.grid import Grid, spread_by_item
 from tillgrid.operators.panel import scoring_cells
 from tillgrid.operators.totals import sold_cells
+from tillgrid.sizing import fits_broadcast, spread_by_key
 from tillgrid.sources import files
 from tillgrid.sources.store import StoredTable
 from tillgrid.sources.tables import read_table, table_path
@@ -49,16 +52,19 @@ def feature_cells(
     require_unique_ids(item_catalog=catalog)
     price = F.col(PRICE).cast("double")
     measures = total(price).alias("price_sum"), F.count(price).alias("prices"), total(revenue()).alias("revenue")
-    requested = scoring_cells(scoring_pairs, spec).dropna().distinct().withColumn("requested", F.lit(1))
+    pairs = spread_by_key(scoring_cells(scoring_pairs, spec).dropna(), *PAIR)
+    requested = pairs.distinct().withColumn("requested", F.lit(1))
     listed = sold_cells(sales, spec, *measures).unionByName(requested, allowMissingColumns=True)
+    if not fits_broadcast(catalog):
+        listed = spread_by_key(listed, ITEM)
     # As a struct, the null category is a key like any other.
     sparse = materialize(with_category(listed, catalog).withColumn("group", F.struct(CATEGORY)).drop(CATEGORY))
 
     sums = [total(name).alias(name) for name in (TARGET, "revenue", "price_sum", "prices")]
-    items = materialize(sparse.groupBy(MONTH, ITEM, "group").agg(*sums))
+    items = materialize(spread_by_key(sparse, ITEM).groupBy(MONTH, ITEM, "group").agg(*sums))
     shops = sparse.groupBy(MONTH, SHOP).agg(*sums).join(_per_month(items), MONTH)
     grid = Grid(shops.select(MONTH, SHOP, _mean(SHOP).alias("shop_mean"), _revenue(SHOP).alias("shop_revenue")))
-    described = items.join(_per_month(grid.shops), MONTH).select(
+    described = spread_by_key(items, ITEM).join(_per_month(grid.shops), MONTH).select(
         MONTH,
         ITEM,
         "group",
@@ -68,7 +74,8 @@ def feature_cells(
     )
 
     values = [TARGET, "price_sum", "prices", "requested"]
-    cells = grid.zero_fill(sparse.select(*CELL, *values), values, described, spread_by_item)
+    spread = partial(spread_by_item, cells=grid.estimate_cells(items))
+    cells = grid.zero_fill(sparse.select(*CELL, *values), values, described, spread)
     return (
         cells.where((F.col(MONTH) < spec.scoring_month) | (F.col("requested") > 0))
         .withColumn("pair_last_price", _last_price(ITEM, SHOP))
