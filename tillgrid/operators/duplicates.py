@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import named
 from tillgrid.functions.numeric import nan_as_null
-from tillgrid.sizing import most_tasks
+from tillgrid.sizing import aggregate_by, most_tasks
 
 COPIES = "_copies"
 COPIES_PER_PIECE = 100_000
@@ -15,7 +15,7 @@ COPIES_PER_PIECE = 100_000
 
 def count_copies(table: DataFrame) -> DataFrame:
     """Each distinct row with its number of copies. Null equals null, and NaN is null."""
-    return nan_as_null(table).groupBy(*map(named, table.columns)).agg(F.count("*").alias(COPIES))
+    return aggregate_by(nan_as_null(table), list(map(named, table.columns)), F.count("*").alias(COPIES))
 
 
 def repeat_rows(counted: DataFrame, position: str | None = None) -> DataFrame:
