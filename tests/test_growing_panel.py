@@ -1,13 +1,18 @@
 """No task of the streamed panel holds more cells because the panel has more."""
 
+import re
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import final_plan, rows_of
 from tillgrid.maintenance.panel import cells_table
 from tillgrid.operators import grid, merge
+from tillgrid.session import with_settings
+from tillgrid.sizing import most_tasks
+from tillgrid.sources.workspace import literal_table
 from tillgrid.streaming.totals import stream_panel_cells
 
 
@@ -28,3 +33,46 @@ def test_large_layers_are_resolved_in_tasks_sized_by_their_rows(spark, tmp_path,
     assert rows_of(panel.read()) == {(0, item % 2 or None, item, 1.0 + (item >= 1_000)): 1 for item in range(3_000)}
     assert "Broadcast" not in final_plan(panel.read())
     assert max(rows_of(panel.read().select(F.spark_partition_id())).values()) <= 150
+
+
+def test_cells_are_written_without_being_sorted_in_any_session(spark, sparse_tables, tmp_path, monkeypatch):
+    setting, write, plans = "spark.sql.maxConcurrentOutputFileWriters", merge.MergedTable._write, []
+
+    def explain_and_write(table, rows, folder):
+        if table.partition_by == "date_block_num":
+            layout = f"USING parquet PARTITIONED BY (date_block_num) LOCATION '{tmp_path}/explained'"
+            rows.sparkSession.sql(f"CREATE TABLE explained_cells ({rows.schema.toDDL()}) {layout}")
+            insert = "EXPLAIN INSERT INTO explained_cells BY NAME SELECT * FROM {rows}"
+            plans.append(rows.sparkSession.sql(insert, rows=rows).first()[0])
+        write(table, rows, folder)
+
+    monkeypatch.setattr(merge.MergedTable, "_write", explain_and_write)
+    (tmp_path / "landing").mkdir()
+    shutil.copy(f"{sparse_tables}/daily_sales.parquet", tmp_path / "landing")
+    with with_settings(spark, {setting: 0}):
+        assert stream_panel_cells(spark, f"{tmp_path}/landing", f"{tmp_path}/out").count() == 9_300
+        assert spark.conf.get(setting) == "0"
+    (plan,) = plans
+    assert "WriteFiles" in plan and not re.search(r"WriteFiles\s+\+- Sort", plan)
+
+
+@pytest.mark.parametrize("most_keys", [10, 10_000], ids=["shuffled", "broadcast"])
+def test_later_layers_replace_cells_with_null_and_repeated_keys(spark, tmp_path, monkeypatch, most_keys):
+    monkeypatch.setattr(merge, "MAX_KEYS_PER_TASK", most_keys)
+    panel, expected = cells_table(spark, str(tmp_path)), {}
+    for items, target in [(range(300), 1.0), (range(100, 400), 2.0), (range(0, 400, 7), None)]:
+        cells = {(0, shop, item or None): target for shop in (None, 0) for item in items if shop is None or item % 2}
+        schema = "date_block_num int, shop_id bigint, item_id bigint, target double"
+        panel.merge(literal_table(spark, [(*cell, value) for cell, value in cells.items()], schema))
+        expected |= cells
+    assert rows_of(panel.read()) == {(*cell, value): 1 for cell, value in expected.items()}
+
+
+def test_tasks_hold_only_the_keys_of_later_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_KEYS_PER_TASK", 10)
+    panel, tasks = cells_table(spark, str(tmp_path)), most_tasks(spark) + 1
+    for cells in (3_000, 10 * tasks - 1):
+        panel.merge(spark.range(cells).selectExpr("0 AS date_block_num", "1L AS shop_id", "id AS item_id", "1D target"))
+    plan = final_plan(panel.read())
+    assert "ShuffledHashJoin" in plan and "LeftAnti, BuildRight" in plan
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z_]+,", plan) == [str(tasks)] * 3

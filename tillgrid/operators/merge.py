stream_panel_cells: stream the cells through tasks instead of holding them

Symptom: Tasks held whole shares of the expanded panel, which is what spills once the panel is large.
Evidence: On 0.06 GB of sales, a task took up to 185 MB to sort its cells before writing them by month, and 134 MB to group all 13.2 million layered cells on reading, though only 0.8 million were in later layers.
Fix: The write keeps a file open per month in any session, so it needs no sort. Reading holds only the keys of later layers and streams the first layers past them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2052 -> 2235 s, shuffle 8.28 -> 8.30 GB, spill 1.17 -> 0.00 GB, read 6.96 -> 6.96 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1376 -> 201 MB; at 6 GB of input CPU 10534 -> 10540 s, shuffle 55.42 -> 54.71 GB, spill 16.43 -> 3.66 GB, read 43.05 -> 43.09 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 1744 -> 1957 s, shuffle 7.46 -> 7.48 GB, spill 1.11 -> 0.00 GB, read 6.35 -> 6.36 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1376 -> 201 MB.

@@ -52,13 +52,18 @@ class MergedTable(StoredTable):
         later = [folder for stack in stacks for folder in stack[1:]]
         if not later:
             return plain
-        changes = self._scan(commit, later, revision="long")
-        if self.combine or changes.count() > MAX_KEYS_PER_TASK:
+        if self.combine:
             layers = self._scan(commit, first + later, revision="long")
             tasks = max(tasks_for(layers), layers.count() // MAX_KEYS_PER_TASK + 1)
             return plain.unionByName(self._resolved(layers.repartition(tasks, *self.keys)))
-        # Later rows simply replace earlier ones, so the first layers need no shuffle while the others are small.
-        unchanged = _match(self._scan(commit, first), F.broadcast(changes), self.keys, "left_anti")
+        # Later rows simply replace earlier ones, so tasks hold only those, and the first layers stream past them.
+        base, changes = self._scan(commit, first), self._scan(commit, later, revision="long")
+        if (count := changes.count()) <= MAX_KEYS_PER_TASK:
+            unchanged = _match(base, F.broadcast(changes), self.keys, "left_anti")
+        else:
+            tasks = max(tasks_for(base), count // MAX_KEYS_PER_TASK + 1)
+            unchanged = _without_keys(base, changes, self.keys, tasks)
+            changes = changes.repartition(tasks, *self.keys)
         return plain.unionByName(unchanged).unionByName(self._resolved(changes))
 
     def _resolved(self, layers: DataFrame) -> DataFrame:
@@ -117,3 +122,13 @@ def by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_keys = [F.col(f"this.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     return rows.alias("this").join(others.alias("other"), same_keys, how)
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The ``rows`` whose keys ``others`` lack. Each of the ``tasks`` holds only its share of the keys of ``others``.
+
+    Null keys match inside a struct. With ``eqNullSafe`` Spark would shuffle again, in its own number of tasks.
+    """
+    key = F.struct(*keys)
+    listed = others.select(key.alias("_key")).repartition(tasks, "_key").hint("shuffle_hash")
+    return rows.join(listed, key == F.col("_key"), "left_anti")

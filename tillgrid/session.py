@@ -16,14 +16,16 @@ log = logging.getLogger("tillgrid")
 T = TypeVar("T")
 R = TypeVar("R")
 
+# A task of the grid spans few months. With a file open for each, it need not sort its cells to write them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task of the grid spans few months. With a file open for each, it need not sort its cells to write them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **UNSORTED_WRITES,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

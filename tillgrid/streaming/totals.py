@@ -15,6 +15,7 @@ from tillgrid.model import CELL, DEFAULT_SPEC, ITEM, MONTH, MONTHLY_UNITS, SHOP,
 from tillgrid.operators.grid import Grid, spread_by_month
 from tillgrid.operators.merge import partition_values
 from tillgrid.operators.totals import sales_history
+from tillgrid.session import UNSORTED_WRITES, with_settings
 from tillgrid.sizing import spread_by_key
 from tillgrid.sources.store import Batch
 from tillgrid.sources.workspace import materialize, output_folder
@@ -82,7 +83,9 @@ def panel_writer(sales: DataFrame, output: str, spec: PanelSpec = DEFAULT_SPEC)
         totals.create(added.schema)
         # The totals follow the panel, so they are still those from before the batch whenever the panel lacks it.
         if not panel.has(batch):
-            panel.merge(touched_cells(totals.read(partition_values(added, MONTH)), added, spec), batch, arranged=True)
+            cells = touched_cells(totals.read(partition_values(added, MONTH)), added, spec)
+            with with_settings(cells.sparkSession, UNSORTED_WRITES):
+                panel.merge(cells, batch, arranged=True)
         totals.merge(added, batch)
 
     return batch_writer(sales_history(sales, spec), f"{panel.path}/progress", grow)
