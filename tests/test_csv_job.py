@@ -2,6 +2,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.samples import SALES_HEADER, deliver, rows_of
 from tests.test_panel import EIGHT_ROW_PANEL, SALES
@@ -9,7 +10,8 @@ from tillgrid import BadValueError, MissingColumnError, PanelSpec, StoredTable,
 from tillgrid.cli import main
 from tillgrid.jobs import JOBS
 from tillgrid.model import PANEL_COLUMNS
-from tillgrid.plans.csv_job import load_csv_inputs
+from tillgrid.operators import narrowing
+from tillgrid.plans.csv_job import CSV_FILES, load_csv_inputs
 from tillgrid.plans.panel import panel_table
 from tillgrid.session import with_settings
 
@@ -89,6 +91,38 @@ def test_undeclared_numbers_are_inferred_and_narrowed(spark, tmp_path):
     assert (saving.bytes_before, saving.bytes_after) == (2 * 7 * 8, 2 * (12 + 1 + 4))
 
 
+def test_narrowing_does_not_read_the_loaded_inputs_again(spark, tmp_path, monkeypatch):
+    choose_types, opened = narrowing.choose_types, []
+
+    def note_files_and_choose(table):
+        opened.append(table.inputFiles())
+        return choose_types(table)
+
+    monkeypatch.setattr(narrowing, "choose_types", note_files_and_choose)
+    panel = panel_from_csv(spark, csv_folder(tmp_path / "in"), f"{tmp_path}/out", SPEC)
+    assert rows_of(panel) == Counter(EIGHT_ROW_PANEL)
+    assert opened == [[]] * len(CSV_FILES)
+
+
+@pytest.mark.parametrize("shops", ["shop_name\nAlpha", "shop_name,floors\nAlpha,3"], ids=["text", "inferred number"])
+def test_an_input_without_declared_numbers_is_refused_for_its_missing_id(spark, tmp_path, shops):
+    folder = csv_folder(tmp_path / "in")
+    Path(folder, "shops.csv").write_text(shops)
+    with pytest.raises(MissingColumnError, match="shop_id"):
+        panel_from_csv(spark, folder, f"{tmp_path}/out", SPEC)
+
+
+@pytest.mark.parametrize(
+    "lines", [[], ["NA,,NA,NaN,"], ["0,2,100,NaN,1", "0,2,100,NaN,1", ",127,40000,1e39,-Infinity"]], ids=len
+)
+def test_types_measured_while_loading_equal_those_of_a_separate_pass(spark, tmp_path, lines):
+    folder, profiles = csv_folder(tmp_path / "in", [SALES_HEADER, *lines]), {name: Observation() for name in CSV_FILES}
+    observed = load_csv_inputs(spark, folder, profiles=profiles).daily_sales
+    measured = narrowing.narrow(observed, seen=profiles["daily_sales"])
+    scanned = narrowing.narrow(load_csv_inputs(spark, folder).daily_sales)
+    assert (measured.types, measured.chosen.collect()) == (scanned.types, scanned.chosen.collect())
+
+
 def test_one_large_catalog_file_is_read_by_many_tasks(spark, tmp_path):
     folder = csv_folder(tmp_path / "in")
     items = ["item_name,item_id,item_category_id", *(f'"a, ""b""",{number},0' for number in range(5_000))]

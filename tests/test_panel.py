@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import NAN, rows_of
+from tests.samples import NAN, final_plan, rows_of
 from tillgrid import BadValueError, Inputs, MissingColumnError, PanelSpec, build_panel, enrich, full_grid, sum_by_cell
 from tillgrid.functions.numeric import clip, revenue
 from tillgrid.model import PANEL_COLUMNS
@@ -165,6 +165,20 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_panel_in_tasks_sized_by
     assert "NULLS FIRST, 100)" in panel._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sampling_the_months_does_not_pack_the_totals_again(spark, inputs):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(build_panel(inputs, PanelSpec(scoring_month=2)))
+    assert "rangepartitioning" in plan and "collect_list" not in plan
+
+
+@pytest.mark.parametrize("sales", [[], [*SALES, SALES[0], (0, None, 100, 1.0, 1.0), (1, 2, 999, None, NAN)]], ids=len)
+def test_odd_sales_give_the_same_panel_whether_or_not_the_catalog_is_broadcast(spark, inputs, sales):
+    inputs, spec = inputs._replace(daily_sales=literal_table(spark, sales, SALES_SCHEMA)), PanelSpec(scoring_month=2)
+    expected = rows_of(build_panel(inputs, spec))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(build_panel(inputs, spec)) == expected
+
+
 def test_a_second_run_leaves_one_panel_that_plain_spark_reads(spark, odd_tables, tmp_path):
     counts = {training_panel(spark, odd_tables, str(tmp_path)).count() for _ in range(2)}
     assert counts == {spark.read.parquet(f"{tmp_path}/panel").count()}

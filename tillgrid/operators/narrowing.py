@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillgrid.functions.columns import first_true, named
@@ -116,14 +116,31 @@ class Narrowed:
     chosen: DataFrame
 
 
-def narrow(table: DataFrame, at_least: Mapping[str, str] | None = None) -> Narrowed:
+def observe_extremes(table: DataFrame, observation: Observation) -> DataFrame:
+    """``table`` with NaN as null. The job that writes it leaves all that ``narrow`` needs in ``observation``.
+
+    Types are chosen later, since an observation would compute an extreme anew for each mention in ``type_choices``.
+    """
+    columns = numeric_columns(table)
+    extremes = (F.struct(*(extreme(named(name)).alias(name) for name in columns)) for extreme in (F.min, F.max))
+    return nan_as_null(table).observe(observation, F.count("*").alias("rows"), F.array(*extremes).alias("extremes"))
+
+
+def narrow(table: DataFrame, at_least: Mapping[str, str] | None = None, seen: Observation | None = None) -> Narrowed:
     """Profile ``table`` in one pass and convert it to the narrowest types.
 
     A column in ``at_least`` gets no narrower type than the one named there, which keeps a declared schema
-    stable when a batch happens to hold only small values, or none.
+    stable when a batch happens to hold only small values, or none. No pass is needed if ``observe_extremes`` has
+    ``seen`` these rows being written, unless further columns have become numeric since.
     """
-    profile = choose_types(table)
-    row_count, choices = profile.first()
+    columns, observed = numeric_columns(table), seen.get if seen else None
+    if observed and columns and list(observed["extremes"][0].asDict()) == columns:
+        schema = table.select(*map(named, columns)).schema.toNullable()
+        profile = choose_types(literal_table(table.sparkSession, observed["extremes"], schema).coalesce(1))
+        row_count, choices = observed["rows"], profile.first().choices
+    else:
+        profile = choose_types(table)
+        row_count, choices = profile.first()
     choices = [{**choice.asDict(), "narrow_type": _no_narrower(choice, at_least or {})} for choice in choices]
     types = {choice["column_name"]: choice["narrow_type"] for choice in choices}
     chosen = literal_table(table.sparkSession, [(row_count, choices)], profile.schema)

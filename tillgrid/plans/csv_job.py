@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillgrid.model import (
     CATEGORY,
@@ -23,7 +26,7 @@ from tillgrid.model import (
     PanelSpec,
 )
 from tillgrid.operators.contract import Contract, catalog_contract
-from tillgrid.operators.narrowing import convert, footprint, narrow
+from tillgrid.operators.narrowing import Narrowed, convert, footprint, narrow, observe_extremes
 from tillgrid.operators.panel import build_panel
 from tillgrid.operators.validation import validate
 from tillgrid.plans.inputs import stack_reports
@@ -51,16 +54,20 @@ _NUMERIC_TYPES = {
 _NAMES = {SHOP_NAME, ITEM_NAME, CATEGORY_NAME}
 
 
-def load_csv_inputs(spark: SparkSession, folder: str, multi_line_items: bool = False) -> Inputs:
+def load_csv_inputs(
+    spark: SparkSession, folder: str, multi_line_items: bool = False, profiles: Mapping[str, Observation] | None = None
+) -> Inputs:
     """The five inputs in ``folder``: ids as 64-bit integers, amounts as doubles, and other numbers as inferred.
 
     Line breaks inside fields cost a large file further passes. They are always allowed in the short lists of shops
-    and categories, but in the growing catalog only with ``multi_line_items``.
+    and categories, but in the growing catalog only with ``multi_line_items``. With ``profiles``, the loading also
+    measures each input for ``narrow``, as in ``observe_extremes``.
     """
     multi_line = {"shops": True, "item_categories": True, "item_catalog": multi_line_items}
 
     def load(name: str) -> DataFrame:
-        table = load_csv(spark, f"{folder}/{CSV_FILES[name]}", _NUMERIC_TYPES, multi_line.get(name, False))
+        observe = partial(observe_extremes, observation=profiles[name]) if profiles else None
+        table = load_csv(spark, f"{folder}/{CSV_FILES[name]}", _NUMERIC_TYPES, multi_line.get(name, False), observe)
         undeclared = [column for column in table.columns if column.lower() not in {*_NUMERIC_TYPES, *_NAMES}]
         return infer_numbers(table, undeclared)
 
@@ -84,7 +91,9 @@ def panel_from_csv(
     """
 
     def build() -> DataFrame:
-        return _checked_panel(spark, load_csv_inputs(spark, folder, multi_line_items), output, spec, contract)
+        profiles = {name: Observation() for name in Inputs._fields}
+        written = load_csv_inputs(spark, folder, multi_line_items, profiles)
+        return _checked_panel(spark, written, profiles, output, spec, contract)
 
     panel, paths = panel_table(spark, output), [f"{folder}/{name}" for name in CSV_FILES.values()]
     panel.build_once(files.fingerprint(spark, paths, spec, contract), build)
@@ -92,12 +101,19 @@ def panel_from_csv(
 
 
 def _checked_panel(
-    spark: SparkSession, written: Inputs, output: str, spec: PanelSpec, contract: Contract | None
+    spark: SparkSession,
+    written: Inputs,
+    profiles: Mapping[str, Observation],
+    output: str,
+    spec: PanelSpec,
+    contract: Contract | None,
 ) -> DataFrame:
     contract = contract or catalog_contract(written.item_catalog).with_id_limit(MONTH, spec.last_month)
 
-    floors = {"daily_sales": contract.types}
-    sales, *others = in_parallel(spark, lambda name: narrow(getattr(written, name), floors.get(name)), Inputs._fields)
+    def narrow_input(name: str) -> Narrowed:
+        return narrow(getattr(written, name), contract.types if name == "daily_sales" else None, profiles[name])
+
+    sales, *others = in_parallel(spark, narrow_input, Inputs._fields)
     savings = stack_reports(footprint(narrowed.chosen) for narrowed in [sales, *others])
     StoredTable(spark, f"{output}/footprint").overwrite(savings)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import SparkRuntimeException
@@ -105,13 +105,21 @@ def read_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], m
     )
 
 
-def load_csv(spark: SparkSession, path: str, numeric_types: Mapping[str, str], multi_line: bool = False) -> DataFrame:
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    numeric_types: Mapping[str, str],
+    multi_line: bool = False,
+    observe: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``read_csv`` into a columnar copy, so that the text is parsed once however many passes follow.
 
-    A field that is no number of its column's type raises ``WrongTypeError``.
+    A field that is no number of its column's type raises ``WrongTypeError``. ``observe`` may attach measures to the
+    parsed rows, which the copying then takes without a further pass.
     """
     try:
-        return materialize(read_csv(spark, path, numeric_types, multi_line))
+        parsed = read_csv(spark, path, numeric_types, multi_line)
+        return materialize(observe(parsed) if observe else parsed)
     except SparkRuntimeException as error:
         if complaint := re.search(r"column '(.+?)' must be \w+ but holds '.*'", str(error)):
             raise WrongTypeError(complaint[0], "type", complaint[1]) from error
