@@ -10,9 +10,11 @@ from tillgrid import SALES_CONTRACT
 from tillgrid.maintenance.panel import cells_table
 from tillgrid.maintenance.totals import totals_table
 from tillgrid.model import SALE
+from tillgrid.operators import merge
 from tillgrid.operators.merge import stored_copies
 from tillgrid.session import with_settings
 from tillgrid.sources.deliveries import stream_deliveries
+from tillgrid.sources.store import StoredTable
 from tillgrid.sources.workspace import literal_table
 from tillgrid.streaming.batches import run_available, sales_stream
 from tillgrid.streaming.ingest import accepted_lines, ingest_writer, quarantined_lines
@@ -144,6 +146,36 @@ def test_the_duplicate_filter_reads_only_the_days_of_its_batch(spark, feed, outp
     assert copies.count() == 1 and all("sale_month=202101" in path for path in copies.inputFiles())
 
 
+def test_a_large_batch_is_read_once_to_find_its_new_sales(spark, feed, monkeypatch):
+    append, scans = StoredTable.append, []
+
+    def count_scans_and_append(table, rows, batch):
+        scans.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        append(table, rows, batch)
+
+    feed(distinct_sales_writer, sale(0, 1, 7))
+    monkeypatch.setattr(StoredTable, "append", count_scans_and_append)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        feed(distinct_sales_writer, sale(0, 1, 7), sale(0, 1, 8))
+    assert scans == [2]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_days"), [(1 << 20, 100), (-1, 100), (-1, 1)])
+def test_odd_copies_are_dropped_at_any_size(spark, feed, tmp_path, output, monkeypatch, broadcast_bytes, most_days):
+    monkeypatch.setattr(merge, "MAX_PRUNING_VALUES", most_days)
+    # Made-up sales, some with deliberately missing or corrupt dates.
+    days = [None, date(1900, 1, 1), date(9999, 12, 31), date(2021, 1, 10), date(2021, 1, 11)]
+    earlier = [(0, None, 7, 0.0, None, day, datetime(2021, 2, 1)) for day in days]
+    resent = [(0, None, 7, -0.0, NAN, day, datetime(2021, 1, 1)) for day in days]
+    new = [(0, 0, 7, 0.0, None, day, datetime(2021, 3, 1)) for day in days]
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        feed(distinct_sales_writer, *earlier)
+        write_rows(tmp_path / "landing" / "empty.parquet", "daily_sales", [])
+        feed(distinct_sales_writer)
+        feed(distinct_sales_writer, *resent, *new, *new)
+    assert rows_of(distinct_sales_table(spark, output).read().drop("sale_month")) == Counter(earlier + new)
+
+
 def test_late_sales_update_their_own_day(spark, feed, output, stop_at_commit):
     catalog = literal_table(spark, [(7, 3)], "item_id bigint, item_category_id bigint")
 

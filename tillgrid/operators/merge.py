@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgrid.sizing import tasks_for
+from tillgrid.sizing import fits_broadcast, tasks_for
 from tillgrid.sources.store import Batch, Facts, StoredTable, partition_value
-from tillgrid.sources.workspace import materialize
+from tillgrid.sources.workspace import materialize_measured
 
 # A partition is compacted once more batches than this lie in it.
 MAX_LAYERS = 32
@@ -87,24 +87,36 @@ class MergedTable(StoredTable):
 def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: Batch, prune_by: str) -> None:
     """Append those of ``rows`` whose keys a partitioned ``table`` lacks. Null keys match. Nothing is rewritten.
 
-    Files are sorted by the key ``prune_by``, such as the day of sale, and only the batch's values of it are read.
+    Files are sorted by the key ``prune_by``, and only the batch's values of it are read. These are gathered on the
+    driver, so it must be a key whose values do not grow with the rows, such as the day of sale.
     """
     if table.has(batch):
         return
     if table.exists():
-        rows = materialize(rows)
-        rows = _match(rows, stored_copies(table, rows, keys, prune_by), keys, "left_anti")
+        rows, places = materialize_measured(rows, *_places(table, prune_by))
+        rows = _match(rows, stored_copies(table, rows, keys, prune_by, places), keys, "left_anti")
     table.append(table.arranged(rows).sortWithinPartitions(table.partition_by, prune_by), batch)
 
 
-def stored_copies(table: StoredTable, rows: DataFrame, keys: Sequence[str], prune_by: str) -> DataFrame:
-    """The stored rows with the keys of ``rows``. While the batch fits a broadcast, no stored row is shuffled."""
-    places = rows.select(table.partition_by, prune_by).distinct().take(MAX_PRUNING_VALUES + 1)
-    if len(places) > MAX_PRUNING_VALUES:
-        return _match(table.read(), rows, keys, "left_semi")
-    values = {value for _, value in places}
-    wanted = F.col(prune_by).isin(list(values - {None})) | (F.col(prune_by).isNull() & (None in values))
-    return _match(table.read(partition for partition, _ in places).where(wanted), rows, keys, "left_semi")
+def stored_copies(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], prune_by: str, places: Sequence | None = None
+) -> DataFrame:
+    """Stored rows that include all with the keys of ``rows``, whose ``places`` are measured here unless given.
+
+    While the batch fits a broadcast, these are just the copies, and no other stored row is shuffled. A larger batch
+    gets all rows of its places, since picking out the copies would shuffle both sides once more.
+    """
+    partitions, values, has_null = places or rows.agg(*_places(table, prune_by)).first()
+    stored = table.read(partitions)
+    if len(values) <= MAX_PRUNING_VALUES:
+        stored = stored.where(F.col(prune_by).isin(values) | (F.col(prune_by).isNull() & has_null))
+    return _match(stored, rows, keys, "left_semi") if fits_broadcast(rows) else stored
+
+
+def _places(table: StoredTable, prune_by: str) -> list[Column]:
+    """Aggregates for where rows belong: their partitions, their values of ``prune_by``, and whether one is null."""
+    values = F.slice(F.collect_set(prune_by), 1, MAX_PRUNING_VALUES + 1)
+    return [F.collect_set(table.partition_by), values, F.count_if(F.col(prune_by).isNull()) > 0]
 
 
 def compact(table: StoredTable) -> None:
